@@ -1,0 +1,86 @@
+"""Explaining the change in a total by a few segments of a cube."""
+
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.functions.numbers import ratio, sum_if, sums
+from tallymill.sources.scratch import stage
+
+
+def explain_change(
+    cells: DataFrame, period: str, dimensions: list[str], max_segments: int, enough_share: float = 0.9
+) -> DataFrame:
+    """Cover each period's change greedily, given the amounts ``before`` and ``after`` of every cell.
+
+    A segment fixes some of the non-null text ``dimensions`` and leaves the others null. Each step
+    takes the segment whose share of the unexplained change exceeds its share of the volume the most
+    (its weighted relative accuracy), which prefers the narrow segment where a change happened to
+    the broad one around it. A period is done once ``enough_share`` of its change is explained.
+
+    Returns the segments in ``segment_rank`` order with the amounts of the cells that they claimed,
+    and a last row, ``is_rest``, for the cells that none did.
+    """
+    cells = stage(cells.withColumns({"step": F.lit(None).cast("int"), "segment": _segment(dimensions, fixed=())}))
+    for step in range(1, max_segments + 1):
+        claimed = F.col("step").isNull() & F.array_contains(_segments(dimensions), F.col("best"))
+        claims = {
+            "step": F.when(claimed, step).otherwise(F.col("step")),
+            "segment": F.when(claimed, F.col("best")).otherwise(F.col("segment")),
+        }
+        best = _best_segments(cells, period, dimensions, enough_share)
+        cells = stage(cells.join(_per_period(best), period, "left").withColumns(claims).drop("best"))
+        if cells.where(F.col("step") == step).isEmpty():
+            break
+
+    totals = cells.groupBy(period).agg(F.sum(_change()).alias("total_change"), F.max("step").alias("last_step"))
+    segments = cells.groupBy(period, "step", "segment").agg(*sums("before", "after"))
+    return segments.join(_per_period(totals), period).select(
+        period,
+        F.coalesce("step", F.col("last_step") + 1, F.lit(1)).alias("segment_rank"),
+        F.col("step").isNull().alias("is_rest"),
+        "segment.*",
+        "before",
+        "after",
+        "total_change",
+    )
+
+
+def _best_segments(cells: DataFrame, period: str, dimensions: list[str], enough_share: float) -> DataFrame:
+    """For each unfinished period, the ``best`` segment of the cells that are not claimed yet."""
+    is_open = F.col("step").isNull()
+    measured = cells.withColumns({"change": _change(), "volume": F.abs("before") + F.abs("after")})
+    totals = measured.groupBy(period).agg(
+        F.sum("change").alias("total_change"),
+        sum_if(is_open, "change").alias("open_change"),
+        sum_if(is_open, "volume").alias("open_volume"),
+    )
+    unfinished = totals.where(ratio("open_change", "total_change") > 1 - enough_share)
+
+    candidates = measured.where(is_open).withColumn("candidate", F.explode(_segments(dimensions)))
+    segments = candidates.groupBy(period, "candidate").agg(*sums("change", "volume"))
+    share = ratio("change", "open_change")
+    # Nulls sort first, so of segments with the same cells the most precise description wins.
+    best = F.max(F.struct(share - ratio("volume", "open_volume"), share, "candidate"))["candidate"]
+    return segments.join(_per_period(unfinished), period).where(share > 0).groupBy(period).agg(best.alias("best"))
+
+
+def _per_period(rows: DataFrame) -> DataFrame:
+    """Broadcast a table of one row per period, whose size the calendar bounds."""
+    return F.broadcast(rows)
+
+
+def _change() -> Column:
+    return F.col("after") - F.col("before")
+
+
+def _segment(dimensions: list[str], fixed: tuple[str, ...]) -> Column:
+    any_value = F.lit(None).cast("string")
+    return F.struct(*(F.col(name) if name in fixed else any_value.alias(name) for name in dimensions))
+
+
+def _segments(dimensions: list[str]) -> Column:
+    """All segments that a cell belongs to, apart from the one that holds everything."""
+    sizes = range(1, len(dimensions) + 1)
+    return F.array(*(_segment(dimensions, fixed) for size in sizes for fixed in combinations(dimensions, size)))

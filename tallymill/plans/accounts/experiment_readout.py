@@ -1,0 +1,68 @@
+"""Experiment arms compared with their control."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallymill.functions.dates import days
+from tallymill.functions.numbers import ratio
+from tallymill.operators.ordered import scan_in_order, sum_before
+from tallymill.plans.inputs import all_present, distinct_payments, is_purchase
+from tallymill.sources.scratch import checkpoint
+from tallymill.sources.tables import read_table
+
+CONTROL = "control"
+OUTCOME_DAYS = 14
+
+
+def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each arm with its control on purchases in the 14 days after an account's first exposure.
+
+    Accounts that saw several arms of an experiment are left out of it. ``t_stat`` is Welch's.
+    """
+    subjects = first_exposures(read_table(spark, data_dir, "exposures")).where(all_present("arm"))
+    outcomes = _purchases_after_exposure(subjects, read_table(spark, data_dir, "payments"))
+    arms = checkpoint(
+        outcomes.groupBy("experiment", "arm").agg(
+            F.count("*").alias("account_count"),
+            F.count_if(F.col("outcome") > 0).alias("converted"),
+            F.avg("outcome").alias("mean_outcome"),
+            F.var_samp("outcome").alias("var_outcome"),
+        )
+    )
+    squared_error = F.col("var_outcome") / F.col("account_count")
+    controls = arms.where(F.col("arm") == CONTROL).select(
+        "experiment", F.col("mean_outcome").alias("control_mean"), squared_error.alias("control_squared_error")
+    )
+    mean_diff = F.when(F.col("arm") != CONTROL, F.col("mean_outcome") - F.col("control_mean"))
+    t_stat = ratio(mean_diff, F.sqrt(squared_error + F.col("control_squared_error")))
+    compared = arms.join(controls, "experiment", "left")
+    return compared.select(*arms.columns, mean_diff.alias("mean_diff"), t_stat.alias("t_stat"))
+
+
+def first_exposures(exposures: DataFrame) -> DataFrame:
+    """Per experiment and account, its first ``exposed_ts`` and its ``arm``, null if it saw several."""
+    only_arm = F.when(F.min("arm") == F.max("arm"), F.min("arm")).alias("arm")
+    assigned = exposures.where(all_present("account_id", "arm"))
+    return assigned.groupBy("account_id", "experiment").agg(only_arm, F.min("exposed_ts").alias("exposed_ts"))
+
+
+def _purchases_after_exposure(subjects: DataFrame, payments: DataFrame) -> DataFrame:
+    """Count each subject's purchases as the difference of a running count at two instants.
+
+    A join would repeat a busy account's purchases for every experiment that it takes part in.
+    """
+    purchases = payments.where(is_purchase() & all_present("account_id"))
+    purchases = distinct_payments(purchases, "account_id", F.col("paid_ts").alias("time"))
+    start, end = F.col("exposed_ts"), F.col("exposed_ts") + days(OUTCOME_DAYS)
+    both_ends = F.stack(F.lit(2), start, F.lit(-1), end, F.lit(1)).alias("time", "sign")
+    readings = subjects.select("account_id", "experiment", "arm", both_ends)
+
+    # Nulls sort first, so a reading is taken just before any purchase of the same instant.
+    counted = scan_in_order(
+        readings.unionByName(purchases, allowMissingColumns=True),
+        ["account_id"],
+        ["time", "payment_id", "experiment"],
+        bought=sum_before(all_present("payment_id").cast("int")),
+    )
+    outcome = F.sum(F.col("sign") * F.col("bought")).alias("outcome")
+    return counted.where(all_present("sign")).groupBy("account_id", "experiment", "arm").agg(outcome)

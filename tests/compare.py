@@ -1,0 +1,57 @@
+"""Comparing a job's result with what DuckDB makes of the same tables."""
+
+import math
+from pathlib import Path
+
+import duckdb
+
+from tallymill.plans.plain_sql import plain_sql
+from tallymill.sources.tables import SCHEMAS, table_path
+
+SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
+
+
+def connect(data_dir) -> duckdb.DuckDBPyConnection:
+    """An in-memory DuckDB with the folder's tables as views."""
+    connection = duckdb.connect()
+    for name in SCHEMAS:
+        path = Path(table_path(data_dir, name))
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    return connection
+
+
+def rows_of(frame) -> list[tuple]:
+    """A DataFrame's rows as tuples, in a fixed order."""
+    table = frame.toArrow()
+    return _in_order(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def assert_same_rows(actual, expected) -> None:
+    """Equal in any order; floating-point values may differ by the order in which they were added."""
+    actual, expected = _in_order(actual), _in_order(expected)
+    for got, wanted in zip(actual, expected):
+        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
+    assert len(actual) == len(expected)
+
+
+def assert_matches_sql(result, job, data_dir) -> None:
+    """The result has the columns, types and rows of the job's plain SQL."""
+    with connect(data_dir) as connection:
+        expected = connection.sql(plain_sql(job))
+        types = [str(sql_type).lower() for sql_type in expected.types]
+        assert result.dtypes == [(name, SPARK_TYPE_NAMES.get(t, t)) for name, t in zip(expected.columns, types)]
+        assert_same_rows(rows_of(result), expected.fetchall())
+
+
+def _in_order(rows) -> list[tuple]:
+    def exact_values(row):
+        return [(value is None, str(value)) for value in row if not isinstance(value, float)]
+
+    return sorted(map(tuple, rows), key=exact_values)
+
+
+def _same(got, wanted) -> bool:
+    if isinstance(got, float) and isinstance(wanted, float):
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))
+    return got == wanted
