@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tallymill.functions import cleaning
 from tallymill.functions.dates import day_of
 from tallymill.sources.store import Store, Table
-from tallymill.sources.tables import SCHEMAS, read_table
+from tallymill.sources.tables import declared_schema, read_table
 
 EVENTS = Table(
     "events",
-    f"{SCHEMAS['usage_log']}, platform string, page string, copies bigint, event_day date",
+    f"{declared_schema('usage_log')}, platform string, page string, copies bigint, event_day date",
     partition_by="event_day",
 )
-QUARANTINE = Table("quarantined_events", f"{SCHEMAS['usage_log']}, copies bigint, verdict string")
+QUARANTINE = Table("quarantined_events", f"{declared_schema('usage_log')}, copies bigint, verdict string")
 
 
 def usage_log_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

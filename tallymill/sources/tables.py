@@ -4,39 +4,79 @@ A table is ``<data_dir>/<name>.parquet``, which may be one file or a folder of f
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tallymill import settings
 from tallymill.sources.files import SharedPath
 
-SCHEMAS = {
-    "usage_log": """
-        event_id bigint, received_ts timestamp_ntz, event_ts timestamp_ntz, account_id bigint,
-        device_id string, event_name string, country string,
-        client struct<platform: string, app_version: string>, url string, response_ms int,
-        flags array<string>, props string""",
-    "accounts": """
-        account_id bigint, signup_ts timestamp_ntz, plan_name string, country string,
-        time_zone string, channel string, referrer_id bigint""",
-    "account_changes": """
-        change_id bigint, account_id bigint, changed_ts timestamp_ntz, received_ts timestamp_ntz,
-        op string, plan_name string, country string""",
-    "payments": """
-        payment_id bigint, paid_ts timestamp_ntz, received_ts timestamp_ntz, account_id bigint,
-        product_id bigint, status string, amount decimal(12,2), currency string,
-        provider_ref string""",
-    "settlement_lines": "line_id bigint, file_name string, line string",
-    "exposures": """
-        exposure_id bigint, exposed_ts timestamp_ntz, account_id bigint, experiment string,
-        arm string""",
-    "fx_rates": "rate_date date, currency string, usd_rate decimal(12,6)",
-    "product_tree": "node_id bigint, parent_id bigint, title string",
-    "campaign_spend": """
-        spend_id bigint, campaign string, spend_date date, reported_ts timestamp_ntz,
-        cost_usd decimal(12,2)""",
-    "lineitem": """
-        l_orderkey bigint, l_quantity double, l_discount double, l_returnflag string,
-        l_linestatus string, l_shipdate timestamp_ntz""",
+COLUMNS = {
+    "usage_log": {
+        "event_id": "bigint",
+        "received_ts": "timestamp_ntz",
+        "event_ts": "timestamp_ntz",
+        "account_id": "bigint",
+        "device_id": "string",
+        "event_name": "string",
+        "country": "string",
+        "client": "struct<platform:string,app_version:string>",
+        "url": "string",
+        "response_ms": "int",
+        "flags": "array<string>",
+        "props": "string",
+    },
+    "accounts": {
+        "account_id": "bigint",
+        "signup_ts": "timestamp_ntz",
+        "plan_name": "string",
+        "country": "string",
+        "time_zone": "string",
+        "channel": "string",
+        "referrer_id": "bigint",
+    },
+    "account_changes": {
+        "change_id": "bigint",
+        "account_id": "bigint",
+        "changed_ts": "timestamp_ntz",
+        "received_ts": "timestamp_ntz",
+        "op": "string",
+        "plan_name": "string",
+        "country": "string",
+    },
+    "payments": {
+        "payment_id": "bigint",
+        "paid_ts": "timestamp_ntz",
+        "received_ts": "timestamp_ntz",
+        "account_id": "bigint",
+        "product_id": "bigint",
+        "status": "string",
+        "amount": "decimal(12,2)",
+        "currency": "string",
+        "provider_ref": "string",
+    },
+    "settlement_lines": {"line_id": "bigint", "file_name": "string", "line": "string"},
+    "exposures": {
+        "exposure_id": "bigint",
+        "exposed_ts": "timestamp_ntz",
+        "account_id": "bigint",
+        "experiment": "string",
+        "arm": "string",
+    },
+    "fx_rates": {"rate_date": "date", "currency": "string", "usd_rate": "decimal(12,6)"},
+    "product_tree": {"node_id": "bigint", "parent_id": "bigint", "title": "string"},
+    "campaign_spend": {
+        "spend_id": "bigint",
+        "campaign": "string",
+        "spend_date": "date",
+        "reported_ts": "timestamp_ntz",
+        "cost_usd": "decimal(12,2)",
+    },
+    "lineitem": {
+        "l_orderkey": "bigint",
+        "l_quantity": "double",
+        "l_discount": "double",
+        "l_returnflag": "string",
+        "l_linestatus": "string",
+        "l_shipdate": "timestamp_ntz",
+    },
 }
 
 
@@ -48,23 +88,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def checked_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
+def declared_schema(name: str) -> str:
+    return ", ".join(f"{column} {sql_type}" for column, sql_type in COLUMNS[name].items())
+
+
+def checked_schema(spark: SparkSession, data_dir: str, name: str) -> str:
     """The table's declared schema, after making sure that the data has it. Extra columns are fine.
 
     Without this check Spark would read a missing column as nulls, and reports would come out
-    wrong instead of failing.
+    wrong instead of failing. Spark looks at one file, or with ``spark.sql.parquet.mergeSchema`` at all.
     """
-    declared = StructType.fromDDL(SCHEMAS[name])
-    stored = spark.read.parquet(table_path(data_dir, name)).schema
-    found = {field.name: field.dataType.simpleString() for field in stored}
+    found = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
     problems = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
-        for field in declared
-        if found.get(field.name) != field.dataType.simpleString()
+        f"{column} should be {sql_type} but is {found.get(column, 'missing')}"
+        for column, sql_type in COLUMNS[name].items()
+        if found.get(column) != sql_type
     ]
     if problems:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
-    return declared
+    return declared_schema(name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

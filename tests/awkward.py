@@ -1,0 +1,269 @@
+"""Raw tables full of nulls, copies, ties, dirt and values that lie exactly on a rule's limit.
+
+Everything here is made up for the tests, the payment references and the corrupted lines included.
+"""
+
+from datetime import date, datetime, timedelta
+from decimal import Decimal
+from random import Random
+
+TICK, MINUTE, HOUR, DAY = (timedelta(**{unit: 1}) for unit in ("microseconds", "minutes", "hours", "days"))
+AT_ONCE = timedelta()
+
+# The days span a leap day, two changes to daylight saving and a silent stretch of over two weeks.
+DAYS = [datetime(2024, 1, 20) + offset * DAY for offset in (*range(18), *range(36, 54), *range(68, 74))]
+TIMES_OF_DAY = [AT_ONCE, TICK, 150 * MINUTE, 12 * HOUR, DAY - 30 * MINUTE, DAY - 5 * MINUTE, DAY - TICK]
+PAUSES = [AT_ONCE, AT_ONCE, TICK, MINUTE, 5 * MINUTE, 5 * MINUTE + TICK, 30 * MINUTE, 30 * MINUTE + TICK, DAY]
+DELAYS = [*[AT_ONCE] * 6, HOUR, 7 * DAY, 7 * DAY + TICK, -10 * MINUTE, -10 * MINUTE - TICK]
+
+LEAST_ID, GREATEST_ID = -(2**63), 2**63 - 1
+HOT_ACCOUNT = 7
+LISTED_ACCOUNTS = [LEAST_ID, GREATEST_ID, *range(-3, 60)]
+KNOWN_ACCOUNTS = [*LISTED_ACCOUNTS, 900, 901, *[HOT_ACCOUNT] * 35]
+ACCOUNTS = [*KNOWN_ACCOUNTS, *[None] * 8]
+PRODUCTS = [*range(30), *[12] * 10, 999, None]
+
+COUNTRIES = ["US", "US", "us", " DE ", "NA", "", " ", None, "unknown", "US\n", '"A,B"', "\tFR", "a\\b", "x\r\ny"]
+PLANS = ["free", "free", "plus", "Plus", "closed", "unknown", "", None]
+NAMES = [*["product_view", "cart_add", "checkout", "error", "search"] * 3, "page_view", " Search ", "CHECKOUT"]
+NAMES += ["share", "\terror", "", " ", None]
+CLIENTS = [None, {}, {"platform": "", "app_version": ""}, {"platform": "unknown"}]
+CLIENTS += [{"platform": name, "app_version": version} for name in ("web", "ios") for version in ("4.9", "4.10", None)]
+PAGES = [*(f"/p/{number}" for number in range(12)), "/", "/", "/P/1", "/～", "/\U0001f600", " ", "", "/" * 9000]
+QUERIES = [*[""] * 6, "?", "#top", "?utm_campaign=Spring", "?a=1&utm_campaign=fall#x", "?utm_campaign=(none)"]
+QUERIES += ["?utm_campaign=&utm_campaign=second", "#a?utm_campaign=hidden", "?xutm_campaign=no", "?utm_campaign=a%20b"]
+QUERIES += ["?next=/?utm_campaign=inner", "?utm_campaign=a=b?c&utm_campaign=d", "?&utm_campaign= Fall"]
+FLAGS = [None, [], ["dark"], ["dark", "dark", None], ["Dark", "fast "], [None], ["", "fast"]]
+TERMS = ['"Red  Shoes "', '"red shoes"', '"CAF\\u00c9"', '"café"', '"a\\tb \\"c\\""', '" "', "5", "null", '["x"]']
+HITS = ["0", "0", "7", "-2", '"3"', "2.0", "1e2", "null", "true", "9223372036854775807", "9223372036854775808"]
+ODD_PROPS = [None, "", "{}", "null", '"term"', '{"term": "cut', '[{"term": "listed"}]', '{"term": "tail"} x']
+ODD_PROPS += ["{'term': 'single'}", '{"term": "flat", "result": 4}', '{"Term": "case"}', '{"a": {"term": "deep"}}']
+ODD_PROPS += [' {"term": "padded", "result": [{"hits": 0}]} ', '{"term": "two"},{"term": "values"}']
+AMOUNTS = [*["60.00", "40.00", "0.05", "19.99"] * 3, "-60.00", "-0.05", "0.00", "100.00", "9999999999.99", None]
+CURRENCIES = [*["USD", "EUR"] * 4, "JPY", "LATE", "usd", "XXX", "", None]
+
+BROKEN_LINES = [
+    "",
+    "   ",
+    "\t",
+    "provider_ref,settled_on,currency,gross,fee,memo",
+    '"provider_ref",settled_on,currency,gross,fee,memo',
+    "r1,2024-02-01,USD,1.00,0.10",
+    "r1,2024-02-01,USD,1.00,0.10,a,b",
+    'r1,2024-02-01,USD,1.00,0.10,"open',
+    'r1,2024-02-01,USD,1.00,0.10,"closed"early',
+    'r1,2024-02-01,USD,1.00,0.10,in"side',
+    'r1,2024-02-01,USD,1.00,0.10, "padded"',
+    ",2024-02-01,USD,1.00,0.10,",
+    '"",2024-02-01,USD,1.00,0.10,',
+    "r1,2023-02-29,USD,1.00,0.10,",
+    "r1,2024-2-1,USD,1.00,0.10,",
+    "r1,2024-02-01 ,USD,1.00,0.10,",
+    "r1,2024-02-01,usd,1.00,0.10,",
+    "r1,2024-02-01,USD,+1.00,0.10,",
+    "r1,2024-02-01,USD,1.0,0.10,",
+    "r1,2024-02-01,USD,12345678901.00,0.10,",
+    "r1,2024-02-01,USD,1.00,١.00,",
+    'r1,2024-02-01,"USD\n",1.00,0.10,',
+]
+MEMOS = ["", '""', "card", " padded ", '"a, ""b"""', "back\\", '"\\"', "\U0001f600", '"' + '""x' * 5000 + '"']
+
+
+def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
+    """The rows of every raw table, in no order."""
+    random = Random(seed)
+    log = _log(random)
+    payments = _payments(random, log)
+    return {
+        "usage_log": _delivered(random, log),
+        "accounts": _accounts(random),
+        "account_changes": _delivered(random, _changes(random, log)),
+        "payments": _delivered(random, payments),
+        "settlement_lines": _settlement_lines(random, payments),
+        "exposures": _delivered(random, _exposures(random, payments)),
+        "fx_rates": _fx_rates(random),
+        "product_tree": _product_tree(random),
+        "campaign_spend": _campaign_spend(random),
+        "lineitem": _line_items(random),
+    }
+
+
+def _delivered(random: Random, rows: list[dict]) -> list[dict]:
+    """Some rows twice, and one of them very often."""
+    delivered = rows + random.sample(rows, len(rows) // 10) + rows[:1] * (len(rows) // 3)
+    return random.sample(delivered, len(delivered))
+
+
+def _ids(random: Random, count: int) -> list[int]:
+    return random.sample([LEAST_ID, GREATEST_ID, *range(-70, count - 72)], count)
+
+
+def _moment(random: Random) -> datetime:
+    return random.choice(DAYS) + random.choice(TIMES_OF_DAY)
+
+
+def _decimal(text: str | None) -> Decimal | None:
+    return text and Decimal(text)
+
+
+def _log(random: Random) -> list[dict]:
+    pick, rows = random.choice, []
+    for _ in range(220):
+        time, account_id, client = _moment(random), pick(ACCOUNTS), pick(CLIENTS)
+        device_id = pick([f"own{account_id}"] * 8 + [f"d{random.randrange(40)}"] * 3 + ["", None])
+        for _ in range(random.randint(1, 12)):
+            time += pick(PAUSES)
+            search = f'{{"term": {pick(TERMS)}, "result": {{"hits": {pick(HITS)}}}}}'
+            rows.append(
+                {
+                    "received_ts": time + pick(DELAYS),
+                    "event_ts": pick([time] * 30 + [None, datetime(1970, 1, 1), datetime(2034, 5, 5)]),
+                    "account_id": account_id,
+                    "device_id": device_id,
+                    "event_name": pick(NAMES),
+                    "country": pick(COUNTRIES),
+                    "client": client,
+                    "url": pick([pick(PAGES) + pick(QUERIES)] * 20 + [None]),
+                    "response_ms": pick([random.randrange(50)] * 6 + [0, -1, 2**31 - 1, None]),
+                    "flags": pick(FLAGS),
+                    "props": pick([search, search, pick(ODD_PROPS)]),
+                }
+            )
+    # The row that is delivered very often is one that every report counts.
+    rows[0] |= {"event_ts": rows[0]["received_ts"], "account_id": 3, "device_id": "own3", "url": "/?utm_campaign=fall"}
+    rows[0] |= {"event_name": "checkout", "response_ms": 5, "flags": ["dark"]}
+    return [row | {"event_id": event_id} for event_id, row in zip(_ids(random, len(rows)), rows)]
+
+
+def _accounts(random: Random) -> list[dict]:
+    pick = random.choice
+    zones = ["America/New_York", "Europe/Berlin", "Asia/Kathmandu", "Etc/GMT+5", "europe/berlin", "Mars/Base"]
+    # A long chain, a loop with a tail, and a self-referral.
+    referrers = {number: number + 1 for number in range(20, 45)} | {45: 900, 50: 51, 51: 52, 52: 50, 53: 52, 54: 54}
+    return [
+        {
+            "account_id": account_id,
+            "signup_ts": _moment(random) + pick([AT_ONCE, AT_ONCE, -20 * DAY, -400 * DAY, 60 * DAY]),
+            "plan_name": pick(PLANS),
+            "country": pick(COUNTRIES),
+            "time_zone": zones[0] if account_id == HOT_ACCOUNT else pick([*zones, "CET", "+02:00", "", None]),
+            "channel": pick(["ads", "ads", "invite", "signed_out", "unknown", "", None]),
+            "referrer_id": referrers.get(account_id, pick([None, HOT_ACCOUNT, pick(KNOWN_ACCOUNTS)])),
+        }
+        for account_id in LISTED_ACCOUNTS
+    ]
+
+
+def _changes(random: Random, log: list[dict]) -> list[dict]:
+    pick, rows = random.choice, []
+    moments = [(row["account_id"], row["event_ts"]) for row in log if row["account_id"] and row["event_ts"]][::12]
+    moments += [(pick(KNOWN_ACCOUNTS), _moment(random)) for _ in range(40)]
+    for change_id in _ids(random, 220):
+        account_id, time = pick(moments)
+        op = pick([*["upsert"] * 6, "delete", "delete", "touch", "UPSERT"])
+        state = {} if op == "delete" else {"plan_name": pick(PLANS), "country": pick(COUNTRIES)}
+        times = {"changed_ts": time, "received_ts": _moment(random)}
+        rows.append({"change_id": change_id, "account_id": account_id, "op": op} | times | state)
+    return rows
+
+
+def _payments(random: Random, log: list[dict]) -> list[dict]:
+    pick, rows = random.choice, []
+    visits = [row for row in log if row["event_ts"] and row["event_ts"].year == 2024]
+    for payment_id in _ids(random, 600):
+        visit = pick(visits)
+        time = visit["event_ts"] + pick([*PAUSES, -TICK, 7 * DAY, 7 * DAY + TICK])
+        rows.append(
+            {
+                "payment_id": payment_id,
+                "paid_ts": pick([time] * 40 + [time - 100 * DAY]),
+                "received_ts": time + pick(DELAYS),
+                "account_id": pick([visit["account_id"]] * 9 + [pick(ACCOUNTS)]),
+                "product_id": pick(PRODUCTS),
+                "status": pick([*["settled"] * 12, "failed", "Settled", None]),
+                "amount": _decimal(pick(AMOUNTS)),
+                "currency": pick(CURRENCIES),
+                "provider_ref": pick([f"r{payment_id}"] * 15 + ["r1", "R1", "", None]),
+            }
+        )
+    rows[0] |= {"status": "settled", "amount": Decimal("60.00"), "currency": "USD", "account_id": 3, "product_id": 1}
+    return rows
+
+
+def _settlement_lines(random: Random, payments: list[dict]) -> list[dict]:
+    pick, lines = random.choice, list(BROKEN_LINES)
+    for row in random.sample(payments, 400):
+        settled_on = (row["paid_ts"] + pick([AT_ONCE, DAY, 3 * DAY, 40 * DAY])).date()
+        currency, gross = pick([row["currency"]] * 9 + ["CHF"]), pick([row["amount"]] * 9 + ["007.50"])
+        fields = [row["provider_ref"], settled_on, currency, gross, pick(["0.30", "-0.00", "1.25"])]
+        lines.append(",".join([*(pick(["{}", "{}", '"{}"']).format(field) for field in fields), pick(MEMOS)]))
+    lines = _delivered(random, lines[::-1])
+    return [{"line_id": number, "file_name": f"{number // 100}.csv", "line": line} for number, line in enumerate(lines)]
+
+
+def _exposures(random: Random, payments: list[dict]) -> list[dict]:
+    pick, rows = random.choice, []
+    arms = {"banner": ["control", "b"], "Banner": ["control", "b", "c"], "no_control": ["b", "Control"]}
+    for exposure_id in _ids(random, 300):
+        bought, experiment = pick(payments), pick(list(arms))
+        usual_arm = arms[experiment][(bought["account_id"] or 0) % len(arms[experiment])]
+        rows.append(
+            {
+                "exposure_id": exposure_id,
+                "exposed_ts": bought["paid_ts"] - pick([AT_ONCE, -TICK, 14 * DAY, 14 * DAY - TICK, DAY]),
+                "account_id": bought["account_id"],
+                "experiment": experiment,
+                "arm": usual_arm if experiment == "banner" else pick([usual_arm] * 10 + ["b", None]),
+            }
+        )
+    for row, account_id, arm in zip(rows[1:], (800, 801, 802, 803, 804), ("control", "control", "b", "b", "alone")):
+        row |= {"experiment": "no_buyers", "account_id": account_id, "arm": arm}
+    return rows
+
+
+def _fx_rates(random: Random) -> list[dict]:
+    rates = ["1.100000", "0.500000", "0.006789", "1.234567", None]
+    first_days = {"EUR": date(2024, 1, 10), "JPY": date(2024, 1, 25), "LATE": date(2024, 3, 1), "USD": date(2024, 2, 1)}
+    return [
+        {"rate_date": first + offset * DAY, "currency": currency, "usd_rate": _decimal(random.choice(rates))}
+        for currency, first in first_days.items()
+        for offset in random.sample(range(25), 12)
+    ]
+
+
+def _product_tree(random: Random) -> list[dict]:
+    # Two roots, a missing parent, a loop with a tail, and a node that is its own parent.
+    parents = {node: random.randrange(max(node - 3, 0), node) for node in range(2, 24)}
+    parents |= {0: None, 1: None, 24: 999, 25: 26, 26: 27, 27: 25, 28: 27, 29: 29, 40: 1}
+    return [{"node_id": node, "parent_id": parents[node], "title": random.choice(["Toys", None])} for node in parents]
+
+
+def _campaign_spend(random: Random) -> list[dict]:
+    pick = random.choice
+    rows = [
+        {
+            "spend_id": spend_id,
+            "campaign": pick(["spring", "SPRING", "Fall", " fall", "(none)", "unseen", "", None]),
+            "spend_date": pick(DAYS[:4]).date(),
+            "reported_ts": pick(DAYS[4:6]),
+            "cost_usd": _decimal(pick(["10.00", "25.50", "0.00", None])),
+        }
+        for spend_id in range(90)
+    ]
+    return [*rows, rows[0] | {"spend_id": -1, "campaign": "never_priced", "cost_usd": None}]
+
+
+def _line_items(random: Random) -> list[dict]:
+    pick, limit = random.choice, datetime(1998, 9, 2)
+    return [
+        {
+            "l_orderkey": 1,
+            "l_quantity": pick(quantities),
+            "l_discount": pick([0.0, 0.05, None]),
+            "l_returnflag": flag,
+            "l_linestatus": pick(["O", "o", None]),
+            "l_shipdate": pick([limit, limit + TICK, limit - DAY, None]),
+        }
+        for flag, quantities in {"A": [1.0, 2.5, None], "N": [None], None: [1.0, float("nan")]}.items()
+        for _ in range(30)
+    ]

@@ -6,7 +6,7 @@ from pathlib import Path
 import duckdb
 
 from tallymill.plans.plain_sql import plain_sql
-from tallymill.sources.tables import SCHEMAS, table_path
+from tallymill.sources.tables import COLUMNS, table_path
 
 SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
@@ -14,7 +14,7 @@ SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timesta
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in COLUMNS:
         path = Path(table_path(data_dir, name))
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")

@@ -1,0 +1,63 @@
+"""Building small raw tables. A row is a dict, and the columns that it leaves out are null."""
+
+from datetime import datetime
+from decimal import Decimal
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from tallymill.sources.tables import COLUMNS, table_path
+
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "decimal(12,2)": pa.decimal128(12, 2),
+    "decimal(12,6)": pa.decimal128(12, 6),
+    "array<string>": pa.list_(pa.string()),
+    "struct<platform:string,app_version:string>": pa.struct({"platform": pa.string(), "app_version": pa.string()}),
+}
+
+
+def write_tables(folder: Path, files: int = 1, **tables: list[dict]) -> str:
+    """Write every raw table below ``folder``; those not given are empty. Returns the data folder."""
+    for name in COLUMNS:
+        for part in range(files):
+            add_file(folder, name, tables.get(name, [])[part::files])
+    return str(folder)
+
+
+def add_file(folder: Path | str, name: str, rows: list[dict]) -> None:
+    """Deliver one more file to a table."""
+    table = Path(table_path(folder, name))
+    table.mkdir(parents=True, exist_ok=True)
+    schema = pa.schema({column: ARROW_TYPES[sql_type] for column, sql_type in COLUMNS[name].items()})
+    pq.write_table(pa.Table.from_pylist(rows, schema), table / f"part-{len(list(table.iterdir())):03}.parquet")
+
+
+def at(text: str) -> datetime:
+    """A time in 2024, from ``MM-DD`` and an optional time of day."""
+    return datetime.fromisoformat(f"2024-{text}")
+
+
+def event(event_id: int, time: str, name: str = "page_view", **columns) -> dict:
+    usual = {"event_ts": at(time), "received_ts": at(time), "account_id": 1, "device_id": "d1"}
+    return {"event_id": event_id, "event_name": name, "client": {"platform": "web"}} | usual | columns
+
+
+def payment(payment_id: int, time: str, amount: str = "10.00", **columns) -> dict:
+    usual = {"paid_ts": at(time), "received_ts": at(time), "account_id": 1, "status": "settled", "currency": "USD"}
+    return {"payment_id": payment_id, "amount": Decimal(amount)} | usual | columns
+
+
+def account(account_id: int, time: str = "01-01", **columns) -> dict:
+    return {"account_id": account_id, "signup_ts": at(time), "plan_name": "free"} | columns
+
+
+def change(change_id: int, time: str, plan_name: str | None = None, op: str = "upsert", **columns) -> dict:
+    usual = {"changed_ts": at(time), "received_ts": at(time), "account_id": 1}
+    return {"change_id": change_id, "op": op, "plan_name": plan_name} | usual | columns

@@ -1,0 +1,41 @@
+"""Every job that has a plain SQL statement returns exactly what DuckDB makes of that statement."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from tallymill.catalog import JOBS
+from tallymill.plans.plain_sql import plain_sql
+from tests.compare import assert_matches_sql
+
+# The session and the tables of each case, as names of fixtures.
+CASES = {
+    "sample": ("spark", "sample_dir"),
+    "awkward": ("spark", "awkward_dir"),
+    "crowded": ("crowded_spark", "awkward_dir"),
+    "empty": ("spark", "empty_dir"),
+}
+
+
+def compare(name, session, data_dir):
+    assert_matches_sql(JOBS[name](session, data_dir), JOBS[name], data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request):
+    """Start all selected comparisons side by side: on small tables, one job leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (test["name"], test["case"]): pool.submit(
+            compare, test["name"], *map(request.getfixturevalue, CASES[test["case"]])
+        )
+        for test in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if plain_sql(job)])
+@pytest.mark.parametrize("case", CASES)
+def test_job_matches_its_sql(comparisons, name, case):
+    comparisons[name, case].result()
