@@ -44,9 +44,10 @@ def slot_start(time: Column | str, width_minutes: int) -> Column:
     return F.window(time, f"{width_minutes} minutes")["start"]
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """The exact time from ``start`` to ``end``, as a decimal with microseconds."""
-    return (end - start).cast("decimal(18,6)")
+def in_seconds(duration: Column) -> Column:
+    """A difference of two timestamps, of at most 100 days, in seconds with their fraction."""
+    # The cast keeps whole seconds only. Scaling around it is much faster than a cast to decimal.
+    return (duration * 1_000_000).cast("bigint") / 1_000_000
 
 
 def each_day(first: Column, last: Column, step: int = 1) -> Column:

@@ -1,19 +1,49 @@
-"""Exact counts of distinct ids that shuffle bit masks instead of the ids themselves."""
+"""Counting and dropping the copies in an at-least-once feed with as little shuffling as possible."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.numbers import or_zero, sums
+from tallymill.operators.skew import SALT, HotKeys
+
 
 def count_distinct_ids(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
-    """Per group of ``keys``, the number of distinct non-null values of an integer column.
+    """Per group of ``keys``, the exact number of distinct non-null values of an integer column.
 
-    Each run of 64 ids becomes one 64-bit mask before the shuffle, and copies set the same bit.
     Ids that were handed out in sequence shuffle up to 64 times fewer rows than ``count_distinct``
     would; scattered ids shuffle no more.
     """
+    return count_masked_ids(id_masks(rows, keys, id_column), keys, name)
+
+
+def id_masks(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """Each group's set of ids: one bit of ``id_mask`` for each id in an ``id_block`` of 64."""
     ids = F.col(id_column).cast("bigint")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), ids.bitwiseAND(63).cast("int"))
-    masks = rows.groupBy(*keys, F.shiftright(ids, 6)).agg(F.bit_or(bit).alias("_mask"))
-    return masks.groupBy(*keys).agg(F.coalesce(F.sum(F.bit_count("_mask")), F.lit(0)).alias(name))
+    return merge_masks(rows.select(*keys, F.shiftright(ids, 6).alias("id_block"), bit.alias("id_mask")), keys)
+
+
+def merge_masks(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Unite sets of ids. An id that several of them hold sets the same bit, so it counts once."""
+    return masks.groupBy(*keys, "id_block").agg(F.bit_or("id_mask").alias("id_mask"))
+
+
+def count_masked_ids(masks: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The size of each group's set, from masks that are merged."""
+    return masks.groupBy(*keys).agg(or_zero(F.sum(F.bit_count("id_mask"))).alias(name))
+
+
+def collapse_copies(rows: DataFrame, id_column: str, together: str) -> DataFrame:
+    """One row per id with its number of ``copies``, ready to be written in partitions of ``together``.
+
+    Rows with one id must be equal. One shuffle both brings copies together and sends each value of
+    ``together`` to few tasks, where ``distinct`` and a repartition would move wide rows twice. Ids
+    with very many copies are counted in the tasks that read them.
+    """
+    is_flood = HotKeys(rows, [id_column]).is_hot()
+    floods = rows.where(is_flood).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    thinned = floods.unionByName(rows.where(~is_flood).withColumn("copies", F.lit(1)))
+    spread = HotKeys(rows, [together]).with_salt(thinned, by=[id_column]).repartition(together, SALT)
+    return spread.groupBy(*rows.columns, SALT).agg(*sums("copies")).drop(SALT)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tallymill import settings
 from tallymill.functions.numbers import or_zero
-from tallymill.sources.scratch import checkpoint, stage
-
-SAMPLE_ROWS_PER_SHARE = 100
+from tallymill.operators.skew import SALT, HotKeys
+from tallymill.sources.scratch import stage
 
 
 def lookup(
@@ -39,6 +38,7 @@ def row_bytes(columns: int) -> int:
 
 
 def measured_bytes(rows: DataFrame) -> int:
+    """The memory that a table of flat columns would take as a broadcast."""
     texts = [or_zero(F.octet_length(name)) for name, sql_type in rows.dtypes if sql_type == "string"]
     size = sum(texts, F.lit(row_bytes(len(rows.columns))).cast("bigint"))
     return rows.agg(or_zero(F.sum(size))).first()[0]
@@ -46,25 +46,6 @@ def measured_bytes(rows: DataFrame) -> int:
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key's facts over several tasks and give each of those its dimension rows."""
-    hot = F.broadcast(_hot_keys(facts, keys))
-
-    def with_ways(rows: DataFrame) -> DataFrame:
-        return rows.join(hot, F.xxhash64(*keys) == F.col("_key_hash"), "left")
-
-    ways = F.coalesce("_ways", F.lit(1))
-    # The salt depends on the row alone, so a task that is run again sends every row the same way.
-    fact_salt = F.pmod(F.xxhash64(*facts.columns), ways)
-    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
-    spread = with_ways(facts).select(*facts.columns, fact_salt.alias("_salt"))
-    copied = with_ways(dimension).select(*dimension.columns, every_salt.alias("_salt"))
-    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with more than one share of the facts. There are fewer of them than shares."""
-    spark = facts.sparkSession
-    share = max(facts.count() / settings.share_count(spark), settings.get(spark, settings.MIN_SLICE_ROWS))
-    fraction = min(1.0, SAMPLE_ROWS_PER_SHARE / share)
-    sampled = facts.select(F.xxhash64(*keys).alias("_key_hash")).sample(fraction, seed=0)
-    ways = sampled.groupBy("_key_hash").agg(F.ceil(F.count("*") / (fraction * share)).alias("_ways"))
-    return checkpoint(ways.where(F.col("_ways") > 1))
+    hot = HotKeys(facts, keys)
+    spread, copied = hot.with_salt(facts, by=facts.columns), hot.with_every_salt(dimension)
+    return spread.join(copied.hint("merge"), [*keys, SALT], how).drop(SALT)

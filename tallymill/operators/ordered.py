@@ -8,14 +8,13 @@ of cuts gives the same, exact result.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallymill import settings
 from tallymill.functions.numbers import or_zero
+from tallymill.operators.skew import key_hash, share_rows
 from tallymill.sources.scratch import stage
 
 SLICE = "_slice"
@@ -32,10 +31,17 @@ class Scan:
     from_following: bool = False
 
     def over(self, value: Column | str, keys: Sequence[str], order: Sequence[str]) -> Column:
-        direction = F.desc if self.from_following else F.asc
-        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        gathered = F.sum(value) if self.additive else F.last(value, ignorenulls=True)
-        return gathered.over(window.rowsBetween(Window.unboundedPreceding, -1))
+        """The scan as a window expression. All kinds sort the same way, so they share one sort."""
+        window = Window.partitionBy(*keys).orderBy(*order)
+        if not self.additive:
+            offset, default, skip_nulls = F.lit(1), F.lit(None), F.lit(True)
+            neighbour = "lead" if self.from_following else "lag"
+            return F.call_function(neighbour, value, offset, default, skip_nulls).over(window)
+
+        def sum_until(row: int) -> Column:
+            return or_zero(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, row)))
+
+        return sum_until(Window.unboundedFollowing) - sum_until(0) if self.from_following else sum_until(-1)
 
     def of_slice(self, order: Sequence[str]) -> Column:
         """Aggregate: what a whole slice hands on to the next."""
@@ -45,7 +51,7 @@ class Scan:
         return outermost(self.value, F.when(F.isnotnull(self.value), F.struct(*order)))
 
     def combine(self, within: Column, carried: Column) -> Column:
-        return or_zero(within) + or_zero(carried) if self.additive else F.coalesce(within, carried)
+        return within + or_zero(carried) if self.additive else F.coalesce(within, carried)
 
 
 def sum_before(value: Column | str) -> Scan:
@@ -74,63 +80,58 @@ def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
     ``order`` must tell a group's rows apart. Without keys the whole table is one group.
     """
     rows = stage(rows)
-    cuts, cut_count = _choose_cuts(rows, keys, order)
-    if not cut_count:
-        within = {name: scan.over(scan.value, keys, order) for name, scan in scans.items()}
-        return rows.withColumns({name: scans[name].combine(within[name], F.lit(None)) for name in scans})
-
-    sliced = _with_slice(rows, keys, order, cuts, cut_count)
-    summaries = (
-        sliced.where(F.col(SLICE).isNotNull())
-        .groupBy(*keys, SLICE)
-        .agg(*(scan.of_slice(order).alias(name) for name, scan in scans.items()))
-    )
-    carried = summaries.select(
-        SLICE, *(scan.over(name, keys, [SLICE]).alias(f"_carried_{name}") for name, scan in scans.items())
+    slicing = _choose_slices(rows.select(*keys, *order), keys)
+    if slicing is None:
+        return rows.withColumns({name: scan.over(scan.value, keys, order) for name, scan in scans.items()})
+
+    is_hot, slice_number = slicing
+    sliced = rows.withColumn(SLICE, F.when(is_hot, slice_number))
+    summaries = [scan.of_slice(order).alias(name) for name, scan in scans.items()]
+    handed_on = sliced.where(is_hot).groupBy(*keys, SLICE).agg(*summaries)
+    which_slice = F.struct(*keys, SLICE)
+    carried = handed_on.select(
+        which_slice.alias("_which_slice"),
+        *(scan.over(name, keys, [SLICE]).alias(f"_carried_{name}") for name, scan in scans.items()),
     )
     within = {name: scan.over(scan.value, [*keys, SLICE], order) for name, scan in scans.items()}
     # There are at most two slices per cut and about one cut per share, whatever the table's size.
-    joined = sliced.withColumns(within).join(F.broadcast(carried), SLICE, "left")
+    joined = sliced.withColumns(within).join(F.broadcast(carried), which_slice == F.col("_which_slice"), "left")
     return joined.select(
         *rows.columns,
         *(scan.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, scan in scans.items()),
     )
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column | None, int]:
-    """A sorted literal array of the positions at which large groups are cut, and its length."""
-    spark = rows.sparkSession
-    total = rows.count()
-    slice_rows = max(total // settings.share_count(spark), settings.get(spark, settings.MIN_SLICE_ROWS))
+def _choose_slices(positions: DataFrame, keys: Sequence[str]) -> tuple[Column, Column] | None:
+    """Whether a row's group is cut, and the number of its slice. None if no group needs cutting.
+
+    The cuts are every twentieth row of a group in a sample that has twenty rows per share, so the
+    number of shares bounds both the sample and the list of cuts.
+    """
+    total, slice_rows = share_rows(positions)
     if total <= slice_rows:
-        return None, 0
+        return None
     stride = min(SAMPLE_ROWS_PER_SLICE, slice_rows)
-    positions = rows.select(*keys, *order)
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    position = F.struct(*positions.columns)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(position))
     sample = positions.sample(stride / slice_rows, seed=0).withColumn("_number", number)
-    cuts = F.sort_array(F.collect_list(F.struct(*positions.columns)))
     chosen = sample.where(F.col("_number") % stride == 0)
-    text, count = chosen.agg(F.to_json(cuts, EXACT_TIMES), F.count("*")).first()
-    return F.from_json(F.lit(text), ArrayType(positions.schema), EXACT_TIMES), count
-
-
-def _with_slice(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Column, cut_count: int
-) -> DataFrame:
-    """Number the slices in order, with no number used by two groups. Uncut groups get null."""
-    position = F.struct(*keys, *order)
-    passed = F.col("_cuts_passed")
-    # A binary search, written as one projection per step so that it stays in generated code.
-    searched = rows.withColumn("_cuts_passed", F.lit(0))
-    for power in reversed(range(cut_count.bit_length())):
-        further = passed + 2**power
-        searched = searched.withColumn(
-            "_cuts_passed", F.when(F.get(cuts, further - 1) <= position, further).otherwise(passed)
-        )
-
-    def in_own_group(cut: Column) -> Column:
-        return reduce(lambda same, key: same & cut[key].eqNullSafe(F.col(key)), keys, cut.isNotNull())
-
-    after_cut, before_cut = in_own_group(F.get(cuts, passed - 1)), in_own_group(F.get(cuts, passed))
-    number = F.when(after_cut, 2 * passed).when(before_cut, 2 * passed + 1)
-    return searched.select(*rows.columns, number.alias(SLICE))
+    as_json = F.to_json(F.sort_array(F.collect_list(position)), EXACT_TIMES)
+    cuts, cut_count, hot_keys = chosen.agg(as_json, F.count("*"), F.collect_set(key_hash(keys))).first()
+    if not cut_count:
+        return None
+    cuts = F.from_json(F.lit(cuts), ArrayType(positions.schema), EXACT_TIMES)
+    return key_hash(keys).isin(hot_keys), _count_up_to(position, cuts, cut_count)
+
+
+def _count_up_to(value: Column, ascending: Column, length: int) -> Column:
+    """How many elements of a sorted array are at most ``value``, by binary search.
+
+    It is a fold because Spark would inline unrolled steps into an expression of exponential size.
+    """
+    strides = F.lit([2**power for power in reversed(range(length.bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, passed + stride - 1) <= value, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)

@@ -34,7 +34,7 @@ def account_plan_history(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     entries = plan_entries(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "account_changes"))
     store = Store(spark, output_dir)
-    take_feed(store, entries, "change_id", merge_entries)
+    take_feed(store, entries, "account_id", merge_entries)
     return store.read(HISTORY).drop("bucket")
 
 
@@ -42,7 +42,7 @@ def merge_entries(store: Store, batch: DataFrame) -> None:
     """Rebuild the stretches of the accounts for which the batch holds something new."""
     bucket = account_bucket(store)
     key = ["account_id", "change_id"]
-    fresh = append_unseen(store, ENTRIES, batch.withColumn("bucket", bucket), key, arrival="received_ts")
+    fresh = append_unseen(store, ENTRIES, batch.withColumn("bucket", bucket), key, ranges=["received_ts"])
     if not fresh.partitions:
         return
     changed = checkpoint(fresh.rows.select("account_id").distinct())

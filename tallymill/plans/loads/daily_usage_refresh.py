@@ -5,22 +5,26 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import is_timely, platform
 from tallymill.functions.dates import day_of, week_of
-from tallymill.functions.numbers import sums
-from tallymill.sources.incremental import append_unseen, partitions_of, take_feed
+from tallymill.functions.numbers import sum_if
+from tallymill.operators.distinct import id_masks, merge_masks
+from tallymill.sources.incremental import partitions_of, take_feed
 from tallymill.sources.store import Store, Table
 from tallymill.sources.tables import read_table
 
-SEEN_EVENTS = Table(
-    "seen_events",
-    """event_id bigint, received_ts timestamp_ntz, event_day date, platform string, device_id string,
-    account_id bigint, event_week date""",
+SUMMARY_KEYS = ["event_day", "platform"]
+
+EVENT_IDS = Table(
+    "event_ids",
+    "event_day date, platform string, is_late boolean, id_block bigint, id_mask bigint, event_week date",
     partition_by="event_week",
+    rebalance=False,
 )
-VISITS = Table(
-    "visits",
-    """event_day date, platform string, device_id string, account_id bigint, event_count bigint,
-    late_events bigint, last_received_ts timestamp_ntz, event_week date""",
+VISITORS = Table(
+    "visitors",
+    """event_day date, platform string, device_id string, account_id bigint,
+    last_received_ts timestamp_ntz, event_week date""",
     partition_by="event_week",
+    rebalance=False,
 )
 DAILY_USAGE = Table(
     "daily_usage",
@@ -33,8 +37,8 @@ DAILY_USAGE = Table(
 def daily_usage_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take new days of the log into a stored summary per event day and platform, and return it.
 
-    A batch rewrites only the days that its new events fall on, so a late event corrects its own
-    day. A rerun resumes after the last finished batch.
+    A batch rewrites only the days that its events fall on, so a late event corrects its own day.
+    A rerun resumes after the last finished batch.
     """
     log = read_table(spark, data_dir, "usage_log")
     store = Store(spark, output_dir)
@@ -45,38 +49,40 @@ def daily_usage_refresh(spark: SparkSession, data_dir: str, output_dir: str | No
 def refresh_days(store: Store, log_batch: DataFrame) -> None:
     """Add a batch of raw log rows to the summary.
 
-    Distinct counts cannot be added up, so each batch also leaves one ``visits`` row per day, device
-    and account. A touched day is counted again from those rows, not from its events.
+    Exact distinct counts cannot be added up, so each batch leaves two sets per day: its event ids,
+    as bit masks, and its visitors. A touched day is counted again from the union of its sets, which
+    is far smaller than its events and is the same however often an event or a batch is delivered.
     """
-    events = log_batch.where(is_timely()).select(
-        "event_id",
-        "received_ts",
-        day_of("event_ts").alias("event_day"),
-        platform().alias("platform"),
-        "device_id",
-        "account_id",
-        week_of("event_ts").alias("event_week"),
+    events = log_batch.where(is_timely()).withColumns(
+        {
+            "event_week": week_of("event_ts"),
+            "event_day": day_of("event_ts"),
+            "platform": platform(),
+            "is_late": day_of("received_ts") > day_of("event_ts"),
+        }
     )
-    fresh = append_unseen(store, SEEN_EVENTS, events, ["event_id"], arrival="received_ts")
-    if not fresh.partitions:
+    ids = store.append(EVENT_IDS, id_masks(events, ["event_week", *SUMMARY_KEYS, "is_late"], "event_id"))
+    if not ids.partitions:
         return
-    new_visits = fresh.rows.groupBy("event_week", "event_day", "platform", "device_id", "account_id").agg(
-        F.count("*").alias("event_count"),
-        F.count_if(day_of("received_ts") > F.col("event_day")).alias("late_events"),
-        F.max("received_ts").alias("last_received_ts"),
-    )
-    touched_days = partitions_of(store.append(VISITS, new_visits).rows, DAILY_USAGE)
+    visitors = events.groupBy("event_week", *SUMMARY_KEYS, "device_id", "account_id")
+    store.append(VISITORS, visitors.agg(F.max("received_ts").alias("last_received_ts")))
 
+    touched_days = partitions_of(ids.rows, DAILY_USAGE)
     is_touched = F.col("event_day").isin([F.lit(day).cast("date") for day in touched_days])
-    summary = (
-        store.read(VISITS, fresh.partitions)
-        .where(is_touched)
-        .groupBy("event_day", "platform")
-        .agg(
-            *sums("event_count", "late_events"),
-            F.count_distinct("device_id").alias("devices"),
-            F.count_distinct("account_id").alias("active_accounts"),
-            F.max("last_received_ts").alias("last_received_ts"),
-        )
+    sets = (store.read(table, ids.partitions).where(is_touched) for table in (EVENT_IDS, VISITORS))
+    store.replace(DAILY_USAGE, _summarise(*sets), touched_days)
+
+
+def _summarise(event_ids: DataFrame, visitors: DataFrame) -> DataFrame:
+    events = F.bit_count("id_mask")
+    event_counts = (
+        merge_masks(event_ids, [*SUMMARY_KEYS, "is_late"])
+        .groupBy(*SUMMARY_KEYS)
+        .agg(F.sum(events).alias("event_count"), sum_if("is_late", events).alias("late_events"))
+    )
+    visitor_counts = visitors.groupBy(*SUMMARY_KEYS).agg(
+        F.count_distinct("device_id").alias("devices"),
+        F.count_distinct("account_id").alias("active_accounts"),
+        F.max("last_received_ts").alias("last_received_ts"),
     )
-    store.replace(DAILY_USAGE, summary, touched_days)
+    return event_counts.join(visitor_counts, SUMMARY_KEYS)

@@ -43,8 +43,8 @@ def settlement_file_load(spark: SparkSession, data_dir: str, output_dir: str | N
     bad = lines.where(F.col("verdict").isin("malformed", "bad_value"))
 
     store = Store(spark, output_dir)
-    append_unseen(store, SETTLEMENTS, good.drop("line", "verdict"), ["line_id"], arrival="line_id")
-    append_unseen(store, QUARANTINE, bad.drop(*FIELDS), ["line_id"], arrival="line_id")
+    append_unseen(store, SETTLEMENTS, good.drop("line", "verdict"), ["line_id"], ranges=["line_id"])
+    append_unseen(store, QUARANTINE, bad.drop(*FIELDS), ["line_id"], ranges=["line_id"])
     store.commit()
     return lines.select("line_id", "verdict", *FIELDS)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import cleaning
 from tallymill.functions.dates import day_of
+from tallymill.operators.distinct import collapse_copies
 from tallymill.sources.store import Store, Table
 from tallymill.sources.tables import declared_schema, read_table
 
@@ -12,6 +13,7 @@ EVENTS = Table(
     "events",
     f"{declared_schema('usage_log')}, platform string, page string, copies bigint, event_day date",
     partition_by="event_day",
+    rebalance=False,
 )
 QUARANTINE = Table("quarantined_events", f"{declared_schema('usage_log')}, copies bigint, verdict string")
 
@@ -24,23 +26,22 @@ def usage_log_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     form, with the number of ``copies`` delivered and its ``verdict``.
     """
     log = read_table(spark, data_dir, "usage_log")
-    events = log.groupBy(*log.columns).agg(F.count("*").alias("copies")).withColumn("verdict", cleaning.time_verdict())
-    is_ok = F.col("verdict") == "ok"
+    verdict, event_day = cleaning.time_verdict().alias("verdict"), day_of("event_ts")
+    usable = collapse_copies(log.where(cleaning.is_timely()).withColumn("event_day", event_day), "event_id", "event_day")
+    unusable = log.where(verdict != "ok").groupBy(*log.columns, verdict).agg(F.count("*").alias("copies"))
 
     store = Store(spark, output_dir)
-    accepted = store.replace(EVENTS, _cleaned(events.where(is_ok))).rows
-    rejected = store.replace(QUARANTINE, events.where(~is_ok)).rows
+    accepted = store.replace(EVENTS, _cleaned(usable)).rows.withColumn("verdict", F.lit("ok"))
+    rejected = store.replace(QUARANTINE, unusable).rows.withColumn("event_day", event_day)
     store.commit()
 
-    stored = accepted.withColumn("verdict", F.lit("ok")).unionByName(_cleaned(rejected))
     described = ["event_day", "account_id", "device_id", "event_name", "country", "platform", "page"]
-    return stored.select("event_id", *described, "copies", "verdict")
+    return accepted.unionByName(_cleaned(rejected)).select("event_id", *described, "copies", "verdict")
 
 
 def _cleaned(events: DataFrame) -> DataFrame:
     return events.withColumns(
         {
-            "event_day": day_of("event_ts"),
             "event_name": cleaning.event_name(),
             "country": cleaning.country(),
             "platform": cleaning.platform(),

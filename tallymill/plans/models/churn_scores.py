@@ -1,6 +1,7 @@
 """Which active accounts will go silent."""
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,14 +39,20 @@ def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     seen, churned = training.agg(F.count("*"), F.count_if("churned")).first()
     if 0 < churned < seen:
-        regression = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION, tol=1e-4)
-        scored = regression.fit(training.withColumn("label", F.col("churned").cast("double"))).transform(current)
+        scored = _regression().fit(training.withColumn("label", F.col("churned").cast("double"))).transform(current)
     else:
         # Without both outcomes there is nothing to tell apart, and all get the smoothed base rate.
         scored = current.withColumn("prediction", F.lit((churned + 1) / (seen + 2)))
     return scored.select("account_id", "churned", F.col("prediction").alias("churn_score"))
 
 
+def _regression() -> Pipeline:
+    """A constant feature, such as an unused slot, would make the fit singular and its scores unrepeatable."""
+    varying = VarianceThresholdSelector(outputCol="varying")
+    logistic = GeneralizedLinearRegression(featuresCol="varying", family="binomial", regParam=REGULARIZATION, tol=1e-4)
+    return Pipeline(stages=[varying, logistic])
+
+
 def _examples(log: DataFrame, accounts: DataFrame, cutoff: Column) -> DataFrame:
     """``features`` and outcome per account and ``lag``, the days by which the cutoff is moved back."""
     lagged = _active_days(log).withColumn("lag", F.explode(F.lit([0, *TRAINING_LAGS])))

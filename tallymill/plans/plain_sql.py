@@ -14,6 +14,8 @@ SHARED_VIEWS = Path(__file__).with_name("inputs.sql")
 def plain_sql(job: Callable) -> str | None:
     """The statement beside the job's module, with the shared views before it; None if it has none."""
     statement = Path(inspect.getfile(job)).with_suffix(".sql")
-    if not statement.exists():
-        return None
-    return f"{SHARED_VIEWS.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return with_shared_views(statement.read_text("utf-8")) if statement.exists() else None
+
+
+def with_shared_views(statement: str) -> str:
+    return f"{SHARED_VIEWS.read_text('utf-8')}SELECT * FROM (\n{statement})"

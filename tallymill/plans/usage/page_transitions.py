@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import page
-from tallymill.functions.dates import seconds_between
+from tallymill.functions.dates import in_seconds, minutes
 from tallymill.functions.numbers import ratio
 from tallymill.operators.lookup import lookup
 from tallymill.operators.ordered import first_after, scan_in_order
@@ -19,14 +19,14 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = timely_log(spark, data_dir, "device_id")
     views = distinct_events(log, "device_id", "event_ts", page().alias("page")).where(all_present("page"))
-    next_view = first_after(F.struct("event_ts", "page"))
-    steps = scan_in_order(views, ["device_id"], ["event_ts", "event_id"], next=next_view)
-    steps = steps.withColumn("seconds", seconds_between(F.col("event_ts"), F.col("next.event_ts")))
+    next_view = {"next_ts": first_after("event_ts"), "next_page": first_after("page")}
+    steps = scan_in_order(views, ["device_id"], ["event_ts", "event_id"], **next_view)
 
-    stays = F.col("seconds") <= 60 * SESSION_GAP_MINUTES
+    pause = F.col("next_ts") - F.col("event_ts")
+    stays = pause <= minutes(SESSION_GAP_MINUTES)
     moves = checkpoint(
-        steps.groupBy(F.col("page").alias("from_page"), F.when(stays, F.col("next.page")).alias("to_page")).agg(
-            F.count("*").alias("moves"), F.avg(F.when(stays, F.col("seconds").cast("double"))).alias("mean_seconds")
+        steps.groupBy(F.col("page").alias("from_page"), F.when(stays, F.col("next_page")).alias("to_page")).agg(
+            F.count("*").alias("moves"), F.avg(in_seconds(F.when(stays, pause))).alias("mean_seconds")
         )
     )
     # A popular page leads to any number of others, so its total is joined, not taken in a window.

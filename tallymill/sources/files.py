@@ -9,8 +9,8 @@ class SharedPath:
     """A path reached through Hadoop's file system client, so that any URI Spark can write works."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(uri)
+        self.uri = uri
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def is_folder(self) -> bool:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill import settings
-from tallymill.functions.dates import day_of, midnight
-from tallymill.sources.scratch import checkpoint
+from tallymill.functions.dates import day_of
+from tallymill.sources.scratch import checkpoint, short_lived_stages
 from tallymill.sources.store import WHOLE_TABLE, Store, Table, Written
 
 ApplyBatch = Callable[[Store, DataFrame], None]
@@ -27,35 +27,47 @@ def take_feed(store: Store, feed: DataFrame, id_column: str, apply_batch: ApplyB
     Each commit notes its days with their fingerprints. A rerun thus resumes after the last commit,
     and takes a day again if rows were added to it, so ``apply_batch`` must ignore rows it knows.
     A backlog is divided into ``spark.tallymill.feedBatches`` batches of neighbouring days.
+    ``id_column`` holds integers and is never null.
     """
     received_day = day_of("received_ts")
-    by_day = feed.groupBy(received_day.alias("day")).agg(fingerprint(id_column).alias("mark"))
-    marks = dict(by_day.select(F.col("day").cast("string"), "mark").collect())
-    pending = sorted(day for day, mark in marks.items() if store.notes.get(f"received {day}") != mark)
-    for batch_days in _split_evenly(pending, settings.get(store.spark, settings.FEED_BATCHES)):
-        dates = [F.lit(day).cast("date") for day in batch_days]
-        # The range reaches the Parquet reader; the list leaves out finished days inside it.
-        in_range = F.col("received_ts").between(midnight(dates[0]), midnight(F.date_add(dates[-1], 1)))
-        apply_batch(store, feed.where(in_range & received_day.isin(dates)))
-        store.notes.update({f"received {day}": marks[day] for day in batch_days})
-        store.commit()
-
-
-def append_unseen(store: Store, table: Table, batch: DataFrame, key: Sequence[str], arrival: str) -> Written:
+    by_day = feed.groupBy(received_day.alias("day")).agg(
+        fingerprint(id_column).alias("mark"), F.min(id_column).alias("first_id"), F.max(id_column).alias("last_id")
+    )
+    all_days = sorted(by_day.withColumn("day", F.col("day").cast("string")).collect())
+    pending = [row for row in all_days if store.notes.get(f"received {row.day}") != row.mark]
+    for batch in _split_evenly(pending, settings.get(store.spark, settings.FEED_BATCHES)):
+        # Parquet skips row groups by a range of ids, but not by timestamps without a zone.
+        in_range = F.col(id_column).between(min(row.first_id for row in batch), max(row.last_id for row in batch))
+        on_days = received_day.isin([F.lit(row.day).cast("date") for row in batch])
+        store.notes.update({f"received {row.day}": row.mark for row in batch})
+        commit_batch(store, feed.where(in_range & on_days), apply_batch)
+
+
+def commit_batch(store: Store, batch: DataFrame, apply_batch: ApplyBatch) -> None:
+    """Apply one batch and show all that it wrote to readers at once."""
+    with short_lived_stages():
+        apply_batch(store, batch)
+    store.commit()
+
+
+def append_unseen(
+    store: Store, table: Table, batch: DataFrame, key: Sequence[str], ranges: Sequence[str]
+) -> Written:
     """Append the rows of ``batch`` whose ``key`` is not stored yet, once each, and return them.
 
     Rows with one key must be equal in all columns. An earlier copy can then only lie in the
-    batch's own partitions and within its range of the ``arrival`` column, so the search for
-    copies reads about as much as the batch holds, however large the table has grown.
+    batch's own partitions and within its ``ranges`` of some non-null columns, such as id and time
+    of arrival. The search for copies thus grows with the batch, not with the table.
     """
     rows = batch.distinct()
     if store.folders(table):
         _compact(store, table)
-        bounds = F.min(arrival).cast("string"), F.max(arrival).cast("string")
-        touched, first, last = batch.agg(_partition_values(table), *bounds).first()
-        arrival_type = batch.schema[arrival].dataType
-        in_range = F.col(arrival).between(F.lit(first).cast(arrival_type), F.lit(last).cast(arrival_type))
-        seen = store.read(table, touched).where(in_range)
+        limits = (F.array(F.min(column), F.max(column)).cast("array<string>") for column in ranges)
+        touched, *bounds = batch.agg(_partition_values(table), *limits).first()
+        seen = store.read(table, touched)
+        for column, (least, greatest) in zip(ranges, bounds):
+            sql_type = batch.schema[column].dataType
+            seen = seen.where(F.col(column).between(F.lit(least).cast(sql_type), F.lit(greatest).cast(sql_type)))
         rows = rows.join(seen, [rows[column].eqNullSafe(seen[column]) for column in key], "left_anti")
     return store.append(table, rows)
 

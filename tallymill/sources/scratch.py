@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.sources.files import SharedPath
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_stages_of_block: ContextVar[list["_StageFolder"]] = ContextVar("stages_of_block")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may go without."""
@@ -38,14 +45,32 @@ def stage(rows: DataFrame) -> DataFrame:
     This costs a little more than :func:`checkpoint` and suits large results and loops: counts come
     from the footers, readers skip columns, and size estimates start afresh from the real files.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
-    _remove_at_exit(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = _StageFolder(rows)
+    _stages_of_block.get([]).append(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
-def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(own_folder)
-    path.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(path)
+@contextmanager
+def short_lived_stages() -> Iterator[None]:
+    """Remove what :func:`stage` writes in the block when the block ends, so a stream piles nothing up."""
+    folders: list[_StageFolder] = []
+    outer_block = _stages_of_block.set(folders)
+    try:
+        yield
+    finally:
+        _stages_of_block.reset(outer_block)
+        for folder in folders:
+            folder.remove()
+
+
+class _StageFolder(SharedPath):
+    """A new folder that this object names and fills itself: the only kind that is ever removed."""
+
+    def __init__(self, rows: DataFrame):
+        super().__init__(rows.sparkSession, new_folder(rows.sparkSession, "stage"))
+        rows.write.parquet(self.uri, mode="errorifexists")
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)

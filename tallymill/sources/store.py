@@ -37,12 +37,17 @@ WHOLE_TABLE = ""
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. The partition column holds dates or integers and is never null."""
+    """A stored table. The partition column holds dates or integers and is never null.
+
+    ``rebalance`` shuffles each write so that a partition gets few, large files. It is wasted where
+    rows come laid out already, or where a write touches only a few partitions.
+    """
 
     name: str
     schema: str
     partition_by: str | None = None
     file_format: str = "parquet"
+    rebalance: bool = True
 
 
 class Written(NamedTuple):
@@ -106,22 +111,28 @@ class Store:
         self._path(f"_commits/{saved['commits']:012d}.json").create(json.dumps(saved, indent=1))
         self.commits += 1
 
-    def unused_folders(self) -> list[str]:
-        """Folders that were replaced or never committed, for a retention policy to act on."""
-        unused = []
-        for table in self.tables.values():
-            used = {folder for folders in self.folders(table).values() for folder in folders}
-            for version in self._path(table.name).names("version=*"):
-                found = set(self._partition_folders(table, version).values())
-                unused += [f"{self.root}/{table.name}/{folder}" for folder in sorted(found - used)]
-        return unused
+    def used_folders(self, name: str) -> list[str]:
+        """The folders that hold a table's rows now, for readers outside this library."""
+        stored = self.folders(self.tables[name])
+        return [f"{self.root}/{name}/{folder}" for value in sorted(stored) for folder in stored[value]]
+
+    def unused_folders(self, name: str) -> list[str]:
+        """A table's folders that were replaced or never committed, for a retention policy to act on."""
+        written = {
+            f"{self.root}/{name}/{folder}"
+            for version in self._path(name).names("version=*")
+            for folder in self._partition_folders(self.tables[name], version).values()
+        }
+        return sorted(written - set(self.used_folders(name)))
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         version = f"version=v{self.commits + 1}-{uuid.uuid4().hex[:12]}"
         layout = [table.partition_by] if table.partition_by else []
         rows = rows.to(StructType.fromDDL(table.schema))
-        if layout:
-            # Gives few, large files per partition, and still spreads a big partition over many tasks.
+        if table.file_format == "csv" and len(rows.columns) - len(layout) < 2:
+            raise ValueError("CSV files need two columns: a lone null would be a blank line, which readers skip")
+        if layout and table.rebalance:
+            # Unlike a repartition, this still spreads a big partition over many tasks.
             rows = rows.hint("rebalance", *layout)
         writer = rows.write.format(table.file_format).options(**FORMAT_OPTIONS[table.file_format])
         writer.partitionBy(*layout).save(f"{self.root}/{table.name}/{version}")
@@ -139,7 +150,8 @@ class Store:
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
         base = f"{self.root}/{table.name}"
         reader = self.spark.read.format(table.file_format).schema(schema)
-        reader = reader.options(basePath=base, **FORMAT_OPTIONS[table.file_format])
+        # With a null marker that no text equals, the CSV reader tells an empty text from a missing one.
+        reader = reader.options(basePath=base, nullValue=uuid.uuid4().hex, **FORMAT_OPTIONS[table.file_format])
         return reader.load([f"{base}/{folder}" for folder in folders]).select(*schema.names)
 
     def _path(self, relative: str) -> SharedPath:
@@ -149,7 +161,11 @@ class Store:
 def publish(rows: DataFrame, output_dir: str | None, name: str, **layout: str) -> DataFrame:
     """Replace the table ``name`` by ``rows``, whole or not at all, and return what was stored."""
     store = Store(rows.sparkSession, output_dir)
-    schema = ", ".join(f"`{column}` {sql_type}" for column, sql_type in rows.dtypes)
-    written = store.replace(Table(name, schema, **layout), rows)
+    written = store.replace(Table(name, schema_of(rows), **layout), rows)
     store.commit()
     return written.rows
+
+
+def schema_of(rows: DataFrame) -> str:
+    """The rows' columns and types as a :class:`Table` declares them."""
+    return ", ".join(f"`{column}` {sql_type}" for column, sql_type in rows.dtypes)

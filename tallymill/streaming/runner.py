@@ -5,8 +5,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tallymill import settings
 from tallymill.functions.cleaning import is_timely
 from tallymill.functions.dates import week_of
-from tallymill.sources.incremental import ApplyBatch
-from tallymill.sources.store import Store
+from tallymill.sources.incremental import ApplyBatch, append_unseen, commit_batch
+from tallymill.sources.store import Store, Table, Written, schema_of
 from tallymill.sources.tables import read_stream
 
 
@@ -16,6 +16,12 @@ def live_events(spark: SparkSession, data_dir: str, *columns: Column | str) -> D
     return log.select("event_id", "received_ts", "event_ts", week_of("event_ts").alias("week"), *columns)
 
 
+def unseen_events(store: Store, batch: DataFrame) -> Written:
+    """Record a batch of :func:`live_events` and return, once each, those that no earlier batch held."""
+    seen = Table("seen_events", schema_of(batch), partition_by="week", rebalance=False)
+    return append_unseen(store, seen, batch, ["event_id"], ranges=["event_id", "received_ts"])
+
+
 def run_stream(stream: DataFrame, output_dir: str | None, apply_batch: ApplyBatch) -> Store:
     """Apply and commit each micro-batch, going on from where the last run in this folder stopped.
 
@@ -24,15 +30,10 @@ def run_stream(stream: DataFrame, output_dir: str | None, apply_batch: ApplyBatc
     """
     spark = stream.sparkSession
     store = Store(spark, output_dir)
-
-    def commit_batch(batch: DataFrame, _batch_id: int) -> None:
-        apply_batch(store, batch)
-        store.commit()
-
     poll_seconds = settings.get(spark, settings.STREAM_POLL_SECONDS)
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(commit_batch).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{store.root}/_stream").start()
+    writer = stream.writeStream.foreachBatch(lambda batch, _id: commit_batch(store, batch, apply_batch))
+    query = writer.trigger(**trigger).option("checkpointLocation", f"{store.root}/_stream").start()
     try:
         query.awaitTermination()
     finally:

@@ -23,6 +23,7 @@ LEDGER = Table(
     """payment_id bigint, account_id bigint, paid_ts timestamp_ntz, received_ts timestamp_ntz,
     usd decimal(18,2), week date""",
     partition_by="week",
+    rebalance=False,
 )
 SPEND = Table(
     "account_spend",
@@ -46,7 +47,7 @@ def stream_account_spend(spark: SparkSession, data_dir: str, output_dir: str | N
 def _add_payments(data_dir: str, store: Store, batch: DataFrame) -> None:
     priced = with_usd(batch, read_table(store.spark, data_dir, "fx_rates")).where(all_present("usd"))
     entries = priced.drop("amount", "currency").withColumn("week", week_of("paid_ts"))
-    fresh = append_unseen(store, LEDGER, entries, ["payment_id"], arrival="received_ts")
+    fresh = append_unseen(store, LEDGER, entries, ["payment_id"], ranges=["payment_id", "received_ts"])
     if not fresh.partitions:
         return
 

@@ -18,6 +18,7 @@ ARRIVALS = Table(
     "checkouts_and_payments",
     "is_payment boolean, id bigint, account_id bigint, time timestamp_ntz, received_ts timestamp_ntz, week date",
     partition_by="week",
+    rebalance=False,
 )
 OUTCOMES = Table(
     "checkout_outcomes",
@@ -53,7 +54,7 @@ def _arrivals(stream: DataFrame, id_column: str, time: str, is_payment: bool) ->
 
 def _match_again(store: Store, batch: DataFrame) -> None:
     """Redo the weeks with a new checkout, or with a checkout that a new payment could serve."""
-    fresh = append_unseen(store, ARRIVALS, batch, ["is_payment", "id"], arrival="received_ts")
+    fresh = append_unseen(store, ARRIVALS, batch, ["is_payment", "id"], ranges=["id", "received_ts"])
     if not fresh.partitions:
         return
     is_payment, time, wait = F.col("is_payment"), F.col("time"), minutes(PAYMENT_MINUTES)

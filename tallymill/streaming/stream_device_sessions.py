@@ -7,15 +7,9 @@ from tallymill.functions.cleaning import is_event
 from tallymill.functions.dates import minutes, week_of
 from tallymill.operators.sessions import instant, sessionize
 from tallymill.plans.inputs import SESSION_GAP_MINUTES, all_present
-from tallymill.sources.incremental import append_unseen
 from tallymill.sources.store import Store, Table
-from tallymill.streaming.runner import live_events, run_stream
+from tallymill.streaming.runner import live_events, run_stream, unseen_events
 
-SEEN_EVENTS = Table(
-    "seen_events",
-    "event_id bigint, received_ts timestamp_ntz, event_ts timestamp_ntz, device_id string, checkouts int, week date",
-    partition_by="week",
-)
 SESSIONS = Table(
     "device_sessions",
     """device_id string, start_ts timestamp_ntz, end_ts timestamp_ntz, event_count bigint,
@@ -36,7 +30,7 @@ def stream_device_sessions(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _extend_sessions(store: Store, batch: DataFrame) -> None:
-    fresh = append_unseen(store, SEEN_EVENTS, batch, ["event_id"], arrival="received_ts")
+    fresh = unseen_events(store, batch)
     if not fresh.partitions:
         return
     # Sessions are laid out by their end: one that ended before this week is out of the batch's reach.

@@ -6,21 +6,15 @@ from pyspark.sql import functions as F
 from tallymill.functions.cleaning import is_event, platform
 from tallymill.functions.dates import month_of, slot_start
 from tallymill.functions.numbers import ratio, sums
-from tallymill.sources.incremental import append_unseen, merge_into
+from tallymill.sources.incremental import merge_into
 from tallymill.sources.store import Store, Table
-from tallymill.streaming.runner import live_events, run_stream
+from tallymill.streaming.runner import live_events, run_stream, unseen_events
 
 WINDOW_MINUTES = 60
 SLIDE_MINUTES = 15
 MIN_ERRORS = 2
 MIN_ERROR_PERCENT = 20
 
-SEEN_EVENTS = Table(
-    "seen_events",
-    """event_id bigint, received_ts timestamp_ntz, event_ts timestamp_ntz, platform string,
-    is_error boolean, week date""",
-    partition_by="week",
-)
 WINDOW_COLUMNS = """window_start timestamp_ntz, platform string, window_end timestamp_ntz,
     event_count bigint, error_count bigint"""
 WINDOWS = Table("error_windows", f"{WINDOW_COLUMNS}, month date", partition_by="month")
@@ -38,7 +32,7 @@ def stream_error_alerts(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def _update_alerts(store: Store, batch: DataFrame) -> None:
-    fresh = append_unseen(store, SEEN_EVENTS, batch, ["event_id"], arrival="received_ts").rows
+    fresh = unseen_events(store, batch).rows
     # Counting per quarter first means that counts, not events, are copied into four windows.
     quarters = fresh.groupBy("platform", slot_start("event_ts", SLIDE_MINUTES).alias("quarter")).agg(
         F.count("*").alias("event_count"), F.count_if("is_error").alias("error_count")

@@ -6,16 +6,10 @@ from pyspark.sql import functions as F
 from tallymill.functions.cleaning import event_name
 from tallymill.functions.dates import month_of, slot_start
 from tallymill.functions.numbers import ratio, sums
-from tallymill.sources.incremental import append_unseen, merge_into
+from tallymill.sources.incremental import merge_into
 from tallymill.sources.store import Store, Table
-from tallymill.streaming.runner import live_events, run_stream
+from tallymill.streaming.runner import live_events, run_stream, unseen_events
 
-SEEN_EVENTS = Table(
-    "seen_events",
-    """event_id bigint, received_ts timestamp_ntz, event_ts timestamp_ntz, event_name string,
-    signed_in boolean, response_ms int, week date""",
-    partition_by="week",
-)
 HOURLY_USAGE = Table(
     "hourly_usage",
     """hour_start timestamp_ntz, event_name string, event_count bigint, signed_in_events bigint,
@@ -42,7 +36,7 @@ def stream_hourly_usage(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def _add_to_hours(store: Store, batch: DataFrame) -> None:
-    fresh = append_unseen(store, SEEN_EVENTS, batch, ["event_id"], arrival="received_ts").rows
+    fresh = unseen_events(store, batch).rows
     additions = fresh.select(
         month_of("event_ts").alias("month"),
         slot_start("event_ts", 60).alias("hour_start"),

@@ -5,10 +5,10 @@ import pytest
 
 from tallymill import settings
 from tallymill.session import start_session
-from tests.awkward import awkward_tables
-from tests.tables import write_tables
+from tests.support.awkward import awkward_tables
+from tests.support.tables import write_tables
 
-pytest.register_assert_rewrite("tests.compare")
+pytest.register_assert_rewrite("tests.support.compare")
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +62,8 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def output_dir(tmp_path) -> str:
+    return str(tmp_path / "output")

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import duckdb
 
-from tallymill.plans.plain_sql import plain_sql
+from tallymill.plans.plain_sql import plain_sql, with_shared_views
 from tallymill.sources.tables import COLUMNS, table_path
 
 SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
@@ -27,6 +27,12 @@ def rows_of(frame) -> list[tuple]:
     return _in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def sql_rows(data_dir, statement: str) -> list[tuple]:
+    """The rows of a statement over the raw tables and the shared views, in the same fixed order."""
+    with connect(data_dir) as connection:
+        return _in_order(connection.sql(with_shared_views(statement)).fetchall())
+
+
 def assert_same_rows(actual, expected) -> None:
     """Equal in any order; floating-point values may differ by the order in which they were added."""
     actual, expected = _in_order(actual), _in_order(expected)
