@@ -1,5 +1,7 @@
 """The as-of join: give each fact the entry of its key that is nearest in time on one side."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tallymill.operators.ordered import first_after, last_before, scan_in_order
 def as_of_join(
     facts: DataFrame,
     entries: DataFrame,
-    on: str,
+    on: str | Sequence[str],
     fact_order: tuple[str, str],
     entry_order: tuple[str, str],
     forward: bool = False,
@@ -18,6 +20,7 @@ def as_of_join(
 
     With ``forward`` it is the earliest entry at or after it. Each order names a time column and an
     id column. Of simultaneous entries the greatest id is the latest, and a null id the earliest.
+    A key with a null in it matches nothing.
 
     Both sides are sorted into one timeline per key, so no fact is ever paired with more than one
     entry, and a key may be hot on both sides at once.
@@ -27,12 +30,12 @@ def as_of_join(
         time, row_id = order
         return rows.withColumns({"_time": F.col(time), "_side": F.lit(comes_second), "_id": F.col(row_id)})
 
-    order = ["_time", "_side", "_id"]
-    entry = F.struct(*(column for column in entries.columns if column != on)).alias("_entry")
-    entry_rows = on_timeline(entries.where(F.col(on).isNotNull()), entry_order, forward)
+    keys, order = [on] if isinstance(on, str) else list(on), ["_time", "_side", "_id"]
+    entry = F.struct(*(column for column in entries.columns if column not in keys)).alias("_entry")
+    entry_rows = on_timeline(entries.dropna(subset=keys), entry_order, forward)
     timeline = on_timeline(facts, fact_order, not forward).unionByName(
-        entry_rows.select(on, *order, entry), allowMissingColumns=True
+        entry_rows.select(*keys, *order, entry), allowMissingColumns=True
     )
     nearest = first_after("_entry") if forward else last_before("_entry")
-    matched = scan_in_order(timeline, [on], order, _match=nearest)
+    matched = scan_in_order(timeline, keys, order, _match=nearest)
     return matched.where(F.col("_entry").isNull()).select(*facts.columns, "_match.*")

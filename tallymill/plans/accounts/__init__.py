@@ -1 +1 @@
-"""Reports on accounts: their sessions, retention, experiments and links to each other."""
+"""Reports on accounts: their sessions, retention, plans and links to each other."""

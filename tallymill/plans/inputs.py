@@ -54,6 +54,12 @@ def distinct_payments(payments: DataFrame, *columns: Column | str) -> DataFrame:
     return payments.select("payment_id", *columns).distinct()
 
 
+def account_purchases(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
+    """Each purchase by a signed-in account once, with its ``account_id``, ``paid_ts`` and ``columns``."""
+    purchases = read_table(spark, data_dir, "payments").where(is_purchase() & all_present("account_id"))
+    return distinct_payments(purchases, "account_id", "paid_ts", *columns)
+
+
 def settled_payments(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each settled payment once, with ``paid_ts``, ``amount``, ``columns`` and its value ``usd``.
 

@@ -11,9 +11,17 @@ timely_events AS (
     SELECT * FROM log_events
     WHERE event_ts BETWEEN received_ts - INTERVAL 7 DAY AND received_ts + INTERVAL 10 MINUTE
 ),
+campaign_touches AS (
+    SELECT account_id, event_ts, event_id, regexp_extract(url, '^[^?#]*\?([^#]*)', 1) AS query,
+           lower(regexp_extract(query, '(?:^|&)utm_campaign=([^&]*)', 1)) AS campaign
+    FROM log_events WHERE campaign <> '' AND account_id IS NOT NULL AND event_ts IS NOT NULL
+),
 settled_payments AS (
     SELECT DISTINCT * FROM payments WHERE status = 'settled'
 ),
+account_purchases AS (
+    SELECT * FROM settled_payments WHERE amount > 0 AND account_id IS NOT NULL
+),
 valued_payments AS (
     SELECT p.*,
            round(amount::DECIMAL(24, 2) * CASE WHEN currency = 'USD' THEN 1 ELSE (

@@ -53,14 +53,17 @@ def merge_entries(store: Store, batch: DataFrame) -> None:
     store.replace(HISTORY, unchanged.unionByName(rebuilt), fresh.partitions)
 
 
-def plan_stretches(entries: DataFrame) -> DataFrame:
-    """Turn all entries of some accounts into their stretches."""
-    account, time = ["account_id"], ["entry_ts"]
+def plan_turns(entries: DataFrame) -> DataFrame:
+    """The instants at which an account's ``state`` (``closed``, ``plan_name``) really changes."""
     winner = F.max(F.struct("change_id", F.struct("closed", "plan_name").alias("state")))
     states = entries.groupBy("account_id", "entry_ts").agg(winner["state"].alias("state"))
-    compared = scan_in_order(states, account, time, previous=last_before("state"))
-    turns = compared.where(~F.col("state").eqNullSafe(F.col("previous"))).drop("previous")
-    stretches = scan_in_order(turns, account, time, valid_to=first_after("entry_ts"))
+    compared = scan_in_order(states, ["account_id"], ["entry_ts"], previous=last_before("state"))
+    return compared.where(~F.col("state").eqNullSafe(F.col("previous"))).drop("previous")
+
+
+def plan_stretches(entries: DataFrame) -> DataFrame:
+    """Turn all entries of some accounts into their stretches."""
+    stretches = scan_in_order(plan_turns(entries), ["account_id"], ["entry_ts"], valid_to=first_after("entry_ts"))
     return stretches.where(~F.col("state.closed")).select(
         "account_id",
         F.col("entry_ts").alias("valid_from"),

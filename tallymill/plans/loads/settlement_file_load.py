@@ -49,6 +49,12 @@ def settlement_file_load(spark: SparkSession, data_dir: str, output_dir: str | N
     return lines.select("line_id", "verdict", *FIELDS)
 
 
+def provider_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed fields of the good lines. A line that was sent again, in any file, counts once."""
+    lines = parse_settlement_lines(read_table(spark, data_dir, "settlement_lines").select("line").distinct())
+    return lines.where(F.col("verdict") == "ok").select(*FIELDS)
+
+
 def parse_settlement_lines(lines: DataFrame) -> DataFrame:
     """Add a ``verdict`` on each ``line``, and its typed fields, which are null unless that is ``ok``.
 

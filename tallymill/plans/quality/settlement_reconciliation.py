@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import MONEY, or_zero
 from tallymill.plans.inputs import all_present, distinct_payments, is_settled
-from tallymill.plans.loads.settlement_file_load import parse_settlement_lines
+from tallymill.plans.loads.settlement_file_load import provider_entries
 from tallymill.sources.scratch import stage
 from tallymill.sources.store import publish
 from tallymill.sources.tables import read_table
@@ -19,9 +19,8 @@ def settlement_reconciliation(spark: SparkSession, data_dir: str, output_dir: st
     """
     entry = ["provider_ref", "amount", "currency"]
     payments = read_table(spark, data_dir, "payments").where(is_settled() & all_present(*entry))
-    lines = parse_settlement_lines(read_table(spark, data_dir, "settlement_lines").select("line").distinct())
     ledger = _totals(distinct_payments(payments, *entry), "ledger", "amount")
-    provider = _totals(lines.where(F.col("verdict") == "ok"), "provider", "gross")
+    provider = _totals(provider_entries(spark, data_dir), "provider", "gross")
 
     compared = stage(
         ledger.join(provider, "provider_ref", "full").select(

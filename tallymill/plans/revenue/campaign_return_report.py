@@ -34,12 +34,17 @@ def campaign_return_report(spark: SparkSession, data_dir: str, output_dir: str |
     return publish(report, output_dir, "campaign_returns")
 
 
-def _credited_revenue(purchases: DataFrame, log: DataFrame) -> DataFrame:
+def campaign_touches(log: DataFrame) -> DataFrame:
+    """Each signed-in visit to a URL that names a ``campaign``, once. Visits without a time are left out."""
     tagged = log.where(F.col("url").contains("utm_campaign=") & all_present("account_id", "event_ts"))
     touches = distinct_events(tagged, "account_id", "event_ts", campaign().alias("campaign"))
+    return touches.where(all_present("campaign"))
+
+
+def _credited_revenue(purchases: DataFrame, log: DataFrame) -> DataFrame:
     touched = as_of_join(
         purchases.select("account_id", "paid_ts", "payment_id", "usd"),
-        touches.where(all_present("campaign")),
+        campaign_touches(log),
         on="account_id",
         fact_order=("paid_ts", "payment_id"),
         entry_order=("event_ts", "event_id"),

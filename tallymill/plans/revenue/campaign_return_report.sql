@@ -1,12 +1,6 @@
-WITH touches AS (
-    SELECT account_id, event_ts, event_id,
-           lower(regexp_extract(regexp_extract(url, '^[^?#]*\?([^#]*)', 1), '(?:^|&)utm_campaign=([^&]*)', 1)) AS named
-    FROM usage_log
-    WHERE named <> ''
-),
-facts AS (
+WITH facts AS (
     SELECT coalesce((
-               SELECT arg_max(named, (event_ts, event_id)) FROM touches t
+               SELECT arg_max(t.campaign, (event_ts, event_id)) FROM campaign_touches t
                WHERE t.account_id = p.account_id AND event_ts BETWEEN paid_ts - INTERVAL 7 DAY AND paid_ts
            ), '(none)') AS campaign, usd
     FROM priced_payments p WHERE amount > 0

@@ -22,7 +22,7 @@ def unseen_events(store: Store, batch: DataFrame) -> Written:
     return append_unseen(store, seen, batch, ["event_id"], ranges=["event_id", "received_ts"])
 
 
-def run_stream(stream: DataFrame, output_dir: str | None, apply_batch: ApplyBatch) -> Store:
+def run_stream(stream: DataFrame, output_dir: str | None, apply_batch: ApplyBatch, mode: str = "append") -> Store:
     """Apply and commit each micro-batch, going on from where the last run in this folder stopped.
 
     Returns when all files present have been taken. With ``spark.tallymill.stream.pollSeconds`` set
@@ -33,7 +33,7 @@ def run_stream(stream: DataFrame, output_dir: str | None, apply_batch: ApplyBatc
     poll_seconds = settings.get(spark, settings.STREAM_POLL_SECONDS)
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(lambda batch, _id: commit_batch(store, batch, apply_batch))
-    query = writer.trigger(**trigger).option("checkpointLocation", f"{store.root}/_stream").start()
+    query = writer.outputMode(mode).trigger(**trigger).option("checkpointLocation", f"{store.root}/_stream").start()
     try:
         query.awaitTermination()
     finally:
