@@ -51,6 +51,12 @@ def page() -> Column:
     return empty_to_null(F.substring_index(F.substring_index("url", "?", 1), "#", 1))
 
 
+def has_page() -> Column:
+    """Whether :func:`page` is not null, at a fraction of the cost of cutting the URL."""
+    url = F.col("url")
+    return (url != "") & ~url.startswith("?") & ~url.startswith("#")
+
+
 def campaign() -> Column:
     """The campaign that ``url`` names, in lower case and not decoded; null if it names none."""
     return empty_to_null(F.lower(F.regexp_extract("url", CAMPAIGN_PATTERN, 1)))

@@ -20,22 +20,24 @@ def as_of_join(
 
     With ``forward`` it is the earliest entry at or after it. Each order names a time column and an
     id column. Of simultaneous entries the greatest id is the latest, and a null id the earliest.
-    A key with a null in it matches nothing.
+    A key with a null in it matches nothing. Every fact has an id, and its copies come out once.
 
     Both sides are sorted into one timeline per key, so no fact is ever paired with more than one
     entry, and a key may be hot on both sides at once.
     """
+    keys, order = [on] if isinstance(on, str) else list(on), ["_time", "_comes_second", "_id"]
 
-    def on_timeline(rows: DataFrame, order: tuple[str, str], comes_second: bool) -> DataFrame:
-        time, row_id = order
-        return rows.withColumns({"_time": F.col(time), "_side": F.lit(comes_second), "_id": F.col(row_id)})
+    def on_timeline(rows: DataFrame, time: str, row_id: str, comes_second: bool) -> DataFrame:
+        return rows.withColumnsRenamed({time: "_time", row_id: "_id"}).withColumn("_comes_second", F.lit(comes_second))
 
-    keys, order = [on] if isinstance(on, str) else list(on), ["_time", "_side", "_id"]
     entry = F.struct(*(column for column in entries.columns if column not in keys)).alias("_entry")
-    entry_rows = on_timeline(entries.dropna(subset=keys), entry_order, forward)
-    timeline = on_timeline(facts, fact_order, not forward).unionByName(
-        entry_rows.select(*keys, *order, entry), allowMissingColumns=True
+    entry_rows = entries.dropna(subset=keys).select(*keys, *entry_order, entry)
+    timeline = on_timeline(facts, *fact_order, comes_second=not forward).unionByName(
+        on_timeline(entry_rows, *entry_order, comes_second=forward), allowMissingColumns=True
     )
+    is_fact = F.col("_entry").isNull()
     nearest = first_after("_entry") if forward else last_before("_entry")
-    matched = scan_in_order(timeline, keys, order, _match=nearest)
-    return matched.where(F.col("_entry").isNull()).select(*facts.columns, "_match.*")
+    fact_before = last_before(F.when(is_fact, F.col("_id")))
+    matched = scan_in_order(timeline, keys, order, _match=nearest, _fact_before=fact_before)
+    first_copies = matched.where(is_fact & ~F.col("_id").eqNullSafe(F.col("_fact_before")))
+    return first_copies.withColumnsRenamed(dict(zip(["_time", "_id"], fact_order))).select(*facts.columns, "_match.*")

@@ -5,17 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import or_zero, sums
-from tallymill.operators.skew import SALT, HotKeys
+from tallymill.functions.numbers import sum_if, sums
+from tallymill.operators.skew import split_ways
 
 
-def count_distinct_ids(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
-    """Per group of ``keys``, the exact number of distinct non-null values of an integer column.
+def count_distinct_ids(rows: DataFrame, keys: Sequence[str], **id_columns: str) -> DataFrame:
+    """Per group of ``keys``, the exact number of distinct non-null values of each named integer column.
 
     Ids that were handed out in sequence shuffle up to 64 times fewer rows than ``count_distinct``
     would; scattered ids shuffle no more.
     """
-    return count_masked_ids(id_masks(rows, keys, id_column), keys, name)
+    numbered = [part for place, column in enumerate(id_columns.values()) for part in (F.lit(place), column)]
+    ids = rows.select(*keys, F.stack(F.lit(len(id_columns)), *numbered).alias("_place", "_id"))
+    counts = [
+        sum_if(F.col("_place") == place, F.bit_count("id_mask")).alias(name) for place, name in enumerate(id_columns)
+    ]
+    return id_masks(ids, [*keys, "_place"], "_id").groupBy(*keys).agg(*counts)
 
 
 def id_masks(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
@@ -30,20 +35,15 @@ def merge_masks(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
     return masks.groupBy(*keys, "id_block").agg(F.bit_or("id_mask").alias("id_mask"))
 
 
-def count_masked_ids(masks: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The size of each group's set, from masks that are merged."""
-    return masks.groupBy(*keys).agg(or_zero(F.sum(F.bit_count("id_mask"))).alias(name))
-
-
 def collapse_copies(rows: DataFrame, id_column: str, together: str) -> DataFrame:
-    """One row per id with its number of ``copies``, ready to be written in partitions of ``together``.
+    """One row per id with its number of ``copies``, and each value of ``together`` in few tasks.
 
-    Rows with one id must be equal. One shuffle both brings copies together and sends each value of
-    ``together`` to few tasks, where ``distinct`` and a repartition would move wide rows twice. Ids
-    with very many copies are counted in the tasks that read them.
+    Rows with one id must be equal. ``distinct`` would scatter them, and a partitioned write or an
+    aggregation by ``together`` would have to move them all again; here one shuffle serves both.
+    Hot values are split, and ids with very many copies are counted in the tasks that read them.
     """
-    is_flood = HotKeys(rows, [id_column]).is_hot()
-    floods = rows.where(is_flood).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    thinned = floods.unionByName(rows.where(~is_flood).withColumn("copies", F.lit(1)))
-    spread = HotKeys(rows, [together]).with_salt(thinned, by=[id_column]).repartition(together, SALT)
-    return spread.groupBy(*rows.columns, SALT).agg(*sums("copies")).drop(SALT)
+    id_ways, ways = split_ways(rows, [id_column], [together])
+    floods = rows.where(id_ways > 1).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    thinned = floods.unionByName(rows.where(id_ways == 1).withColumn("copies", F.lit(1)))
+    spread = thinned.withColumn("_salt", F.pmod(F.xxhash64(id_column), ways)).repartition(together, "_salt")
+    return spread.groupBy(*rows.columns, "_salt").agg(*sums("copies")).drop("_salt")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallymill import settings
 from tallymill.functions.numbers import or_zero
-from tallymill.operators.skew import SALT, HotKeys
-from tallymill.sources.scratch import stage
+from tallymill.operators.skew import split_ways
+from tallymill.sources.scratch import stage, staged_row_number
 
 
 def lookup(
@@ -22,10 +22,11 @@ def lookup(
 
     The dimension is measured, unless the caller has proven the bound ``known_bytes``. It is
     broadcast if it fits ``spark.tallymill.broadcastMaxBytes``. Otherwise both sides are shuffled
-    with the hot keys salted; for that to work, facts should not repeat as whole rows.
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    with the hot keys salted. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if facts.select(keys).dtypes != dimension.select(keys).dtypes:
+        raise TypeError(f"Both sides must hold {', '.join(keys)} in the same types, or hot keys would hash apart")
     size = measured_bytes(dimension) if known_bytes is None else known_bytes
     if size <= settings.get(facts.sparkSession, settings.BROADCAST_MAX_BYTES):
         return facts.join(F.broadcast(dimension), keys, how)
@@ -46,6 +47,7 @@ def measured_bytes(rows: DataFrame) -> int:
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key's facts over several tasks and give each of those its dimension rows."""
-    hot = HotKeys(facts, keys)
-    spread, copied = hot.with_salt(facts, by=facts.columns), hot.with_every_salt(dimension)
-    return spread.join(copied.hint("merge"), [*keys, SALT], how).drop(SALT)
+    [ways] = split_ways(facts, keys)
+    spread = facts.withColumn("_salt", staged_row_number() % ways)
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

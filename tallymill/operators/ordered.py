@@ -15,9 +15,9 @@ from pyspark.sql.types import ArrayType
 
 from tallymill.functions.numbers import or_zero
 from tallymill.operators.skew import key_hash, share_rows
-from tallymill.sources.scratch import stage
+from tallymill.sources.scratch import stage, staged_row_number
 
-SLICE = "_slice"
+SLICE, TIE = "_slice", "_tie"
 SAMPLE_ROWS_PER_SLICE = 20
 EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -77,12 +77,13 @@ def first_after(value: Column | str) -> Scan:
 def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
     """Add one column per scan, taken within each group of ``keys`` in ascending ``order``.
 
-    ``order`` must tell a group's rows apart. Without keys the whole table is one group.
+    Without keys the whole table is one group. Rows may tie in ``order`` if it does not matter which
+    comes first, as with copies; a crowd of them is sliced like any other.
     """
-    rows = stage(rows)
-    slicing = _choose_slices(rows.select(*keys, *order), keys)
+    columns, rows = rows.columns, stage(rows).withColumn(TIE, staged_row_number())
+    slicing = _choose_slices(rows.select(*keys, *order, TIE), keys)
     if slicing is None:
-        return rows.withColumns({name: scan.over(scan.value, keys, order) for name, scan in scans.items()})
+        return rows.select(*columns, *(scan.over(scan.value, keys, order).alias(name) for name, scan in scans.items()))
 
     is_hot, slice_number = slicing
     sliced = rows.withColumn(SLICE, F.when(is_hot, slice_number))
@@ -97,7 +98,7 @@ def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
     # There are at most two slices per cut and about one cut per share, whatever the table's size.
     joined = sliced.withColumns(within).join(F.broadcast(carried), which_slice == F.col("_which_slice"), "left")
     return joined.select(
-        *rows.columns,
+        *columns,
         *(scan.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, scan in scans.items()),
     )
 

@@ -9,44 +9,33 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.ordered import scan_in_order, sum_before
 
-TIMELINE_ORDER = ["_time", "_is_point", "_id"]
+TIMELINE_ORDER = ["_time", "_is_point"]
 
 
-def count_in_ranges(
-    ranges: DataFrame, points: DataFrame, on: str, point_order: tuple[str, str], name: str
-) -> DataFrame:
-    """Add to each range the number of points in it. Ranges must differ from each other as whole rows.
-
-    ``point_order`` names the points' time column and integer id column.
-    """
-    timeline = _timeline(ranges, points.select(on, *point_order), point_order).select(
-        *ranges.columns, *TIMELINE_ORDER, "_opens"
-    )
+def count_in_ranges(ranges: DataFrame, points: DataFrame, on: str, time: str, name: str) -> DataFrame:
+    """Add to each range the number of points whose ``time`` lies in it. Ranges must be distinct rows."""
+    timeline = _timeline(ranges, points.select(on, time), time).drop(time)
     counted = scan_in_order(timeline, [on], TIMELINE_ORDER, _passed=sum_before(F.col("_is_point").cast("int")))
     inside = -F.sum(_signed("_passed"))
     return counted.where(~F.col("_is_point")).groupBy(*ranges.columns).agg(inside.alias(name))
 
 
-def sum_of_covering(
-    points: DataFrame, ranges: DataFrame, on: str, point_order: tuple[str, str], *values: str
-) -> DataFrame:
-    """Add to each point the sums of ``values`` over the ranges that hold it; 0 without any.
+def sum_of_covering(points: DataFrame, ranges: DataFrame, on: str, time: str, *values: str) -> DataFrame:
+    """Add to each point the sums of ``values`` over the ranges that hold its ``time``; 0 without any.
 
     Values should be integers or decimals, so that a range's end takes back exactly what its start added.
     """
-    timeline = _timeline(ranges.select(on, "start_ts", "end_ts", *values), points, point_order)
+    timeline = _timeline(ranges.select(on, "start_ts", "end_ts", *values), points, time)
     timeline = timeline.select(*points.columns, *TIMELINE_ORDER, *(_signed(value).alias(value) for value in values))
     summed = scan_in_order(timeline, [on], TIMELINE_ORDER, **{f"_{value}": sum_before(value) for value in values})
     return summed.where("_is_point").select(*points.columns, *(F.col(f"_{value}").alias(value) for value in values))
 
 
-def _timeline(ranges: DataFrame, points: DataFrame, point_order: tuple[str, str]) -> DataFrame:
+def _timeline(ranges: DataFrame, points: DataFrame, time: str) -> DataFrame:
     """The points and both ends of every range, each end just before the points of its instant."""
-    time, point_id = point_order
     both_ends = F.stack(F.lit(2), "start_ts", F.lit(True), "end_ts", F.lit(False)).alias("_time", "_opens")
-    # The ends of one instant may come in any order. The hash only lets a crowd of them be sliced.
-    ends = ranges.select("*", both_ends, F.lit(False).alias("_is_point"), F.xxhash64(*ranges.columns).alias("_id"))
-    placed = points.withColumns({"_time": F.col(time), "_is_point": F.lit(True), "_id": F.col(point_id)})
+    ends = ranges.select("*", both_ends, F.lit(False).alias("_is_point"))
+    placed = points.withColumns({"_time": F.col(time), "_is_point": F.lit(True)})
     return ends.unionByName(placed, allowMissingColumns=True)
 
 

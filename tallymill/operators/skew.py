@@ -1,14 +1,13 @@
-"""Finding the keys that hold more than their share of a table, and spreading them over tasks."""
+"""Finding the keys that hold more than their share of a table."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill import settings
-from tallymill.sources.scratch import checkpoint
 
-SALT = "_salt"
 SAMPLE_ROWS_PER_SHARE = 100
 
 
@@ -20,39 +19,26 @@ def share_rows(rows: DataFrame) -> tuple[int, int]:
 
 def key_hash(keys: Sequence[str]) -> Column:
     """Stands for a key of any type, null included. A collision only makes a cold key look hot."""
-    return F.xxhash64(F.lit(0), *keys)
+    return F.xxhash64(F.lit(",".join(keys)), *keys)
 
 
-class HotKeys:
-    """The keys with more than one share of a stored table, each with the ways it should be split.
+def split_ways(rows: DataFrame, *key_lists: Sequence[str]) -> list[Column]:
+    """For each list of key columns, among how many tasks a row's key should be split: 1 unless it is hot.
 
-    They come from a sample and decide only where rows go, never a result. There are at most about
-    as many as ``settings.MAX_SHARES``, at two numbers each, which bounds every broadcast below.
+    The numbers come from a sample and may decide where rows go, never a result. Only the hot keys'
+    hashes are collected, and a table has room for no more of them than it has shares.
     """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        _, share = share_rows(rows)
-        fraction = min(1.0, SAMPLE_ROWS_PER_SHARE / share)
-        self._hash = key_hash(keys)
-        sampled = rows.select(self._hash.alias("_key_hash")).sample(fraction, seed=0)
-        ways = sampled.groupBy("_key_hash").agg(F.ceil(F.count("*") / (fraction * share)).alias("_ways"))
-        self._ways = checkpoint(ways.where(F.col("_ways") > 1))
-
-    def is_hot(self) -> Column:
-        return self._hash.isin([row["_key_hash"] for row in self._ways.collect()])
-
-    def with_salt(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Add the column ``SALT``: 0 for a cold key, and one of a hot key's ways as ``by`` decides.
-
-        The salt depends on the row alone, so a task that is run again sends every row the same way.
-        """
-        salt = F.pmod(F.xxhash64(*by), F.col("_ways"))
-        return self._with_ways(rows).select(*rows.columns, salt.alias(SALT))
-
-    def with_every_salt(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row once for every salt that its key can be given."""
-        salts = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
-        return self._with_ways(rows).select(*rows.columns, salts.alias(SALT))
-
-    def _with_ways(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self._ways), self._hash == F.col("_key_hash"), "left").fillna({"_ways": 1})
+    _, share = share_rows(rows)
+    fraction = min(1.0, SAMPLE_ROWS_PER_SHARE / share)
+    hashes = [key_hash(keys) for keys in key_lists]
+    sample = rows.select(F.array(*hashes).alias("hashes")).sample(fraction, seed=0)
+    shares = F.ceil(F.count("*") / (fraction * share)).alias("shares")
+    hot = sample.select(F.explode("hashes").alias("hash")).groupBy("hash").agg(shares).where(F.col("shares") > 1)
+
+    # Rounding up to a power of two leaves each row a few set lookups, however many keys are hot.
+    hot_hashes = defaultdict(list)
+    for row in hot.collect():
+        hot_hashes[2 ** (row.shares - 1).bit_length()].append(row.hash)
+    return [
+        F.coalesce(*(F.when(own.isin(hot_hashes[ways]), ways) for ways in hot_hashes), F.lit(1)) for own in hashes
+    ]

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import is_event
 from tallymill.functions.dates import day_of
-from tallymill.functions.numbers import ratio
+from tallymill.functions.numbers import ratio, sum_if
 from tallymill.operators.ranks import with_standings
-from tallymill.plans.inputs import all_present, distinct_events, is_purchase
+from tallymill.plans.inputs import all_present, event_tallies, is_purchase
 from tallymill.sources.scratch import checkpoint
 from tallymill.sources.tables import read_table
 
@@ -45,7 +45,7 @@ def _correlation(x: str, y: str) -> Column:
 
 
 def _account_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = distinct_events(
+    events = event_tallies(
         read_table(spark, data_dir, "usage_log").where(all_present("account_id")),
         "account_id",
         day_of("received_ts").alias("day"),
@@ -53,10 +53,10 @@ def _account_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         is_event("error").alias("is_error"),
     )
     usage = events.groupBy("account_id").agg(
-        F.count("*").alias("events"),
+        F.sum("events").alias("events"),
         F.count_distinct("day").alias("active_days"),
-        F.count_if("is_search").alias("searches"),
-        F.count_if("is_error").alias("errors"),
+        sum_if("is_search", "events").alias("searches"),
+        sum_if("is_error", "events").alias("errors"),
     )
     payments = read_table(spark, data_dir, "payments").where(is_purchase())
     purchases = payments.groupBy("account_id").agg(F.count_distinct("payment_id").alias("purchases"))

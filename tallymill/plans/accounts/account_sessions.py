@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import is_event, page
+from tallymill.operators.distinct import collapse_copies
 from tallymill.operators.sessions import instant, sessionize
-from tallymill.plans.inputs import SESSION_GAP_MINUTES, distinct_events, timely_log
+from tallymill.plans.inputs import SESSION_GAP_MINUTES, timely_log
 
 
 def account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +16,8 @@ def account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = timely_log(spark, data_dir, "account_id")
     checked_out = is_event("checkout").alias("checked_out")
-    events = distinct_events(log, "account_id", "event_ts", page().alias("page"), checked_out)
+    deliveries = log.select("event_id", "account_id", "event_ts", page().alias("page"), checked_out)
+    events = collapse_copies(deliveries, "event_id", together="account_id")
     view = F.struct("event_ts", "event_id", "page")
     spans = events.select("*", *instant("event_ts")).withColumns({"event_count": F.lit(1), "entry": view, "exit": view})
     sessions = sessionize(

@@ -7,7 +7,7 @@ from tallymill.functions.cleaning import event_name
 from tallymill.functions.dates import days, week_of
 from tallymill.functions.numbers import ratio
 from tallymill.operators.ordered import first_after, last_before, scan_in_order
-from tallymill.plans.inputs import all_present, distinct_events, timely_log
+from tallymill.plans.inputs import all_present, timely_log
 
 STEPS = ["product_view", "cart_add", "checkout"]
 VIEW, CART, CHECKOUT = 1, 2, 3
@@ -22,11 +22,11 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Chains are never enumerated. The best chain through a cart event runs from the latest view
     before it to the first checkout after it. Only on a Monday can the cart also serve the week
-    before, and then through the latest Sunday view.
+    before, and then through the latest Sunday view. Copies of an event make no new chains.
     """
     step, time = F.col("step"), F.col("event_ts")
     log = timely_log(spark, data_dir, "account_id")
-    events = distinct_events(log, "account_id", "event_ts", F.array_position(F.lit(STEPS), event_name()).alias("step"))
+    events = log.select("event_id", "account_id", "event_ts", F.array_position(F.lit(STEPS), event_name()).alias("step"))
     linked = scan_in_order(
         events.where(step > 0),
         ["account_id"],

@@ -23,7 +23,7 @@ def first_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_purchases(periods: DataFrame, data_dir: str) -> DataFrame:
     """Add the number of ``purchases`` that each row's account made from ``start_ts`` until ``end_ts``."""
     purchases = account_purchases(periods.sparkSession, data_dir)
-    return count_in_ranges(periods, purchases, "account_id", ("paid_ts", "payment_id"), "purchases")
+    return count_in_ranges(periods, purchases, "account_id", "paid_ts", "purchases")
 
 
 def against_control(arms: DataFrame, mean: str, variance: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The views of the raw tables that many jobs start from.
 
 The feeds deliver at least once, and copies are equal in all columns. Jobs therefore drop copies
-with ``distinct`` on the id and only the columns they need, after filtering: the shuffle stays
-narrow, and even a huge group of copies collapses in the tasks that read it.
+by the id and only the columns they need, after filtering: the shuffle stays narrow, and even a
+huge group of copies collapses in the tasks that read it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import is_timely
 from tallymill.functions.dates import day_of, each_day
+from tallymill.operators.distinct import id_masks
 from tallymill.operators.lookup import lookup, row_bytes
 from tallymill.sources.tables import read_table
 
@@ -40,6 +41,16 @@ def distinct_events(log: DataFrame, *columns: Column | str) -> DataFrame:
     return log.select("event_id", *columns).distinct()
 
 
+def event_tallies(log: DataFrame, *columns: Column | str) -> DataFrame:
+    """Rows of ``columns`` and a number of ``events``, which count every event once when they are summed.
+
+    For jobs that only count, this shuffles less than :func:`distinct_events`, most of all for busy keys.
+    """
+    events = log.select(*columns, "event_id")
+    keys = events.columns[:-1]
+    return id_masks(events, keys, "event_id").select(*keys, F.bit_count("id_mask").alias("events"))
+
+
 def is_settled() -> Column:
     return F.col("status") == "settled"
 

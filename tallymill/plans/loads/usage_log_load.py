@@ -27,7 +27,8 @@ def usage_log_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     log = read_table(spark, data_dir, "usage_log")
     verdict, event_day = cleaning.time_verdict().alias("verdict"), day_of("event_ts")
-    usable = collapse_copies(log.where(cleaning.is_timely()).withColumn("event_day", event_day), "event_id", "event_day")
+    timely = log.where(cleaning.is_timely()).withColumn("event_day", event_day)
+    usable = collapse_copies(timely, "event_id", together="event_day")
     unusable = log.where(verdict != "ok").groupBy(*log.columns, verdict).agg(F.count("*").alias("copies"))
 
     store = Store(spark, output_dir)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import event_name
-from tallymill.plans.inputs import all_present, distinct_events
+from tallymill.functions.numbers import sum_if
+from tallymill.plans.inputs import all_present, event_tallies
 from tallymill.sources.scratch import checkpoint
 from tallymill.sources.tables import read_table
 
@@ -30,8 +31,8 @@ def account_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> D
     Segments are numbered from the least active to the most.
     """
     log = read_table(spark, data_dir, "usage_log").where(all_present("account_id"))
-    events = distinct_events(log, "account_id", event_name().alias("name"))
-    counts = [F.count_if(F.col("name") == event).alias(column) for event, column in COLUMN_OF_EVENT.items()]
+    events = event_tallies(log, "account_id", event_name().alias("name"))
+    counts = [sum_if(F.col("name") == event, "events").alias(column) for event, column in COLUMN_OF_EVENT.items()]
     accounts = checkpoint(events.groupBy("account_id").agg(*counts))
 
     columns = list(COLUMN_OF_EVENT.values())

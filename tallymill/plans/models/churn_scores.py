@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.cleaning import is_event
 from tallymill.functions.dates import day_of
 from tallymill.functions.numbers import or_zero, ratio, sum_if
-from tallymill.plans.inputs import all_present, distinct_events
+from tallymill.plans.inputs import all_present, event_tallies
 from tallymill.sources.scratch import checkpoint
 from tallymill.sources.tables import read_table
 
@@ -76,7 +76,7 @@ def _examples(log: DataFrame, accounts: DataFrame, cutoff: Column) -> DataFrame:
 
 
 def _active_days(log: DataFrame) -> DataFrame:
-    events = distinct_events(
+    events = event_tallies(
         log.where(all_present("account_id")),
         "account_id",
         day_of("received_ts").alias("day"),
@@ -84,9 +84,9 @@ def _active_days(log: DataFrame) -> DataFrame:
         is_event("error").alias("is_error"),
     )
     return events.groupBy("account_id", "day").agg(
-        F.count("*").alias("events"),
-        F.count_if("is_checkout").alias("checkouts"),
-        F.count_if("is_error").alias("errors"),
+        F.sum("events").alias("events"),
+        sum_if("is_checkout", "events").alias("checkouts"),
+        sum_if("is_error", "events").alias("errors"),
     )
 
 

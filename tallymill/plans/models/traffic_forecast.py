@@ -26,7 +26,7 @@ def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = read_table(spark, data_dir, "usage_log")
     events = log.select("event_id", platform().alias("platform"), day_of("received_ts").alias("day"))
-    counts = checkpoint(count_distinct_ids(events, ["platform", "day"], "event_id", "events"))
+    counts = checkpoint(count_distinct_ids(events, ["platform", "day"], events="event_id"))
     last_day = F.lit(counts.agg(F.max("day").cast("string")).first()[0]).cast("date")
     origin = F.date_sub(last_day, HELD_OUT_DAYS - 1)
 

@@ -58,7 +58,7 @@ def _check(table: DataFrame, **rules: Column) -> DataFrame:
 
 
 def _repeats(table: DataFrame, id_column: str) -> Column:
-    return F.count("*") - count_distinct_ids(table, [], id_column, "ids").scalar()
+    return F.count("*") - count_distinct_ids(table, [], ids=id_column).scalar()
 
 
 def _orphans(table: DataFrame, column: str, known_ids: DataFrame) -> Column:

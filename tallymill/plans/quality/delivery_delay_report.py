@@ -25,6 +25,6 @@ def delivery_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
         platform().alias("platform"),
         *((delay <= minutes(allowed)).alias(name) for name, allowed in DEADLINES.items()),
     )
-    counts = count_distinct_ids(events, ["event_day", "platform", *DEADLINES], "event_id", "events")
+    counts = count_distinct_ids(events, ["event_day", "platform", *DEADLINES], events="event_id")
     shares = (ratio(sum_if(name, "events"), F.sum("events")).alias(name) for name in DEADLINES)
     return counts.groupBy("event_day", "platform").agg(F.sum("events").alias("event_count"), *shares)

@@ -20,7 +20,7 @@ def payment_audit_sample(spark: SparkSession, data_dir: str, per_stratum: int =
     settled = read_table(spark, data_dir, "payments").where(is_settled())
     # Inside a struct, a null currency joins like any other value.
     settled = settled.withColumn("stratum", F.struct(month_of("paid_ts").alias("month_start"), "currency"))
-    sizes = count_distinct_ids(settled, ["stratum"], "payment_id", "stratum_size")
+    sizes = count_distinct_ids(settled, ["stratum"], stratum_size="payment_id")
 
     order = [F.sha2(F.col("payment_id").cast("string"), 256), F.col("payment_id")]
     drawn = top_per_group(distinct_payments(settled, "stratum", "amount"), ["stratum"], order, per_stratum, "draw")

@@ -30,7 +30,7 @@ def traffic_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     log = read_table(spark, data_dir, "usage_log").withColumns(watched | {"week_start": week_of("received_ts")})
     values = log.unpivot(["event_id", "week_start"], list(watched), "column_name", "value")
-    counts = checkpoint(count_distinct_ids(values, [*MIX, "value"], "event_id", "events"))
+    counts = checkpoint(count_distinct_ids(values, [*MIX, "value"], events="event_id"))
     totals = counts.groupBy(*MIX).agg(F.sum("events").alias("total"))
     shares = lookup(counts, totals, MIX).select(*MIX, "value", (F.col("events") / F.col("total")).alias("shift"))
 

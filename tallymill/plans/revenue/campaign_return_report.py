@@ -7,7 +7,7 @@ from tallymill.functions.cleaning import campaign
 from tallymill.functions.dates import days
 from tallymill.functions.numbers import money, or_zero, ratio
 from tallymill.operators.as_of import as_of_join
-from tallymill.plans.inputs import all_present, distinct_events, priced_payments
+from tallymill.plans.inputs import all_present, priced_payments
 from tallymill.sources.store import publish
 from tallymill.sources.tables import read_table
 
@@ -35,9 +35,9 @@ def campaign_return_report(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def campaign_touches(log: DataFrame) -> DataFrame:
-    """Each signed-in visit to a URL that names a ``campaign``, once. Visits without a time are left out."""
+    """The signed-in visits to URLs that name a ``campaign``, copies included, if they have a time."""
     tagged = log.where(F.col("url").contains("utm_campaign=") & all_present("account_id", "event_ts"))
-    touches = distinct_events(tagged, "account_id", "event_ts", campaign().alias("campaign"))
+    touches = tagged.select("event_id", "account_id", "event_ts", campaign().alias("campaign"))
     return touches.where(all_present("campaign"))
 
 

@@ -25,8 +25,7 @@ def daily_kpi_report(spark: SparkSession, data_dir: str, output_dir: str | None
 
     buyer = F.when(F.col("amount") > 0, F.col("account_id"))
     parts = [
-        count_distinct_ids(log, ["report_day"], "event_id", "event_count"),
-        count_distinct_ids(log, ["report_day"], "account_id", "active_accounts"),
+        count_distinct_ids(log, ["report_day"], event_count="event_id", active_accounts="account_id"),
         accounts.groupBy(day_of("signup_ts").alias("report_day")).agg(F.count("*").alias("signups")),
         payments.groupBy(day_of("paid_ts").alias("report_day")).agg(
             F.count_distinct(buyer).alias("buyers"), F.sum("usd").alias("usd")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import days, in_seconds, week_of
 from tallymill.functions.numbers import money, ratio, sum_if
 from tallymill.operators.as_of import as_of_join
-from tallymill.plans.inputs import account_purchases, all_present, distinct_payments
+from tallymill.plans.inputs import all_present, is_purchase
 from tallymill.sources.tables import read_table
 
 RECOVERY_DAYS = 3
@@ -21,11 +21,10 @@ def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     order = ["account_id", "product_id"]
     is_failure = (F.col("status") == "failed") & (F.col("amount") > 0) & all_present(*order)
-    failures = read_table(spark, data_dir, "payments").where(is_failure)
-    purchases = account_purchases(spark, data_dir, "product_id")
+    payments = read_table(spark, data_dir, "payments")
     retried = as_of_join(
-        distinct_payments(failures, *order, "paid_ts", "amount", "currency"),
-        purchases.withColumnsRenamed({"payment_id": "retry_id", "paid_ts": "retry_ts"}),
+        payments.where(is_failure).select(*order, "payment_id", "paid_ts", "amount", "currency"),
+        payments.where(is_purchase()).select(*order, "payment_id", "paid_ts").toDF(*order, "retry_id", "retry_ts"),
         on=order,
         fact_order=("paid_ts", "payment_id"),
         entry_order=("retry_ts", "retry_id"),

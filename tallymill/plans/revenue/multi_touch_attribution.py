@@ -11,8 +11,6 @@ from tallymill.plans.revenue.campaign_return_report import ATTRIBUTION_DAYS, cam
 from tallymill.sources.scratch import stage
 from tallymill.sources.tables import read_table
 
-TOUCH_ORDER = ("event_ts", "event_id")
-
 # Fine enough for a cent that is shared among a billion touches.
 SHARE = "decimal(38,18)"
 
@@ -24,7 +22,7 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     Set beside the campaign return report, this shows which is which. ``touches`` are signed-in
     visits, and the assisting ones got some credit. A purchase without any goes to no campaign.
     """
-    touches = stage(campaign_touches(read_table(spark, data_dir, "usage_log")))
+    touches = stage(campaign_touches(read_table(spark, data_dir, "usage_log")).distinct())
     payments = priced_payments(spark, data_dir, "account_id").where((F.col("amount") > 0) & all_present("account_id"))
     lead_ups = payments.select(
         "account_id",
@@ -33,11 +31,11 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("paid_ts") - days(ATTRIBUTION_DAYS)).alias("start_ts"),
         (F.col("paid_ts") + F.expr("INTERVAL 1 MICROSECOND")).alias("end_ts"),
     )
-    counted = count_in_ranges(lead_ups, touches, "account_id", TOUCH_ORDER, "touches")
+    counted = count_in_ranges(lead_ups, touches, "account_id", "event_ts", "touches")
     shares = counted.where(F.col("touches") > 0).withColumns(
         {"purchases": ratio(F.lit(1), "touches").cast(SHARE), "usd": ratio("usd", "touches").cast(SHARE)}
     )
-    credited = sum_of_covering(touches, shares, "account_id", TOUCH_ORDER, "purchases", "usd")
+    credited = sum_of_covering(touches, shares, "account_id", "event_ts", "purchases", "usd")
     return credited.groupBy("campaign").agg(
         F.count("*").alias("touches"),
         F.count_if(F.col("purchases") > 0).alias("assisting_touches"),

@@ -31,7 +31,7 @@ def app_release_health(spark: SparkSession, data_dir: str) -> DataFrame:
         is_event("error").alias("is_error"),
     )
     releases = (
-        count_distinct_ids(events, ["platform", "app_version", "day", "is_error"], "event_id", "events")
+        count_distinct_ids(events, ["platform", "app_version", "day", "is_error"], events="event_id")
         .where(F.col("app_version").rlike(VERSION_PATTERN))
         .groupBy("platform", "app_version")
         .agg(

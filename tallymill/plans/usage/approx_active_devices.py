@@ -30,7 +30,7 @@ def daily_device_sketches(log: DataFrame) -> DataFrame:
     events = log.withColumns({"event_day": day_of("event_ts"), "platform": platform()})
     # The sketch would skip an empty text, but counts its hash.
     sketches = events.groupBy(*keys).agg(F.hll_sketch_agg(F.xxhash64("device_id"), SKETCH_BITS).alias("sketch"))
-    return count_distinct_ids(events, keys, "event_id", "event_count").join(sketches, keys)
+    return count_distinct_ids(events, keys, event_count="event_id").join(sketches, keys)
 
 
 def roll_up_sketches(sketches: DataFrame) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.cleaning import page
+from tallymill.functions.cleaning import has_page, page
 from tallymill.functions.numbers import sums
-from tallymill.plans.inputs import all_present
 from tallymill.sources.tables import read_table
 
 # A sketch of this size errs by less than 0.022% of all rows. Reporting from 0.075% up therefore
@@ -24,10 +23,11 @@ def approx_frequent_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     are merged in two levels, so the long tail of rare pages is never shuffled.
     """
     group = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(MERGE_GROUPS))
-    views = read_table(spark, data_dir, "usage_log").select(page().alias("page"), group.alias("group"))
+    log = read_table(spark, data_dir, "usage_log")
+    views = log.where(has_page()).select(page().alias("page"), group.alias("group"))
     tracked = F.lit(TRACKED_PAGES)
     sketch = F.call_function("approx_top_k_accumulate", F.col("page"), tracked).alias("sketch")
-    groups = views.where(all_present("page")).groupBy("group").agg(sketch, F.count("*").alias("total_rows"))
+    groups = views.groupBy("group").agg(sketch, F.count("*").alias("total_rows"))
     # Grouping by a constant gives no row for an empty log; merging no sketches at all would fail.
     merged = groups.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), *sums("total_rows")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.cleaning import page
-from tallymill.plans.inputs import all_present, distinct_events
+from tallymill.functions.cleaning import has_page, page
+from tallymill.plans.inputs import distinct_events
 from tallymill.sources.tables import read_table
 
 PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -19,8 +19,8 @@ def approx_response_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     Every estimate is a time that the page really had. Each task sends one small summary per page,
     so the busiest page needs no more memory than any other.
     """
-    measured = read_table(spark, data_dir, "usage_log").where(F.col("response_ms") >= 0)
-    events = distinct_events(measured, page().alias("page"), "response_ms").where(all_present("page"))
+    measured = read_table(spark, data_dir, "usage_log").where(has_page() & (F.col("response_ms") >= 0))
+    events = distinct_events(measured, page().alias("page"), "response_ms")
     estimates = F.percentile_approx("response_ms", list(PERCENTILES.values()), ACCURACY)
     return events.groupBy("page").agg(
         F.count("*").alias("event_count"), *(estimates[place].alias(name) for place, name in enumerate(PERCENTILES))

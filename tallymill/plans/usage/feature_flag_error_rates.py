@@ -21,7 +21,7 @@ def feature_flag_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     flag_name = F.explode(F.array_append("flags", F.lit(None).cast("string")))
     flagged = log.withColumn("is_error", is_event("error")).withColumn("flag_name", flag_name)
     flags = checkpoint(
-        count_distinct_ids(flagged, ["flag_name", "is_error"], "event_id", "events")
+        count_distinct_ids(flagged, ["flag_name", "is_error"], events="event_id")
         .groupBy("flag_name")
         .agg(F.sum("events").alias("events_on"), sum_if("is_error", "events").alias("errors_on"))
     )

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.cleaning import page
+from tallymill.functions.cleaning import has_page, page
 from tallymill.functions.dates import in_seconds, minutes
 from tallymill.functions.numbers import ratio
 from tallymill.operators.lookup import lookup
 from tallymill.operators.ordered import first_after, scan_in_order
-from tallymill.plans.inputs import SESSION_GAP_MINUTES, all_present, distinct_events, timely_log
+from tallymill.plans.inputs import SESSION_GAP_MINUTES, timely_log
 from tallymill.sources.scratch import checkpoint
 
 
@@ -17,10 +17,17 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A move without ``to_page`` is an exit: the device showed no other page within 30 minutes.
     """
-    log = timely_log(spark, data_dir, "device_id")
-    views = distinct_events(log, "device_id", "event_ts", page().alias("page")).where(all_present("page"))
-    next_view = {"next_ts": first_after("event_ts"), "next_page": first_after("page")}
-    steps = scan_in_order(views, ["device_id"], ["event_ts", "event_id"], **next_view)
+    log = timely_log(spark, data_dir, "device_id").where(has_page())
+    views = scan_in_order(
+        log.select("event_id", "device_id", "event_ts", page().alias("page")),
+        ["device_id"],
+        ["event_ts", "event_id"],
+        next_id=first_after("event_id"),
+        next_ts=first_after("event_ts"),
+        next_page=first_after("page"),
+    )
+    # Copies lie side by side, and only the last of them leads on to another event.
+    steps = views.where(~F.col("event_id").eqNullSafe(F.col("next_id")))
 
     pause = F.col("next_ts") - F.col("event_ts")
     stays = pause <= minutes(SESSION_GAP_MINUTES)

@@ -3,33 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.cleaning import country, page
+from tallymill.functions.cleaning import country, has_page, page
 from tallymill.functions.numbers import ratio, sums
-from tallymill.operators.lookup import lookup
+from tallymill.operators.distinct import count_distinct_ids
+from tallymill.operators.lookup import lookup, measured_bytes
 from tallymill.operators.ranks import top_per_group
-from tallymill.plans.inputs import all_present, distinct_events
-from tallymill.sources.scratch import checkpoint, stage
+from tallymill.sources.scratch import checkpoint
 from tallymill.sources.tables import read_table
 
+PAGE = ["country", "page"]
+ROW = ["country", "page_rank"]
+
 
 def top_pages_by_country(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """List each country's ten busiest pages, then one row without a page for all the rest.
 
     Distinct devices are exact in every row, the last included, and a country's shares sum to 1.
+    Devices are counted in a second scan, once the ranks are known: per rank they are far fewer
+    than per page.
     """
-    log = read_table(spark, data_dir, "usage_log")
-    events = distinct_events(log, country().alias("country"), page().alias("page"), "device_id")
-    views = events.where(all_present("page"))
-    visits = stage(views.groupBy("country", "page", "device_id").agg(F.count("*").alias("event_count")))
-
-    pages = visits.groupBy("country", "page").agg(*sums("event_count"))
+    log = read_table(spark, data_dir, "usage_log").where(has_page())
+    views = log.select("event_id", "device_id", country().alias("country"), page().alias("page"))
+    pages = checkpoint(count_distinct_ids(views, PAGE, event_count="event_id"))
     leaders = top_per_group(pages, ["country"], [F.desc("event_count"), F.asc("page")], top, "page_rank")
-    ranked = lookup(visits, checkpoint(leaders.drop("event_count")), ["country", "page"])
+    leaders = checkpoint(leaders.drop("event_count"))
+    size = measured_bytes(leaders)
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        return lookup(rows, leaders, PAGE, known_bytes=size).fillna({"page_rank": top + 1})
 
-    rank_or_rest = F.coalesce("page_rank", F.lit(top + 1)).alias("page_rank")
-    page_if_ranked = F.when(all_present("page_rank"), F.col("page")).alias("page")
-    report = ranked.groupBy("country", rank_or_rest, page_if_ranked).agg(
-        *sums("event_count"), F.count_distinct("device_id").alias("devices")
-    )
+    page_if_leader = F.when(F.col("page_rank") <= top, F.col("page")).alias("page")
+    events = ranked(pages).groupBy(*ROW, page_if_leader).agg(*sums("event_count"))
+    devices = ranked(views.drop("event_id")).groupBy(*ROW).agg(F.count_distinct("device_id").alias("devices"))
     country_total = F.sum("event_count").over(Window.partitionBy("country"))
-    return report.withColumn("country_share", ratio("event_count", country_total))
+    return events.join(devices, ROW).withColumn("country_share", ratio("event_count", country_total))

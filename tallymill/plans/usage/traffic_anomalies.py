@@ -23,7 +23,7 @@ def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = read_table(spark, data_dir, "usage_log")
     events = log.select("event_id", country().alias("country"), slot_start("received_ts", 60).alias("hour_start"))
-    counts = checkpoint(count_distinct_ids(events, ["country", "hour_start"], "event_id", "event_count"))
+    counts = checkpoint(count_distinct_ids(events, ["country", "hour_start"], event_count="event_id"))
     hours = _every_hour(counts).join(counts, ["country", "hour_start"], "left").fillna({"event_count": 0})
 
     same_hour = Window.partitionBy("country", F.hour("hour_start")).orderBy("hour_start")

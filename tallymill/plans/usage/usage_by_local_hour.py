@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import ratio
+from tallymill.operators.distinct import count_distinct_ids
 from tallymill.operators.lookup import lookup
-from tallymill.plans.inputs import distinct_events, timely_log
+from tallymill.plans.inputs import timely_log
 from tallymill.sources.tables import read_table
 
 
@@ -16,12 +17,15 @@ def usage_by_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     accounts = read_table(spark, data_dir, "accounts").select("account_id", "time_zone")
     zoned_accounts = accounts.join(F.broadcast(_iana_zones(spark)), "time_zone", "left_semi")
-    events = distinct_events(timely_log(spark, data_dir, "account_id"), "account_id", "event_ts")
-    zoned = lookup(events, zoned_accounts, "account_id").fillna({"time_zone": "UTC"})
-    local = zoned.withColumn("local_ts", F.convert_timezone(F.lit("UTC"), F.col("time_zone"), "event_ts"))
-    cells = local.groupBy(
-        "time_zone", (F.weekday("local_ts") + 1).alias("local_weekday"), F.hour("local_ts").alias("local_hour")
-    ).agg(F.count("*").alias("event_count"), F.count_distinct("account_id").alias("active_accounts"))
+    log = timely_log(spark, data_dir, "account_id").select("event_id", "account_id", "event_ts")
+    local = (
+        lookup(log, zoned_accounts, "account_id")
+        .fillna({"time_zone": "UTC"})
+        .withColumn("local_ts", F.convert_timezone(F.lit("UTC"), F.col("time_zone"), "event_ts"))
+        .withColumns({"local_weekday": F.weekday("local_ts") + 1, "local_hour": F.hour("local_ts")})
+    )
+    cell = ["time_zone", "local_weekday", "local_hour"]
+    cells = count_distinct_ids(local, cell, event_count="event_id", active_accounts="account_id")
     zone_total = F.sum("event_count").over(Window.partitionBy("time_zone"))
     return cells.withColumn("zone_share", ratio("event_count", zone_total))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.cleaning import or_unknown
 from tallymill.functions.dates import week_of
 from tallymill.operators.as_of import as_of_join
-from tallymill.plans.inputs import distinct_events, plan_entries, timely_log
+from tallymill.plans.inputs import plan_entries, timely_log
 from tallymill.sources.tables import read_table
 
 
@@ -15,11 +15,11 @@ def usage_by_plan_at_event_time(spark: SparkSession, data_dir: str) -> DataFrame
 
     Events of a deleted account show as ``closed``, and those with no plan on record as ``unknown``.
     """
-    events = distinct_events(timely_log(spark, data_dir, "account_id"), "account_id", "event_ts")
+    events = timely_log(spark, data_dir, "account_id").select("event_id", "account_id", "event_ts")
     entries = plan_entries(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "account_changes"))
     with_plan = as_of_join(
         events,
-        entries.drop("received_ts").distinct(),
+        entries.drop("received_ts"),
         on="account_id",
         fact_order=("event_ts", "event_id"),
         entry_order=("entry_ts", "change_id"),

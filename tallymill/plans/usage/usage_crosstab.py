@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import event_name, or_unknown
 from tallymill.functions.dates import week_of
-from tallymill.functions.numbers import sums
-from tallymill.plans.inputs import distinct_events, timely_log
+from tallymill.functions.numbers import sum_if, sums
+from tallymill.plans.inputs import event_tallies, timely_log
 from tallymill.sources.tables import read_table
 
 # The events that have a column of their own, and that column's name.
@@ -26,11 +26,11 @@ def usage_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     Signed-out events have the channel ``signed_out``, and those of unlisted accounts ``unknown``.
     """
     name = F.col("name")
-    cells = {column: F.count_if(name == event) for event, column in COLUMN_OF_EVENT.items()}
-    cells |= {"other_count": F.count_if(~name.isin(*COLUMN_OF_EVENT)), "event_count": F.count("*")}
+    cells = {column: sum_if(name == event, "events") for event, column in COLUMN_OF_EVENT.items()}
+    cells |= {"other_count": sum_if(~name.isin(*COLUMN_OF_EVENT), "events"), "event_count": F.sum("events")}
 
     log = timely_log(spark, data_dir)
-    events = distinct_events(log, "account_id", week_of("event_ts").alias("week_start"), event_name().alias("name"))
+    events = event_tallies(log, "account_id", week_of("event_ts").alias("week_start"), event_name().alias("name"))
     # Counting per account first leaves the busiest account one row a week in the join.
     by_account = events.groupBy("account_id", "week_start").agg(*(cells[column].alias(column) for column in cells))
     channel = F.when(F.col("account_id").isNull(), "signed_out").otherwise(or_unknown("channel"))

@@ -1,6 +1,6 @@
 """Usage for every subtotal of month, country and platform."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import country_code
@@ -9,28 +9,40 @@ from tallymill.functions.numbers import sums
 from tallymill.operators.distinct import count_distinct_ids
 from tallymill.plans.inputs import timely_log
 
-DIMENSIONS = ["month_start", "country", "platform"]
+# Each dimension, and what it adds to the level of a total that sums over it.
+DIMENSIONS = {"month_start": 4, "country": 2, "platform": 1}
+VISITOR = ["account_id", "device_id"]
 
 
 def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and exact distinct accounts and devices for all subtotals of month, country and platform.
 
     ``total_level`` adds 4, 2 and 1 for a month, country and platform that is summed over, which
-    tells subtotals from missing values. The log is reduced to its distinct visitors before the
-    cube multiplies any rows.
+    tells subtotals from missing values.
+
+    ``cube`` with two distinct counts would shuffle sixteen copies of every visitor. Here the few
+    cells of each account and each device are brought together first, and multiplied where they lie.
     """
     log = timely_log(spark, data_dir).withColumns(
         {"month_start": month_of("event_ts"), "country": country_code(), "platform": F.col("client.platform")}
     )
-    events = _cube(count_distinct_ids(log, DIMENSIONS, "event_id", "event_count"), *sums("event_count"))
-    visitors = _cube(
-        log.select(*DIMENSIONS, "account_id", "device_id").distinct(),
-        F.count_distinct("account_id").alias("active_accounts"),
-        F.count_distinct("device_id").alias("devices"),
+    events = count_distinct_ids(log, list(DIMENSIONS), event_count="event_id")
+    account_or_device = F.stack(F.lit(2), "account_id", F.lit(None), F.lit(None), "device_id").alias(*VISITOR)
+    visitors = log.select(*DIMENSIONS, account_or_device).distinct().repartition(*VISITOR)
+    return (
+        _in_every_total(events)
+        .unionByName(_in_every_total(visitors).distinct(), allowMissingColumns=True)
+        .groupBy("total_level", *DIMENSIONS)
+        .agg(
+            *sums("event_count"),
+            F.count("account_id").alias("active_accounts"),
+            F.count("device_id").alias("devices"),
+        )
     )
-    both = events.unionByName(visitors, allowMissingColumns=True)
-    return both.groupBy("total_level", *DIMENSIONS).agg(*sums("event_count", "active_accounts", "devices"))
 
 
-def _cube(rows: DataFrame, *measures: Column) -> DataFrame:
-    return rows.cube(*DIMENSIONS).agg(F.grouping_id().cast("int").alias("total_level"), *measures)
+def _in_every_total(rows: DataFrame) -> DataFrame:
+    levels = rows.withColumn("total_level", F.explode(F.lit(list(range(2 ** len(DIMENSIONS))))))
+    return levels.withColumns(
+        {name: F.when(F.col("total_level").bitwiseAND(bit) == 0, F.col(name)) for name, bit in DIMENSIONS.items()}
+    )

@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.sources.files import SharedPath
 
@@ -50,6 +51,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
+def staged_row_number() -> Column:
+    """A staged row's place in its file. It tells copies apart, and a task that is run again sees the same."""
+    return F.col("_metadata.row_index")
+
+
 @contextmanager
 def short_lived_stages() -> Iterator[None]:
     """Remove what :func:`stage` writes in the block when the block ends, so a stream piles nothing up."""

@@ -12,6 +12,8 @@ def evaluate(spark, column, schema, values):
 def test_a_page_ends_at_the_first_query_or_fragment(spark):
     pages = {"/A?b#c": "/A", "/a#b?c": "/a", " /a ": " /a ", "?x=1": None, "#": None, "": None, None: None}
     assert evaluate(spark, cleaning.page(), "url string", pages) == pages
+    has_page = evaluate(spark, cleaning.has_page(), "url string", pages)
+    assert all(bool(has_page[url]) == bool(pages[url]) for url in pages)
 
 
 def test_only_the_first_campaign_parameter_of_the_query_counts(spark):

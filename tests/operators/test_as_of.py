@@ -7,7 +7,7 @@ from tests.support.compare import assert_same_rows, rows_of
 
 
 @pytest.mark.parametrize("forward", [False, True])
-def test_each_fact_gets_the_nearest_entry_of_its_key(any_spark, forward):
+def test_each_fact_comes_out_once_with_the_nearest_entry_of_its_key(any_spark, forward):
     pick, keys = Random(0).choice, [*[1] * 6, 2, 3, None]
     facts = [(pick([*keys, 4]), pick(range(40)), n) for n in range(300)]
     entries = [(pick(keys), pick(range(5, 35)), n, pick(["a", "b", None])) for n in range(80)]
@@ -17,8 +17,8 @@ def test_each_fact_gets_the_nearest_entry_of_its_key(any_spark, forward):
         return (min if forward else max)(on_side, default=(None, None, None))
 
     matched = as_of_join(
-        any_spark.createDataFrame(facts, "key int, time int, id int"),
-        any_spark.createDataFrame(entries, "key int, entry_time int, entry_id int, state string"),
+        any_spark.createDataFrame(facts + facts[:30] + facts[:1] * 150, "key int, time int, id int"),
+        any_spark.createDataFrame(entries + entries[:1] * 50, "key int, entry_time int, entry_id int, state string"),
         on="key",
         fact_order=("time", "id"),
         entry_order=("entry_time", "entry_id"),

@@ -10,7 +10,7 @@ from tests.support.compare import assert_same_rows, rows_of
 def test_ids_count_once_across_the_whole_integer_range(spark):
     ids = [-(2**63), 2**63 - 1, *range(-130, 130)]
     rows = [("all", n) for n in [*ids, *ids[::3], None]] + [("none", None), (None, 63), (None, -1)]
-    counts = count_distinct_ids(spark.createDataFrame(rows, "key string, id bigint"), ["key"], "id", "ids")
+    counts = count_distinct_ids(spark.createDataFrame(rows, "key string, id bigint"), ["key"], ids="id")
     assert dict(counts.collect()) == {"all": len(ids), "none": 0, None: 2}
 
 

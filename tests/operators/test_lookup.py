@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tallymill import settings
 from tallymill.operators.lookup import lookup, measured_bytes
-from tallymill.operators.skew import SALT, HotKeys
+from tallymill.operators.skew import split_ways
 from tests.support.compare import rows_of
 from tests.support.plans import physical_plan
 
@@ -32,12 +32,27 @@ def test_a_dimension_is_broadcast_only_up_to_the_limit(spark):
         assert ("SortMergeJoin" in physical_plan(lookup(skewed_facts(session), names(session), "key"))) == is_shuffled
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="key"):
+        lookup(skewed_facts(spark), names(spark).withColumn("key", F.col("key").cast("int")), "key")
+
+
 def test_long_texts_count_towards_a_dimensions_size(spark):
     assert measured_bytes(spark.range(3).select(F.repeat(F.lit("é"), 1_000).alias("text"))) > 6_000
 
 
-def test_salt_spreads_hot_and_null_keys_and_leaves_the_others_whole(crowded_spark):
+def test_hot_and_null_keys_are_split_into_fair_shares_and_the_others_stay_whole(crowded_spark):
     facts = skewed_facts(crowded_spark)
-    groups = HotKeys(facts, ["key"]).with_salt(facts, by=["id"]).groupBy("key", SALT).count().collect()
-    assert max(row["count"] for row in groups) < 2 * 6_000 / settings.share_count(crowded_spark)
-    assert {row.key for row in groups if row[SALT]} == {7, None}
+    [ways] = split_ways(facts, ["key"])
+    keys = facts.groupBy("key", ways.alias("ways")).count().collect()
+    assert max(row["count"] / row.ways for row in keys) <= 6_000 / settings.share_count(crowded_spark)
+    assert {row.key for row in keys if row.ways > 1} == {7, None}
+
+
+def test_a_flood_of_equal_facts_is_joined_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(settings.BROADCAST_MAX_BYTES, 0)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    flood = session.range(200_000).select(F.lit(8).cast("bigint").alias("key"))
+    tasks = lookup(flood, names(session), "key").groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in tasks) < 200_000 / 3

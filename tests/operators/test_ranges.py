@@ -22,10 +22,10 @@ def holds(a_range, point) -> bool:
 def test_each_range_counts_the_points_that_a_join_would_find(any_spark):
     points, ranges = frames(any_spark)
     expected = [(*row, sum(holds(row, point) for point in POINTS)) for row in RANGES]
-    assert_same_rows(rows_of(count_in_ranges(ranges, points, "key", ("time", "id"), "points")), expected)
+    assert_same_rows(rows_of(count_in_ranges(ranges, points, "key", "time", "points")), expected)
 
 
 def test_each_point_sums_the_ranges_that_a_join_would_find(any_spark):
     points, ranges = frames(any_spark)
     expected = [(*point, sum(row[3] for row in RANGES if holds(row, point))) for point in POINTS]
-    assert_same_rows(rows_of(sum_of_covering(points, ranges, "key", ("time", "id"), "weight")), expected)
+    assert_same_rows(rows_of(sum_of_covering(points, ranges, "key", "time", "weight")), expected)
