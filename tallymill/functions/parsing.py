@@ -13,11 +13,6 @@ CSV_FIELD_PATTERN = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def once(value: Column) -> Column:
-    """Select ``value`` through a generator, so that later filters reuse it instead of parsing again."""
-    return F.explode(F.array(value))
-
-
 def csv_fields(line: Column) -> Column:
     """The line's fields with their quotes still on, up to the first one whose quoting is broken."""
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD_PATTERN), 1)

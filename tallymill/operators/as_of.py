@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import all_present
 from tallymill.operators.ordered import first_after, last_before, scan_in_order
 
 
@@ -31,7 +32,7 @@ def as_of_join(
         return rows.withColumnsRenamed({time: "_time", row_id: "_id"}).withColumn("_comes_second", F.lit(comes_second))
 
     entry = F.struct(*(column for column in entries.columns if column not in keys)).alias("_entry")
-    entry_rows = entries.dropna(subset=keys).select(*keys, *entry_order, entry)
+    entry_rows = entries.where(all_present(*keys)).select(*keys, *entry_order, entry)
     timeline = on_timeline(facts, *fact_order, comes_second=not forward).unionByName(
         on_timeline(entry_rows, *entry_order, comes_second=forward), allowMissingColumns=True
     )

@@ -47,4 +47,4 @@ def _large_star(links: DataFrame, size: int) -> DataFrame:
 def _small_star(links: DataFrame, size: int) -> DataFrame:
     """Every node links itself and its smaller neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return _with_least_neighbour(links, "high", size).select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    return _with_least_neighbour(links, "high", size).select(moved, "least").toDF("high", "low").distinct()

@@ -42,7 +42,8 @@ def shared_item_pairs(contents: DataFrame, block_items: int = BLOCK_ITEMS, mask_
     # One extra basket without weight brings up the pairs that only masked baskets may share.
     twice_masked = items.where(F.bit_count("mask") > 1)
     blocks = twice_masked.count() // block_items + 1
-    proposed = twice_masked.select("item", F.lit(0).alias("basket"), F.lit(blocks).alias("blocks"), F.lit(0).alias("weight"))
+    extra_basket = {"basket": F.lit(0), "blocks": F.lit(blocks), "weight": F.lit(0)}
+    proposed = twice_masked.select("item").withColumns(extra_basket)
 
     pairs = _tiled_product(counted.unionByName(proposed))
     for side in "ab":

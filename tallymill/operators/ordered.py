@@ -8,18 +8,18 @@ of cuts gives the same, exact result.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from tallymill.functions.columns import once
 from tallymill.functions.numbers import or_zero
 from tallymill.operators.skew import key_hash, share_rows
-from tallymill.sources.scratch import stage, staged_row_number
+from tallymill.sources.scratch import checkpoint, stage, staged_row_number
 
 SLICE, TIE = "_slice", "_tie"
 SAMPLE_ROWS_PER_SLICE = 20
-EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -81,14 +81,13 @@ def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
     comes first, as with copies; a crowd of them is sliced like any other.
     """
     columns, rows = rows.columns, stage(rows).withColumn(TIE, staged_row_number())
-    slicing = _choose_slices(rows.select(*keys, *order, TIE), keys)
-    if slicing is None:
+    cuts = choose_cuts(rows, keys, [*order, TIE])
+    if cuts is None:
         return rows.select(*columns, *(scan.over(scan.value, keys, order).alias(name) for name, scan in scans.items()))
 
-    is_hot, slice_number = slicing
-    sliced = rows.withColumn(SLICE, F.when(is_hot, slice_number))
+    sliced = cuts.with_slice(rows)
     summaries = [scan.of_slice(order).alias(name) for name, scan in scans.items()]
-    handed_on = sliced.where(is_hot).groupBy(*keys, SLICE).agg(*summaries)
+    handed_on = sliced.where(cuts.is_hot).groupBy(*keys, SLICE).agg(*summaries)
     which_slice = F.struct(*keys, SLICE)
     carried = handed_on.select(
         which_slice.alias("_which_slice"),
@@ -103,36 +102,43 @@ def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
     )
 
 
-def _choose_slices(positions: DataFrame, keys: Sequence[str]) -> tuple[Column, Column] | None:
-    """Whether a row's group is cut, and the number of its slice. None if no group needs cutting.
+class Cuts(NamedTuple):
+    """Where the large groups are cut: ``length`` ascending ``positions``, to compare with a row's own."""
+
+    positions: Column
+    length: int
+    own_position: Column
+    is_hot: Column
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add the number of cuts that each row has passed; null if its group is not cut."""
+        passed = F.col(SLICE)
+        searched = rows.withColumns({"_position": self.own_position, SLICE: F.when(self.is_hot, 0)})
+        # A binary search, with one projection per step so that it stays in generated code.
+        for power in reversed(range(self.length.bit_length())):
+            further = passed + 2**power
+            is_passed = F.get(self.positions, further - 1) <= F.col("_position")
+            searched = searched.withColumn(SLICE, F.when(is_passed, further).otherwise(passed))
+        # A filter pushed through the steps would grow threefold with each of them.
+        return searched.select(*rows.columns, once(passed).alias(SLICE))
+
+
+def choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+    """Cut the groups of a stored table into slices of about one share; None if no group is larger.
 
     The cuts are every twentieth row of a group in a sample that has twenty rows per share, so the
     number of shares bounds both the sample and the list of cuts.
     """
-    total, slice_rows = share_rows(positions)
+    total, slice_rows = share_rows(rows)
     if total <= slice_rows:
         return None
-    stride = min(SAMPLE_ROWS_PER_SLICE, slice_rows)
-    position = F.struct(*positions.columns)
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(position))
-    sample = positions.sample(stride / slice_rows, seed=0).withColumn("_number", number)
-    chosen = sample.where(F.col("_number") % stride == 0)
-    as_json = F.to_json(F.sort_array(F.collect_list(position)), EXACT_TIMES)
-    cuts, cut_count, hot_keys = chosen.agg(as_json, F.count("*"), F.collect_set(key_hash(keys))).first()
-    if not cut_count:
-        return None
-    cuts = F.from_json(F.lit(cuts), ArrayType(positions.schema), EXACT_TIMES)
-    return key_hash(keys).isin(hot_keys), _count_up_to(position, cuts, cut_count)
-
-
-def _count_up_to(value: Column, ascending: Column, length: int) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search.
-
-    It is a fold because Spark would inline unrolled steps into an expression of exponential size.
-    """
-    strides = F.lit([2**power for power in reversed(range(length.bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, passed + stride - 1) <= value, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    stride, position = min(SAMPLE_ROWS_PER_SLICE, slice_rows), F.struct(*keys, *order)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    sample = rows.select(*keys, *order).sample(stride / slice_rows, seed=0).withColumn("_number", number)
+    chosen = checkpoint(
+        sample.where(F.col("_number") % stride == 0).agg(
+            F.sort_array(F.collect_list(position)).alias("cuts"), F.collect_set(key_hash(keys)).alias("hot_keys")
+        )
+    )
+    count, hot_keys = chosen.select(F.size("cuts"), "hot_keys").first()
+    return Cuts(chosen.select("cuts").scalar(), count, position, key_hash(keys).isin(hot_keys)) if count else None

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import is_event
+from tallymill.functions.columns import all_present
 from tallymill.functions.dates import day_of
 from tallymill.functions.numbers import ratio, sum_if
 from tallymill.operators.ranks import with_standings
-from tallymill.plans.inputs import all_present, event_tallies, is_purchase
+from tallymill.plans.inputs import event_tallies, is_purchase
 from tallymill.sources.scratch import checkpoint
 from tallymill.sources.tables import read_table
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import overall
 from tallymill.functions.dates import each_week, week_of
 from tallymill.functions.numbers import ratio
-from tallymill.plans.inputs import overall, timely_log
+from tallymill.plans.inputs import timely_log
 from tallymill.sources.scratch import checkpoint
 from tallymill.sources.tables import read_table
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import all_present
 from tallymill.functions.numbers import or_zero
 from tallymill.operators.components import connected_components
 from tallymill.operators.lookup import lookup
-from tallymill.plans.inputs import all_present
 from tallymill.sources.scratch import checkpoint
 from tallymill.sources.tables import read_table
 

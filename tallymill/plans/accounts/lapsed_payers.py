@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import overall
 from tallymill.functions.dates import days
-from tallymill.plans.inputs import is_effective_change, is_purchase, overall
+from tallymill.plans.inputs import is_effective_change, is_purchase
 from tallymill.sources.tables import read_table
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import or_unknown
+from tallymill.functions.columns import all_present
 from tallymill.functions.dates import day_of, month_of
 from tallymill.operators.ordered import last_before, scan_in_order
-from tallymill.plans.inputs import all_present, plan_entries
+from tallymill.plans.inputs import plan_entries
 from tallymill.plans.loads.account_plan_history import plan_turns
 from tallymill.sources.tables import read_table
 

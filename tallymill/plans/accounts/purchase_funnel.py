@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import event_name
+from tallymill.functions.columns import all_present
 from tallymill.functions.dates import days, week_of
 from tallymill.functions.numbers import ratio
 from tallymill.operators.ordered import first_after, last_before, scan_in_order
-from tallymill.plans.inputs import all_present, timely_log
+from tallymill.plans.inputs import timely_log
 
 STEPS = ["product_view", "cart_add", "checkout"]
 VIEW, CART, CHECKOUT = 1, 2, 3
@@ -25,10 +26,9 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     before, and then through the latest Sunday view. Copies of an event make no new chains.
     """
     step, time = F.col("step"), F.col("event_ts")
-    log = timely_log(spark, data_dir, "account_id")
-    events = log.select("event_id", "account_id", "event_ts", F.array_position(F.lit(STEPS), event_name()).alias("step"))
+    log = timely_log(spark, data_dir, "account_id").withColumn("step", F.array_position(F.lit(STEPS), event_name()))
     linked = scan_in_order(
-        events.where(step > 0),
+        log.where(step > 0).select("event_id", "account_id", time, step),
         ["account_id"],
         ["event_ts", "event_id"],
         last_view=last_before(F.when(step == VIEW, time)),

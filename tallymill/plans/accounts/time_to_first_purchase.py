@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import or_unknown
+from tallymill.functions.columns import overall
 from tallymill.functions.dates import day_of
-from tallymill.plans.inputs import is_purchase, overall
+from tallymill.plans.inputs import is_purchase
 from tallymill.sources.tables import read_table
 
 

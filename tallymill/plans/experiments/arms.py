@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import all_present
 from tallymill.functions.numbers import ratio
 from tallymill.operators.ranges import count_in_ranges
-from tallymill.plans.inputs import account_purchases, all_present
+from tallymill.plans.inputs import account_purchases
 from tallymill.sources.scratch import checkpoint
 from tallymill.sources.tables import read_table
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import all_present
 from tallymill.functions.dates import days
 from tallymill.functions.numbers import or_zero, ratio, sum_if
 from tallymill.plans.experiments.arms import OUTCOME_DAYS, against_control, first_exposures, with_purchases
-from tallymill.plans.inputs import all_present
 from tallymill.sources.scratch import checkpoint
 
 # A smaller remaining share of an arm's variance is rounding error, and counts as none.

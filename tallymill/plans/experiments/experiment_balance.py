@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import all_present
 from tallymill.functions.numbers import or_zero, sum_if
 from tallymill.plans.experiments.arms import first_exposures
-from tallymill.plans.inputs import all_present
 
 # An even split gives a greater standard score once in a thousand experiments.
 SUSPECT_SCORE = 3.09

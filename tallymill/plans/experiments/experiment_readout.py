@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import all_present
 from tallymill.functions.dates import days
 from tallymill.plans.experiments.arms import OUTCOME_DAYS, against_control, first_exposures, with_purchases
-from tallymill.plans.inputs import all_present
 
 
 def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import is_timely
+from tallymill.functions.columns import all_present
 from tallymill.functions.dates import day_of, each_day
 from tallymill.operators.distinct import id_masks
 from tallymill.operators.lookup import lookup, row_bytes
@@ -18,19 +19,6 @@ from tallymill.sources.tables import read_table
 SESSION_GAP_MINUTES = 30
 
 
-def all_present(*columns: str) -> Column:
-    """None of the columns is null. Unlike ``dropna``, this reaches the Parquet reader."""
-    present = F.lit(True)
-    for column in columns:
-        present &= F.col(column).isNotNull()
-    return present
-
-
-def overall(rows: DataFrame, aggregate: Column) -> Column:
-    """One aggregate of a whole table as a scalar subquery, to use in the columns of another."""
-    return rows.agg(aggregate).scalar()
-
-
 def timely_log(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
     """Log rows, copies included, with a believable event time and none of ``required`` null."""
     return read_table(spark, data_dir, "usage_log").where(all_present(*required) & is_timely())

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.lookup import lookup, measured_bytes
 from tallymill.operators.ordered import first_after, last_before, scan_in_order
 from tallymill.plans.inputs import plan_entries
-from tallymill.sources.incremental import account_bucket, append_unseen, take_feed
-from tallymill.sources.scratch import checkpoint
+from tallymill.sources.feeds import new_rows, take_feed
+from tallymill.sources.incremental import TouchedKeys, account_bucket, append_unseen
 from tallymill.sources.store import Store, Table
-from tallymill.sources.tables import read_table
+
+ENTRY_KEY = ["account_id", "change_id"]
 
 ENTRIES = Table(
     "plan_entries",
@@ -32,24 +32,21 @@ def account_plan_history(spark: SparkSession, data_dir: str, output_dir: str | N
     and changes are taken in batches. All of them are kept beside the history, because a change that
     repeated the plan when it arrived starts to matter once a late one lands before it.
     """
-    entries = plan_entries(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "account_changes"))
     store = Store(spark, output_dir)
-    take_feed(store, entries, "account_id", merge_entries)
+    with new_rows(store, data_dir, "accounts") as accounts, new_rows(store, data_dir, "account_changes") as changes:
+        take_feed(store, plan_entries(accounts, changes), ENTRY_KEY, merge_entries)
     return store.read(HISTORY).drop("bucket")
 
 
 def merge_entries(store: Store, batch: DataFrame) -> None:
     """Rebuild the stretches of the accounts for which the batch holds something new."""
     bucket = account_bucket(store)
-    key = ["account_id", "change_id"]
-    fresh = append_unseen(store, ENTRIES, batch.withColumn("bucket", bucket), key, ranges=["received_ts"])
+    fresh = append_unseen(store, ENTRIES, batch.withColumn("bucket", bucket), ENTRY_KEY, ranges=["received_ts"])
     if not fresh.partitions:
         return
-    changed = checkpoint(fresh.rows.select("account_id").distinct())
-    size = measured_bytes(changed)
-    entries = lookup(store.read(ENTRIES, fresh.partitions), changed, "account_id", "left_semi", size)
-    unchanged = lookup(store.read(HISTORY, fresh.partitions), changed, "account_id", "left_anti", size)
-    rebuilt = plan_stretches(entries).withColumn("bucket", bucket)
+    accounts = TouchedKeys(store, fresh.rows, "account_id")
+    rebuilt = plan_stretches(accounts.rows_in(store.read(ENTRIES, fresh.partitions))).withColumn("bucket", bucket)
+    unchanged = accounts.others_in(store.read(HISTORY, fresh.partitions))
     store.replace(HISTORY, unchanged.unionByName(rebuilt), fresh.partitions)
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.plans.inputs import is_effective_change
-from tallymill.sources.incremental import account_bucket, fingerprint, merge_into, take_feed
+from tallymill.sources.feeds import new_rows, take_feed
+from tallymill.sources.incremental import account_bucket, merge_into
 from tallymill.sources.store import Store, Table
-from tallymill.sources.tables import read_table
 
 ACCOUNT_STATES = Table(
     "account_states",
@@ -23,16 +23,11 @@ def account_state_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     marker. The newest change thus wins in whatever batch it arrives, a replay changes nothing, and
     a late, older update never revives a deleted account.
     """
-    accounts = read_table(spark, data_dir, "accounts")
-    changes = read_table(spark, data_dir, "account_changes")
     store = Store(spark, output_dir)
-
-    mark = accounts.agg(fingerprint("account_id")).first()[0]
-    if store.notes.get("accounts") != mark:
+    with new_rows(store, data_dir, "accounts") as accounts:
         merge_signups(store, accounts)
-        store.notes["accounts"] = mark
-        store.commit()
-    take_feed(store, changes, "change_id", merge_changes)
+    with new_rows(store, data_dir, "account_changes") as changes:
+        take_feed(store, changes, ["change_id"], merge_changes)
     return current_accounts(store)
 
 

@@ -7,9 +7,9 @@ from tallymill.functions.cleaning import is_timely, platform
 from tallymill.functions.dates import day_of, week_of
 from tallymill.functions.numbers import sum_if
 from tallymill.operators.distinct import id_masks, merge_masks
-from tallymill.sources.incremental import partitions_of, take_feed
+from tallymill.sources.feeds import new_rows, take_feed
+from tallymill.sources.incremental import partitions_of
 from tallymill.sources.store import Store, Table
-from tallymill.sources.tables import read_table
 
 SUMMARY_KEYS = ["event_day", "platform"]
 
@@ -35,14 +35,14 @@ DAILY_USAGE = Table(
 
 
 def daily_usage_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take new days of the log into a stored summary per event day and platform, and return it.
+    """Take the log's new files into a stored summary per event day and platform, and return it.
 
     A batch rewrites only the days that its events fall on, so a late event corrects its own day.
     A rerun resumes after the last finished batch.
     """
-    log = read_table(spark, data_dir, "usage_log")
     store = Store(spark, output_dir)
-    take_feed(store, log, "event_id", refresh_days)
+    with new_rows(store, data_dir, "usage_log") as log:
+        take_feed(store, log, ["event_id"], refresh_days)
     return store.read(DAILY_USAGE)
 
 

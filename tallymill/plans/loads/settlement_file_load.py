@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import empty_to_null
+from tallymill.functions.columns import all_present, once
 from tallymill.functions.dates import month_of
-from tallymill.functions.parsing import csv_fields, is_csv_record, once, unquote
-from tallymill.plans.inputs import all_present
+from tallymill.functions.parsing import csv_fields, is_csv_record, unquote
 from tallymill.sources.incremental import append_unseen
 from tallymill.sources.scratch import stage
 from tallymill.sources.store import Store, Table

@@ -7,7 +7,7 @@ from tallymill.functions import cleaning
 from tallymill.functions.dates import day_of
 from tallymill.operators.distinct import collapse_copies
 from tallymill.sources.store import Store, Table
-from tallymill.sources.tables import declared_schema, read_table
+from tallymill.sources.tables import declared_schema, read_table, refuse_nulls
 
 EVENTS = Table(
     "events",
@@ -25,7 +25,7 @@ def usage_log_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     a rerun or a stop never leaves an event twice or in both. Returns every stored event in cleaned
     form, with the number of ``copies`` delivered and its ``verdict``.
     """
-    log = read_table(spark, data_dir, "usage_log")
+    log = refuse_nulls(read_table(spark, data_dir, "usage_log"), "event_id", "received_ts")
     verdict, event_day = cleaning.time_verdict().alias("verdict"), day_of("event_ts")
     timely = log.where(cleaning.is_timely()).withColumn("event_day", event_day)
     usable = collapse_copies(timely, "event_id", together="event_day")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import event_name
+from tallymill.functions.columns import all_present
 from tallymill.functions.numbers import sum_if
-from tallymill.plans.inputs import all_present, event_tallies
+from tallymill.plans.inputs import event_tallies
 from tallymill.sources.scratch import checkpoint
 from tallymill.sources.tables import read_table
 

@@ -5,9 +5,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import all_present
 from tallymill.functions.numbers import sum_if, sums
 from tallymill.operators.distinct import count_distinct_ids
-from tallymill.plans.inputs import all_present
 from tallymill.sources.store import publish
 from tallymill.sources.tables import read_table
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import all_present
 from tallymill.functions.dates import in_seconds, minutes
 from tallymill.operators.ordered import last_before, scan_in_order
-from tallymill.plans.inputs import account_purchases, all_present
+from tallymill.plans.inputs import account_purchases
 
 SAME_ORDER = ["product_id", "amount", "currency"]
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import all_present
 from tallymill.functions.numbers import money
 from tallymill.operators.ordered import last_before, scan_in_order, sum_before
-from tallymill.plans.inputs import all_present, distinct_payments, is_settled
+from tallymill.plans.inputs import distinct_payments, is_settled
 from tallymill.sources.tables import read_table
 
 SAME_GOODS = ["account_id", "product_id", "currency"]

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import all_present
 from tallymill.functions.numbers import MONEY, or_zero
-from tallymill.plans.inputs import all_present, distinct_payments, is_settled
+from tallymill.plans.inputs import distinct_payments, is_settled
 from tallymill.plans.loads.settlement_file_load import provider_entries
 from tallymill.sources.scratch import stage
 from tallymill.sources.store import publish

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import all_present
 from tallymill.functions.dates import day_of
 from tallymill.functions.numbers import money
 from tallymill.operators.ranks import with_standings
-from tallymill.plans.inputs import all_present, priced_payments
+from tallymill.plans.inputs import priced_payments
 from tallymill.sources.scratch import checkpoint
 
 BEST_SCORE = 5

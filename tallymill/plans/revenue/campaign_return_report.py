@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import campaign
+from tallymill.functions.columns import all_present
 from tallymill.functions.dates import days
 from tallymill.functions.numbers import money, or_zero, ratio
 from tallymill.operators.as_of import as_of_join
-from tallymill.plans.inputs import all_present, priced_payments
+from tallymill.plans.inputs import priced_payments
 from tallymill.sources.store import publish
 from tallymill.sources.tables import read_table
 

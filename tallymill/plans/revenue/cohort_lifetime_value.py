@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import or_unknown
+from tallymill.functions.columns import overall
 from tallymill.functions.dates import month_number, month_of
 from tallymill.functions.numbers import each_number, money, ratio, sums
-from tallymill.plans.inputs import overall, priced_payments
+from tallymill.plans.inputs import priced_payments
 from tallymill.sources.scratch import checkpoint
 from tallymill.sources.tables import read_table
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import all_present
 from tallymill.functions.dates import days, in_seconds, week_of
 from tallymill.functions.numbers import money, ratio, sum_if
 from tallymill.operators.as_of import as_of_join
-from tallymill.plans.inputs import all_present, is_purchase
+from tallymill.plans.inputs import is_purchase
 from tallymill.sources.tables import read_table
 
 RECOVERY_DAYS = 3

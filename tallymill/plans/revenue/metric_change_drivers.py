@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import country, or_unknown
+from tallymill.functions.columns import overall
 from tallymill.functions.dates import month_of
 from tallymill.functions.numbers import money, ratio, sums
 from tallymill.operators.attribution import explain_change
 from tallymill.operators.hierarchy import trace_roots
 from tallymill.operators.lookup import lookup
-from tallymill.plans.inputs import overall, priced_payments
+from tallymill.plans.inputs import priced_payments
 from tallymill.sources.scratch import checkpoint
 from tallymill.sources.tables import read_table
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import all_present
 from tallymill.functions.dates import days
 from tallymill.functions.numbers import ratio
 from tallymill.operators.ranges import count_in_ranges, sum_of_covering
-from tallymill.plans.inputs import all_present, priced_payments
+from tallymill.plans.inputs import priced_payments
 from tallymill.plans.revenue.campaign_return_report import ATTRIBUTION_DAYS, campaign_touches
 from tallymill.sources.scratch import stage
 from tallymill.sources.tables import read_table

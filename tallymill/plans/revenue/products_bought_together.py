@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import all_present, overall
 from tallymill.functions.numbers import ratio
 from tallymill.operators.cooccurrence import shared_item_pairs
-from tallymill.plans.inputs import all_present, is_purchase, overall
+from tallymill.plans.inputs import is_purchase
 from tallymill.sources.scratch import stage
 from tallymill.sources.tables import read_table
 

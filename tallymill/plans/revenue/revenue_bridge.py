@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import all_present, overall
 from tallymill.functions.dates import month_of
 from tallymill.functions.numbers import money, ratio, sum_if, sums
-from tallymill.plans.inputs import all_present, overall, priced_payments
+from tallymill.plans.inputs import priced_payments
 from tallymill.sources.scratch import checkpoint
 
 STEPS = ["previous_usd", "new_usd", "returned_usd", "grown_usd", "shrunk_usd", "lost_usd", "current_usd"]

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import all_present
 from tallymill.functions.numbers import money, ratio
 from tallymill.operators.ordered import scan_in_order, sum_after, sum_before
-from tallymill.plans.inputs import all_present, priced_payments
+from tallymill.plans.inputs import priced_payments
 
 CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import all_present
 from tallymill.functions.dates import day_of, month_of
 from tallymill.functions.numbers import money, ratio, sum_if, sums
-from tallymill.plans.inputs import all_present, is_settled
+from tallymill.plans.inputs import is_settled
 from tallymill.plans.loads.settlement_file_load import provider_entries
 from tallymill.sources.tables import read_table
 

@@ -11,7 +11,8 @@ pooled AS (
     SELECT *, (error_count + was.error_count) / (event_count + was.event_count) AS p FROM paired
 )
 SELECT * EXCLUDE (was, p), was.app_version AS previous_version,
-       (error_rate - was.error_rate) / nullif(sqrt(p * (1 - p) * (1 / event_count + 1 / was.event_count)), 0) AS z_score,
+       (error_rate - was.error_rate) / nullif(sqrt(p * (1 - p) * (1 / event_count + 1 / was.event_count)), 0)
+           AS z_score,
        CASE WHEN was IS NULL THEN 'first' WHEN z_score > 3 THEN 'worse' WHEN z_score < -3 THEN 'better' ELSE 'same' END
            AS verdict
 FROM pooled

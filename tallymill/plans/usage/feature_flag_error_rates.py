@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import is_event
+from tallymill.functions.columns import all_present, overall
 from tallymill.functions.numbers import ratio, sum_if
 from tallymill.operators.distinct import count_distinct_ids
-from tallymill.plans.inputs import all_present, overall
 from tallymill.sources.scratch import checkpoint
 from tallymill.sources.tables import read_table
 

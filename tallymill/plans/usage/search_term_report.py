@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import is_event
-from tallymill.functions.parsing import json_object, json_scalar, once
+from tallymill.functions.columns import once
+from tallymill.functions.parsing import json_object, json_scalar
 from tallymill.plans.inputs import distinct_events
 from tallymill.sources.tables import read_table
 

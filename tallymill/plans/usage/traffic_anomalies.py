@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import country
+from tallymill.functions.columns import overall
 from tallymill.functions.dates import day_of, each_day, midnight, minutes, slot_start
 from tallymill.functions.numbers import each_number
 from tallymill.operators.distinct import count_distinct_ids
-from tallymill.plans.inputs import overall
 from tallymill.sources.scratch import checkpoint
 from tallymill.sources.tables import read_table
 

@@ -1,4 +1,4 @@
-"""Building blocks for jobs that keep stored tables up to date from an at-least-once feed."""
+"""Merging one batch of an at-least-once feed into stored tables."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,53 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill import settings
-from tallymill.functions.dates import day_of
-from tallymill.sources.scratch import checkpoint, short_lived_stages
+from tallymill.operators.lookup import lookup, measured_bytes
+from tallymill.sources.scratch import checkpoint
 from tallymill.sources.store import WHOLE_TABLE, Store, Table, Written
 
-ApplyBatch = Callable[[Store, DataFrame], None]
 
-MAX_FOLDERS_PER_PARTITION = 64
-
-
-def fingerprint(id_column: str) -> Column:
-    """Aggregate: a short text that changes when rows are added, whatever their order."""
-    checksum = F.sum(F.xxhash64(id_column).cast("decimal(20,0)"))
-    return F.concat_ws(":", F.count("*").cast("string"), checksum.cast("string"))
-
-
-def take_feed(store: Store, feed: DataFrame, id_column: str, apply_batch: ApplyBatch) -> None:
-    """Apply the days of ``received_ts`` that the store has not taken yet, and commit batch by batch.
-
-    Each commit notes its days with their fingerprints. A rerun thus resumes after the last commit,
-    and takes a day again if rows were added to it, so ``apply_batch`` must ignore rows it knows.
-    A backlog is divided into ``spark.tallymill.feedBatches`` batches of neighbouring days.
-    ``id_column`` holds integers and is never null.
-    """
-    received_day = day_of("received_ts")
-    by_day = feed.groupBy(received_day.alias("day")).agg(
-        fingerprint(id_column).alias("mark"), F.min(id_column).alias("first_id"), F.max(id_column).alias("last_id")
-    )
-    all_days = sorted(by_day.withColumn("day", F.col("day").cast("string")).collect())
-    pending = [row for row in all_days if store.notes.get(f"received {row.day}") != row.mark]
-    for batch in _split_evenly(pending, settings.get(store.spark, settings.FEED_BATCHES)):
-        # Parquet skips row groups by a range of ids, but not by timestamps without a zone.
-        in_range = F.col(id_column).between(min(row.first_id for row in batch), max(row.last_id for row in batch))
-        on_days = received_day.isin([F.lit(row.day).cast("date") for row in batch])
-        store.notes.update({f"received {row.day}": row.mark for row in batch})
-        commit_batch(store, feed.where(in_range & on_days), apply_batch)
-
-
-def commit_batch(store: Store, batch: DataFrame, apply_batch: ApplyBatch) -> None:
-    """Apply one batch and show all that it wrote to readers at once."""
-    with short_lived_stages():
-        apply_batch(store, batch)
-    store.commit()
-
-
-def append_unseen(
-    store: Store, table: Table, batch: DataFrame, key: Sequence[str], ranges: Sequence[str]
-) -> Written:
+def append_unseen(store: Store, table: Table, batch: DataFrame, key: Sequence[str], ranges: Sequence[str]) -> Written:
     """Append the rows of ``batch`` whose ``key`` is not stored yet, once each, and return them.
 
     Rows with one key must be equal in all columns. An earlier copy can then only lie in the
@@ -61,7 +20,6 @@ def append_unseen(
     """
     rows = batch.distinct()
     if store.folders(table):
-        _compact(store, table)
         limits = (F.array(F.min(column), F.max(column)).cast("array<string>") for column in ranges)
         touched, *bounds = batch.agg(_partition_values(table), *limits).first()
         seen = store.read(table, touched)
@@ -80,10 +38,30 @@ def merge_into(
     if store.folders(table):
         changes = checkpoint(combine(changes))
         touched = partitions_of(changes, table)
+        if not touched:
+            return Written(store.read(table, []), [])
         changes = changes.unionByName(store.read(table, touched))
     return store.replace(table, combine(changes), touched)
 
 
+class TouchedKeys:
+    """The keys of a batch's fresh rows. Their stored rows are worked out again; all others are only copied.
+
+    In a store's first batch every key is touched, and nothing needs to be looked up.
+    """
+
+    def __init__(self, store: Store, fresh: DataFrame, key: str):
+        self._key = key
+        self._keys = checkpoint(fresh.select(key).distinct()) if store.commits else None
+        self._size = None if self._keys is None else measured_bytes(self._keys)
+
+    def rows_in(self, rows: DataFrame) -> DataFrame:
+        return rows if self._keys is None else lookup(rows, self._keys, self._key, "left_semi", self._size)
+
+    def others_in(self, rows: DataFrame) -> DataFrame:
+        return rows.limit(0) if self._keys is None else lookup(rows, self._keys, self._key, "left_anti", self._size)
+
+
 def partitions_of(rows: DataFrame, table: Table) -> list[str]:
     """The partitions of ``table`` that ``rows`` fall in: calendar periods or buckets, so a short list."""
     return rows.agg(_partition_values(table)).first()[0]
@@ -98,16 +76,3 @@ def account_bucket(store: Store) -> Column:
 
 def _partition_values(table: Table) -> Column:
     return F.collect_set(table.partition_by or F.lit(WHOLE_TABLE)).cast("array<string>")
-
-
-def _compact(store: Store, table: Table) -> None:
-    """Rewrite partitions that many appends have scattered, so that listings and commits stay small."""
-    folders = store.folders(table)
-    scattered = [value for value in folders if len(folders[value]) >= MAX_FOLDERS_PER_PARTITION]
-    if scattered:
-        store.replace(table, store.read(table, scattered), scattered)
-
-
-def _split_evenly(items: list[str], parts: int) -> list[list[str]]:
-    runs = (items[len(items) * part // parts : len(items) * (part + 1) // parts] for part in range(parts))
-    return [run for run in runs if run]

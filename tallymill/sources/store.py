@@ -34,6 +34,8 @@ FORMAT_OPTIONS = {
 
 WHOLE_TABLE = ""
 
+MAX_FOLDERS_PER_PARTITION = 64
+
 
 @dataclass(frozen=True)
 class Table:
@@ -86,6 +88,10 @@ class Store:
         return self._load(table, [folder for value in wanted for folder in stored.get(value, [])])
 
     def append(self, table: Table, rows: DataFrame) -> Written:
+        """Add ``rows``. Partitions that many appends have scattered are gathered first, to keep listings short."""
+        stored = self.folders(table)
+        if scattered := [value for value in stored if len(stored[value]) >= MAX_FOLDERS_PER_PARTITION]:
+            self.replace(table, self.read(table, scattered), scattered)
         return self.replace(table, rows, partitions=[])
 
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None) -> Written:

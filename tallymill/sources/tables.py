@@ -4,6 +4,7 @@ A table is ``<data_dir>/<name>.parquet``, which may be one file or a folder of f
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill import settings
 from tallymill.sources.files import SharedPath
@@ -114,6 +115,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(checked_schema(spark, data_dir, name)).parquet(table_path(data_dir, name))
 
 
+def list_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table's files, without opening them: ``path``, ``length`` and ``modified_micros``."""
+    files = spark.read.load(table_path(data_dir, name), format="binaryFile", recursiveFileLookup=True)
+    return files.select("path", "length", F.unix_micros("modificationTime").alias("modified_micros"))
+
+
+def refuse_nulls(table: DataFrame, *columns: str) -> DataFrame:
+    """Make reading fail at a null in these columns, which is how one file without them would show."""
+    return table.withColumns({name: F.coalesce(name, F.raise_error(f"A row has no {name}")) for name in columns})
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table's files, present and future, as a stream with the declared columns."""
     path = table_path(data_dir, name)

@@ -5,7 +5,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tallymill import settings
 from tallymill.functions.cleaning import is_timely
 from tallymill.functions.dates import week_of
-from tallymill.sources.incremental import ApplyBatch, append_unseen, commit_batch
+from tallymill.sources.feeds import ApplyBatch, commit_batch
+from tallymill.sources.incremental import append_unseen
 from tallymill.sources.store import Store, Table, Written, schema_of
 from tallymill.sources.tables import read_stream
 

@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import all_present
 from tallymill.functions.dates import week_of
 from tallymill.functions.numbers import money, sums
 from tallymill.operators.lookup import lookup
 from tallymill.operators.ordered import scan_in_order, sum_after
-from tallymill.plans.inputs import all_present, is_settled, with_usd
+from tallymill.plans.inputs import is_settled, with_usd
 from tallymill.sources.incremental import account_bucket, append_unseen, partitions_of
 from tallymill.sources.scratch import checkpoint
 from tallymill.sources.store import Store, Table

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import MAX_LATE_DAYS, is_event, is_timely
+from tallymill.functions.columns import all_present
 from tallymill.functions.dates import days, minutes, week_of
 from tallymill.operators.as_of import as_of_join
-from tallymill.plans.inputs import all_present, is_purchase
-from tallymill.sources.incremental import append_unseen
+from tallymill.plans.inputs import is_purchase
+from tallymill.sources.incremental import TouchedKeys, append_unseen
 from tallymill.sources.store import Store, Table
 from tallymill.sources.tables import read_stream
 from tallymill.streaming.runner import run_stream
@@ -53,7 +54,7 @@ def _arrivals(stream: DataFrame, id_column: str, time: str, is_payment: bool) ->
 
 
 def _match_again(store: Store, batch: DataFrame) -> None:
-    """Redo the weeks with a new checkout, or with a checkout that a new payment could serve."""
+    """Redo the batch's accounts in the weeks with a new checkout, or with one that a new payment could serve."""
     fresh = append_unseen(store, ARRIVALS, batch, ["is_payment", "id"], ranges=["id", "received_ts"])
     if not fresh.partitions:
         return
@@ -61,8 +62,15 @@ def _match_again(store: Store, batch: DataFrame) -> None:
     reached = fresh.rows.select(F.explode(F.array("week", week_of(F.when(is_payment, time - wait)))).alias("week"))
     weeks, following = reached.agg(_dates(F.col("week")), _dates(F.date_add("week", 7))).first()
 
-    checkouts = store.read(ARRIVALS, weeks).where(~is_payment)
-    payments = store.read(ARRIVALS, [*weeks, *following]).where(is_payment)
+    accounts = TouchedKeys(store, fresh.rows, "account_id")
+    checkouts = accounts.rows_in(store.read(ARRIVALS, weeks).where(~is_payment))
+    payments = accounts.rows_in(store.read(ARRIVALS, [*weeks, *following]).where(is_payment))
+    rebuilt = _first_payments(checkouts, payments)
+    store.replace(OUTCOMES, accounts.others_in(store.read(OUTCOMES, weeks)).unionByName(rebuilt), weeks)
+
+
+def _first_payments(checkouts: DataFrame, payments: DataFrame) -> DataFrame:
+    time = F.col("time")
     matched = as_of_join(
         checkouts.select(F.col("id").alias("event_id"), "account_id", time.alias("event_ts"), "week"),
         payments.select(F.col("id").alias("payment_id"), "account_id", time.alias("paid_ts")),
@@ -71,9 +79,9 @@ def _match_again(store: Store, batch: DataFrame) -> None:
         entry_order=("paid_ts", "payment_id"),
         forward=True,
     )
-    paid = F.coalesce(F.col("paid_ts") <= F.col("event_ts") + wait, F.lit(False))
+    paid = F.coalesce(F.col("paid_ts") <= F.col("event_ts") + minutes(PAYMENT_MINUTES), F.lit(False))
     outcome = {column: F.when(paid, F.col(column)) for column in ("payment_id", "paid_ts")}
-    store.replace(OUTCOMES, matched.withColumns(outcome | {"abandoned": ~paid}), weeks)
+    return matched.withColumns(outcome | {"abandoned": ~paid})
 
 
 def _dates(date: Column) -> Column:

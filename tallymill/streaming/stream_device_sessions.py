@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import is_event
+from tallymill.functions.columns import all_present
 from tallymill.functions.dates import minutes, week_of
 from tallymill.operators.sessions import instant, sessionize
-from tallymill.plans.inputs import SESSION_GAP_MINUTES, all_present
+from tallymill.plans.inputs import SESSION_GAP_MINUTES
+from tallymill.sources.incremental import TouchedKeys
 from tallymill.sources.store import Store, Table
 from tallymill.streaming.runner import live_events, run_stream, unseen_events
 
@@ -38,7 +40,9 @@ def _extend_sessions(store: Store, batch: DataFrame) -> None:
     first_week = fresh.rows.agg(week_of(earliest).cast("string")).first()[0]
     reachable = [week for week in store.folders(SESSIONS) if week >= first_week]
 
+    stored, devices = store.read(SESSIONS, reachable), TouchedKeys(store, fresh.rows, "device_id")
     events = fresh.rows.select("device_id", *instant("event_ts"), F.lit(1).alias("event_count"), "checkouts")
-    spans = store.read(SESSIONS, reachable).drop("end_week").unionByName(events)
+    spans = devices.rows_in(stored).drop("end_week").unionByName(events)
     sessions = sessionize(spans, "device_id", SESSION_GAP_MINUTES, event_count=F.sum, checkouts=F.sum)
-    store.replace(SESSIONS, sessions.withColumn("end_week", week_of("end_ts")), reachable)
+    rebuilt = sessions.withColumn("end_week", week_of("end_ts")).drop("session_no")
+    store.replace(SESSIONS, devices.others_in(stored).unionByName(rebuilt), reachable)

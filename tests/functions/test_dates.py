@@ -7,7 +7,8 @@ from tests.support.tables import at
 
 
 def test_the_hour_that_daylight_saving_skips_is_not_moved(any_spark):
-    times = any_spark.createDataFrame([(at("03-10 02:44"), at("03-10 03:14:00.000001"))], "a timestamp_ntz, b timestamp_ntz")
+    pair = at("03-10 02:44"), at("03-10 03:14:00.000001")
+    times = any_spark.createDataFrame([pair], "a timestamp_ntz, b timestamp_ntz")
     columns = [dates.slot_start("a", 15), dates.week_of("a"), dates.month_of("a"), dates.in_seconds(times.b - times.a)]
     assert tuple(times.select(columns).first()) == (at("03-10 02:30"), date(2024, 3, 4), date(2024, 3, 1), 1800.000001)
 

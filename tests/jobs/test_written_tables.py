@@ -5,13 +5,14 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallymill.catalog import JOBS
 from tallymill.sources.store import Store
 from tallymill.sources.tables import COLUMNS, SchemaError, read_table, table_path
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import payment, write_tables
+from tests.support.tables import event, payment, write_tables
 
 
 def test_each_event_is_stored_once_in_one_of_two_tables_even_after_a_rerun(spark, awkward_dir, output_dir):
@@ -27,6 +28,13 @@ def test_each_event_is_stored_once_in_one_of_two_tables_even_after_a_rerun(spark
     assert all(Path(folder).name.startswith("event_day=2024-") for folder in store.used_folders("events"))
 
 
+def test_an_event_without_a_time_of_arrival_stops_the_load_instead_of_being_lost(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path / "raw", usage_log=[event(1, "01-01"), event(2, "01-01", received_ts=None)])
+    with pytest.raises(SparkRuntimeException, match="A row has no received_ts"):
+        JOBS["usage_log_load"](spark, data_dir, output_dir)
+    assert not Store(spark, output_dir).tables
+
+
 def test_settlement_lines_are_stored_by_month_or_quarantined_raw(spark, awkward_dir, output_dir):
     verdicts = dict(JOBS["settlement_file_load"](spark, awkward_dir, output_dir).select("line_id", "verdict").collect())
     store, lines = Store(spark, output_dir), rows_of(read_table(spark, awkward_dir, "settlement_lines"))

@@ -5,7 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill import settings
-from tallymill.operators.ordered import _choose_slices, first_after, last_before, scan_in_order, sum_after, sum_before
+from tallymill.operators.ordered import (
+    SLICE,
+    choose_cuts,
+    first_after,
+    last_before,
+    scan_in_order,
+    sum_after,
+    sum_before,
+)
 from tests.support.compare import assert_same_rows, rows_of
 
 SCANS = {"a": sum_before("value"), "b": sum_after("value"), "c": last_before("value"), "d": first_after("value")}
@@ -26,10 +34,8 @@ def scanned_by_hand(rows, key_of):
 def test_scans_equal_a_loop_over_each_group(any_spark, keys):
     pick = Random(0).choice
     # Values are rare, so that some must be carried across several slices without any.
-    rows = [
-        (pick([*["hot"] * 9, None, None, "", f"k{n % 30}"]), pick([None, *range(20)]), n, pick([*[None] * 30, -2, 5, 9]))
-        for n in range(600)
-    ]
+    times, values = [None, *range(20)], [*[None] * 30, -2, 5, 9]
+    rows = [(pick([*["hot"] * 9, None, None, "", f"k{n % 30}"]), pick(times), n, pick(values)) for n in range(600)]
     frame = any_spark.createDataFrame(rows, "key string, time int, id int, value int")
     expected = scanned_by_hand(rows, lambda row: row[0] if keys else None)
     assert_same_rows(rows_of(scan_in_order(frame, keys, ["time", "id"], **SCANS)), expected)
@@ -38,8 +44,8 @@ def test_scans_equal_a_loop_over_each_group(any_spark, keys):
 def test_a_hot_key_is_cut_even_when_all_its_rows_have_one_time(crowded_spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key")
     positions = crowded_spark.range(30_000).select(key, F.lit(0).alias("time"), "id")
-    is_hot, slice_number = _choose_slices(positions, ["key"])
-    sizes = [row["count"] for row in positions.where(is_hot).groupBy(slice_number).count().collect()]
+    cuts = choose_cuts(positions, ["key"], ["time", "id"])
+    sizes = [row["count"] for row in cuts.with_slice(positions).dropna().groupBy(SLICE).count().collect()]
     assert sum(sizes) == 10_000
     assert max(sizes) < 2 * 30_000 / settings.share_count(crowded_spark)
 

@@ -1,43 +1,12 @@
-import pytest
-
-from tallymill.sources import incremental
-from tallymill.sources.incremental import append_unseen, take_feed
+from tallymill.sources.incremental import append_unseen
 from tallymill.sources.store import Store, Table
 from tests.support.compare import rows_of
-from tests.support.tables import at
 
 SEEN = Table("seen", "id bigint, week int", partition_by="week")
-SIX_DAYS = [(day, at(f"01-0{day} 23:59:59.999999")) for day in range(1, 7)]
-
-
-def batches_taken(spark, output_dir, rows, fail_on=None):
-    """The ids of each batch that a run applies."""
-    taken = []
-
-    def apply_batch(_store, batch):
-        taken.append(sorted(row.id for row in batch.collect()))
-        if fail_on in taken[-1]:
-            raise InterruptedError
-
-    feed = spark.createDataFrame(rows, "id bigint, received_ts timestamp_ntz")
-    take_feed(Store(spark, output_dir), feed, "id", apply_batch)
-    return taken
-
-
-def test_a_rerun_resumes_with_the_batch_that_failed(spark, output_dir):
-    with pytest.raises(InterruptedError):
-        batches_taken(spark, output_dir, SIX_DAYS, fail_on=5)
-    assert batches_taken(spark, output_dir, SIX_DAYS) == [[5], [6]]
-    assert batches_taken(spark, output_dir, SIX_DAYS) == []
-
-
-def test_a_finished_day_is_taken_again_when_it_gains_a_row(spark, output_dir):
-    assert batches_taken(spark, output_dir, SIX_DAYS) == [[1, 2], [3, 4], [5, 6]]
-    assert batches_taken(spark, output_dir, [*SIX_DAYS, (9, at("01-02"))]) == [[2, 9]]
 
 
 def test_only_unseen_rows_are_appended_and_scattered_partitions_are_gathered(spark, output_dir, monkeypatch):
-    monkeypatch.setattr(incremental, "MAX_FOLDERS_PER_PARTITION", 2)
+    monkeypatch.setattr("tallymill.sources.store.MAX_FOLDERS_PER_PARTITION", 2)
     store = Store(spark, output_dir)
     for ids, fresh in (([1, 1, 2], [1, 2]), ([2, 3], [3]), ([1, 4, 4], [4]), ([], [])):
         batch = spark.createDataFrame([(n, 0) for n in ids], SEEN.schema)

@@ -8,10 +8,12 @@ from tallymill.sources.tables import COLUMNS, SchemaError, read_stream, read_tab
 def test_every_missing_and_mistyped_column_is_named(spark, awkward_dir, tmp_path, read):
     log = read_table(spark, awkward_dir, "usage_log")
     log.drop("url").withColumn("event_id", F.lit("1")).write.parquet(table_path(tmp_path, "usage_log"))
-    with pytest.raises(SchemaError, match="event_id should be bigint but is string; url should be string but is missing"):
+    problems = "event_id should be bigint but is string; url should be string but is missing"
+    with pytest.raises(SchemaError, match=problems):
         read(spark, str(tmp_path), "usage_log")
 
 
 def test_extra_columns_are_left_out(spark, awkward_dir, tmp_path):
-    read_table(spark, awkward_dir, "accounts").withColumn("extra", F.lit(1)).write.parquet(table_path(tmp_path, "accounts"))
+    accounts = read_table(spark, awkward_dir, "accounts")
+    accounts.withColumn("extra", F.lit(1)).write.parquet(table_path(tmp_path, "accounts"))
     assert read_table(spark, str(tmp_path), "accounts").columns == list(COLUMNS["accounts"])

@@ -31,12 +31,14 @@ def write_tables(folder: Path, files: int = 1, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def add_file(folder: Path | str, name: str, rows: list[dict]) -> None:
+def add_file(folder: Path | str, name: str, rows: list[dict]) -> Path:
     """Deliver one more file to a table."""
     table = Path(table_path(folder, name))
     table.mkdir(parents=True, exist_ok=True)
     schema = pa.schema({column: ARROW_TYPES[sql_type] for column, sql_type in COLUMNS[name].items()})
-    pq.write_table(pa.Table.from_pylist(rows, schema), table / f"part-{len(list(table.iterdir())):03}.parquet")
+    file = table / f"part-{len(list(table.iterdir())):03}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, schema), file)
+    return file
 
 
 def at(text: str) -> datetime:
