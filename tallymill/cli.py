@@ -63,8 +63,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add_command("list", _list)
 
+    job_name = {"choices": JOBS, "metavar": "JOB", "help": "a name from 'tallymill list'"}
+    add_command("describe", _describe).add_argument("job", **job_name)
+
     run = add_command("run", _run, with_spark)
-    run.add_argument("jobs", nargs="+", choices=JOBS, metavar="JOB", help="a name from 'tallymill list'")
+    run.add_argument("jobs", nargs="+", **job_name)
     run.add_argument("--input", required=True, help="the folder of raw tables")
     run.add_argument("--output", required=True, help="each job gets a folder of its name below this one")
     run.add_argument("--option", help="a parameter of the jobs", **pairs)
@@ -83,11 +86,18 @@ def _parser() -> argparse.ArgumentParser:
 
 def _list(_command: argparse.Namespace) -> None:
     """List the jobs, their options and what they do."""
+    lines = []
     for area, jobs in groupby(JOBS.values(), key=lambda job: job.__module__.split(".")[-2]):
-        print(area)
+        lines.append(area)
         for job in jobs:
             options = "".join(f" [{name}={default}]" for name, default in _defaults(job).items())
-            print(f"  {job.__name__}{options}\n      {inspect.getdoc(job).splitlines()[0]}")
+            lines += [f"  {job.__name__}{options}", f"      {inspect.getdoc(job).splitlines()[0]}"]
+    sys.stdout.write("\n".join([*lines, ""]))
+
+
+def _describe(command: argparse.Namespace) -> None:
+    """Print a job's rules and what it returns."""
+    print(inspect.getdoc(JOBS[command.job]))
 
 
 def _run(command: argparse.Namespace) -> None:

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import sum_if, sums
+from tallymill.functions.numbers import sum_if
 from tallymill.operators.skew import split_ways
 
 
@@ -46,4 +46,7 @@ def collapse_copies(rows: DataFrame, id_column: str, together: str) -> DataFrame
     floods = rows.where(id_ways > 1).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     thinned = floods.unionByName(rows.where(id_ways == 1).withColumn("copies", F.lit(1)))
     spread = thinned.withColumn("_salt", F.pmod(F.xxhash64(id_column), ways)).repartition(together, "_salt")
-    return spread.groupBy(*rows.columns, "_salt").agg(*sums("copies")).drop("_salt")
+    # A window needs no further shuffle and sorts once, where an aggregate would hash the wide rows twice.
+    same_id = Window.partitionBy(together, "_salt", id_column).orderBy(id_column)
+    counted = spread.withColumns({"copies": F.sum("copies").over(same_id), "_copy": F.row_number().over(same_id)})
+    return counted.where(F.col("_copy") == 1).select(*rows.columns, "copies")

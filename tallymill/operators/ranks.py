@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.lookup import lookup, measured_bytes
+from tallymill.operators.lookup import lookup, row_bytes
 from tallymill.operators.ordered import scan_in_order, sum_before
 from tallymill.sources.scratch import checkpoint
 
@@ -33,13 +33,14 @@ def with_standings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = rows.unpivot([], list(columns), "_column", "_value")
     histogram = values.groupBy("_column", "_value").agg(F.count("*").alias("tied"))
     standings = checkpoint(scan_in_order(histogram, ["_column"], ["_value"], below=sum_before("tied")))
-    size = measured_bytes(standings)
+    distinct_values = dict(standings.groupBy("_column").count().collect())
     for column in columns:
         standing = standings.where(F.col("_column") == column).select(
             F.col("_value").cast(rows.schema[column].dataType).alias(column),
             F.col("below").alias(f"{column}_below"),
             F.col("tied").alias(f"{column}_tied"),
         )
+        size = distinct_values.get(column, 0) * row_bytes(len(standing.columns))
         rows = lookup(rows, standing, column, known_bytes=size)
     return rows
 

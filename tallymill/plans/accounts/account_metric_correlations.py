@@ -22,6 +22,9 @@ def account_metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame
 
     One huge account can decide Pearson's coefficient alone. Spearman's, which uses ranks and gives
     tied values their mean rank, shows what holds for the others.
+
+    One row per pair of measures, over all listed accounts, idle ones included. A coefficient is null if
+    either measure is the same for all of them.
     """
     ranked = with_standings(checkpoint(_account_metrics(spark, data_dir)), METRICS)
     ranked = ranked.withColumns(

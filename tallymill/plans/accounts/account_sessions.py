@@ -13,6 +13,9 @@ def account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each account's events into sessions, with entry page, exit page and whether it checked out.
 
     Sessions span devices. A pause of more than 30 minutes starts a new one; midnight does not.
+
+    One row per ``account_id`` and ``session_no``, which counts from 1 in time order. Simultaneous
+    events are ordered by id, and a page is null if the first or last event had none.
     """
     log = timely_log(spark, data_dir, "account_id")
     checked_out = is_event("checkout").alias("checked_out")

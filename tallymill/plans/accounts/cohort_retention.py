@@ -12,7 +12,11 @@ from tallymill.sources.tables import read_table
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each weekly sign-up cohort that is active in each later week that the log covers."""
+    """The share of each weekly sign-up cohort that is active in each later week that the log covers.
+
+    Reading down one ``week_index``, the weeks since sign-up, shows whether newer cohorts stay better
+    than older ones. One row per ``cohort_week`` and such week, with 0 ``retained`` where nobody came.
+    """
     members = read_table(spark, data_dir, "accounts").select("account_id", week_of("signup_ts").alias("cohort_week"))
     active = timely_log(spark, data_dir).select("account_id", week_of("event_ts").alias("week")).distinct()
     # Visitors outside any cohort retain nobody, but they show which weeks the log covers.

@@ -15,6 +15,9 @@ def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each device the group of devices and accounts that sign-ins link it to, by any chain.
 
     A group is named by its least account. A device that nobody signed in on stands alone.
+
+    Reports can then count a person or household once. One row per ``device_id``, with its ``group_id``
+    and the numbers of ``group_accounts`` and ``group_devices``.
     """
     log = read_table(spark, data_dir, "usage_log").where(all_present("device_id"))
     sign_ins = checkpoint(log.select("device_id", "account_id").distinct())

@@ -10,7 +10,11 @@ from tallymill.sources.tables import read_table
 
 
 def lapsed_payers(spark: SparkSession, data_dir: str, quiet_days: int = 30) -> DataFrame:
-    """List the open accounts that have bought something but sent no event in the log's last 30 days."""
+    """List the open accounts that have bought something but sent no event in the log's last 30 days.
+
+    These are the buyers worth winning back. One row per account, with its number of purchases, the
+    ``last_paid_ts``, and the ``last_seen_ts``, which is null if it never sent an event.
+    """
     log = read_table(spark, data_dir, "usage_log")
     purchases = read_table(spark, data_dir, "payments").where(is_purchase())
     changes = read_table(spark, data_dir, "account_changes").where(is_effective_change())

@@ -11,6 +11,9 @@ def referral_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each account to the start of its chain of invitations, and count whom it brought in.
 
     A chain that never reaches a start, such as a self-referral, is marked ``looped``.
+
+    One row per account: its ``root_id``, the ``chain_depth`` of steps up to that root, and its
+    ``descendants`` at any depth. An account whose referrer is not listed is a root itself.
     """
     return trace_roots(read_table(spark, data_dir, "accounts"), "account_id", "referrer_id").select(
         "account_id",

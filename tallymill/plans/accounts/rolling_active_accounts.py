@@ -16,6 +16,9 @@ def rolling_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An account counts through its latest active day only, so counts add up and no account is copied
     into 28 windows. Each active day stands until the next one, or for 28 days at most.
+
+    One row per ``report_day``, silent days included. ``stickiness`` is the daily over the four-weekly
+    count.
     """
     log = timely_log(spark, data_dir, "account_id")
     active = log.select("account_id", day_of("event_ts").alias("day")).distinct()

@@ -12,6 +12,9 @@ def weekly_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each week's active accounts into new, kept and returned, and count those lost.
 
     Kept and lost are the accounts of the week before that are, and are not, active again.
+
+    A flat total can hide many lost accounts that new ones replace. One row per ``week_start``, without
+    gaps; new means first seen in the log, not signed up.
     """
     log = timely_log(spark, data_dir, "account_id")
     active = log.select("account_id", week_of("event_ts").alias("week_start")).distinct()

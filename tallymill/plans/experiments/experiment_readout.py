@@ -12,6 +12,9 @@ def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each arm with its control on purchases in the 14 days after an account's first exposure.
 
     Accounts that saw several arms of an experiment are left out of it. ``t_stat`` is Welch's.
+
+    One row per ``experiment`` and ``arm``: its accounts, those that ``converted`` by buying at all, and
+    the mean and sample variance of their numbers of purchases.
     """
     subjects = first_exposures(spark, data_dir).where(all_present("arm")).withColumnRenamed("exposed_ts", "start_ts")
     outcomes = with_purchases(subjects.withColumn("end_ts", F.col("start_ts") + days(OUTCOME_DAYS)), data_dir)

@@ -31,6 +31,9 @@ def account_plan_history(spark: SparkSession, data_dir: str, output_dir: str | N
     ``valid_from`` is inclusive; ``valid_to`` is exclusive and null while the stretch lasts. Sign-ups
     and changes are taken in batches. All of them are kept beside the history, because a change that
     repeated the plan when it arrived starts to matter once a late one lands before it.
+
+    Join facts on ``account_id`` and that range to report by the ``plan_name`` of any past time;
+    ``is_current`` marks the stretch that still lasts.
     """
     store = Store(spark, output_dir)
     with new_rows(store, data_dir, "accounts") as accounts, new_rows(store, data_dir, "account_changes") as changes:

@@ -22,6 +22,9 @@ def account_state_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     Each row keeps the time and id of the change that made it, and a deleted account stays as a
     marker. The newest change thus wins in whatever batch it arrives, a replay changes nothing, and
     a late, older update never revives a deleted account.
+
+    One row per ``account_id``, with the ``plan_name`` and ``country`` of its last change and that
+    change's time as ``updated_ts``. ``signup_ts`` is null for an account that only the feed knows.
     """
     store = Store(spark, output_dir)
     with new_rows(store, data_dir, "accounts") as accounts:

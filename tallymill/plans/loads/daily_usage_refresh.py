@@ -31,6 +31,7 @@ DAILY_USAGE = Table(
     """event_day date, platform string, event_count bigint, devices bigint, active_accounts bigint,
     late_events bigint, last_received_ts timestamp_ntz""",
     partition_by="event_day",
+    rebalance=False,
 )
 
 
@@ -39,6 +40,9 @@ def daily_usage_refresh(spark: SparkSession, data_dir: str, output_dir: str | No
 
     A batch rewrites only the days that its events fall on, so a late event corrects its own day.
     A rerun resumes after the last finished batch.
+
+    One row per ``event_day`` and ``platform``: its ``event_count``, exact distinct ``devices`` and
+    ``active_accounts``, the ``late_events`` that arrived on a later day, and the ``last_received_ts``.
     """
     store = Store(spark, output_dir)
     with new_rows(store, data_dir, "usage_log") as log:
@@ -70,7 +74,7 @@ def refresh_days(store: Store, log_batch: DataFrame) -> None:
     touched_days = partitions_of(ids.rows, DAILY_USAGE)
     is_touched = F.col("event_day").isin([F.lit(day).cast("date") for day in touched_days])
     sets = (store.read(table, ids.partitions).where(is_touched) for table in (EVENT_IDS, VISITORS))
-    store.replace(DAILY_USAGE, _summarise(*sets), touched_days)
+    store.replace(DAILY_USAGE, _summarise(*sets).repartition(len(touched_days), "event_day"), touched_days)
 
 
 def _summarise(event_ids: DataFrame, visitors: DataFrame) -> DataFrame:

@@ -21,15 +21,17 @@ QUARANTINE = Table("quarantined_events", f"{declared_schema('usage_log')}, copie
 def usage_log_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each logged event once: cleaned and by day, or raw in quarantine if its time is unusable.
 
-    A log with a missing or mistyped column is refused. Both tables are replaced in one commit, so
-    a rerun or a stop never leaves an event twice or in both. Returns every stored event in cleaned
-    form, with the number of ``copies`` delivered and its ``verdict``.
+    A log with a missing or mistyped column is refused. Each run loads the whole input and replaces
+    both tables in one commit, so a rerun or a stop never leaves an event twice or in both.
+
+    Returns every stored event in cleaned form, with the number of ``copies`` delivered and its
+    ``verdict``: ``ok``, ``no_time``, ``future`` or ``stale``.
     """
     log = refuse_nulls(read_table(spark, data_dir, "usage_log"), "event_id", "received_ts")
-    verdict, event_day = cleaning.time_verdict().alias("verdict"), day_of("event_ts")
-    timely = log.where(cleaning.is_timely()).withColumn("event_day", event_day)
-    usable = collapse_copies(timely, "event_id", together="event_day")
-    unusable = log.where(verdict != "ok").groupBy(*log.columns, verdict).agg(F.count("*").alias("copies"))
+    event_day, is_ok = day_of("event_ts"), F.col("verdict") == "ok"
+    judged = log.withColumns({"verdict": cleaning.time_verdict(), "event_day": event_day})
+    usable = collapse_copies(judged.where(is_ok).drop("verdict"), "event_id", together="event_day")
+    unusable = judged.where(~is_ok).groupBy(*log.columns, "verdict").agg(F.count("*").alias("copies"))
 
     store = Store(spark, output_dir)
     accepted = store.replace(EVENTS, _cleaned(usable)).rows.withColumn("verdict", F.lit("ok"))

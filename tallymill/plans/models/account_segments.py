@@ -30,6 +30,8 @@ def account_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> D
 
     K-means runs on the logarithms of the counts, so that huge accounts do not decide the result.
     Segments are numbered from the least active to the most.
+
+    One row per account with events: its five counts and its ``segment_id``.
     """
     log = read_table(spark, data_dir, "usage_log").where(all_present("account_id"))
     events = event_tallies(log, "account_id", event_name().alias("name"))

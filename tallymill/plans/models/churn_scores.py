@@ -31,6 +31,8 @@ def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     The log's last 28 days are held out, and ``churned`` tells what really happened in them. A
     logistic regression learns the same question at earlier cutoffs, so nothing received from the
     cutoff on has any bearing on a score.
+
+    One row per such account; ``churn_score`` is the probability that it sends no event for four weeks.
     """
     log = read_table(spark, data_dir, "usage_log")
     last_day = log.agg(day_of(F.max("received_ts")).cast("string")).first()[0]

@@ -23,6 +23,8 @@ def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The forecast is a straight line through the weekly totals, spread over the weekdays by their
     usual shares. It stands beside what really happened and a flat four-week mean to beat.
+
+    One row per ``platform`` and ``forecast_day``. Days are by arrival.
     """
     log = read_table(spark, data_dir, "usage_log")
     events = log.select("event_id", platform().alias("platform"), day_of("received_ts").alias("day"))

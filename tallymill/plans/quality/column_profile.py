@@ -10,7 +10,11 @@ PROFILED_COLUMNS = ["device_id", "event_name", "country", "url", "props", "clien
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the log's text columns as delivered: nulls, blanks, distinct values, lengths, top value."""
+    """Profile the log's text columns as delivered: nulls, blanks, distinct values, lengths, top value.
+
+    It is the first look at a new delivery, so copies count and nothing is cleaned. One row per
+    ``column_name``; blanks are values that are empty or only spaces.
+    """
     return profile_text_columns(read_table(spark, data_dir, "usage_log"), PROFILED_COLUMNS)
 
 

@@ -19,6 +19,8 @@ def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Copies count like any row. A rule passes if at most 1% of its table breaks it. The results are
     stored whether or not the rules pass; acting on them is left to the caller.
+
+    One row per ``rule_name``: the rows ``checked``, those that ``failed``, and whether it ``passed``.
     """
     log, payments, accounts, product_tree = (
         read_table(spark, data_dir, name) for name in ("usage_log", "payments", "accounts", "product_tree")

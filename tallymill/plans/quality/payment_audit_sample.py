@@ -16,6 +16,9 @@ def payment_audit_sample(spark: SparkSession, data_dir: str, per_stratum: int =
 
     A stratum gives the payments whose ids have the least SHA-256 digests, so anyone can repeat the
     draw, and neither row order nor copies change it.
+
+    One row per drawn payment. ``sample_weight`` is how many of its stratum's ``stratum_size`` payments
+    it stands for, so weighted findings estimate the whole ledger.
     """
     settled = read_table(spark, data_dir, "payments").where(is_settled())
     # Inside a struct, a null currency joins like any other value.

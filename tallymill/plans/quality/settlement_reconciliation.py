@@ -17,6 +17,9 @@ def settlement_reconciliation(spark: SparkSession, data_dir: str, output_dir: st
 
     Copies of a payment and lines that were sent again count once. Lines that do not parse are left
     out; the settlement load quarantines them.
+
+    Returns each side's count and amount, and the first ``outcome`` that applies: ``ledger_only``,
+    ``provider_only``, ``duplicate``, ``currency_differs``, ``amount_differs`` or ``matched``.
     """
     entry = ["provider_ref", "amount", "currency"]
     payments = read_table(spark, data_dir, "payments").where(is_settled() & all_present(*entry))

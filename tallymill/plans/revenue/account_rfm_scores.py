@@ -18,6 +18,9 @@ def account_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A score is the fifth of all buyers that the account reaches, judged by how many are strictly
     worse, so equal values always get equal scores.
+
+    One row per buyer, for choosing whom to address and how. ``recency_days`` counts back from the last
+    purchase of any account; ``payment_count`` and ``spent_usd`` leave refunds out.
     """
     payments = priced_payments(spark, data_dir, "account_id")
     purchases = payments.where((F.col("amount") > 0) & all_present("account_id"))

@@ -21,6 +21,10 @@ def campaign_return_report(spark: SparkSession, data_dir: str, output_dir: str |
 
     A purchase is credited to the campaign of its account's last tagged visit in the seven days
     before it, and to ``(none)`` without one.
+
+    Costs are restated after the fact, so each day takes its latest reported figure. One row per
+    ``campaign`` with revenue or cost; a ``return_ratio`` above 1 means that it brought in more than it
+    cost.
     """
     purchases = priced_payments(spark, data_dir, "account_id").where(F.col("amount") > 0)
     revenue = _credited_revenue(purchases, read_table(spark, data_dir, "usage_log"))

@@ -18,6 +18,9 @@ def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each sign-up month and channel through the months with payments, summing its revenue.
 
     ``usd_per_account`` divides the running total by all of the cohort's accounts, payers or not.
+
+    That is the figure to set against what a sign-up from the channel costs. One row per
+    ``cohort_month``, ``channel`` and ``month_index``, the months since sign-up; quiet months show 0.
     """
     members = read_table(spark, data_dir, "accounts").select(
         "account_id", month_of("signup_ts").alias("cohort_month"), or_unknown("channel").alias("channel")

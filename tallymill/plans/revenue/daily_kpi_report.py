@@ -18,6 +18,9 @@ def daily_kpi_report(spark: SparkSession, data_dir: str, output_dir: str | None
 
     All four inputs are checked against their schemas before anything is written, and the new report
     replaces the previous one whole or not at all.
+
+    One row per ``report_day`` on which anything happened. ``net_usd`` includes refunds, and
+    ``usd_per_active`` divides it by the day's ``active_accounts``.
     """
     log = timely_log(spark, data_dir).withColumn("report_day", day_of("event_ts"))
     accounts = read_table(spark, data_dir, "accounts")

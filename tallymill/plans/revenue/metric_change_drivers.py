@@ -7,7 +7,7 @@ from tallymill.functions.cleaning import country, or_unknown
 from tallymill.functions.columns import overall
 from tallymill.functions.dates import month_of
 from tallymill.functions.numbers import money, ratio, sums
-from tallymill.operators.attribution import explain_change
+from tallymill.operators.explain import explain_change
 from tallymill.operators.hierarchy import trace_roots
 from tallymill.operators.lookup import lookup
 from tallymill.plans.inputs import priced_payments
@@ -23,6 +23,9 @@ def metric_change_drivers(spark: SparkSession, data_dir: str, max_segments: int
     The dimensions are the payer's country, plan and channel at sign-up, and the product's top
     group; a null one stands for any value. Each row covers only the revenue that no row before it
     covers, and a last row holds the rest, so a month's rows add up to its whole change.
+
+    Read a month's rows by ``segment_rank``. ``change_share`` is a row's part of ``total_change_usd``,
+    and is negative for a segment that worked against it.
     """
     cells = _against_previous_month(checkpoint(_monthly_cells(spark, data_dir)))
     change = F.col("after") - F.col("before")

@@ -17,6 +17,9 @@ def monthly_revenue_report(spark: SparkSession, data_dir: str, output_dir: str |
     The CSV files have headers and lie in one folder per month; a rerun's files take the place of
     all earlier ones. The rows returned are those files, read back. Payments without an amount or a
     rate are counted as ``unpriced``.
+
+    ``month_share`` is the country's part of the month's ``net_usd``. ``growth`` is relative to the
+    calendar month before, and null if the country had nothing then.
     """
     usd, net_usd = F.col("usd"), F.col("net_usd")
     # Summing per account first leaves the busiest account one row a month in the join.

@@ -7,7 +7,11 @@ from tallymill.sources.tables import read_table
 
 
 def pricing_summary(spark: SparkSession, data_dir: str, shipped_by: str = "1998-09-02 00:00:00") -> DataFrame:
-    """Count, total quantity and mean discount of shipped line items, by return flag and line status."""
+    """Count, total quantity and mean discount of shipped line items, by return flag and line status.
+
+    Items shipped at or before ``shipped_by`` count, repeated rows included. A null flag or status is a
+    group of its own.
+    """
     lineitem = read_table(spark, data_dir, "lineitem")
     shipped = lineitem.where(F.col("l_shipdate") <= F.lit(shipped_by).cast("timestamp_ntz"))
     return shipped.groupBy("l_returnflag", "l_linestatus").agg(

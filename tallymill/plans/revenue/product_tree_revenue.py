@@ -14,6 +14,9 @@ def product_tree_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, distinct buyers and net revenue of every product and of every group above it.
 
     The tree may be of any depth. A missing parent ends a path, and a loop counts no node twice.
+
+    One row per ``node_id``, with zeros where nothing sold. An account is one of a group's ``buyers``
+    once, however many of its products it paid for; ``own_usd`` is what was booked on the node itself.
     """
     tree = read_table(spark, data_dir, "product_tree")
     paths = ancestor_pairs(tree, "node_id", "parent_id").toDF("product_id", "node_id")

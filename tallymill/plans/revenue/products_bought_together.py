@@ -16,6 +16,8 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lift is how many times likelier a buyer of one product is to buy the other than any buyer is.
     Every account counts, however much it buys.
+
+    One row per ``product_a`` < ``product_b``, as candidates for bundles and suggestions.
     """
     payments = read_table(spark, data_dir, "payments")
     purchases = payments.where(is_purchase() & all_present("account_id", "product_id"))

@@ -17,6 +17,9 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An account is in class A while those ranked before it hold less than 80% of the total, and in
     class B while they hold less than 95%. The ranking is spread over the cluster in slices.
+
+    One row per account, with its ``revenue_rank`` (ties go to the lesser id) and the ``running_usd``
+    and ``running_share`` up to it, which show how much the shop depends on its largest buyers.
     """
     payments = priced_payments(spark, data_dir, "account_id").where(all_present("account_id"))
     net_usd, usd_before = F.col("net_usd"), money("usd_before")

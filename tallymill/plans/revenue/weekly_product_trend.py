@@ -16,6 +16,8 @@ def weekly_product_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's net revenue per week, with its change, four-week average and running total.
 
     A product's rows run from its first sale to the last week of any product; quiet weeks show 0.
+
+    Without those rows a week of no sales would vanish from ``change_usd`` and ``moving_avg_usd``.
     """
     payments = priced_payments(spark, data_dir, "product_id").where(all_present("product_id"))
     sales = checkpoint(payments.groupBy("product_id", week_of("paid_ts").alias("week")).agg(*sums("usd")))

@@ -20,6 +20,9 @@ def approx_active_devices(spark: SparkSession, data_dir: str, output_dir: str |
     """Estimate distinct devices per platform and day, week and month, beside exact event counts.
 
     One sketch per day and platform is stored, and all three grains are answered from those alone.
+
+    Sketches merge where distinct counts cannot be added, so any longer period can be had without the
+    log. One row per ``grain``, ``period_start`` and ``platform``; ``devices`` is within about 2%.
     """
     sketches = daily_device_sketches(timely_log(spark, data_dir, "device_id"))
     return roll_up_sketches(publish(sketches, output_dir, "device_sketches"))

@@ -21,6 +21,8 @@ def approx_frequent_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each task keeps a frequent-items sketch of fixed size for the file it reads, and the sketches
     are merged in two levels, so the long tail of rare pages is never shuffled.
+
+    One row per such ``page``, with its ``estimated_rows`` and the exact ``total_rows`` of all pages.
     """
     group = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(MERGE_GROUPS))
     log = read_table(spark, data_dir, "usage_log")

@@ -15,6 +15,9 @@ def feature_flag_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare, for each feature flag, the share of errors among the events with it on and off.
 
     Events that report no list of flags are left out; an empty list means that all are off.
+
+    One row per ``flag_name``, spelled as in the log. A ``risk_ratio`` of 2 means that errors are twice
+    as likely with the flag on; it is null if there are none with the flag off.
     """
     log = read_table(spark, data_dir, "usage_log").where(all_present("flags"))
     # Every event also carries the null flag, so the same pass yields the totals.

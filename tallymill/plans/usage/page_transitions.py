@@ -16,6 +16,9 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the moves from each page to the device's next one, with their share and mean duration.
 
     A move without ``to_page`` is an exit: the device showed no other page within 30 minutes.
+
+    One row per ``from_page`` and ``to_page``. ``move_share`` is among all moves from that page, so its
+    exit row shows where visitors give up. Events without a page are skipped.
     """
     log = timely_log(spark, data_dir, "device_id").where(has_page())
     views = scan_in_order(

@@ -16,6 +16,9 @@ def peak_online_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each day's greatest number of devices online at one instant, and the first such instant.
 
     An event keeps its device online for five minutes, the end excluded. The count is exact.
+
+    One row per ``report_day`` with anyone online, even if only from the evening before.
+    ``peak_devices`` is the load that capacity has to be planned for.
     """
     events = timely_log(spark, data_dir, "device_id").select("device_id", *instant("event_ts"))
     spans = sessionize(events, "device_id", ONLINE_MINUTES)

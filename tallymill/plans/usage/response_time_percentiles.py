@@ -12,11 +12,15 @@ def response_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median, tail percentiles, mean and spread of response times, per platform and event.
 
     Negative times mean that nothing was measured and are left out; outliers stay in.
+
+    One row per ``platform`` and ``event_name``. Percentiles are interpolated between neighbouring
+    times, for service levels that an estimate could not settle.
     """
-    measured = read_table(spark, data_dir, "usage_log").where(F.col("response_ms") >= 0)
-    histogram = measured.groupBy(
-        platform().alias("platform"), event_name().alias("event_name"), F.col("response_ms").alias("value")
-    ).agg(F.count_distinct("event_id").alias("frequency"))
+    log = read_table(spark, data_dir, "usage_log").withColumn("platform", platform())
+    measured = log.where(F.col("response_ms") >= 0).withColumn("event_name", event_name())
+    histogram = measured.groupBy("platform", "event_name", F.col("response_ms").alias("value")).agg(
+        F.count_distinct("event_id").alias("frequency")
+    )
     return describe_histogram(histogram, ["platform", "event_name"], p50_ms=0.5, p95_ms=0.95, p99_ms=0.99).select(
         "platform",
         "event_name",

@@ -17,6 +17,8 @@ def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Terms are put in lower case with single spaces; accents stay. A search counts if its properties
     are a valid JSON object with a text ``term``. Its hits are known if ``result.hits`` is an integer.
+
+    One row per ``search_term``. Many ``zero_hit_searches`` point to a missing product or synonym.
     """
     log = read_table(spark, data_dir, "usage_log").where(is_event("search"))
     parsed = log.withColumn("search", once(json_object(F.col("props"), SEARCH_FIELDS)))

@@ -20,6 +20,10 @@ def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The baseline is the median of the same hour on the 14 days before, and the spread the median
     distance from it, so one odd day bends neither. More than five spreads off is a spike or a drop.
+
+    Hours are by arrival, so an outage of the collector shows too. One row per ``country`` and
+    ``hour_start``, with the ``verdict`` ``spike``, ``drop``, ``normal`` or, for the first 14 days,
+    ``no_history``.
     """
     log = read_table(spark, data_dir, "usage_log")
     events = log.select("event_id", country().alias("country"), slot_start("received_ts", 60).alias("hour_start"))

@@ -14,6 +14,9 @@ def usage_by_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count signed-in events and accounts per time zone, local weekday (1 is Monday) and local hour.
 
     An account that is not listed, or whose zone is no IANA name like ``Europe/Berlin``, is in UTC.
+
+    Daylight saving is applied as it was at each event. ``zone_share`` is a cell's part of its zone's
+    events, which tells when to send messages or take the shop down.
     """
     accounts = read_table(spark, data_dir, "accounts").select("account_id", "time_zone")
     zoned_accounts = accounts.join(F.broadcast(_iana_zones(spark)), "time_zone", "left_semi")

@@ -14,6 +14,9 @@ def usage_by_plan_at_event_time(spark: SparkSession, data_dir: str) -> DataFrame
     """Count events and accounts per week by the plan that the account had when the event happened.
 
     Events of a deleted account show as ``closed``, and those with no plan on record as ``unknown``.
+
+    Joining the current plan instead would move an account's whole past with each upgrade. One row per
+    ``week_start`` and ``plan_name``; an account that changes plan within a week is active in both.
     """
     events = timely_log(spark, data_dir, "account_id").select("event_id", "account_id", "event_ts")
     entries = plan_entries(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "account_changes"))

@@ -24,6 +24,9 @@ def usage_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count events per week and acquisition channel, with one column for each kind of event.
 
     Signed-out events have the channel ``signed_out``, and those of unlisted accounts ``unknown``.
+
+    Every event is in exactly one column; ``other_count`` takes the remaining names, and ``event_count``
+    is the sum.
     """
     name = F.col("name")
     cells = {column: sum_if(name == event, "events") for event, column in COLUMN_OF_EVENT.items()}

@@ -23,9 +23,9 @@ def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     ``cube`` with two distinct counts would shuffle sixteen copies of every visitor. Here the few
     cells of each account and each device are brought together first, and multiplied where they lie.
     """
-    log = timely_log(spark, data_dir).withColumns(
-        {"month_start": month_of("event_ts"), "country": country_code(), "platform": F.col("client.platform")}
-    )
+    # The nested field has a projection of its own; beside the cleaning, Spark would read all of ``client``.
+    log = timely_log(spark, data_dir).withColumn("platform", F.col("client.platform"))
+    log = log.withColumns({"month_start": month_of("event_ts"), "country": country_code()})
     events = count_distinct_ids(log, list(DIMENSIONS), event_count="event_id")
     account_or_device = F.stack(F.lit(2), "account_id", F.lit(None), F.lit(None), "device_id").alias(*VISITOR)
     visitors = log.select(*DIMENSIONS, account_or_device).distinct().repartition(*VISITOR)

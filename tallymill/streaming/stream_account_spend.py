@@ -39,6 +39,9 @@ def stream_account_spend(spark: SparkSession, data_dir: str, output_dir: str | N
 
     The moment follows the order in which payments were made, not delivered, so a late payment or
     refund can move it. Each batch is priced with the exchange rates on file when it is taken.
+
+    One row per account with a priced payment. ``reached_ts`` is null until the milestone is met, and
+    refunds made after it do not undo it.
     """
     settled = read_stream(spark, data_dir, "payments").where(is_settled() & all_present("account_id"))
     payments = settled.select("payment_id", "account_id", "paid_ts", "received_ts", "amount", "currency")

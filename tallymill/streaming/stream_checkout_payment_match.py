@@ -34,6 +34,8 @@ def stream_checkout_payment_match(spark: SparkSession, data_dir: str, output_dir
 
     Either side may arrive first: a checkout counts as abandoned until its payment comes. Payments
     that were delivered more than seven days after they were made are ignored.
+
+    One row per checkout's ``event_id``. One payment may serve several checkouts.
     """
     log, ledger = read_stream(spark, data_dir, "usage_log"), read_stream(spark, data_dir, "payments")
     is_prompt = F.col("received_ts") <= F.col("paid_ts") + days(MAX_LATE_DAYS)

@@ -2,18 +2,22 @@ from collections import Counter
 from datetime import date
 from itertools import product
 
+import pytest
+
 from tallymill.plans.revenue.metric_change_drivers import DIMENSIONS, metric_change_drivers
 from tests.support.compare import sql_rows
 from tests.support.tables import account, payment, write_tables
 
 
-def test_two_planted_changes_are_named_exactly_and_in_order_of_size(spark, tmp_path):
+@pytest.mark.parametrize("smaller_change", [50, -50])
+def test_two_planted_changes_are_named_exactly_even_if_they_offset_each_other(spark, tmp_path, smaller_change):
     profiles = list(product(["US", "DE", "FR"], ["free", "pro"], ["ads", "invite"]))
     accounts = [account(n, country=c, plan_name=p, channel=ch) for n, (c, p, ch) in enumerate(profiles)]
     tree = [{"node_id": 1, "title": "Toys"}, {"node_id": 2, "title": "Books"}, {"node_id": 3, "parent_id": 2}]
     sales = []
     for (account_id, (country, plan, channel)), product_id in product(enumerate(profiles), [1, 3]):
-        growth = 90 * ((country, plan) == ("DE", "pro")) + 50 * ((country, channel, product_id) == ("US", "ads", 3))
+        growth = 90 * ((country, plan) == ("DE", "pro"))
+        growth += smaller_change * ((country, channel, product_id) == ("US", "ads", 3))
         sales += [("01-15", 100, account_id, product_id), ("02-15", 100 + growth, account_id, product_id)]
     payments = [payment(n, day, str(usd), account_id=a, product_id=p) for n, (day, usd, a, p) in enumerate(sales)]
 
@@ -21,7 +25,7 @@ def test_two_planted_changes_are_named_exactly_and_in_order_of_size(spark, tmp_p
     explained = metric_change_drivers(spark, data_dir).orderBy("segment_rank")
     assert explained.select("is_rest", *DIMENSIONS, "change_usd").collect() == [
         (False, "DE", "pro", None, None, 360),
-        (False, "US", None, "ads", "Books #2", 100),
+        (False, "US", None, "ads", "Books #2", 2 * smaller_change),
         (True, None, None, None, None, 0),
     ]
 

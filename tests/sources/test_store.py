@@ -61,6 +61,14 @@ def test_replaced_folders_stay_on_disk_and_are_listed_as_unused(store, notes):
     assert first_day in store.used_folders("notes") and Path(second_day).is_dir()
 
 
+def test_a_large_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, output_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    rows = session.range(100_000, numPartitions=8).selectExpr("id", "if(id % 1000 = 0, 1, 2) AS day")
+    files = publish(rows, output_dir, "ids", partition_by="day").inputFiles()
+    assert sum("day=1" in file for file in files) == 1 < sum("day=2" in file for file in files)
+
+
 def test_any_text_survives_a_csv_table(spark, output_dir):
     texts = [None, "", " padded ", 'a,"b"', "back\\", "two\r\nlines", "NA", "\U0001f600"]
     rows = [(text, text, 1) for text in texts]

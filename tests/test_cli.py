@@ -12,6 +12,11 @@ def test_list_describes_every_job(capsys):
     assert "lapsed_payers [quiet_days=30]" in listing
 
 
+def test_describe_prints_a_jobs_rules(capsys):
+    assert main(["describe", "account_sessions"]) == 0
+    assert "30 minutes" in capsys.readouterr().out
+
+
 def test_a_result_is_stored_with_its_options_and_can_be_looked_at(spark, awkward_dir, output_dir, capsys):
     job, folder = "top_pages_by_country", f"{output_dir}/top_pages_by_country"
     assert main(["run", job, "--input", awkward_dir, "--output", output_dir, "--option", "top=2"]) == 0
