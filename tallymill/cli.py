@@ -2,11 +2,11 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from itertools import groupby
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tallymill.catalog import JOBS
@@ -18,23 +18,20 @@ from tallymill.sources.tables import SchemaError
 FOLDER_PARAMETERS = ("spark", "data_dir", "output_dir")
 
 
-class UsageError(ValueError):
-    """The command names an option or a table that does not exist, or gives an unusable value."""
+class CommandError(Exception):
+    """A command cannot go on, for a reason that its one-line message explains."""
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Carry out one command and return the exit status."""
     command = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallymill").setLevel(logging.INFO)
     try:
         command.action(command)
-    except (UsageError, SchemaError) as error:
+    except (CommandError, FileNotFoundError, SchemaError) as error:
         print(f"tallymill: {error}", file=sys.stderr)
         return 1
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        print(f"tallymill: no input at {error.getMessageParameters()['path']}", file=sys.stderr)
-        return 1
     return 0
 
 
@@ -55,31 +52,26 @@ def _parser() -> argparse.ArgumentParser:
     pairs = {"action": "append", "default": [], "type": _name_and_value, "metavar": "NAME=VALUE"}
     with_spark = argparse.ArgumentParser(add_help=False)
     with_spark.add_argument("--conf", help="a Spark setting", **pairs)
+    writing = argparse.ArgumentParser(add_help=False, parents=[with_spark])
+    writing.add_argument("--input", required=True, help="the folder of raw tables")
+    writing.add_argument("--output", required=True, help="each job gets a folder of its name below this one")
+    writing.add_argument("--option", help="a parameter of the job", **pairs)
+    reading = argparse.ArgumentParser(add_help=False, parents=[with_spark])
+    reading.add_argument("folder", help="one job's output folder")
+    reading.add_argument("table", nargs="?", help="default: all of its tables")
 
     def add_command(name: str, action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__, parents=parents)
         command.set_defaults(action=action)
         return command
 
-    add_command("list", _list)
-
     job_name = {"choices": JOBS, "metavar": "JOB", "help": "a name from 'tallymill list'"}
+    add_command("list", _list)
     add_command("describe", _describe).add_argument("job", **job_name)
-
-    run = add_command("run", _run, with_spark)
-    run.add_argument("jobs", nargs="+", **job_name)
-    run.add_argument("--input", required=True, help="the folder of raw tables")
-    run.add_argument("--output", required=True, help="each job gets a folder of its name below this one")
-    run.add_argument("--option", help="a parameter of the jobs", **pairs)
-
-    show = add_command("show", _show, with_spark)
-    show.add_argument("folder", help="one job's output folder")
-    show.add_argument("table", nargs="?", help="default: all of its tables")
-    show.add_argument("--rows", type=int, default=20)
-
-    folders = add_command("folders", _folders, with_spark)
-    folders.add_argument("folder", help="one job's output folder")
-    folders.add_argument("table", nargs="?", help="default: all of its tables")
+    add_command("check", _check, writing).set_defaults(jobs=["data_quality_report"])
+    add_command("run", _run, writing).add_argument("jobs", nargs="+", **job_name)
+    add_command("show", _show, reading).add_argument("--rows", type=int, default=20)
+    folders = add_command("folders", _folders, reading)
     folders.add_argument("--unused", action="store_true", help="list replaced and uncommitted folders instead")
     return parser
 
@@ -100,13 +92,22 @@ def _describe(command: argparse.Namespace) -> None:
     print(inspect.getdoc(JOBS[command.job]))
 
 
-def _run(command: argparse.Namespace) -> None:
+def _check(command: argparse.Namespace) -> None:
+    """Store the data quality report and fail if a rule does, so that a scheduler can hold reports back."""
+    [store] = _run(command)
+    if broken := store.read("data_quality").where("NOT passed").orderBy("rule_name").collect():
+        raise CommandError("; ".join(f"{rule.rule_name} fails for {rule.failed} of {rule.checked}" for rule in broken))
+
+
+def _run(command: argparse.Namespace) -> list[Store]:
     """Run jobs, one after the other."""
     options = {name: _typed_options(JOBS[name], dict(command.option)) for name in command.jobs}
-    spark = start_session("tallymill", dict(command.conf))
+    spark, stores = start_session("tallymill", dict(command.conf)), []
     for name in command.jobs:
         store = run_job(spark, name, command.input, f"{command.output.rstrip('/')}/{name}", **options[name])
-        print(f"{store.root}: commit {store.commits} holds {', '.join(store.tables) or 'no tables'}")
+        print(f"{store.root} holds {', '.join(store.tables) or 'no tables'}")
+        stores.append(store)
+    return stores
 
 
 def _show(command: argparse.Namespace) -> None:
@@ -129,7 +130,7 @@ def _stored_tables(command: argparse.Namespace) -> tuple[Store, list[str]]:
     store = Store(start_session("tallymill", dict(command.conf)), command.folder.rstrip("/"))
     names = [name for name in store.tables if command.table in (None, name)]
     if not names:
-        raise UsageError(f"{store.root} holds {', '.join(store.tables) or 'no tables'}")
+        raise CommandError(f"{store.root} holds {', '.join(store.tables) or 'no tables'}")
     return store, names
 
 
@@ -142,11 +143,11 @@ def _typed_options(job: Callable, texts: Mapping[str, str]) -> dict[str, object]
     """Read each option as the type of its default."""
     defaults = _defaults(job)
     if unknown := texts.keys() - defaults.keys():
-        raise UsageError(f"{job.__name__} has no option {', '.join(sorted(unknown))}")
+        raise CommandError(f"{job.__name__} has no option {', '.join(sorted(unknown))}")
     try:
         return {name: type(defaults[name])(text) for name, text in texts.items()}
     except ValueError as error:
-        raise UsageError(f"{job.__name__}: {error}") from error
+        raise CommandError(f"{job.__name__}: {error}") from error
 
 
 def _name_and_value(text: str) -> tuple[str, str]:

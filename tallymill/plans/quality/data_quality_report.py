@@ -11,14 +11,14 @@ from tallymill.operators.distinct import count_distinct_ids
 from tallymill.sources.store import publish
 from tallymill.sources.tables import read_table
 
-TOLERATED_PERCENT = 1
 
-
-def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def data_quality_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerated_percent: float = 1.0
+) -> DataFrame:
     """Count the rows that are repeated, incomplete, invalid or point at nothing, rule by rule.
 
-    Copies count like any row. A rule passes if at most 1% of its table breaks it. The results are
-    stored whether or not the rules pass; acting on them is left to the caller.
+    Copies count like any row. A rule passes if at most ``tolerated_percent`` of its table breaks it.
+    The results are stored whether or not the rules pass; ``tallymill check`` acts on them.
 
     One row per ``rule_name``: the rows ``checked``, those that ``failed``, and whether it ``passed``.
     """
@@ -49,7 +49,7 @@ def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | No
             account_self_referral=F.count_if(F.col("referrer_id") == F.col("account_id")),
         ),
     ]
-    passed = 100 * F.col("failed") <= TOLERATED_PERCENT * F.col("checked")
+    passed = 100 * F.col("failed") <= tolerated_percent * F.col("checked")
     return publish(reduce(DataFrame.union, results).withColumn("passed", passed), output_dir, "data_quality")
 
 

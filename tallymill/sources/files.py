@@ -13,6 +13,9 @@ class SharedPath:
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
@@ -39,7 +42,7 @@ class SharedPath:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(self._path) or not self._files.rename(draft, self._path):
+        if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
     def _matches(self, pattern: str):

@@ -7,6 +7,7 @@ overwritten or deleted. One job writes to a folder at a time; any number may rea
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from tallymill.sources.files import SharedPath
 from tallymill.sources.scratch import new_folder
 
+logger = logging.getLogger(__name__)
+
 # The CSV options give RFC 4180 files with a header, in which every text survives a round trip.
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -102,6 +105,7 @@ class Store:
         folders = {value: kept for value, kept in stored.items() if value not in replaced}
         for value, folder in written.items():
             folders[value] = [*folders.get(value, []), folder]
+        logger.info("%s: wrote %s, partitions: %d", self.root, table.name, len(written))
         self.tables[table.name] = table
         self._folders[table.name] = folders
         return Written(self._load(table, list(written.values())), list(written))
@@ -116,6 +120,7 @@ class Store:
         }
         self._path(f"_commits/{saved['commits']:012d}.json").create(json.dumps(saved, indent=1))
         self.commits += 1
+        logger.info("%s: commit %d", self.root, self.commits)
 
     def used_folders(self, name: str) -> list[str]:
         """The folders that hold a table's rows now, for readers outside this library."""

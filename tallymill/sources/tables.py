@@ -99,7 +99,10 @@ def checked_schema(spark: SparkSession, data_dir: str, name: str) -> str:
     Without this check Spark would read a missing column as nulls, and reports would come out
     wrong instead of failing. Spark looks at one file, or with ``spark.sql.parquet.mergeSchema`` at all.
     """
-    found = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
+    path = table_path(data_dir, name)
+    if not SharedPath(spark, path).exists():
+        raise FileNotFoundError(f"no input at {path}")
+    found = dict(spark.read.parquet(path).dtypes)
     problems = [
         f"{column} should be {sql_type} but is {found.get(column, 'missing')}"
         for column, sql_type in COLUMNS[name].items()

@@ -33,6 +33,14 @@ def test_a_job_that_keeps_tables_gets_a_folder_of_its_own(spark, awkward_dir, ou
     assert list(Store(spark, f"{output_dir}/usage_log_load").tables) == ["events", "quarantined_events"]
 
 
+def test_check_fails_on_a_broken_rule_but_stores_the_report(spark, awkward_dir, output_dir, capsys):
+    check = ["check", "--input", awkward_dir, "--output", output_dir]
+    assert main(check) == 1
+    assert "log_repeat fails for" in capsys.readouterr().err
+    assert Store(spark, f"{output_dir}/data_quality_report").read("data_quality").count() == 12
+    assert main([*check, "--option", "tolerated_percent=100"]) == 0
+
+
 @pytest.mark.parametrize(
     ("options", "message"),
     [([], "no input at"), (["--option", "days=3"], "has no option days"), (["--option", "quiet_days=x"], "'x'")],
