@@ -37,6 +37,7 @@ from tallymill.plans.quality.traffic_mix_drift import traffic_mix_drift
 from tallymill.plans.revenue.account_rfm_scores import account_rfm_scores
 from tallymill.plans.revenue.campaign_return_report import campaign_return_report
 from tallymill.plans.revenue.cohort_lifetime_value import cohort_lifetime_value
+from tallymill.plans.revenue.currency_effect_report import currency_effect_report
 from tallymill.plans.revenue.daily_kpi_report import daily_kpi_report
 from tallymill.plans.revenue.failed_payment_recovery import failed_payment_recovery
 from tallymill.plans.revenue.metric_change_drivers import metric_change_drivers
@@ -54,6 +55,7 @@ from tallymill.plans.usage.approx_active_devices import approx_active_devices
 from tallymill.plans.usage.approx_frequent_pages import approx_frequent_pages
 from tallymill.plans.usage.approx_response_percentiles import approx_response_percentiles
 from tallymill.plans.usage.feature_flag_error_rates import feature_flag_error_rates
+from tallymill.plans.usage.landing_page_report import landing_page_report
 from tallymill.plans.usage.page_transitions import page_transitions
 from tallymill.plans.usage.peak_online_devices import peak_online_devices
 from tallymill.plans.usage.response_time_percentiles import response_time_percentiles
@@ -90,6 +92,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         account_rfm_scores,
         campaign_return_report,
         cohort_lifetime_value,
+        currency_effect_report,
         daily_kpi_report,
         failed_payment_recovery,
         metric_change_drivers,
@@ -107,6 +110,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         approx_frequent_pages,
         approx_response_percentiles,
         feature_flag_error_rates,
+        landing_page_report,
         page_transitions,
         peak_online_devices,
         response_time_percentiles,

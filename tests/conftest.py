@@ -5,7 +5,7 @@ import pytest
 
 from tallymill import settings
 from tallymill.session import start_session
-from tests.support.awkward import awkward_tables
+from tests.support.awkward import awkward_tables, bare_tables
 from tests.support.tables import write_tables
 
 pytest.register_assert_rewrite("tests.support.compare")
@@ -59,6 +59,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), files=3, **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def bare_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("bare"), **bare_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

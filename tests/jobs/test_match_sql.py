@@ -12,6 +12,7 @@ CASES = {
     "sample": ("spark", "sample_dir"),
     "awkward": ("spark", "awkward_dir"),
     "crowded": ("crowded_spark", "awkward_dir"),
+    "bare": ("spark", "bare_dir"),
     "empty": ("spark", "empty_dir"),
 }
 

@@ -68,6 +68,19 @@ BROKEN_LINES = [
 ]
 MEMOS = ["", '""', "card", " padded ", '"a, ""b"""', "back\\", '"\\"', "\U0001f600", '"' + '""x' * 5000 + '"']
 
+NEVER_NULL = {
+    "usage_log": ["event_id", "received_ts"],
+    "accounts": ["account_id", "signup_ts"],
+    "account_changes": ["change_id", "account_id", "changed_ts", "received_ts", "op"],
+    "payments": ["payment_id", "paid_ts", "received_ts"],
+    "settlement_lines": ["line_id", "file_name", "line"],
+    "exposures": ["exposure_id", "exposed_ts", "experiment"],
+    "fx_rates": ["rate_date", "currency"],
+    "product_tree": ["node_id"],
+    "campaign_spend": ["spend_id", "spend_date", "reported_ts"],
+    "lineitem": ["l_orderkey"],
+}
+
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of every raw table, in no order."""
@@ -88,6 +101,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     }
 
 
+def bare_tables() -> dict[str, list[dict]]:
+    """The awkward tables with a null in every column that may hold one."""
+    tables = awkward_tables()
+    return {name: [{column: row[column] for column in NEVER_NULL[name]} for row in tables[name]] for name in tables}
+
+
 def _delivered(random: Random, rows: list[dict]) -> list[dict]:
     """Some rows twice, and one of them very often."""
     delivered = rows + random.sample(rows, len(rows) // 10) + rows[:1] * (len(rows) // 3)
