@@ -11,7 +11,7 @@ from tallymill.functions.dates import day_of
 from tallymill.functions.numbers import ratio, sum_if
 from tallymill.operators.ranks import with_standings
 from tallymill.plans.inputs import event_tallies, is_purchase
-from tallymill.sources.scratch import checkpoint
+from tallymill.sources.scratch import stage
 from tallymill.sources.tables import read_table
 
 METRICS = ["active_days", "errors", "events", "purchases", "searches"]
@@ -26,7 +26,7 @@ def account_metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame
     One row per pair of measures, over all listed accounts, idle ones included. A coefficient is null if
     either measure is the same for all of them.
     """
-    ranked = with_standings(checkpoint(_account_metrics(spark, data_dir)), METRICS)
+    ranked = with_standings(stage(_account_metrics(spark, data_dir)), METRICS)
     ranked = ranked.withColumns(
         {f"{name}_rank": F.col(f"{name}_below") + (F.col(f"{name}_tied") + 1) / 2 for name in METRICS}
     )

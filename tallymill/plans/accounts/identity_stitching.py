@@ -7,7 +7,7 @@ from tallymill.functions.columns import all_present
 from tallymill.functions.numbers import or_zero
 from tallymill.operators.components import connected_components
 from tallymill.operators.lookup import lookup
-from tallymill.sources.scratch import checkpoint
+from tallymill.sources.scratch import stage
 from tallymill.sources.tables import read_table
 
 
@@ -20,19 +20,19 @@ def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     and the numbers of ``group_accounts`` and ``group_devices``.
     """
     log = read_table(spark, data_dir, "usage_log").where(all_present("device_id"))
-    sign_ins = checkpoint(log.select("device_id", "account_id").distinct())
+    sign_ins = stage(log.select("device_id", "account_id").distinct())
     # A device is represented by its least account, so only shared devices add edges to the graph.
     least_account, is_shared = F.min("account_id").alias("node"), (F.count("account_id") > 1).alias("shared")
-    devices = checkpoint(sign_ins.groupBy("device_id").agg(least_account, is_shared))
+    devices = stage(sign_ins.groupBy("device_id").agg(least_account, is_shared))
     edges = lookup(sign_ins, devices.where("shared").drop("shared"), "device_id", "inner")
     linked_accounts = connected_components(edges, "account_id", "node")
 
     group_id = F.coalesce("component", "node").alias("group_id")
-    members = checkpoint(lookup(devices, linked_accounts, "node").select("device_id", group_id))
+    members = stage(lookup(devices, linked_accounts, "node").select("device_id", group_id))
     device_counts = members.where(all_present("group_id")).groupBy("group_id").agg(F.count("*").alias("group_devices"))
     further_accounts = linked_accounts.groupBy(F.col("component").alias("group_id")).count()
     groups = device_counts.join(further_accounts, "group_id", "left").select(
         "group_id", (1 + or_zero("count")).alias("group_accounts"), "group_devices"
     )
-    stitched = lookup(members, checkpoint(groups), "group_id").fillna({"group_accounts": 0, "group_devices": 1})
+    stitched = lookup(members, stage(groups), "group_id").fillna({"group_accounts": 0, "group_devices": 1})
     return stitched.select("device_id", "group_id", "group_accounts", "group_devices")

@@ -9,7 +9,7 @@ from tallymill.functions.cleaning import event_name
 from tallymill.functions.columns import all_present
 from tallymill.functions.numbers import sum_if
 from tallymill.plans.inputs import event_tallies
-from tallymill.sources.scratch import checkpoint
+from tallymill.sources.scratch import checkpoint, stage
 from tallymill.sources.tables import read_table
 
 # The events that describe an account, and the column that counts each.
@@ -36,7 +36,7 @@ def account_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> D
     log = read_table(spark, data_dir, "usage_log").where(all_present("account_id"))
     events = event_tallies(log, "account_id", event_name().alias("name"))
     counts = [sum_if(F.col("name") == event, "events").alias(column) for event, column in COLUMN_OF_EVENT.items()]
-    accounts = checkpoint(events.groupBy("account_id").agg(*counts))
+    accounts = stage(events.groupBy("account_id").agg(*counts))
 
     columns = list(COLUMN_OF_EVENT.values())
     features = array_to_vector(F.array(*map(F.log1p, columns))).alias("features")

@@ -8,7 +8,7 @@ from tallymill.functions.dates import day_of
 from tallymill.functions.numbers import money
 from tallymill.operators.ranks import with_standings
 from tallymill.plans.inputs import priced_payments
-from tallymill.sources.scratch import checkpoint
+from tallymill.sources.scratch import stage
 
 BEST_SCORE = 5
 
@@ -24,7 +24,7 @@ def account_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     payments = priced_payments(spark, data_dir, "account_id")
     purchases = payments.where((F.col("amount") > 0) & all_present("account_id"))
-    buyers = checkpoint(
+    buyers = stage(
         purchases.groupBy("account_id").agg(
             F.unix_date(day_of(F.max("paid_ts"))).alias("last_day"),
             F.count("*").alias("payment_count"),

@@ -15,10 +15,10 @@ def settlement_fee_report(spark: SparkSession, data_dir: str, agreed_days: int =
     """Report the provider's fees and days to settle, per month of settlement and currency.
 
     ``fee_rate`` sets the fees against all money moved, refunds included. Days count from the first
-    settled payment with the line's reference, and ``overdue_lines`` took more than ``agreed_days``.
+    settled payment with the same ``provider_ref``, and ``overdue_lines`` took over ``agreed_days``.
     Lines that the ledger does not know add to the amounts only.
     """
-    # Both sides are summed per reference first, so an overused one cannot swell the join.
+    # Both sides are summed per provider_ref first, so an overused one cannot swell the join.
     settlements = provider_entries(spark, data_dir).groupBy("provider_ref", "settled_on", "currency").agg(
         F.count("*").alias("lines"), *sums("gross", "fee"), F.sum(F.abs("gross")).alias("moved")
     )

@@ -9,7 +9,7 @@ from tallymill.functions.numbers import ratio
 from tallymill.operators.lookup import lookup
 from tallymill.operators.ordered import first_after, scan_in_order
 from tallymill.plans.inputs import SESSION_GAP_MINUTES, timely_log
-from tallymill.sources.scratch import checkpoint
+from tallymill.sources.scratch import stage
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,13 +34,13 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     pause = F.col("next_ts") - F.col("event_ts")
     stays = pause <= minutes(SESSION_GAP_MINUTES)
-    moves = checkpoint(
+    moves = stage(
         steps.groupBy(F.col("page").alias("from_page"), F.when(stays, F.col("next_page")).alias("to_page")).agg(
             F.count("*").alias("moves"), F.avg(in_seconds(F.when(stays, pause))).alias("mean_seconds")
         )
     )
     # A popular page leads to any number of others, so its total is joined, not taken in a window.
-    totals = checkpoint(moves.groupBy("from_page").agg(F.sum("moves").alias("all_moves")))
+    totals = stage(moves.groupBy("from_page").agg(F.sum("moves").alias("all_moves")))
     return lookup(moves, totals, "from_page").select(
         "from_page", "to_page", "moves", ratio("moves", "all_moves").alias("move_share"), "mean_seconds"
     )

@@ -8,7 +8,7 @@ from tallymill.functions.numbers import ratio, sums
 from tallymill.operators.distinct import count_distinct_ids
 from tallymill.operators.lookup import lookup, measured_bytes
 from tallymill.operators.ranks import top_per_group
-from tallymill.sources.scratch import checkpoint
+from tallymill.sources.scratch import checkpoint, stage
 from tallymill.sources.tables import read_table
 
 PAGE = ["country", "page"]
@@ -24,7 +24,7 @@ def top_pages_by_country(spark: SparkSession, data_dir: str, top: int = 10) -> D
     """
     log = read_table(spark, data_dir, "usage_log").where(has_page())
     views = log.select("event_id", "device_id", country().alias("country"), page().alias("page"))
-    pages = checkpoint(count_distinct_ids(views, PAGE, event_count="event_id"))
+    pages = stage(count_distinct_ids(views, PAGE, event_count="event_id"))
     leaders = top_per_group(pages, ["country"], [F.desc("event_count"), F.asc("page")], top, "page_rank")
     leaders = checkpoint(leaders.drop("event_count"))
     size = measured_bytes(leaders)

@@ -16,7 +16,7 @@ TOLERATED_SPREADS = 5
 
 
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every country's hourly event count, silent hours included, against the last two weeks.
+    """Compare every country's hourly event count, silent hours included, with the last two weeks.
 
     The baseline is the median of the same hour on the 14 days before, and the spread the median
     distance from it, so one odd day bends neither. More than five spreads off is a spike or a drop.

@@ -18,14 +18,22 @@ DEFAULTS = {
     STREAM_POLL_SECONDS: 0,
 }
 
+MAY_BE_ZERO = {BROADCAST_MAX_BYTES, STREAM_POLL_SECONDS}
+
+SHARES_PER_PARTITION = 4
 MAX_SHARES = 32_768
 
 
 def get(spark: SparkSession, key: str) -> int:
     """The session's value of one of the keys above, or its default."""
-    return int(spark.conf.get(key, str(DEFAULTS[key])))
+    value, least = int(spark.conf.get(key, str(DEFAULTS[key]))), 0 if key in MAY_BE_ZERO else 1
+    if value < least:
+        raise ValueError(f"{key} must be at least {least}, not {value}")
+    return value
 
 
 def share_count(spark: SparkSession) -> int:
     """Into how many equal shares a table is divided; a key with more than one share is hot."""
-    return min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SHARES)
+    adaptive_partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(adaptive_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(SHARES_PER_PARTITION * partitions, MAX_SHARES)

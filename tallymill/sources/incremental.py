@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill import settings
+from tallymill.functions.numbers import or_zero
+from tallymill.operators.distinct import id_masks, merge_masks
 from tallymill.operators.lookup import lookup, measured_bytes
-from tallymill.sources.scratch import checkpoint
+from tallymill.sources.scratch import stage
 from tallymill.sources.store import WHOLE_TABLE, Store, Table, Written
 
 
@@ -20,23 +22,33 @@ def append_unseen(store: Store, table: Table, batch: DataFrame, key: Sequence[st
     """
     rows = batch.distinct()
     if store.folders(table):
-        limits = (F.array(F.min(column), F.max(column)).cast("array<string>") for column in ranges)
-        touched, *bounds = batch.agg(_partition_values(table), *limits).first()
-        seen = store.read(table, touched)
-        for column, (least, greatest) in zip(ranges, bounds):
-            sql_type = batch.schema[column].dataType
-            seen = seen.where(F.col(column).between(F.lit(least).cast(sql_type), F.lit(greatest).cast(sql_type)))
+        seen = _stored_nearby(store, table, batch, ranges)
         rows = rows.join(seen, [rows[column].eqNullSafe(seen[column]) for column in key], "left_anti")
     return store.append(table, rows)
 
 
-def merge_into(
-    store: Store, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> Written:
+def append_unseen_ids(store: Store, table: Table, batch: DataFrame, id_column: str, ranges: Sequence[str]) -> Written:
+    """Like :func:`append_unseen` for a job that only counts: the table holds and returns masks of ids.
+
+    The batch's other columns should be coarse, such as hours, so that neighbouring ids share a mask.
+    None of them may be null.
+    """
+    keys = [column for column in batch.columns if column != id_column]
+    masks = id_masks(batch, keys, id_column)
+    if store.folders(table):
+        masks = stage(masks)
+        seen = merge_masks(_stored_nearby(store, table, masks, ["id_block", *ranges]), keys)
+        compared = masks.join(seen.withColumnRenamed("id_mask", "seen_mask"), [*keys, "id_block"], "left")
+        unseen = F.col("id_mask").bitwiseAND(F.bitwise_not(or_zero("seen_mask")))
+        masks = compared.withColumn("id_mask", unseen).where(F.col("id_mask") != 0)
+    return store.append(table, masks)
+
+
+def merge_into(store: Store, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Written:
     """Rewrite the partitions that ``changes`` touch as ``combine(stored rows and changes)``."""
     touched = []
     if store.folders(table):
-        changes = checkpoint(combine(changes))
+        changes = stage(combine(changes))
         touched = partitions_of(changes, table)
         if not touched:
             return Written(store.read(table, []), [])
@@ -52,7 +64,7 @@ class TouchedKeys:
 
     def __init__(self, store: Store, fresh: DataFrame, key: str):
         self._key = key
-        self._keys = checkpoint(fresh.select(key).distinct()) if store.commits else None
+        self._keys = stage(fresh.select(key).distinct()) if store.commits else None
         self._size = None if self._keys is None else measured_bytes(self._keys)
 
     def rows_in(self, rows: DataFrame) -> DataFrame:
@@ -74,5 +86,17 @@ def account_bucket(store: Store) -> Column:
     return F.pmod(F.xxhash64("account_id"), F.lit(buckets)).cast("int")
 
 
+def _stored_nearby(store: Store, table: Table, batch: DataFrame, ranges: Sequence[str]) -> DataFrame:
+    """The stored rows in the batch's partitions and between its least and greatest values of ``ranges``."""
+    # The bounds travel as text, which no time zone can shift.
+    limits = (F.array(F.min(column), F.max(column)).cast("array<string>") for column in ranges)
+    touched, *bounds = batch.agg(_partition_values(table), *limits).first()
+    nearby = store.read(table, touched)
+    for column, (least, greatest) in zip(ranges, bounds):
+        sql_type = batch.schema[column].dataType
+        nearby = nearby.where(F.col(column).between(F.lit(least).cast(sql_type), F.lit(greatest).cast(sql_type)))
+    return nearby
+
+
 def _partition_values(table: Table) -> Column:
     return F.collect_set(table.partition_by or F.lit(WHOLE_TABLE)).cast("array<string>")

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="tallymill-")
+        root = _local_folder().name
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -69,8 +70,14 @@ def short_lived_stages() -> Iterator[None]:
             folder.remove()
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """This process's stand-in for a shared folder, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tallymill-", ignore_cleanup_errors=True)
+
+
 class _StageFolder(SharedPath):
-    """A new folder that this object names and fills itself: the only kind that is ever removed."""
+    """A new folder that this object names and fills itself, and may therefore remove."""
 
     def __init__(self, rows: DataFrame):
         super().__init__(rows.sparkSession, new_folder(rows.sparkSession, "stage"))

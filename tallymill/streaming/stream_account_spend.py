@@ -12,7 +12,7 @@ from tallymill.operators.lookup import lookup
 from tallymill.operators.ordered import scan_in_order, sum_after
 from tallymill.plans.inputs import is_settled, with_usd
 from tallymill.sources.incremental import account_bucket, append_unseen, partitions_of
-from tallymill.sources.scratch import checkpoint
+from tallymill.sources.scratch import stage
 from tallymill.sources.store import Store, Table
 from tallymill.sources.tables import read_stream, read_table
 from tallymill.streaming.runner import run_stream
@@ -57,7 +57,7 @@ def _add_payments(data_dir: str, store: Store, batch: DataFrame) -> None:
 
     payments = fresh.rows.withColumn("bucket", account_bucket(store))
     buckets = partitions_of(payments, SPEND)
-    accounts = checkpoint(_with_new_totals(store.read(SPEND, buckets), payments))
+    accounts = stage(_with_new_totals(store.read(SPEND, buckets), payments))
     recent = store.read(LEDGER, [week for week in store.folders(LEDGER) if week >= min(fresh.partitions)])
     updated = accounts.join(_milestones(accounts, recent), "account_id", "left")
     reached_ts = F.when(all_present("recheck_from"), F.col("found_ts")).otherwise(F.col("reached_ts"))

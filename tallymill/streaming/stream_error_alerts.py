@@ -4,17 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import is_event, platform
-from tallymill.functions.dates import month_of, slot_start
-from tallymill.functions.numbers import ratio, sums
-from tallymill.sources.incremental import merge_into
+from tallymill.functions.dates import day_of, month_of, slot_start
+from tallymill.functions.numbers import ratio, sum_if, sums
+from tallymill.sources.incremental import append_unseen_ids, merge_into
 from tallymill.sources.store import Store, Table
-from tallymill.streaming.runner import live_events, run_stream, unseen_events
+from tallymill.streaming.runner import live_events, run_stream
 
 WINDOW_MINUTES = 60
 SLIDE_MINUTES = 15
 MIN_ERRORS = 2
 MIN_ERROR_PERCENT = 20
 
+SEEN_IDS = Table(
+    "seen_ids",
+    """received_day date, quarter timestamp_ntz, platform string, is_error boolean, id_block bigint,
+    id_mask bigint, week date""",
+    partition_by="week",
+    rebalance=False,
+)
 WINDOW_COLUMNS = """window_start timestamp_ntz, platform string, window_end timestamp_ntz,
     event_count bigint, error_count bigint"""
 WINDOWS = Table("error_windows", f"{WINDOW_COLUMNS}, month date", partition_by="month")
@@ -32,10 +39,13 @@ def stream_error_alerts(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def _update_alerts(store: Store, batch: DataFrame) -> None:
-    fresh = unseen_events(store, batch).rows
+    times = {"received_day": day_of("received_ts"), "quarter": slot_start("event_ts", SLIDE_MINUTES)}
+    coarse = batch.withColumns(times).drop("received_ts", "event_ts")
+    fresh = append_unseen_ids(store, SEEN_IDS, coarse, "event_id", ranges=["received_day"]).rows
     # Counting per quarter first means that counts, not events, are copied into four windows.
-    quarters = fresh.groupBy("platform", slot_start("event_ts", SLIDE_MINUTES).alias("quarter")).agg(
-        F.count("*").alias("event_count"), F.count_if("is_error").alias("error_count")
+    new_events = F.bit_count("id_mask")
+    quarters = fresh.groupBy("platform", "quarter").agg(
+        F.sum(new_events).alias("event_count"), sum_if("is_error", new_events).alias("error_count")
     )
     sliding = F.window("quarter", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
     additions = quarters.withColumn("window", sliding).withColumns(

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tallymill import settings
 from tallymill.sources.feeds import new_rows, take_feed
 from tallymill.sources.store import Store
 from tallymill.sources.tables import table_path
@@ -67,3 +68,10 @@ def test_files_stay_new_when_their_run_fails(spark, tmp_path, output_dir):
     with pytest.raises(InterruptedError), new_rows(Store(spark, output_dir), data_dir, "accounts"):
         raise InterruptedError
     assert new_accounts(spark, data_dir, output_dir) == [1]
+
+
+def test_a_setting_that_would_skip_every_batch_is_refused(spark, output_dir):
+    session = spark.newSession()
+    session.conf.set(settings.FEED_BATCHES, 0)
+    with pytest.raises(ValueError, match="at least 1"):
+        batches_taken(session, output_dir, SIX_DAYS)
