@@ -7,6 +7,7 @@ from tallymill.functions.cleaning import empty_to_null
 from tallymill.functions.columns import all_present, once
 from tallymill.functions.dates import month_of
 from tallymill.functions.parsing import csv_fields, is_csv_record, unquote
+from tallymill.sources.feeds import new_rows
 from tallymill.sources.incremental import append_unseen
 from tallymill.sources.scratch import stage
 from tallymill.sources.store import Store, Table
@@ -29,24 +30,37 @@ SETTLEMENTS = Table(
     gross decimal(12,2), fee decimal(12,2), memo string, settled_month date""",
     partition_by="settled_month",
 )
-QUARANTINE = Table("quarantined_lines", "line_id bigint, file_name string, line string, verdict string")
+RAW_LINE = "line_id bigint, file_name string, line string, verdict string"
+QUARANTINE = Table("quarantined_lines", RAW_LINE)
+SKIPPED = Table("headers_and_blanks", RAW_LINE)
 
 
 def settlement_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the provider's settlement lines, store the good ones by month and quarantine the bad.
 
-    Lines are known by ``line_id``, so loading a file again adds nothing, while new files are added
-    to what is stored. Returns every input line's verdict and, if that is ``ok``, its typed fields.
+    A run parses only what was delivered since the last. Lines are known by ``line_id``, so loading
+    a file again adds nothing. Returns every stored line's ``verdict`` and, if that is ``ok``, its
+    typed fields.
     """
-    lines = stage(parse_settlement_lines(read_table(spark, data_dir, "settlement_lines")))
-    good = lines.where(F.col("verdict") == "ok").withColumn("settled_month", month_of("settled_on"))
-    bad = lines.where(F.col("verdict").isin("malformed", "bad_value"))
-
     store = Store(spark, output_dir)
-    append_unseen(store, SETTLEMENTS, good.drop("line", "verdict"), ["line_id"], ranges=["line_id"])
-    append_unseen(store, QUARANTINE, bad.drop(*FIELDS), ["line_id"], ranges=["line_id"])
-    store.commit()
-    return lines.select("line_id", "verdict", *FIELDS)
+    with new_rows(store, data_dir, "settlement_lines") as lines:
+        load_lines(store, lines)
+    good = store.read(SETTLEMENTS).withColumn("verdict", F.lit("ok"))
+    others = store.read(QUARANTINE).union(store.read(SKIPPED))
+    return good.unionByName(others, allowMissingColumns=True).select("line_id", "verdict", *FIELDS)
+
+
+def load_lines(store: Store, lines: DataFrame) -> None:
+    """Put each line that is not stored yet into exactly one of the three tables."""
+    parsed, verdict = stage(parse_settlement_lines(lines)), F.col("verdict")
+    rows_of_table = {
+        SETTLEMENTS: parsed.where(verdict == "ok").drop("line").withColumn("settled_month", month_of("settled_on")),
+        QUARANTINE: parsed.where(verdict.isin("malformed", "bad_value")).drop(*FIELDS),
+        SKIPPED: parsed.where(verdict.isin("header", "blank")).drop(*FIELDS),
+    }
+    if not parsed.isEmpty():
+        for table, rows in rows_of_table.items():
+            append_unseen(store, table, rows, ["line_id"], ranges=["line_id"])
 
 
 def provider_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions import cleaning
-from tallymill.functions.dates import day_of
+from tallymill.functions.dates import day_of, month_of
 from tallymill.operators.distinct import collapse_copies
+from tallymill.sources.feeds import new_rows
+from tallymill.sources.incremental import make_room_for
 from tallymill.sources.store import Store, Table
 from tallymill.sources.tables import declared_schema, read_table, refuse_nulls
 
@@ -15,31 +17,49 @@ EVENTS = Table(
     partition_by="event_day",
     rebalance=False,
 )
-QUARANTINE = Table("quarantined_events", f"{declared_schema('usage_log')}, copies bigint, verdict string")
+QUARANTINE = Table(
+    "quarantined_events",
+    f"{declared_schema('usage_log')}, copies bigint, verdict string, received_month date",
+    partition_by="received_month",
+)
 
 
 def usage_log_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each logged event once: cleaned and by day, or raw in quarantine if its time is unusable.
 
-    A log with a missing or mistyped column is refused. Each run loads the whole input and replaces
-    both tables in one commit, so a rerun or a stop never leaves an event twice or in both.
+    A log with a missing or mistyped column is refused. A run loads the events of the files that are
+    new, into both tables in one commit, so a rerun or a stop never leaves an event twice or in both.
 
-    Returns every stored event in cleaned form, with the number of ``copies`` delivered and its
-    ``verdict``: ``ok``, ``no_time``, ``future`` or ``stale``.
+    Returns every stored event in cleaned form, with the number of ``copies`` of it in the log and
+    its ``verdict``: ``ok``, ``no_time``, ``future`` or ``stale``.
     """
-    log = refuse_nulls(read_table(spark, data_dir, "usage_log"), "event_id", "received_ts")
-    event_day, is_ok = day_of("event_ts"), F.col("verdict") == "ok"
-    judged = log.withColumns({"verdict": cleaning.time_verdict(), "event_day": event_day})
-    usable = collapse_copies(judged.where(is_ok).drop("verdict"), "event_id", together="event_day")
-    unusable = judged.where(~is_ok).groupBy(*log.columns, "verdict").agg(F.count("*").alias("copies"))
-
     store = Store(spark, output_dir)
-    accepted = store.replace(EVENTS, _cleaned(usable)).rows.withColumn("verdict", F.lit("ok"))
-    rejected = store.replace(QUARANTINE, unusable).rows.withColumn("event_day", event_day)
-    store.commit()
+    with new_rows(store, data_dir, "usage_log") as delivered:
+        first, last = refuse_nulls(delivered, "event_id").agg(F.min("event_id"), F.max("event_id")).first()
+        if first is not None:
+            # Older files may hold further copies. Parquet skips those whose ids are all out of range.
+            all_copies = read_table(spark, data_dir, "usage_log").where(F.col("event_id").between(first, last))
+            load_events(store, refuse_nulls(all_copies, "received_ts"))
 
+    accepted = store.read(EVENTS).withColumn("verdict", F.lit("ok"))
+    rejected = _cleaned(store.read(QUARANTINE)).withColumn("event_day", day_of("event_ts"))
     described = ["event_day", "account_id", "device_id", "event_name", "country", "platform", "page"]
-    return accepted.unionByName(_cleaned(rejected)).select("event_id", *described, "copies", "verdict")
+    columns = ["event_id", *described, "copies", "verdict"]
+    return accepted.select(columns).union(rejected.select(columns))
+
+
+def load_events(store: Store, log: DataFrame) -> None:
+    """Store the events of raw rows that hold all their copies, in the place of any stored before."""
+    judged = log.withColumn("verdict", cleaning.time_verdict())
+    is_ok = F.col("verdict") == "ok"
+
+    usable = judged.where(is_ok).drop("verdict").withColumn("event_day", day_of("event_ts"))
+    make_room_for(store, EVENTS, usable, "event_id")
+    store.append(EVENTS, _cleaned(collapse_copies(usable, "event_id", together="event_day")))
+
+    unusable = judged.where(~is_ok).withColumn("received_month", month_of("received_ts"))
+    make_room_for(store, QUARANTINE, unusable, "event_id")
+    store.append(QUARANTINE, unusable.groupBy(*unusable.columns).agg(F.count("*").alias("copies")))
 
 
 def _cleaned(events: DataFrame) -> DataFrame:

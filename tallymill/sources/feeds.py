@@ -1,5 +1,6 @@
 """Taking a raw table into a store bit by bit: only its new files, and those in batches of days."""
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -10,10 +11,12 @@ from tallymill import settings
 from tallymill.functions.dates import day_of
 from tallymill.sources.scratch import checkpoint, short_lived_stages
 from tallymill.sources.store import Store, Table
-from tallymill.sources.tables import list_files, read_table
+from tallymill.sources.tables import check_columns, list_files, read_table
 
 ApplyBatch = Callable[[Store, DataFrame], None]
 
+GLOB_CHARACTERS = r"[\\*?\[\]{}]"
+
 TAKEN_FILES = Table("taken_files", "path string, length bigint, modified_micros bigint")
 
 
@@ -27,10 +30,14 @@ def new_rows(store: Store, data_dir: str, name: str) -> Iterator[DataFrame]:
     """
     listed = list_files(store.spark, data_dir, name)
     files = checkpoint(listed.join(store.read(TAKEN_FILES), listed.columns, "left_anti"))
-    first, last = files.agg(F.min("modified_micros"), F.max("modified_micros")).first()
+    micros = F.col("modified_micros")
+    first, last, newest = files.agg(F.min(micros), F.max(micros), F.max_by("path", F.struct(micros, "path"))).first()
+    if newest:
+        # A producer that has dropped a column shows in its latest file, not in the table's first.
+        check_columns(store.spark, re.sub(GLOB_CHARACTERS, r"\\\g<0>", newest), name)
     modified = F.unix_micros("_metadata.file_modification_time")
     yield read_table(store.spark, data_dir, name).where(modified.between(F.lit(first), F.lit(last)))
-    if first is not None:
+    if newest:
         store.append(TAKEN_FILES, files)
         store.commit()
 

@@ -44,6 +44,20 @@ def append_unseen_ids(store: Store, table: Table, batch: DataFrame, id_column: s
     return store.append(table, masks)
 
 
+def make_room_for(store: Store, table: Table, batch: DataFrame, id_column: str) -> None:
+    """Take the stored rows with the batch's ids out of a table, so that new ones can be appended instead.
+
+    An id must always fall in the same partition. Only partitions that lose a row are rewritten.
+    """
+    if not store.folders(table):
+        return
+    nearby = _stored_nearby(store, table, batch, [id_column]).select(id_column, table.partition_by)
+    superseded = stage(nearby.join(batch.select(id_column).distinct(), id_column, "left_semi"))
+    if touched := partitions_of(superseded, table):
+        kept = lookup(store.read(table, touched), superseded.select(id_column), id_column, "left_anti")
+        store.replace(table, kept, touched)
+
+
 def merge_into(store: Store, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Written:
     """Rewrite the partitions that ``changes`` touch as ``combine(stored rows and changes)``."""
     touched = []

@@ -94,14 +94,20 @@ def declared_schema(name: str) -> str:
 
 
 def checked_schema(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The table's declared schema, after making sure that the data has it. Extra columns are fine.
-
-    Without this check Spark would read a missing column as nulls, and reports would come out
-    wrong instead of failing. Spark looks at one file, or with ``spark.sql.parquet.mergeSchema`` at all.
-    """
+    """The table's declared schema, after making sure that the data has it."""
     path = table_path(data_dir, name)
     if not SharedPath(spark, path).exists():
         raise FileNotFoundError(f"no input at {path}")
+    check_columns(spark, path, name)
+    return declared_schema(name)
+
+
+def check_columns(spark: SparkSession, path: str, name: str) -> None:
+    """Raise :class:`SchemaError` unless a file or folder has the table's columns. Extra ones are fine.
+
+    Without this check Spark would read a missing column as nulls, and reports would come out
+    wrong instead of failing. Of a folder, Spark looks at one file.
+    """
     found = dict(spark.read.parquet(path).dtypes)
     problems = [
         f"{column} should be {sql_type} but is {found.get(column, 'missing')}"
@@ -110,7 +116,6 @@ def checked_schema(spark: SparkSession, data_dir: str, name: str) -> str:
     ]
     if problems:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
-    return declared_schema(name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -50,6 +50,23 @@ def test_a_late_event_rewrites_its_own_day_and_no_other(spark, deliver, output_d
     assert Store(spark, output_dir).used_folders("daily_usage")[1] == second_day
 
 
+def test_a_late_copy_rewrites_its_own_day_and_a_late_event_rewrites_none(spark, deliver, output_dir):
+    deliver("usage_log_load", usage_log=[event(1, "01-01"), event(2, "01-02")])
+    _, second_day = Store(spark, output_dir).used_folders("events")
+    loaded = deliver("usage_log_load", usage_log=[event(2, "01-02"), event(3, "01-01", received_ts=at("01-04"))])
+    assert [(row[0], row[-2]) for row in loaded] == [(1, 1), (2, 2), (3, 1)]
+    assert Store(spark, output_dir).unused_folders("events") == [second_day]
+
+
+def test_a_settlement_file_that_is_delivered_again_adds_no_rows(deliver):
+    # The lines are made up for the test.
+    texts = ["provider_ref,", "r1,2024-02-01,USD,1.00,0.10,", "cut"]
+    lines = [{"line_id": n, "file_name": "a.csv", "line": text} for n, text in enumerate(texts)]
+    loaded = deliver("settlement_file_load", settlement_lines=lines)
+    assert [row[1] for row in loaded] == ["header", "ok", "malformed"]
+    assert deliver("settlement_file_load", settlement_lines=lines) == loaded
+
+
 def test_a_late_event_joins_two_sessions_across_the_end_of_a_week(deliver):
     job = "stream_device_sessions"
     assert len(deliver(job, usage_log=[event(1, "01-07 23:40"), event(2, "01-08 00:40")])) == 2

@@ -15,8 +15,7 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.side_by_side import start_cases
 from tests.support.tables import add_file, write_tables
 
-BATCH_JOBS = ["account_plan_history", "account_state_merge", "daily_usage_refresh", "settlement_file_load"]
-LIVE_JOBS = [name for name in JOBS if name.startswith("stream_")]
+KEEPING_JOBS = [name for name, job in JOBS.items() if job.__module__.split(".")[-2] in ("loads", "streaming")]
 FEEDS = ["usage_log", "accounts", "account_changes", "payments", "settlement_lines"]
 DELIVERIES = 3
 
@@ -74,6 +73,6 @@ def runs(request, spark, tmp_path_factory):
         yield from start_cases(request, run)
 
 
-@pytest.mark.parametrize("name", [*BATCH_JOBS, *LIVE_JOBS])
+@pytest.mark.parametrize("name", KEEPING_JOBS)
 def test_job_survives_stops_replays_and_any_order_of_delivery(request, runs, name):
     runs[request.node.nodeid].result()

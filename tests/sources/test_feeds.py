@@ -1,12 +1,13 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallymill import settings
 from tallymill.sources.feeds import new_rows, take_feed
 from tallymill.sources.store import Store
-from tallymill.sources.tables import table_path
+from tallymill.sources.tables import SchemaError, table_path
 from tests.support.tables import account, add_file, at, write_tables
 
 SIX_DAYS = [(day, at(f"01-0{day} 23:59:59.999999")) for day in range(1, 7)]
@@ -63,6 +64,14 @@ def test_a_file_that_is_written_again_is_read_again(spark, tmp_path, output_dir)
         assert new_accounts(spark, str(tmp_path), output_dir) == ids
 
 
+def test_a_new_file_that_lacks_a_column_is_refused_whatever_its_name(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path / "raw", accounts=[account(1)])
+    table = table_path(data_dir, "accounts")
+    pq.write_table(pq.read_table(table).drop_columns("channel"), f"{table}/the next [100%].parquet")
+    with pytest.raises(SchemaError, match="channel should be string but is missing"):
+        new_accounts(spark, data_dir, output_dir)
+
+
 def test_files_stay_new_when_their_run_fails(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path / "raw", accounts=[account(1)])
     with pytest.raises(InterruptedError), new_rows(Store(spark, output_dir), data_dir, "accounts"):

@@ -30,7 +30,7 @@ def test_a_result_is_stored_with_its_options_and_can_be_looked_at(spark, awkward
 
 def test_a_job_that_keeps_tables_gets_a_folder_of_its_own(spark, awkward_dir, output_dir):
     assert main(["run", "usage_log_load", "--input", awkward_dir, "--output", output_dir]) == 0
-    assert list(Store(spark, f"{output_dir}/usage_log_load").tables) == ["events", "quarantined_events"]
+    assert list(Store(spark, f"{output_dir}/usage_log_load").tables) == ["events", "quarantined_events", "taken_files"]
 
 
 def test_check_fails_on_a_broken_rule_but_stores_the_report(spark, awkward_dir, output_dir, capsys):
