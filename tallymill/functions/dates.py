@@ -4,7 +4,7 @@
 shift the hour that daylight saving skips. Nothing here does, so results are the same everywhere.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -35,6 +35,11 @@ def month_number(time: Column | str) -> Column:
     return F.year(time) * 12 + F.month(time)
 
 
+def previous_month(key: str, month: str) -> WindowSpec:
+    """The window of a key's row for the calendar month before; unlike ``lag``, it never jumps a gap."""
+    return Window.partitionBy(key).orderBy(month_number(month)).rangeBetween(-1, -1)
+
+
 def midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")
 

@@ -74,6 +74,11 @@ def priced_payments(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
     return settled_payments(spark, data_dir, *columns).where(all_present("usd"))
 
 
+def priced_account_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The priced payments that are purchases by a signed-in account, with their ``account_id``."""
+    return priced_payments(spark, data_dir, "account_id").where((F.col("amount") > 0) & all_present("account_id"))
+
+
 def with_usd(payments: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Add ``usd``: ``amount`` at its currency's latest rate on the day it was paid, in whole cents.
 

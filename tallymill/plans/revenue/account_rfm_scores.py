@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import all_present
 from tallymill.functions.dates import day_of
 from tallymill.functions.numbers import money
 from tallymill.operators.ranks import with_standings
-from tallymill.plans.inputs import priced_payments
+from tallymill.plans.inputs import priced_account_purchases
 from tallymill.sources.scratch import stage
 
 BEST_SCORE = 5
@@ -22,8 +21,7 @@ def account_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per buyer, for choosing whom to address and how. ``recency_days`` counts back from the last
     purchase of any account; ``payment_count`` and ``spent_usd`` leave refunds out.
     """
-    payments = priced_payments(spark, data_dir, "account_id")
-    purchases = payments.where((F.col("amount") > 0) & all_present("account_id"))
+    purchases = priced_account_purchases(spark, data_dir)
     buyers = stage(
         purchases.groupBy("account_id").agg(
             F.unix_date(day_of(F.max("paid_ts"))).alias("last_day"),

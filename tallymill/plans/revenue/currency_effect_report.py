@@ -1,9 +1,9 @@
 """How much of revenue's change is only exchange rates."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import month_number, month_of
+from tallymill.functions.dates import month_of, previous_month
 from tallymill.functions.numbers import money, ratio
 from tallymill.plans.inputs import priced_payments
 
@@ -21,7 +21,7 @@ def currency_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(money(F.sum("amount")).alias("local_amount"), money(F.sum("usd")).alias("gross_usd"))
         .withColumn("mean_rate", ratio("gross_usd", "local_amount"))
     )
-    month_before = Window.partitionBy("currency").orderBy(month_number("month_start")).rangeBetween(-1, -1)
+    month_before = previous_month("currency", "month_start")
     amount, rate = F.col("local_amount"), F.col("mean_rate")
     amount_before, rate_before = (F.max(value).over(month_before) for value in (amount, rate))
     return months.withColumns(

@@ -20,13 +20,13 @@ def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     recover several attempts. ``unrecovered_amount`` is in the currency. Guests are left out, since
     their attempts cannot be linked.
     """
-    order = ["account_id", "product_id"]
-    is_failure = (F.col("status") == "failed") & (F.col("amount") > 0) & all_present(*order)
+    link = ["account_id", "product_id"]
+    is_failure = (F.col("status") == "failed") & (F.col("amount") > 0) & all_present(*link)
     payments = read_table(spark, data_dir, "payments")
     retried = as_of_join(
-        payments.where(is_failure).select(*order, "payment_id", "paid_ts", "amount", "currency"),
-        payments.where(is_purchase()).select(*order, "payment_id", "paid_ts").toDF(*order, "retry_id", "retry_ts"),
-        on=order,
+        payments.where(is_failure).select(*link, "payment_id", "paid_ts", "amount", "currency"),
+        payments.where(is_purchase()).select(*link, "payment_id", "paid_ts").toDF(*link, "retry_id", "retry_ts"),
+        on=link,
         fact_order=("paid_ts", "payment_id"),
         entry_order=("retry_ts", "retry_id"),
         forward=True,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import country
-from tallymill.functions.dates import month_number, month_of
+from tallymill.functions.dates import month_of, previous_month
 from tallymill.functions.numbers import money, ratio, sum_if, sums
 from tallymill.plans.inputs import settled_payments
 from tallymill.sources.store import publish
@@ -44,8 +44,7 @@ def monthly_revenue_report(spark: SparkSession, data_dir: str, output_dir: str |
         .withColumn("net_usd", money(F.col("gross_usd") + F.col("refund_usd")))
     )
     month_total = F.sum(net_usd).over(Window.partitionBy("month_start"))
-    month_before = Window.partitionBy("country").orderBy(month_number("month_start")).rangeBetween(-1, -1)
-    previous = F.sum(net_usd).over(month_before)
+    previous = F.sum(net_usd).over(previous_month("country", "month_start"))
     report = totals.withColumns(
         {"month_share": ratio(net_usd, month_total), "growth": ratio(net_usd - previous, F.abs(previous))}
     )

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import all_present
 from tallymill.functions.dates import days
 from tallymill.functions.numbers import ratio
 from tallymill.operators.ranges import count_in_ranges, sum_of_covering
-from tallymill.plans.inputs import priced_payments
+from tallymill.plans.inputs import priced_account_purchases
 from tallymill.plans.revenue.campaign_return_report import ATTRIBUTION_DAYS, campaign_touches
 from tallymill.sources.scratch import stage
 from tallymill.sources.tables import read_table
@@ -24,8 +23,8 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     visits, and the assisting ones got some credit. A purchase without any goes to no campaign.
     """
     touches = stage(campaign_touches(read_table(spark, data_dir, "usage_log")).distinct())
-    payments = priced_payments(spark, data_dir, "account_id").where((F.col("amount") > 0) & all_present("account_id"))
-    lead_ups = payments.select(
+    purchases = priced_account_purchases(spark, data_dir)
+    lead_ups = purchases.select(
         "account_id",
         "payment_id",
         "usd",

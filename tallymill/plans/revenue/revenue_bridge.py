@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import all_present, overall
+from tallymill.functions.columns import overall
 from tallymill.functions.dates import month_of
 from tallymill.functions.numbers import money, ratio, sum_if, sums
-from tallymill.plans.inputs import priced_payments
+from tallymill.plans.inputs import priced_account_purchases
 from tallymill.sources.scratch import checkpoint
 
 STEPS = ["previous_usd", "new_usd", "returned_usd", "grown_usd", "shrunk_usd", "lost_usd", "current_usd"]
@@ -19,8 +19,8 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     ``net_retention`` is what last month's buyers spent this month over what they spent then. Guests
     and refunds are left out. A month has a row if it or the one before had purchases.
     """
-    payments = priced_payments(spark, data_dir, "account_id").where((F.col("amount") > 0) & all_present("account_id"))
-    spend = payments.groupBy("account_id", month_of("paid_ts").alias("month_start")).agg(*sums("usd"))
+    purchases = priced_account_purchases(spark, data_dir)
+    spend = purchases.groupBy("account_id", month_of("paid_ts").alias("month_start")).agg(*sums("usd"))
 
     usd, before, timeline = F.col("usd"), F.col("before"), Window.partitionBy("account_id").orderBy("month_start")
     last_bought = F.lag("month_start").over(timeline)

@@ -19,6 +19,10 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def holds(self, full_uri: str) -> bool:
+        """Whether a URI, written with its scheme, is this folder or lies below it."""
+        return f"{full_uri}/".startswith(f"{self._files.makeQualified(self._path).toString().rstrip('/')}/")
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of this folder's entries that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]

@@ -20,12 +20,11 @@ _stages_of_block: ContextVar[list["_StageFolder"]] = ContextVar("stages_of_block
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may go without."""
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        root = _local_folder().name
-    if not context.getCheckpointDir():
+    named, in_use = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+    if not (named or in_use or context.master.startswith("local")):
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    root = named or in_use or _local_folder().name
+    if not (in_use and SharedPath(spark, root).holds(in_use)):
         context.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -11,8 +11,9 @@ def folder_of(staged) -> Path:
     return Path(urlparse(staged.inputFiles()[0]).path).parent
 
 
-def test_stages_and_checkpoints_lie_in_the_clusters_shared_folder(spark):
+def test_stages_and_checkpoints_lie_in_the_clusters_shared_folder(spark, tmp_path):
     shared = spark.conf.get(CHECKPOINT_DIR)
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
     assert folder_of(stage(spark.range(3))).is_relative_to(shared)
     assert shared in spark.sparkContext.getCheckpointDir()
 
