@@ -38,12 +38,12 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create(self, text: str) -> None:
-        """Make the file appear with all of its text at once. Never replaces an existing file."""
+    def create(self, content: str | bytes) -> None:
+        """Make the file appear with all of its content at once. Fails if the file is there already."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
