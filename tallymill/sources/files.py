@@ -1,6 +1,7 @@
 """Small files and folder listings on whatever file system Spark is configured for."""
 
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,11 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def full_uri(self) -> str:
+        """The path with its scheme, as other file system clients need it."""
+        uri = self._files.makeQualified(self._path).toUri()
+        return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{quote(uri.getPath())}"
+
     def holds(self, full_uri: str) -> bool:
         """Whether a URI, written with its scheme, is this folder or lies below it."""
         return f"{full_uri}/".startswith(f"{self._files.makeQualified(self._path).toString().rstrip('/')}/")
