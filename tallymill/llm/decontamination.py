@@ -75,7 +75,7 @@ def find_contamination(
     window: int = 8,
     min_words: int = 13,
     min_item_words: int = 5,
-    min_consistency: float = 0.8,
+    max_coincidences: int = 1,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -84,8 +84,8 @@ def find_contamination(
     A document holds a ``benchmark`` item (``item_id``, ``text``) if consistent alignments of
     ``window`` symbols or more cover ``min_words`` of the item, or all of a shorter one. Case and
     punctuation do not matter. ``matched_words`` is the best such cover, and ``reparameterised``
-    tells that some slot has another value. An alignment is consistent if at least
-    ``min_consistency`` of its slots contradict no other.
+    tells that some slot has another value. An alignment is consistent if its names map one to one,
+    and equal numbers or units of the item stay equal in all but ``max_coincidences`` cases.
 
     Items of fewer than ``min_item_words`` words, null ones included, cannot be told from ordinary
     prose and match nothing; neither do template windows that are mostly placeholders. Equal items
@@ -100,7 +100,7 @@ def find_contamination(
 
     found = _document_windows(texts, known, widths).selectExpr("doc", "hash", "place AS at", "slots.value AS fillers")
     hits = lookup(found, item_windows, "hash", "inner", known_bytes=window_count * row_bytes(10 + 3 * window))
-    held = _held_items(hits, min_words, min_consistency)
+    held = _held_items(hits, min_words, max_coincidences)
     verdicts = held.groupBy("doc").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.max("matched_words").cast("bigint").alias("matched_words"),
@@ -116,7 +116,7 @@ def find_contamination(
     )
 
 
-def _held_items(hits: DataFrame, min_words: int, min_consistency: float) -> DataFrame:
+def _held_items(hits: DataFrame, min_words: int, max_coincidences: int) -> DataFrame:
     """The pairs of document and item whose consistent alignments cover enough. An item's length bounds each list."""
 
     def united(lists: Column) -> Column:
@@ -134,8 +134,9 @@ def _held_items(hits: DataFrame, min_words: int, min_consistency: float) -> Data
     words = F.sequence("first", F.col("end") - 1)
     alignments = alignments.agg(united(words).alias("words"), united(filled).alias("slots"))
     names = F.filter("slots", lambda slot: slot.kind == Slot.NAME.value)
-    agreeing = F.size("slots") - conflicts(F.col("slots"), "value") - conflicts(names, "filler")
-    covers = alignments.where(agreeing >= min_consistency * F.size("slots")).groupBy(pair).agg(
+    one_to_one = conflicts(names, "value") + conflicts(names, "filler") == 0
+    consistent = alignments.where(one_to_one & (conflicts(F.col("slots"), "value") <= max_coincidences))
+    covers = consistent.groupBy(pair).agg(
         F.size(united(F.col("words"))).alias("matched_words"),
         F.bool_or(F.exists("slots", lambda slot: slot.value != slot.filler)).alias("reparameterised"),
     )
@@ -201,8 +202,8 @@ def _windows_at(view: View, places: np.ndarray, hashes: np.ndarray, width: int)
 
 
 def _views(texts: pa.Array) -> tuple[View, View]:
-    """The texts word for word, and as templates in which a run of one kind of slot is one placeholder."""
-    words, bounds = _words(texts)
+    """The texts word for word, and as templates in which a name or number of several words is one slot."""
+    words, bounds, follows_pause = _words(texts)
     distinct, numbers = words.dictionary, words.indices.to_numpy()
     lowered = pc.utf8_lower(pc.utf8_upper(pc.replace_substring(distinct, "ß", "ss")))
     singular = pc.utf8_rtrim(lowered, "s")
@@ -217,7 +218,7 @@ def _views(texts: pa.Array) -> tuple[View, View]:
     kinds, values = kinds.take(numbers), hash_slices(data, edges[:-1], edges[1:]).take(numbers)
     verbatim = View(Ragged(values, bounds), np.zeros_like(kinds), values, np.arange(len(values) + 1))
 
-    is_head = np.append(first_of_runs(kinds) | (kinds == Slot.NONE.value), True)
+    is_head = np.append(first_of_runs(kinds) | (kinds == Slot.NONE.value) | follows_pause, True)
     is_head[bounds] = True
     word_edges = np.flatnonzero(is_head)
     kinds = kinds.take(word_edges[:-1])
@@ -232,8 +233,8 @@ def _is_in(words: pa.Array, listed: list[str]) -> pa.Array:
     return pc.is_in(words, pa.array(listed, words.type))
 
 
-def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The runs of letters and the numbers of all texts, and where each text's begin."""
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """The words and numbers of all texts, where each text's begin, and which follow more than one other character."""
     data = between_spaces(texts)
     points, byte_places = code_points(data)
     chars = _char_table().take(points.values)
@@ -243,7 +244,8 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     edges = np.flatnonzero(np.append(first_of_runs(chars) | (chars == Char.IDEOGRAPH.value), True))
     word_runs = np.flatnonzero(chars.take(edges[:-1]))
     words = Ragged(data.values, byte_places.take(edges)).to_binary().take(word_runs).view(pa.large_string())
-    return words.dictionary_encode(), np.searchsorted(edges.take(word_runs), points.bounds)
+    starts = edges.take(word_runs)
+    return words.dictionary_encode(), np.searchsorted(starts, points.bounds), starts - edges.take(word_runs - 1) > 1
 
 
 @cache
