@@ -8,6 +8,7 @@ from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -51,8 +52,8 @@ class Codec:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
-        pairs[NO_TOKEN << 32 | NO_TOKEN] = NO_TOKEN
-        self._pairs, self._pair_ranks = np.array(sorted(pairs.items())).T.copy()
+        # The index answers -1 for an unknown pair, which picks the last rank.
+        self._pairs, self._pair_ranks = pd.Index(list(pairs), np.int64), np.array([*pairs.values(), NO_TOKEN])
 
     def encode(self, texts: pa.Array) -> Pieces:
         data = utf8_bytes(texts)
@@ -112,9 +113,7 @@ class Codec:
         unfinished, changed = gaps[:-1], places[:-1]
         while len(unfinished):
             pairs = ids[changed] << 32 | ids[after[changed]]
-            entries = np.searchsorted(self._pairs, pairs)
-            ranks = np.where(self._pairs[entries] == pairs, self._pair_ranks[entries], NO_TOKEN)
-            merges[changed] = ranks << 32 | changed
+            merges[changed] = self._pair_ranks[self._pairs.get_indexer(pairs)] << 32 | changed
             best = np.minimum.reduceat(merges, unfinished)
             can_merge = best < NO_TOKEN << 32
             unfinished, left = unfinished[can_merge], best[can_merge] & 0xFFFFFFFF
