@@ -1,8 +1,8 @@
 """Recompression of word sequences, after Jeż, "Recompression: a simple and powerful technique for word equations".
 
-Some rounds replace each run of one symbol by a new symbol. The others divide all symbols into left
+Some phases replace each run of one symbol by a new symbol. The others divide all symbols into left
 and right ones and replace each left-right pair. A symbol's name is a hash of what it replaces, and
-its side is a hash of its name and the round. Names are thus global without any dictionary, and equal
+its side is a hash of its name and the phase. Names are thus global without any dictionary, and equal
 passages get the same symbols in every task, except near their two ends.
 """
 
@@ -14,8 +14,8 @@ import numpy as np
 
 from tallymill.llm.arrays import Ragged, combine, first_of_runs
 
-# A round of runs makes the outermost symbols of a passage depend on its surroundings, so they are kept rare.
-ROUNDS_PER_RUN_ROUND = 6
+# A phase of runs makes the outermost symbols of a passage depend on its surroundings, so they are kept rare.
+PHASES_PER_RUN_PHASE = 6
 
 
 class Symbols(NamedTuple):
@@ -29,11 +29,11 @@ class Symbols(NamedTuple):
         return Symbols(*(field.take(places) for field in self))
 
 
-class Round(NamedTuple):
-    """The symbols before and after a round; ``new`` lists the places in ``after`` that it named.
+class Phase(NamedTuple):
+    """The symbols before and after a phase; ``new`` lists the places in ``after`` that it named.
 
     For each symbol before it, ``is_head`` tells whether a symbol after it starts there, and
-    ``is_right`` gives its side. In a round of runs there are no sides.
+    ``is_right`` gives its side. In a phase of runs there are no sides.
     """
 
     before: Symbols
@@ -43,7 +43,7 @@ class Round(NamedTuple):
     is_right: np.ndarray | None
 
 
-def rounds(words: Ragged) -> Iterator[Round]:
+def phases(words: Ragged) -> Iterator[Phase]:
     """Recompress texts of word hashes until each is one symbol."""
     edges = np.arange(len(words.values) + 1)
     symbols = Symbols(words.values, edges[:-1], edges[1:])
@@ -52,7 +52,7 @@ def rounds(words: Ragged) -> Iterator[Round]:
     for number in count():
         if opens_text.all():
             return
-        if number % ROUNDS_PER_RUN_ROUND == 0:
+        if number % PHASES_PER_RUN_PHASE == 0:
             is_right, is_head = None, first_of_runs(symbols.names) | opens_text
         else:
             odd_factor = combine(np.array([number], np.uint64), np.uint64(0)) | np.uint64(1)
@@ -66,13 +66,13 @@ def rounds(words: Ragged) -> Iterator[Round]:
         names[new] = combine(names[new], rest)
         edges, opens_text = edges.take(heads), opens_text.take(heads[:-1])
         before, symbols = symbols, Symbols(names, edges[:-1], edges[1:])
-        yield Round(before, symbols, new, is_head, is_right)
+        yield Phase(before, symbols, new, is_head, is_right)
 
 
 def long_symbols(words: Ragged, min_words: int) -> Symbols:
-    """The symbols of all rounds that stand for at least ``min_words`` words."""
+    """The symbols of all phases that stand for at least ``min_words`` words."""
     found = [Symbols(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
-    for step in rounds(words):
+    for step in phases(words):
         named = step.after.take(step.new)
         found.append(named.take(np.flatnonzero(named.ends - named.starts >= min_words)))
     return Symbols(*map(np.concatenate, zip(*found)))
@@ -81,12 +81,12 @@ def long_symbols(words: Ragged, min_words: int) -> Symbols:
 def top_interior_symbols(words: Ragged, starts: np.ndarray, width: int) -> Symbols:
     """For the window of ``width`` words at each start, the highest symbol that it has in any surroundings.
 
-    Each round strips from a window the outer symbols that could join something outside it. The first
+    Each phase strips from a window the outer symbols that could join something outside it. The first
     of the last symbols left depends only on the window's words, as does its place among them.
     """
     top = Symbols(np.empty(len(starts), np.uint64), np.empty_like(starts), np.empty_like(starts))
     windows, first, last = np.arange(len(starts)), starts, starts + width - 1
-    for step in rounds(words):
+    for step in phases(words):
         if not len(windows):
             break
         parents = np.cumsum(step.is_head) - 1

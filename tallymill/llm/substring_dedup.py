@@ -1,6 +1,6 @@
 """Removing passages that an earlier document already holds, found through recompression symbols.
 
-Three Spark rounds match ever smaller symbols across the corpus, each on what the last left open:
+Three Spark passes match ever smaller symbols across the corpus, each on what the last left open:
 
 1. High symbols, of several windows' length. One that an earlier document shares proves a long
    repeat, and all windows in it are settled.
@@ -35,7 +35,7 @@ from tallymill.llm.tasks import Columns, add_columns, slices
 WINDOWS_PER_HIGH_SYMBOL = 4
 TYPICAL_WORD_BYTES = 6
 
-# A false match of interior symbols only sends a few more windows to the last round, so 48 bits are enough.
+# A false match of interior symbols only sends a few more windows to the last pass, so 48 bits are enough.
 INTERIOR_NAME_SHIFT = np.uint64(16)
 
 RESULT = "kept_text string, n_words bigint, n_removed bigint, removed array<struct<start:int,end:int>>"
@@ -64,7 +64,7 @@ def remove_repeats(
         F.struct(*other_columns(documents, text_column)).alias("others"),
     )
     words = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TYPICAL_WORD_BYTES
-    # Every round takes these rows whole. Spark then sees the same shuffle beneath all, and moves the texts once.
+    # Every pass takes these rows whole. Spark then sees the same shuffle beneath all, and moves the texts once.
     homed = rows.withColumn("home", F.coalesce("owner", F.xxhash64("text"))).repartition("home")
     texts = homed.withColumn("version", F.dense_rank().over(Window.partitionBy("home").orderBy("owner", "text")))
 
@@ -82,7 +82,7 @@ def remove_repeats(
 
 
 def _shared(texts: DataFrame, name_spans: Callable, window: int, expected: int, with_first: bool) -> DataFrame:
-    """One round: per ``home``, the ``spans`` whose names are matched in another document."""
+    """One pass: per ``home``, the ``spans`` whose names are matched in another document."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for part in slices(batches):
@@ -95,7 +95,7 @@ def _shared(texts: DataFrame, name_spans: Callable, window: int, expected: int,
 
 
 def _with_spans(texts: DataFrame, *found: DataFrame) -> DataFrame:
-    """Each text with the ``spans`` that some rounds found in it."""
+    """Each text with the ``spans`` that some passes found in it."""
     names, joined = [f"spans_{number}" for number in range(len(found))], texts
     for name, spans in zip(names, found):
         joined = joined.join(spans.withColumnRenamed("spans", name).hint("merge"), "home", "left")

@@ -82,7 +82,7 @@ def test_layout_and_clashing_columns_survive(spark):
     assert tuple(rows[1]) == (1, texts[1], 7, 8, 9, "one\n\ntwo  three\n", 6, 3, [(1, 4)])
 
 
-def test_all_rounds_share_one_shuffle_of_the_texts(spark, sample_dir, capsys):
+def test_all_passes_share_one_shuffle_of_the_texts(spark, sample_dir, capsys):
     result = remove_repeats(spark.read.parquet(f"{sample_dir}/documents.parquet")).select("doc_id", "n_removed")
     result.collect()
     result.explain()
