@@ -170,8 +170,9 @@ def _shared_postings(described: DataFrame, min_percent: int, expected: int) -> D
             )
 
     groups = described.groupBy("size", "prefix").agg(F.min("doc").alias("group"))
+    in_order = groups.sortWithinPartitions("group", "size", "prefix")
     reach = F.expr(f"{100 + min_percent}L * (length - start) DIV {min_percent} - length")
-    shared = matched_occurrences(groups, prefix_shingles, expected, with_first=True)
+    shared = matched_occurrences(in_order, prefix_shingles, expected, with_first=True)
     return shared.select("name", "owner", "length", reach).toDF("shingle", "group", "size", "reach")
 
 

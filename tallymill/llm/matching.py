@@ -51,6 +51,9 @@ def matched_occurrences(
 
     ``with_first`` adds those of that smallest owner. ``expected``, about how many occurrences
     there are, sizes the buckets. Returns ``name``, ``owner``, ``version``, ``start`` and ``length``.
+
+    Each partition of ``rows`` must be sorted. Where an occurrence is sent depends on those that are
+    matched with it, so a task that is run again after a loss has to see its rows in the same order.
     """
     buckets = max(settings.share_count(rows.sparkSession), -(-expected // OCCURRENCES_IN_MEMORY))
 
