@@ -29,7 +29,7 @@ from tallymill.llm.matching import byte_planes, matched_occurrences, occurrences
 from tallymill.llm.tables import column, filter_by_ids
 from tallymill.llm.tasks import Columns, add_columns, map_batches, map_groups, slices
 from tallymill.operators.components import connected_components
-from tallymill.sources.scratch import stage
+from tallymill.sources.scratch import checkpoint, short_lived_stages, stage
 
 COUNTER = np.dtype("<u4")
 COUNTER_STRIPES = 64
@@ -61,8 +61,14 @@ def near_duplicate_components(
     if not 0 < min_percent <= 100 or shingle_words < 1 or counters < COUNTER_STRIPES or counters & (counters - 1):
         raise ValueError("Expected a percentage, at least one word, and a power of two of at least 64 counters")
     texts = documents.select(column(id_column).cast("bigint"), column(text_column).cast("string")).toDF("doc", "text")
+    with short_lived_stages():
+        found = checkpoint(_components(texts, shingle_words, min_percent, counters))
+    return found.toDF(id_column, "n_shingles", "component_id", "n_rows")
+
+
+def _components(texts: DataFrame, shingle_words: int, min_percent: int, counters: int) -> DataFrame:
     counts = _count_shingles(texts, shingle_words, counters)
-    shared_counts = documents.sparkSession.sparkContext.broadcast(counts)
+    shared_counts = texts.sparkSession.sparkContext.broadcast(counts)
     described = stage(_describe(texts, shared_counts, shingle_words, min_percent))
     shared_counts.unpersist()
 
@@ -83,9 +89,7 @@ def near_duplicate_components(
         components = connected_components(last_links.union(components), "left", "right")
 
     sizes = described.groupBy("doc").agg(F.max("size").alias("n_shingles"), F.count("*").alias("n_rows"))
-    return _with_component(sizes, "doc", components).select(
-        F.col("doc").alias(id_column), "n_shingles", F.col("component").alias("component_id"), "n_rows"
-    )
+    return _with_component(sizes, "doc", components).select("doc", "n_shingles", "component", "n_rows")
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:

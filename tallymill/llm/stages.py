@@ -13,7 +13,6 @@ from tallymill.llm.jaccard_join import near_duplicate_components
 from tallymill.llm.language_id import UNDETERMINED, identify_languages, learn_languages
 from tallymill.llm.substring_dedup import remove_repeats
 from tallymill.llm.tables import filter_by_ids, other_columns, read_corpus_table
-from tallymill.sources.scratch import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str, min_score: float = 0.25) -> DataFrame:
@@ -35,7 +34,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     Documents without words are alike with nothing and stay, as do rows without an id. Of rows that
     repeat both id and text, one stays.
     """
-    groups = stage(near_duplicate_components(docs).where(F.col("doc_id").isNotNull()))
+    groups = near_duplicate_components(docs).where(F.col("doc_id").isNotNull())
     is_first, is_repeated = F.col("doc_id") == F.col("component_id"), F.col("n_rows") > 1
     single = filter_by_ids(docs, groups.where(~is_first | is_repeated).select("doc_id"), "left_anti")
     repeated = groups.where(is_first & is_repeated).select("doc_id")
