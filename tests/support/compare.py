@@ -16,7 +16,7 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in COLUMNS:
         path = Path(table_path(data_dir, name))
-        files = path / "*.parquet" if path.is_dir() else path
+        files = path / "**" / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return connection
 

@@ -31,9 +31,9 @@ def write_tables(folder: Path, files: int = 1, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def add_file(folder: Path | str, name: str, rows: list[dict]) -> Path:
+def add_file(folder: Path | str, name: str, rows: list[dict], subfolder: str = "") -> Path:
     """Deliver one more file to a table."""
-    table = Path(table_path(folder, name))
+    table = Path(table_path(folder, name), subfolder)
     table.mkdir(parents=True, exist_ok=True)
     schema = pa.schema({column: ARROW_TYPES[sql_type] for column, sql_type in COLUMNS[name].items()})
     file = table / f"part-{len(list(table.iterdir())):03}.parquet"
@@ -63,3 +63,11 @@ def account(account_id: int, time: str = "01-01", **columns) -> dict:
 def change(change_id: int, time: str, plan_name: str | None = None, op: str = "upsert", **columns) -> dict:
     usual = {"changed_ts": at(time), "received_ts": at(time), "account_id": 1}
     return {"change_id": change_id, "op": op, "plan_name": plan_name} | usual | columns
+
+
+def exposures(experiment: str, **accounts_of_arm: list) -> list[dict]:
+    shown = [(arm, account_id) for arm, account_ids in accounts_of_arm.items() for account_id in account_ids]
+    return [
+        {"exposure_id": n, "exposed_ts": at("02-01"), "account_id": account_id, "experiment": experiment, "arm": arm}
+        for n, (arm, account_id) in enumerate(shown)
+    ]
