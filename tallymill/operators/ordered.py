@@ -54,6 +54,22 @@ class Scan:
         return within + or_zero(carried) if self.additive else F.coalesce(within, carried)
 
 
+class _Minimum(Scan):
+    def over(self, value: Column | str, keys: Sequence[str], order: Sequence[str]) -> Column:
+        return F.min(value).over(Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+
+    def of_slice(self, order: Sequence[str]) -> Column:
+        return F.min(self.value)
+
+    def combine(self, within: Column, carried: Column) -> Column:
+        return F.least(within, carried)
+
+
+def min_before(value: Column | str) -> Scan:
+    """The least ``value`` of the earlier rows; null for the first row."""
+    return _Minimum(value)
+
+
 def sum_before(value: Column | str) -> Scan:
     """The sum of ``value`` over the earlier rows; 0 for the first row."""
     return Scan(value, additive=True)
@@ -80,8 +96,27 @@ def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
     Without keys the whole table is one group. Rows may tie in ``order`` if it does not matter which
     comes first, as with copies; a crowd of them is sliced like any other.
     """
-    columns, rows = rows.columns, stage(rows).withColumn(TIE, staged_row_number())
-    cuts = choose_cuts(rows, keys, [*order, TIE])
+    timeline = Timeline(rows, keys, order)
+    return timeline.scan(timeline.rows, **scans).drop(TIE)
+
+
+class Timeline:
+    """``rows`` stored and cut once, for scans that build on the results of earlier ones."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self.rows = stage(rows).withColumn(TIE, staged_row_number())
+        self._keys, self._order = keys, order
+        self._cuts = choose_cuts(self.rows, keys, [*order, TIE])
+
+    def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
+        """:func:`scan_in_order` for any of the timeline's rows, which may have gained columns."""
+        return _scan_slices(rows, self._keys, self._order, self._cuts, scans)
+
+
+def _scan_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: "Cuts | None", scans: dict[str, Scan]
+) -> DataFrame:
+    columns = rows.columns
     if cuts is None:
         return rows.select(*columns, *(scan.over(scan.value, keys, order).alias(name) for name, scan in scans.items()))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import all_present
 from tallymill.functions.numbers import money
-from tallymill.operators.ordered import last_before, scan_in_order, sum_before
+from tallymill.operators.ordered import Timeline, last_before, min_before, sum_before
 from tallymill.plans.inputs import distinct_payments, is_settled
 from tallymill.sources.tables import read_table
 
@@ -17,20 +17,22 @@ def refund_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``refundable`` is the earlier purchases less the earlier refunds, and ``purchase_id`` the latest
     of those purchases. The verdict is ``no_purchase`` without one, ``exceeds`` if more was paid back
-    than was refundable, and otherwise ``covered``. Guests' refunds cannot be traced and are left out.
+    than was refundable, and otherwise ``covered``. The balance never falls below zero, so an uncovered
+    refund is flagged once and does not count against later ones. Guests' refunds cannot be traced and
+    are left out.
     """
     amount = F.col("amount")
     payments = read_table(spark, data_dir, "payments").where(is_settled() & all_present(*SAME_GOODS) & (amount != 0))
-    traced = scan_in_order(
-        distinct_payments(payments, *SAME_GOODS, "paid_ts", amount),
-        SAME_GOODS,
-        ["paid_ts", "payment_id"],
-        purchase_id=last_before(F.when(amount > 0, F.col("payment_id"))),
-        refundable=sum_before(amount),
-    )
+    distinct = distinct_payments(payments, *SAME_GOODS, "paid_ts", amount)
+    timeline = Timeline(distinct, SAME_GOODS, ["paid_ts", "payment_id"])
+    purchase_id = last_before(F.when(amount > 0, F.col("payment_id")))
+    summed = timeline.scan(timeline.rows, purchase_id=purchase_id, net=sum_before(amount))
+    # A sum that is held at zero from below is the plain sum less the lowest that it has been.
+    refundable = money(F.col("net") - F.least("net", "lowest"))
+    traced = timeline.scan(summed, lowest=min_before("net")).withColumn("refundable", refundable)
     verdict = (
         F.when(F.col("purchase_id").isNull(), "no_purchase")
         .when(-amount > F.col("refundable"), "exceeds")
         .otherwise("covered")
     )
-    return traced.where(amount < 0).withColumns({"refundable": money("refundable"), "verdict": verdict})
+    return traced.where(amount < 0).select(*distinct.columns, "purchase_id", "refundable", verdict.alias("verdict"))

@@ -1,6 +1,7 @@
 SELECT r.payment_id, r.account_id, r.product_id, r.currency, r.paid_ts, r.amount,
        last(e.payment_id ORDER BY e.paid_ts, e.payment_id) FILTER (e.amount > 0) AS purchase_id,
-       coalesce(sum(e.amount), 0)::DECIMAL(24, 2) AS refundable,
+       list_reduce(list(coalesce(e.amount, 0)::DECIMAL(24, 2) ORDER BY e.paid_ts, e.payment_id),
+                   lambda balance, paid: greatest(balance + paid, 0), 0::DECIMAL(24, 2))::DECIMAL(24, 2) AS refundable,
        CASE WHEN purchase_id IS NULL THEN 'no_purchase' WHEN -r.amount > refundable THEN 'exceeds' ELSE 'covered' END
            AS verdict
 FROM settled_payments r

@@ -10,8 +10,8 @@ from tallymill.operators.distinct import count_distinct_ids
 from tallymill.operators.ordered import last_before, scan_in_order
 from tallymill.plans.inputs import timely_log
 
-# Numbers joined by points, each small enough for a bigint.
-VERSION_PATTERN = r"\A[0-9]{1,18}+(?:\.[0-9]{1,18}+)*+\z"
+# The first numbers joined by points, and the hyphen or letter after them that marks a pre-release.
+VERSION_PATTERN = r"([0-9]++(?:\.[0-9]++)*+)([-A-Za-z]?)"
 
 SIGNIFICANT_SCORE = 3
 
@@ -19,9 +19,10 @@ SIGNIFICANT_SCORE = 3
 def app_release_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each platform's app versions whether they fail more or less often than the one before.
 
-    Versions are ordered by their numbers, so 4.10 follows 4.9; one that is not made of numbers is
-    left out. The verdict is ``worse`` or ``better`` if the two error rates lie more than three
-    standard errors apart, ``first`` for a platform's lowest version, and otherwise ``same``.
+    Versions are ordered by their numbers, a pre-release before its release, and then as text: 4.9,
+    4.10-rc1, 4.10, v4.11. The verdict is ``worse`` or ``better`` if the two error rates lie more than
+    three standard errors apart, ``first`` for a platform's lowest version, and otherwise ``same``. A
+    version without a digit, null included, gets its counts and rate and the verdict ``unordered``.
     """
     events = timely_log(spark, data_dir).select(
         "event_id",
@@ -32,7 +33,6 @@ def app_release_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     releases = (
         count_distinct_ids(events, ["platform", "app_version", "day", "is_error"], events="event_id")
-        .where(F.col("app_version").rlike(VERSION_PATTERN))
         .groupBy("platform", "app_version")
         .agg(
             F.min("day").alias("first_day"),
@@ -40,13 +40,14 @@ def app_release_health(spark: SparkSession, data_dir: str) -> DataFrame:
             sum_if("is_error", "events").alias("error_count"),
         )
     )
-    numbered = releases.withColumn("numbers", F.split("app_version", r"\.").cast("array<bigint>"))
-    one_before = last_before(F.struct("app_version", "event_count", "error_count"))
-    compared = scan_in_order(numbered, ["platform"], ["numbers", "app_version"], previous=one_before)
+    one_before = last_before(F.when(F.col("is_ordered"), F.struct("app_version", "event_count", "error_count")))
+    order = ["numbers", "is_release", "app_version"]
+    compared = scan_in_order(releases.withColumns(_version_order()), ["platform"], order, previous=one_before)
 
     score = _standard_score(F.struct("event_count", "error_count"), F.col("previous"))
     verdict = (
-        F.when(F.col("previous").isNull(), "first")
+        F.when(~F.col("is_ordered"), "unordered")
+        .when(F.col("previous").isNull(), "first")
         .when(score > SIGNIFICANT_SCORE, "worse")
         .when(score < -SIGNIFICANT_SCORE, "better")
         .otherwise("same")
@@ -60,6 +61,17 @@ def app_release_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _version_order() -> dict[str, Column]:
+    """Numbers compare by their length and then their digits, so that none is too long."""
+    digits, mark = (F.regexp_extract(F.concat_ws("", "app_version"), VERSION_PATTERN, group) for group in (1, 2))
+    numbers = F.transform(F.split(digits, r"\."), lambda number: F.ltrim(number, F.lit("0")))
+    return {
+        "is_ordered": digits != "",
+        "numbers": F.transform(numbers, lambda number: F.struct(F.length(number), number.alias("digits"))),
+        "is_release": mark == "",
+    }
+
+
 def _standard_score(new: Column, old: Column) -> Column:
     """The two-proportion z statistic; null if the two have only errors or none."""
     pooled = (new["error_count"] + old["error_count"]) / (new["event_count"] + old["event_count"])

@@ -8,7 +8,7 @@ import pytest
 
 from tallymill.catalog import JOBS
 from tests.support.compare import rows_of
-from tests.support.tables import account, at, event, payment, write_tables
+from tests.support.tables import account, at, event, exposures, payment, write_tables
 
 
 @pytest.fixture
@@ -17,14 +17,6 @@ def run(spark, tmp_path):
     return lambda job, columns, **tables: rows_of(JOBS[job](spark, write_tables(tmp_path, **tables)).select(columns))
 
 
-def exposures(experiment, **accounts_of_arm):
-    shown = [(arm, account_id) for arm, account_ids in accounts_of_arm.items() for account_id in account_ids]
-    return [
-        {"exposure_id": n, "exposed_ts": at("02-01"), "account_id": account_id, "experiment": experiment, "arm": arm}
-        for n, (arm, account_id) in enumerate(shown)
-    ]
-
-
 def test_a_rate_carries_over_gaps_and_half_cents_round_away_from_zero(run):
     rates = [(date(2024, 1, 31), Decimal("0.5")), (date(2024, 2, 2), None)]
     fx_rates = [{"currency": "EUR", "rate_date": day, "usd_rate": rate} for day, rate in rates]
@@ -82,7 +74,12 @@ def test_refunds_are_checked_against_what_is_left_to_refund(run):
     amounts = ["-5.00", "35.00", "-20.00", "-20.00"]
     payments = [payment(n, f"01-0{n + 1}", amount, product_id=1) for n, amount in enumerate(amounts)]
     verdicts = run("refund_audit", ["payment_id", "refundable", "verdict"], payments=payments)
-    assert verdicts == [(0, 0, "no_purchase"), (2, 30, "covered"), (3, 10, "exceeds")]
+    assert verdicts == [(0, 0, "no_purchase"), (2, 35, "covered"), (3, 15, "exceeds")]
+
+
+def test_an_uncovered_refund_does_not_count_against_later_ones(run):
+    payments = [payment(n, f"01-0{n + 1}", amount, product_id=1) for n, amount in enumerate(["-35", "35", "-35"])]
+    assert run("refund_audit", ["payment_id", "verdict"], payments=payments) == [(0, "no_purchase"), (2, "covered")]
 
 
 def test_a_second_charge_is_listed_and_a_second_delivery_is_not(run):
@@ -112,11 +109,11 @@ def test_a_head_start_before_the_experiment_is_not_taken_for_its_effect(run):
 
 
 def test_a_release_is_compared_with_the_one_before_it_by_number(run):
-    errors, ids = {"4.9": 2, "4.10": 30, "4.11": 28, "5": 1, "beta": 99}, count()
+    errors, ids = {"4.9": 2, "4.10-rc1": 100, "4.10": 30, "v4.11": 28, "9" * 30: 1, "beta": 99, None: 0}, count()
     log = [
         event(next(ids), "01-01", "error" if n < errors[version] else "search", client={"app_version": version})
         for version in errors
         for n in range(100)
     ]
     verdicts = dict(run("app_release_health", ["app_version", "verdict"], usage_log=log))
-    assert verdicts == {"4.9": "first", "4.10": "worse", "4.11": "same", "5": "better"}
+    assert verdicts == dict(zip(errors, ["first", "worse", "better", "same", "better", "unordered", "unordered"]))

@@ -10,6 +10,7 @@ from tallymill.operators.ordered import (
     choose_cuts,
     first_after,
     last_before,
+    min_before,
     scan_in_order,
     sum_after,
     sum_before,
@@ -17,6 +18,7 @@ from tallymill.operators.ordered import (
 from tests.support.compare import assert_same_rows, rows_of
 
 SCANS = {"a": sum_before("value"), "b": sum_after("value"), "c": last_before("value"), "d": first_after("value")}
+SCANS |= {"e": min_before("value")}
 
 
 def scanned_by_hand(rows, key_of):
@@ -27,7 +29,8 @@ def scanned_by_hand(rows, key_of):
         group = list(group)
         for place, row in enumerate(group):
             before, after = ([r[3] for r in side if r[3] is not None] for side in (group[:place], group[place + 1 :]))
-            yield *row, sum(before), sum(after), before[-1] if before else None, after[0] if after else None
+            neighbours = before[-1] if before else None, after[0] if after else None
+            yield *row, sum(before), sum(after), *neighbours, min(before, default=None)
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
