@@ -12,17 +12,20 @@ from tallymill.sources.tables import read_table
 
 HELD_OUT_DAYS = 14
 BASELINE_DAYS = 28
-TRAINING_DAYS = 15 * 7
+
+# The spread of three weeks of days about their middle. A slope fitted to that little counts half.
+SLOPE_PRIOR = 770
 
 # A platform's weekly pattern starts from that of all traffic, with the weight of this many events.
 SHARED_PATTERN_EVENTS = 10_000
 
 
-def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_forecast(spark: SparkSession, data_dir: str, half_life_days: float = 56.0) -> DataFrame:
     """Forecast each platform's daily events for the log's last two weeks, from the days before them.
 
-    The forecast is a straight line through the weekly totals, spread over the weekdays by their
-    usual shares. It stands beside what really happened and a flat four-week mean to beat.
+    The forecast is a straight line times each weekday's usual share. The line is fitted to all earlier
+    days, whose weight halves every ``half_life_days``, and the shorter the history, the flatter it is.
+    It stands beside what really happened and a flat four-week mean to beat.
 
     One row per ``platform`` and ``forecast_day``. Days are by arrival.
     """
@@ -38,7 +41,7 @@ def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     history = checkpoint(_with_silent_days(counts.where(offset < 0)))
     baseline = sum_if(offset >= -BASELINE_DAYS, "events") / BASELINE_DAYS
     return (
-        _forecast(history)
+        _forecast(history, half_life_days)
         .join(history.groupBy("platform").agg(baseline.alias("baseline_events")), "platform")
         .join(counts, ["platform", "offset"], "left")
         .select(
@@ -53,30 +56,35 @@ def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_silent_days(counts: DataFrame) -> DataFrame:
     """Each platform's training days from its first event on, with 0 for the silent ones."""
-    starts = counts.groupBy("platform").agg(F.greatest(F.min("offset"), F.lit(-TRAINING_DAYS)).alias("first"))
+    starts = counts.groupBy("platform").agg(F.min("offset").alias("first"))
     grid = starts.select("platform", each_number(F.col("first"), F.lit(-1)).alias("offset"))
     return grid.join(counts, ["platform", "offset"], "left").fillna({"events": 0})
 
 
-def _forecast(history: DataFrame) -> DataFrame:
-    ahead = _trends(history).withColumn("offset", each_number(F.lit(0), F.lit(HELD_OUT_DAYS - 1)))
-    shaped = ahead.withColumn("weekday", _weekday()).join(_weekday_factors(history), ["platform", "weekday"], "left")
+def _forecast(history: DataFrame, half_life_days: float) -> DataFrame:
+    factors = _weekday_factors(history)
+
+    def with_factor(days: DataFrame) -> DataFrame:
+        joined = days.withColumn("weekday", _weekday()).join(factors, ["platform", "weekday"], "left")
+        return joined.fillna({"factor": 1})
+
+    trends = _trends(with_factor(history), half_life_days)
+    ahead = with_factor(trends.withColumn("offset", each_number(F.lit(0), F.lit(HELD_OUT_DAYS - 1))))
     level = F.greatest(F.col("intercept") + F.col("slope") * F.col("offset"), F.lit(0.0))
-    return shaped.select("platform", "offset", (level * F.coalesce("factor", F.lit(1.0))).alias("forecast_events"))
+    return ahead.select("platform", "offset", (level * F.col("factor")).alias("forecast_events"))
 
 
-def _trends(history: DataFrame) -> DataFrame:
-    """Per platform, the least-squares line through its whole weeks; flat with fewer than three."""
-    weeks = history.groupBy("platform", F.floor(F.col("offset") / 7)).agg(
-        F.avg("offset").alias("middle"), F.avg("events").alias("level"), F.count("*").alias("days")
-    )
-    level, middle = F.when(F.col("days") == 7, F.col("level")), F.col("middle")
-    has_trend = F.count(level) >= 3
-    mean_level = F.sum(F.col("level") * F.col("days")) / F.sum("days")
-    return weeks.groupBy("platform").agg(
-        F.when(has_trend, F.regr_intercept(level, middle)).otherwise(mean_level).alias("intercept"),
-        F.when(has_trend, F.regr_slope(level, middle)).otherwise(0.0).alias("slope"),
-    )
+def _trends(history: DataFrame, half_life_days: float) -> DataFrame:
+    """Per platform, the weighted ridge regression of events over their weekday's factor on the day."""
+    day, events, factor = F.col("offset"), F.col("events"), F.col("factor")
+
+    def total(value: Column) -> Column:
+        return F.sum(F.pow(F.lit(2.0), day / half_life_days) * value)
+
+    mean_day, mean_level = total(factor * day) / total(factor), total(events) / total(factor)
+    spread = total(factor * day * day) - mean_day * total(factor * day)
+    slope = (total(events * day) - mean_day * total(events)) / (spread + SLOPE_PRIOR)
+    return history.groupBy("platform").agg((mean_level - slope * mean_day).alias("intercept"), slope.alias("slope"))
 
 
 def _weekday_factors(history: DataFrame) -> DataFrame:

@@ -88,6 +88,17 @@ def test_the_forecast_repeats_a_steady_weekly_pattern(spark, tmp_path):
     assert [row.forecast_events for row in rows] == pytest.approx([row.actual_events for row in rows])
 
 
+def test_the_forecast_learns_from_all_earlier_days_and_most_from_recent_ones(spark, tmp_path):
+    def forecast(busy_day):
+        times = [at("01-01") + timedelta(offset) for offset in [*range(300), *[busy_day] * 40] if offset is not None]
+        log = [event(n, "01-01", received_ts=time) for n, time in enumerate(times)]
+        rows = traffic_forecast(spark, write_tables(tmp_path / str(busy_day), usage_log=log)).collect()
+        return sum(row.forecast_events for row in rows)
+
+    steady = forecast(None)
+    assert steady == pytest.approx(14) and 0.01 < abs(forecast(5) - steady) < abs(forecast(278) - steady)
+
+
 def test_the_forecast_does_not_look_at_the_held_out_days(spark, awkward_dir, tmp_path):
     def forecasts(data_dir):
         return {row[:2]: row.forecast_events for row in traffic_forecast(spark, data_dir).collect()}
