@@ -5,8 +5,8 @@ work near the size of the answer, and none of them loses a pair:
 
 * An item that lies in a single basket is in no result and is dropped first.
 * The largest baskets are never expanded. Each item carries one bit for each of them, and two masks
-  tell how many of those baskets a pair shares. A pair that no other basket holds needs two such
-  bits in both items, so only those items are paired up for it.
+  tell how many of those baskets a pair shares. Items with the same mask form a group, and only
+  groups whose masks share two bits are paired, so each such pair of items is a result.
 * The rest is a sparse matrix product in tiles: a basket is cut into blocks of about ``BLOCK_ITEMS``
   items, the tiles are spread over the cluster, and pairs are summed before they are shuffled.
 """
@@ -38,14 +38,14 @@ def shared_item_pairs(contents: DataFrame, block_items: int = BLOCK_ITEMS, mask_
     item_bytes = measured_bytes(items)
 
     unmasked = lookup(contents.where(bit == 0), items.select("item"), "item", "left_semi", item_bytes)
-    counted = lookup(unmasked, large, "basket").fillna({"blocks": 1}).withColumn("weight", F.lit(1))
-    # One extra basket without weight brings up the pairs that only masked baskets may share.
-    twice_masked = items.where(F.bit_count("mask") > 1)
-    blocks = twice_masked.count() // block_items + 1
-    extra_basket = {"basket": F.lit(0), "blocks": F.lit(blocks), "weight": F.lit(0)}
-    proposed = twice_masked.select("item").withColumns(extra_basket)
-
-    pairs = _tiled_product(counted.unionByName(proposed))
+    in_baskets = _pairs_within(_blocks(lookup(unmasked, large, "basket").fillna({"blocks": 1})))
+    in_masks = pairs_sharing_two_bits(items, block_items, item_bytes)
+    pairs = (
+        in_baskets.withColumn("weight", F.lit(1))
+        .union(in_masks.withColumn("weight", F.lit(0)))
+        .groupBy(F.least("item", "partner").alias("item_a"), F.greatest("item", "partner").alias("item_b"))
+        .agg(F.sum("weight").alias("weight"))
+    )
     for side in "ab":
         named = items.toDF(*(f"{column}_{side}" for column in items.columns))
         pairs = lookup(pairs, named, f"item_{side}", known_bytes=item_bytes)
@@ -55,24 +55,40 @@ def shared_item_pairs(contents: DataFrame, block_items: int = BLOCK_ITEMS, mask_
     )
 
 
-def _tiled_product(contents: DataFrame) -> DataFrame:
-    """Sum, for each pair of items, the ``weight`` of the baskets that hold both."""
+def pairs_sharing_two_bits(items: DataFrame, block_items: int, item_bytes: int) -> DataFrame:
+    """Once each, the ``item`` and ``partner`` whose ``mask`` has two bits or more in common."""
+    masked = items.where(F.bit_count("mask") > 1).select(F.col("mask").alias("basket"), "item")
+    sizes = masked.groupBy("basket").agg(F.ceil(F.count("*") / block_items).alias("blocks"))
+    groups = _blocks(lookup(masked, sizes, "basket", known_bytes=item_bytes))
+
+    # Blocks of one mask are compared as wholes, in tiles like the items of a basket.
+    whole = F.struct(F.col("basket").alias("mask"), "items").alias("item")
+    tiled = groups.select(whole, F.lit(0).alias("basket"), F.lit(groups.count() // block_items + 1).alias("blocks"))
+    overlap = F.bit_count(F.col("item.mask").bitwiseAND(F.col("partner.mask")))
+    overlapping = _pairs_within(_blocks(tiled)).where(overlap > 1).select("item.items", "partner.items")
+    return _pairs_inside(groups).union(_pairs_across(overlapping.toDF("items", "partners")))
+
+
+def _blocks(contents: DataFrame) -> DataFrame:
+    """Each basket's ``items``, cut into its number of ``blocks``."""
     block = F.pmod(F.xxhash64("item"), F.col("blocks")).alias("block")
-    blocks = stage(contents.groupBy("basket", "weight", "blocks", block).agg(F.collect_list("item").alias("items")))
+    return stage(contents.groupBy("basket", "blocks", block).agg(F.collect_list("item").alias("items")))
 
+
+def _pairs_within(blocks: DataFrame) -> DataFrame:
+    """One ``item`` and ``partner`` for each basket and pair of its items."""
     own, last = F.col("block"), F.col("blocks") - 1
-    rows = blocks.select("basket", "weight", own.alias("i"), each_number(own + 1, last).alias("j"), "items")
+    rows = blocks.select("basket", own.alias("i"), each_number(own + 1, last).alias("j"), "items")
     columns = blocks.select(
-        "basket", "weight", each_number(F.lit(0), own - 1).alias("i"), own.alias("j"), F.col("items").alias("partners")
-    )
-    tiles = rows.join(columns.hint("merge"), ["basket", "weight", "i", "j"])
-    across = tiles.select("weight", F.explode("items").alias("item"), "partners")
-    inside = blocks.select("weight", "items", F.posexplode("items").alias("place", "item")).select(
-        "weight", "item", F.slice("items", F.lit(1), F.col("place")).alias("partners")
-    )
-    return (
-        inside.union(across)
-        .select("weight", "item", F.explode("partners").alias("partner"))
-        .groupBy(F.least("item", "partner").alias("item_a"), F.greatest("item", "partner").alias("item_b"))
-        .agg(F.sum("weight").alias("weight"))
+        "basket", each_number(F.lit(0), own - 1).alias("i"), own.alias("j"), F.col("items").alias("partners")
     )
+    return _pairs_inside(blocks).union(_pairs_across(rows.join(columns.hint("merge"), ["basket", "i", "j"])))
+
+
+def _pairs_inside(blocks: DataFrame) -> DataFrame:
+    placed = blocks.select("items", F.posexplode("items").alias("place", "item"))
+    return placed.select("item", F.explode(F.slice("items", F.lit(1), F.col("place"))).alias("partner"))
+
+
+def _pairs_across(tiles: DataFrame) -> DataFrame:
+    return tiles.withColumn("item", F.explode("items")).select("item", F.explode("partners").alias("partner"))

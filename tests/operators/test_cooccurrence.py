@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from tallymill.operators.cooccurrence import shared_item_pairs
+from tallymill.operators.cooccurrence import pairs_sharing_two_bits, shared_item_pairs
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -19,3 +19,8 @@ def test_masks_and_tiles_lose_no_pair(spark, block_items, mask_bits):
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     contents = spark.createDataFrame(rows, "basket bigint, item bigint")
     assert_same_rows(rows_of(shared_item_pairs(contents, block_items, mask_bits)), expected)
+
+
+def test_disjoint_pairs_of_large_baskets_propose_only_their_own_pairs(spark):
+    items = spark.range(31 * 100).selectExpr("id AS item", "shiftleft(3L, int(id DIV 100 * 2)) AS mask")
+    assert pairs_sharing_two_bits(items, block_items=64, item_bytes=0).count() == 31 * (100 * 99 // 2)
