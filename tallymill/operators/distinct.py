@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import sum_if
-from tallymill.operators.skew import split_ways
+from tallymill.operators.skew import hot_keys, ways_of
 
 
 def count_distinct_ids(rows: DataFrame, keys: Sequence[str], **id_columns: str) -> DataFrame:
@@ -25,9 +25,17 @@ def count_distinct_ids(rows: DataFrame, keys: Sequence[str], **id_columns: str)
 
 def id_masks(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
     """Each group's set of ids: one bit of ``id_mask`` for each id in an ``id_block`` of 64."""
-    ids = F.col(id_column).cast("bigint")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), ids.bitwiseAND(63).cast("int"))
-    return merge_masks(rows.select(*keys, F.shiftright(ids, 6).alias("id_block"), bit.alias("id_mask")), keys)
+    bits = rows.select(*keys, id_block(id_column).alias("id_block"), id_bit(id_column).alias("id_mask"))
+    return merge_masks(bits, keys)
+
+
+def id_block(id_column: str) -> Column:
+    return F.shiftright(F.col(id_column).cast("bigint"), 6)
+
+
+def id_bit(id_column: str) -> Column:
+    place = F.col(id_column).cast("bigint").bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
 
 def merge_masks(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,10 +50,14 @@ def collapse_copies(rows: DataFrame, id_column: str, together: str) -> DataFrame
     aggregation by ``together`` would have to move them all again; here one shuffle serves both.
     Hot values are split, and ids with very many copies are counted in the tasks that read them.
     """
-    id_ways, ways = split_ways(rows, [id_column], [together])
-    floods = rows.where(id_ways > 1).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    thinned = floods.unionByName(rows.where(id_ways == 1).withColumn("copies", F.lit(1)))
-    spread = thinned.withColumn("_salt", F.pmod(F.xxhash64(id_column), ways)).repartition(together, "_salt")
+    hot_ids, hot_values = hot_keys(rows, [id_column], [together])
+    thinned = rows.withColumn("copies", F.lit(1))
+    if hot_ids:
+        is_flood = ways_of([id_column], hot_ids) > 1
+        floods = rows.where(is_flood).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        thinned = floods.unionByName(thinned.where(~is_flood))
+    salt = F.pmod(F.xxhash64(id_column), ways_of([together], hot_values))
+    spread = thinned.withColumn("_salt", salt).repartition(together, "_salt")
     # A window needs no further shuffle and sorts once, where an aggregate would hash the wide rows twice.
     same_id = Window.partitionBy(together, "_salt", id_column).orderBy(id_column)
     counted = spread.withColumns({"copies": F.sum("copies").over(same_id), "_copy": F.row_number().over(same_id)})

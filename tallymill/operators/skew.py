@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill import settings
+from tallymill.functions.columns import overall
 
 SAMPLE_ROWS_PER_SHARE = 100
 
+# The hashes of hot keys, by the number of tasks among which each should be split.
+HotKeys = dict[int, list[int]]
+
 
 def share_rows(rows: DataFrame) -> tuple[int, int]:
     """The number of rows in the table, and how many of them one task may be given for one key."""
@@ -22,23 +26,32 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(",".join(keys)), *keys)
 
 
-def split_ways(rows: DataFrame, *key_lists: Sequence[str]) -> list[Column]:
-    """For each list of key columns, among how many tasks a row's key should be split: 1 unless it is hot.
+def hot_keys(rows: DataFrame, *key_lists: Sequence[str]) -> list[HotKeys]:
+    """For each list of key columns, the keys with more than one share of the rows, in one pass.
 
     The numbers come from a sample and may decide where rows go, never a result. Only the hot keys'
     hashes are collected, and a table has room for no more of them than it has shares.
     """
-    _, share = share_rows(rows)
-    fraction = min(1.0, SAMPLE_ROWS_PER_SHARE / share)
-    hashes = [key_hash(keys) for keys in key_lists]
-    sample = rows.select(F.array(*hashes).alias("hashes")).sample(fraction, seed=0)
-    shares = F.ceil(F.count("*") / (fraction * share)).alias("shares")
-    hot = sample.select(F.explode("hashes").alias("hash")).groupBy("hash").agg(shares).where(F.col("shares") > 1)
+    spark = rows.sparkSession
+    least_share = settings.get(spark, settings.MIN_SLICE_ROWS)
+    fraction = min(1.0, SAMPLE_ROWS_PER_SHARE / least_share)
+    sample = rows.select(F.array(*map(key_hash, key_lists)).alias("hashes")).sample(fraction, seed=0)
+    counts = sample.select(F.posexplode("hashes").alias("place", "hash")).groupBy("place", "hash").count()
+    even_share = overall(counts, F.sum("count")) / (len(key_lists) * settings.share_count(spark))
+    shares = F.ceil(F.col("count") / F.greatest(even_share, F.lit(fraction * least_share)))
 
     # Rounding up to a power of two leaves each row a few set lookups, however many keys are hot.
-    hot_hashes = defaultdict(list)
-    for row in hot.collect():
-        hot_hashes[2 ** (row.shares - 1).bit_length()].append(row.hash)
-    return [
-        F.coalesce(*(F.when(own.isin(hot_hashes[ways]), ways) for ways in hot_hashes), F.lit(1)) for own in hashes
-    ]
+    found = [defaultdict(list) for _ in key_lists]
+    for row in counts.withColumn("shares", shares).where(F.col("shares") > 1).collect():
+        found[row.place][2 ** (row.shares - 1).bit_length()].append(row.hash)
+    return found
+
+
+def ways_of(keys: Sequence[str], hot: HotKeys) -> Column:
+    """Among how many tasks a row's key should be split: 1 unless it is hot."""
+    return F.coalesce(*(F.when(key_hash(keys).isin(hashes), ways) for ways, hashes in hot.items()), F.lit(1))
+
+
+def split_ways(rows: DataFrame, *key_lists: Sequence[str]) -> list[Column]:
+    """:func:`ways_of` for each list of key columns."""
+    return list(map(ways_of, key_lists, hot_keys(rows, *key_lists)))
