@@ -1,17 +1,36 @@
 """Explaining the change in a total by a few segments of a cube."""
 
+from dataclasses import dataclass, field
+from decimal import Decimal
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import or_zero, ratio, sums
-from tallymill.sources.scratch import checkpoint, stage
+from tallymill.sources.scratch import stage
 
 # A segment with less of the unexplained change than this is taken only if none has more.
 MATERIAL_SHARE = 1 / 3
 
 
+@dataclass
+class _Progress:
+    """How far one period is explained. The calendar bounds how many there are."""
+
+    total_change: Decimal = Decimal(0)
+    open_change: Decimal = Decimal(0)
+    open_volume: Decimal = Decimal(0)
+    chosen: list[list[str | None]] = field(default_factory=list)
+
+    def is_open(self, tolerance: float) -> bool:
+        return abs(float(self.open_change)) > tolerance * abs(float(self.total_change))
+
+    def as_struct(self) -> Column:
+        amounts = (F.lit(getattr(self, name)).alias(name) for name in ("total_change", "open_change", "open_volume"))
+        return F.struct(*amounts, F.lit(self.chosen).cast("array<array<string>>").alias("chosen"))
+
+
 def explain_change(
     cells: DataFrame, period: str, dimensions: list[str], max_segments: int, tolerance: float = 0.1
 ) -> DataFrame:
@@ -30,32 +49,38 @@ def explain_change(
     cells = stage(cells).withColumns(
         {"change": after - before, "volume": F.abs(before) + F.abs(after), "segments": _segments(dimensions)}
     )
-    periods = cells.groupBy(period).agg(
-        F.sum("change").alias("total_change"),
-        F.sum("change").alias("open_change"),
-        F.sum("volume").alias("open_volume"),
-        F.array().cast(dict(cells.dtypes)["segments"]).alias("chosen"),
-    )
+    totals = cells.groupBy(period).agg(*sums("change", "volume")).collect()
+    periods = {key: _Progress(change, change, volume) for key, change, volume in totals}
+    unfinished = {key: own for key, own in periods.items() if own.is_open(tolerance)}
     for _ in range(max_segments):
-        periods = checkpoint(_choose_one_more(cells, periods, period, tolerance))
+        if not unfinished:
+            break
+        best, unfinished = _best_segments(_with_progress(cells, unfinished, period), period).collect(), {}
+        for key, segment, change, volume in best:
+            own = periods[key]
+            own.chosen.append(segment)
+            own.open_change, own.open_volume = own.open_change - change, own.open_volume - volume
+            if own.is_open(tolerance):
+                unfinished[key] = own
 
     places = F.transform("segments", lambda segment: F.nullifzero(F.array_position("chosen", segment)))
     rank = F.coalesce(F.array_min(places), F.size("chosen") + 1).cast("int")
-    claimed = _with_own_period(cells, periods, period).withColumn("segment_rank", rank)
+    values = (F.get("segment", place).alias(name) for place, name in enumerate(dimensions))
     return (
-        claimed.groupBy(period, "segment_rank", F.try_element_at("chosen", "segment_rank").alias("segment"))
+        _with_progress(cells, periods, period)
+        .withColumn("segment_rank", rank)
+        .groupBy(period, "segment_rank", F.try_element_at("chosen", "segment_rank").alias("segment"))
         .agg(*sums("before", "after"), F.max("total_change").alias("total_change"))
         .withColumn("is_rest", F.col("segment").isNull())
-        .select(period, "segment_rank", "is_rest", "segment.*", "before", "after", "total_change")
+        .select(period, "segment_rank", "is_rest", *values, "before", "after", "total_change")
     )
 
 
-def _choose_one_more(cells: DataFrame, periods: DataFrame, period: str, tolerance: float) -> DataFrame:
-    """Let each unfinished period claim the best segment of its open cells."""
-    unfinished = periods.where(F.abs("open_change") > tolerance * F.abs("total_change"))
-    open_cells = _with_own_period(cells, unfinished, period).where(~F.arrays_overlap("segments", "chosen"))
+def _best_segments(cells: DataFrame, period: str) -> DataFrame:
+    """Per period, the best ``segment`` of its open cells with their ``change`` and ``volume``."""
     candidates = (
-        open_cells.withColumn("segment", F.explode("segments"))
+        cells.where(~F.arrays_overlap("segments", "chosen"))
+        .withColumn("segment", F.explode("segments"))
         .groupBy(period, "open_change", "open_volume", "segment")
         .agg(*sums("change", "volume"))
     )
@@ -63,27 +88,22 @@ def _choose_one_more(cells: DataFrame, periods: DataFrame, period: str, toleranc
     contrast = or_zero(ratio(share - size, F.sqrt(size * (1 - size))))
     # Nulls sort first, so of segments with the same cells the most precise description wins.
     merits = F.least(share, F.lit(MATERIAL_SHARE)), contrast, share, "segment"
-    best = F.max(F.struct(*merits, "change", "volume")).alias("best")
-    return periods.join(candidates.where(share > 0).groupBy(period).agg(best), period, "left").select(
-        period,
-        "total_change",
-        (F.col("open_change") - or_zero("best.change")).alias("open_change"),
-        (F.col("open_volume") - or_zero("best.volume")).alias("open_volume"),
-        F.array_compact(F.array_append("chosen", F.col("best.segment"))).alias("chosen"),
-    )
+    best = candidates.where(share > 0).groupBy(period).agg(F.max(F.struct(*merits, "change", "volume")).alias("best"))
+    return best.select(period, "best.segment", "best.change", "best.volume")
 
 
-def _with_own_period(cells: DataFrame, periods: DataFrame, period: str) -> DataFrame:
-    """The broadcast has one row of a few segments per period, so the calendar bounds its size."""
-    return cells.join(F.broadcast(periods), period)
+def _with_progress(cells: DataFrame, periods: dict[object, _Progress], period: str) -> DataFrame:
+    """The cells of these periods, each with the fields of its period's progress."""
+    choices = (F.when(F.col(period) == key, own.as_struct()) for key, own in periods.items())
+    progress = F.coalesce(*choices, _Progress().as_struct())
+    return cells.where(F.col(period).isin(list(periods))).select("*", F.inline(F.array(progress)))
 
 
 def _segments(dimensions: list[str]) -> Column:
     """All segments that a cell belongs to, apart from the one that holds everything."""
 
     def segment(fixed: tuple[str, ...]) -> Column:
-        any_value = F.lit(None).cast("string")
-        return F.struct(*(F.col(name) if name in fixed else any_value.alias(name) for name in dimensions))
+        return F.array(*(F.col(name) if name in fixed else F.lit(None) for name in dimensions))
 
     sizes = range(1, len(dimensions) + 1)
     return F.array(*(segment(fixed) for size in sizes for fixed in combinations(dimensions, size)))

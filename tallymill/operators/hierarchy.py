@@ -1,6 +1,6 @@
 """Walking parent links to any depth, in tables that may hold loops and missing parents.
 
-Both walks double their reach in every pass, so a chain a million deep takes twenty passes.
+All walks at least double their reach in every pass, so a chain a million deep takes twenty at most.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,26 @@ from tallymill.functions.numbers import or_zero
 from tallymill.operators.lookup import lookup, row_bytes
 from tallymill.sources.scratch import stage
 
+HOPS_PER_PASS = 3
+
+
+def find_roots(nodes: DataFrame, id_column: str, parent_column: str) -> DataFrame:
+    """Each node's ``root`` as :func:`trace_roots` gives it, for less work. Nodes without one have no row."""
+    walks = nodes.select(id_column, id_column, parent_column).toDF("node", "root", "next")
+    node_count, unfinished = walks.agg(F.count("*"), F.count("next")).first()
+    reach = 1
+    while unfinished and reach <= node_count:
+        onward = walks.toDF("next", "further", "further_next")
+        for _ in range(HOPS_PER_PASS):
+            hopped = lookup(walks, onward, "next", known_bytes=node_count * row_bytes(3))
+            walks = hopped.select("node", F.coalesce("further", "root"), "further_next").toDF("node", "root", "next")
+        walks, reach, before = stage(walks), reach * (HOPS_PER_PASS + 1), unfinished
+        unfinished = walks.where(F.col("next").isNotNull()).count()
+        # Depths have no gaps: if no walk has ended in this pass, the rest go round in loops.
+        if unfinished == before:
+            break
+    return walks.where(F.col("next").isNull()).select(F.col("node").alias(id_column), "root")
+
 
 def trace_roots(nodes: DataFrame, id_column: str, parent_column: str) -> DataFrame:
     """Per node: its ``root``, its ``depth`` below that root and its number of ``descendants``.

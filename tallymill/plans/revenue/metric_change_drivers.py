@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import country, or_unknown
-from tallymill.functions.columns import overall
 from tallymill.functions.dates import month_of
 from tallymill.functions.numbers import money, ratio, sums
 from tallymill.operators.explain import explain_change
-from tallymill.operators.hierarchy import trace_roots
+from tallymill.operators.hierarchy import find_roots
 from tallymill.operators.lookup import lookup
 from tallymill.plans.inputs import priced_payments
-from tallymill.sources.scratch import checkpoint
+from tallymill.sources.scratch import stage
 from tallymill.sources.tables import read_table
 
 DIMENSIONS = ["country", "plan_name", "channel", "product_group"]
@@ -27,7 +26,7 @@ def metric_change_drivers(spark: SparkSession, data_dir: str, max_segments: int
     Read a month's rows by ``segment_rank``. ``change_share`` is a row's part of ``total_change_usd``,
     and is negative for a segment that worked against it.
     """
-    cells = _against_previous_month(checkpoint(_monthly_cells(spark, data_dir)))
+    cells = _against_previous_month(stage(_monthly_cells(spark, data_dir)))
     change = F.col("after") - F.col("before")
     return explain_change(cells, "month_start", DIMENSIONS, max_segments).select(
         "month_start",
@@ -43,11 +42,13 @@ def metric_change_drivers(spark: SparkSession, data_dir: str, max_segments: int
 
 
 def _monthly_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    payers = read_table(spark, data_dir, "accounts").select("account_id", "country", "plan_name", "channel")
-    groups = _top_groups(read_table(spark, data_dir, "product_tree"))
+    """Each join comes after a sum, so the calendar and the other dimensions bound the rows of one key."""
     payments = priced_payments(spark, data_dir, "account_id", "product_id")
-    sales = payments.select("payment_id", month_of("paid_ts").alias("month"), "account_id", "product_id", "usd")
-    described = lookup(lookup(sales, payers, "account_id"), groups, "product_id").withColumn("country", country())
+    sales = payments.groupBy(month_of("paid_ts").alias("month"), "account_id", "product_id").agg(*sums("usd"))
+    payer = [country().alias("country"), *(or_unknown(name).alias(name) for name in ("plan_name", "channel"))]
+    with_payer = sales.join(read_table(spark, data_dir, "accounts"), "account_id", "left")
+    by_product = with_payer.groupBy("month", *payer, "product_id").agg(*sums("usd"))
+    described = by_product.join(_top_groups(read_table(spark, data_dir, "product_tree")), "product_id", "left")
     return described.groupBy("month", *(or_unknown(name).alias(name) for name in DIMENSIONS)).agg(*sums("usd"))
 
 
@@ -55,8 +56,7 @@ def _top_groups(tree: DataFrame) -> DataFrame:
     # Titles are not unique, so a group's label carries its id.
     label = F.concat_ws(" #", "title", F.col("node_id").cast("string"))
     labels = tree.select(F.col("node_id").alias("root"), label.alias("product_group"))
-    roots = trace_roots(tree, "node_id", "parent_id").select(F.col("node_id").alias("product_id"), "root")
-    return checkpoint(lookup(roots, labels, "root").drop("root"))
+    return lookup(find_roots(tree, "node_id", "parent_id").toDF("product_id", "root"), labels, "root").drop("root")
 
 
 def _against_previous_month(cells: DataFrame) -> DataFrame:
@@ -64,6 +64,7 @@ def _against_previous_month(cells: DataFrame) -> DataFrame:
     after = cells.select(F.col("month").alias("month_start"), *DIMENSIONS, F.col("usd").alias("after"))
     before = cells.select(F.add_months("month", 1).alias("month_start"), *DIMENSIONS, F.col("usd").alias("before"))
     month = F.col("month_start")
-    comparable = (month > overall(cells, F.min("month"))) & (month <= overall(cells, F.max("month")))
+    first, last = map(F.lit, cells.agg(F.min("month"), F.max("month")).first())
+    comparable = (month > first) & (month <= last)
     both = after.unionByName(before, allowMissingColumns=True).where(comparable)
     return both.groupBy(month, *DIMENSIONS).agg(*(money(F.sum(side)).alias(side) for side in ("before", "after")))

@@ -4,7 +4,7 @@ from itertools import pairwise
 from random import Random
 
 from tallymill.operators.components import connected_components
-from tallymill.operators.hierarchy import ancestor_pairs, trace_roots
+from tallymill.operators.hierarchy import ancestor_pairs, find_roots, trace_roots
 from tests.support.compare import assert_same_rows, rows_of
 
 # A chain 70 deep, a hub, a missing parent, a loop with a tail, a node that is its own parent, a lone root.
@@ -40,6 +40,8 @@ def test_roots_depths_and_descendants_equal_a_walk_from_every_node(spark):
         for node, path in paths.items()
     ]
     assert_same_rows(rows_of(trace_roots(nodes(spark), "id", "parent")), expected)
+    rooted = [row[:2] for row in expected if row[1] is not None]
+    assert_same_rows(rows_of(find_roots(nodes(spark), "id", "parent")), rooted)
 
 
 def test_each_ancestor_is_listed_once_even_on_a_loop(spark):
