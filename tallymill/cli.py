@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tallymill.catalog import JOBS
 from tallymill.session import start_session
+from tallymill.sources.files import SharedPath
 from tallymill.sources.scratch import short_lived_stages
 from tallymill.sources.store import Store, publish
 from tallymill.sources.tables import SchemaError
@@ -105,7 +106,7 @@ def _run(command: argparse.Namespace) -> list[Store]:
     spark, stores = start_session("tallymill", dict(command.conf)), []
     for name in command.jobs:
         store = run_job(spark, name, command.input, f"{command.output.rstrip('/')}/{name}", **options[name])
-        print(f"{store.root} holds {', '.join(store.tables) or 'no tables'}")
+        print(f"{store.root} holds {', '.join(SharedPath(spark, store.root).names('[a-z]*')) or 'no tables'}")
         stores.append(store)
     return stores
 

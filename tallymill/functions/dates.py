@@ -20,6 +20,11 @@ def day_of(time: Column | str) -> Column:
     return F.to_date(time)
 
 
+def is_one_of_days(column: str, iso_days: list[str]) -> Column:
+    """Whether a date is in a list that is not empty. One expression spares a call to the JVM for each day."""
+    return F.expr(f"`{column}` IN ({', '.join(f'DATE {day!r}' for day in iso_days)})")
+
+
 def week_of(time: Column | str) -> Column:
     """The Monday on or before the date."""
     return F.trunc(day_of(time), "week")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallymill.functions.cleaning import or_unknown
 from tallymill.functions.columns import all_present
 from tallymill.functions.dates import day_of, month_of
-from tallymill.operators.ordered import last_before, scan_in_order
+from tallymill.operators.ordered import last_before
 from tallymill.plans.inputs import plan_entries
-from tallymill.plans.loads.account_plan_history import plan_turns
+from tallymill.plans.loads.account_plan_history import plan_timeline, plan_turns
 from tallymill.sources.tables import read_table
 
 
@@ -19,13 +19,13 @@ def plan_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
     closed account's plan is ``closed``, and a change that repeats the current plan is no move.
     """
     entries = plan_entries(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "account_changes"))
-    turn_before = {"left_state": last_before("state"), "since_ts": last_before("entry_ts")}
-    moves = scan_in_order(plan_turns(entries), ["account_id"], ["entry_ts"], **turn_before)
+    timeline = plan_timeline(entries)
+    moves = timeline.scan(plan_turns(timeline), since_ts=last_before("entry_ts"))
     return (
         moves.where(all_present("since_ts"))
         .groupBy(
             month_of("entry_ts").alias("month_start"),
-            _plan_of(F.col("left_state")).alias("from_plan"),
+            _plan_of(F.col("previous")).alias("from_plan"),
             _plan_of(F.col("state")).alias("to_plan"),
         )
         .agg(

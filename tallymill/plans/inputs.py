@@ -107,10 +107,11 @@ def is_effective_change() -> Column:
     return F.col("op").isin("upsert", "delete")
 
 
-def plan_entries(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+def plan_entries(accounts: DataFrame, changes: DataFrame, *also: str) -> DataFrame:
     """Everything that sets an account's plan or closes it: its sign-up and its changes, with copies.
 
     A sign-up has a null ``change_id``, which sorts first: any change at that instant overrides it.
+    Like the plan, the columns named in ``also`` are null where an entry closes the account.
     """
     signups = accounts.select(
         "account_id",
@@ -118,6 +119,7 @@ def plan_entries(accounts: DataFrame, changes: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("change_id"),
         F.lit(False).alias("closed"),
         "plan_name",
+        *also,
         F.col("signup_ts").alias("received_ts"),
     )
     closed = F.col("op") == "delete"
@@ -127,7 +129,7 @@ def plan_entries(accounts: DataFrame, changes: DataFrame) -> DataFrame:
             F.col("changed_ts").alias("entry_ts"),
             "change_id",
             closed.alias("closed"),
-            F.when(~closed, F.col("plan_name")).alias("plan_name"),
+            *(F.when(~closed, F.col(name)).alias(name) for name in ("plan_name", *also)),
             "received_ts",
         )
     )

@@ -3,25 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.ordered import first_after, last_before, scan_in_order
+from tallymill.operators.ordered import Timeline, first_after, last_before
 from tallymill.plans.inputs import plan_entries
 from tallymill.sources.feeds import new_rows, take_feed
-from tallymill.sources.incremental import TouchedKeys, account_bucket, append_unseen
+from tallymill.sources.incremental import stored_rows_of
 from tallymill.sources.store import Store, Table
 
 ENTRY_KEY = ["account_id", "change_id"]
 
 ENTRIES = Table(
-    "plan_entries",
-    """account_id bigint, entry_ts timestamp_ntz, change_id bigint, closed boolean, plan_name string,
-    received_ts timestamp_ntz, bucket int""",
-    partition_by="bucket",
+    "plan_entries", "account_id bigint, entry_ts timestamp_ntz, change_id bigint, closed boolean, plan_name string"
 )
 HISTORY = Table(
     "plan_history",
-    """account_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, plan_name string,
-    is_current boolean, bucket int""",
-    partition_by="bucket",
+    "account_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, plan_name string, is_current boolean",
+    key="account_id",
 )
 
 
@@ -38,36 +34,38 @@ def account_plan_history(spark: SparkSession, data_dir: str, output_dir: str | N
     store = Store(spark, output_dir)
     with new_rows(store, data_dir, "accounts") as accounts, new_rows(store, data_dir, "account_changes") as changes:
         take_feed(store, plan_entries(accounts, changes), ENTRY_KEY, merge_entries)
-    return store.read(HISTORY).drop("bucket")
+    return store.read(HISTORY)
 
 
 def merge_entries(store: Store, batch: DataFrame) -> None:
-    """Rebuild the stretches of the accounts for which the batch holds something new."""
-    bucket = account_bucket(store)
-    fresh = append_unseen(store, ENTRIES, batch.withColumn("bucket", bucket), ENTRY_KEY, ranges=["received_ts"])
-    if not fresh.partitions:
-        return
-    accounts = TouchedKeys(store, fresh.rows, "account_id")
-    rebuilt = plan_stretches(accounts.rows_in(store.read(ENTRIES, fresh.partitions))).withColumn("bucket", bucket)
-    unchanged = accounts.others_in(store.read(HISTORY, fresh.partitions))
-    store.replace(HISTORY, unchanged.unionByName(rebuilt), fresh.partitions)
+    """Write the stretches of the batch's accounts, and of no others. Entries that lost their instant are not kept."""
+    stored = stored_rows_of(store, ENTRIES, batch, "account_id").withColumn("is_stored", F.lit(True))
+    timeline = plan_timeline(stored.unionByName(batch, allowMissingColumns=True), "is_stored")
+    store.append(ENTRIES, timeline.rows.where(F.col("is_stored").isNull()).select("*", "state.*"))
 
+    turns = timeline.scan(plan_turns(timeline), valid_to=first_after("entry_ts"))
+    # A closure is written as a withdrawn row, so an account whose last stretch is undone loses it.
+    store.upsert(
+        HISTORY,
+        turns.select(
+            "account_id",
+            F.col("entry_ts").alias("valid_from"),
+            "valid_to",
+            "state.plan_name",
+            F.col("valid_to").isNull().alias("is_current"),
+            F.col("state.closed").alias("withdrawn"),
+        ),
+    )
 
-def plan_turns(entries: DataFrame) -> DataFrame:
-    """The instants at which an account's ``state`` (``closed``, ``plan_name``) really changes."""
-    winner = F.max(F.struct("change_id", F.struct("closed", "plan_name").alias("state")))
-    states = entries.groupBy("account_id", "entry_ts").agg(winner["state"].alias("state"))
-    compared = scan_in_order(states, ["account_id"], ["entry_ts"], previous=last_before("state"))
-    return compared.where(~F.col("state").eqNullSafe(F.col("previous"))).drop("previous")
 
+def plan_timeline(entries: DataFrame, *carried: str) -> Timeline:
+    """The entry that holds for each account and instant, with its ``state`` and the ``carried`` columns."""
+    winner = F.max(F.struct("change_id", F.struct("closed", "plan_name").alias("state"), *carried)).alias("winner")
+    states = entries.groupBy("account_id", "entry_ts").agg(winner).select("account_id", "entry_ts", "winner.*")
+    return Timeline(states, ["account_id"], ["entry_ts"])
 
-def plan_stretches(entries: DataFrame) -> DataFrame:
-    """Turn all entries of some accounts into their stretches."""
-    stretches = scan_in_order(plan_turns(entries), ["account_id"], ["entry_ts"], valid_to=first_after("entry_ts"))
-    return stretches.where(~F.col("state.closed")).select(
-        "account_id",
-        F.col("entry_ts").alias("valid_from"),
-        "valid_to",
-        "state.plan_name",
-        F.col("valid_to").isNull().alias("is_current"),
-    )
+
+def plan_turns(timeline: Timeline) -> DataFrame:
+    """The instants at which an account's ``state`` (``closed``, ``plan_name``) differs from the ``previous`` one."""
+    compared = timeline.scan(timeline.rows, previous=last_before("state"))
+    return compared.where(~F.col("state").eqNullSafe(F.col("previous")))

@@ -1,18 +1,18 @@
 """Keep the table of current accounts from a late, unordered change feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.plans.inputs import is_effective_change
 from tallymill.sources.feeds import new_rows, take_feed
-from tallymill.sources.incremental import account_bucket, merge_into
+from tallymill.sources.incremental import stored_rows_of
 from tallymill.sources.store import Store, Table
 
 ACCOUNT_STATES = Table(
     "account_states",
     """account_id bigint, signup_ts timestamp_ntz, plan_name string, country string,
-    updated_ts timestamp_ntz, change_id bigint, deleted boolean, bucket int""",
-    partition_by="bucket",
+    updated_ts timestamp_ntz, change_id bigint, deleted boolean""",
+    key="account_id",
 )
 
 
@@ -21,15 +21,15 @@ def account_state_merge(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Each row keeps the time and id of the change that made it, and a deleted account stays as a
     marker. The newest change thus wins in whatever batch it arrives, a replay changes nothing, and
-    a late, older update never revives a deleted account.
+    a late, older update never revives a deleted account. A batch writes only the accounts it changes.
 
     One row per ``account_id``, with the ``plan_name`` and ``country`` of its last change and that
     change's time as ``updated_ts``. ``signup_ts`` is null for an account that only the feed knows.
     """
     store = Store(spark, output_dir)
-    with new_rows(store, data_dir, "accounts") as accounts:
-        merge_signups(store, accounts)
-    with new_rows(store, data_dir, "account_changes") as changes:
+    with new_rows(store, data_dir, "accounts") as accounts, new_rows(store, data_dir, "account_changes") as changes:
+        if not accounts.isEmpty():
+            merge_signups(store, accounts)
         take_feed(store, changes, ["change_id"], merge_changes)
     return current_accounts(store)
 
@@ -54,11 +54,15 @@ def merge_changes(store: Store, changes: DataFrame) -> None:
 
 
 def _merge(store: Store, states: DataFrame) -> None:
-    merge_into(store, ACCOUNT_STATES, states.withColumn("bucket", account_bucket(store)), _newest_states)
+    """Write the accounts to which ``states`` bring a sign-up or a newer change than the stored one."""
+    stored = stored_rows_of(store, ACCOUNT_STATES, states, "account_id").withColumn("is_stored", F.lit(True))
+    is_change = F.col("change_id").isNotNull().alias("is_change")
+    state = F.struct(is_change, "updated_ts", "change_id", "deleted", "plan_name", "country")
 
+    def newest(counts: Column) -> Column:
+        return F.struct(*(F.max(F.when(counts, F.col(name))).alias(name) for name in ("signup_ts", "state")))
 
-def _newest_states(states: DataFrame) -> DataFrame:
-    is_change = F.col("change_id").isNotNull().alias("is_change")
-    newest = F.max(F.struct(is_change, "updated_ts", "change_id", "deleted", "plan_name", "country"))
-    merged = states.groupBy("account_id", "bucket").agg(F.max("signup_ts").alias("signup_ts"), newest.alias("newest"))
-    return merged.select("account_id", "bucket", "signup_ts", "newest.*").drop("is_change")
+    by_account = stored.unionByName(states, allowMissingColumns=True).withColumn("state", state).groupBy("account_id")
+    merged = by_account.agg(newest(F.lit(True)).alias("after"), newest(F.col("is_stored")).alias("before"))
+    changed = merged.where(F.col("after") != F.col("before"))
+    store.upsert(ACCOUNT_STATES, changed.select("account_id", "after.signup_ts", "after.state.*"))

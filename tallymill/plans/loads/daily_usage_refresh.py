@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import is_timely, platform
-from tallymill.functions.dates import day_of, week_of
+from tallymill.functions.dates import day_of, is_one_of_days, week_of
 from tallymill.functions.numbers import sum_if
 from tallymill.operators.distinct import id_masks, merge_masks
 from tallymill.sources.feeds import new_rows, take_feed
@@ -46,22 +46,22 @@ def daily_usage_refresh(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     store = Store(spark, output_dir)
     with new_rows(store, data_dir, "usage_log") as log:
-        take_feed(store, log, ["event_id"], refresh_days)
+        needed = "event_id", "received_ts", "event_ts", "device_id", "account_id", platform().alias("platform")
+        take_feed(store, log.where(is_timely()).select(*needed), ["event_id"], refresh_days)
     return store.read(DAILY_USAGE)
 
 
 def refresh_days(store: Store, log_batch: DataFrame) -> None:
-    """Add a batch of raw log rows to the summary.
+    """Add a batch of timely log rows, with their ``platform``, to the summary.
 
     Exact distinct counts cannot be added up, so each batch leaves two sets per day: its event ids,
     as bit masks, and its visitors. A touched day is counted again from the union of its sets, which
     is far smaller than its events and is the same however often an event or a batch is delivered.
     """
-    events = log_batch.where(is_timely()).withColumns(
+    events = log_batch.withColumns(
         {
             "event_week": week_of("event_ts"),
             "event_day": day_of("event_ts"),
-            "platform": platform(),
             "is_late": day_of("received_ts") > day_of("event_ts"),
         }
     )
@@ -72,7 +72,7 @@ def refresh_days(store: Store, log_batch: DataFrame) -> None:
     store.append(VISITORS, visitors.agg(F.max("received_ts").alias("last_received_ts")))
 
     touched_days = partitions_of(ids.rows, DAILY_USAGE)
-    is_touched = F.col("event_day").isin([F.lit(day).cast("date") for day in touched_days])
+    is_touched = is_one_of_days("event_day", touched_days)
     sets = (store.read(table, ids.partitions).where(is_touched) for table in (EVENT_IDS, VISITORS))
     store.replace(DAILY_USAGE, _summarise(*sets).repartition(len(touched_days), "event_day"), touched_days)
 

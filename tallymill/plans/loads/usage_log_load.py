@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import cleaning
 from tallymill.functions.dates import day_of, month_of
+from tallymill.functions.numbers import or_zero
 from tallymill.operators.distinct import collapse_copies
-from tallymill.sources.feeds import new_rows
-from tallymill.sources.incremental import make_room_for
+from tallymill.operators.lookup import lookup
+from tallymill.sources.feeds import has_rewritten_files, new_rows
+from tallymill.sources.incremental import take_out
+from tallymill.sources.scratch import short_lived_stages, stage
 from tallymill.sources.store import Store, Table
 from tallymill.sources.tables import declared_schema, read_table, refuse_nulls
 
@@ -27,19 +30,20 @@ QUARANTINE = Table(
 def usage_log_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each logged event once: cleaned and by day, or raw in quarantine if its time is unusable.
 
-    A log with a missing or mistyped column is refused. A run loads the events of the files that are
+    A file with a missing or mistyped column is refused. A run loads the events of the files that are
     new, into both tables in one commit, so a rerun or a stop never leaves an event twice or in both.
+    New events are appended. A stored day is rewritten only if one of its events has come again.
 
     Returns every stored event in cleaned form, with the number of ``copies`` of it in the log and
     its ``verdict``: ``ok``, ``no_time``, ``future`` or ``stale``.
     """
     store = Store(spark, output_dir)
-    with new_rows(store, data_dir, "usage_log") as delivered:
-        first, last = refuse_nulls(delivered, "event_id").agg(F.min("event_id"), F.max("event_id")).first()
-        if first is not None:
-            # Older files may hold further copies. Parquet skips those whose ids are all out of range.
-            all_copies = read_table(spark, data_dir, "usage_log").where(F.col("event_id").between(first, last))
-            load_events(store, refuse_nulls(all_copies, "received_ts"))
+    with new_rows(store, data_dir, "usage_log", nested=True) as log, short_lived_stages():
+        if recount := has_rewritten_files(store, data_dir, "usage_log"):
+            # What such a file held before is unknown, so the copies of its events are counted in all files.
+            ids = stage(log.distinct()).select("event_id")
+            log = lookup(read_table(spark, data_dir, "usage_log"), ids, "event_id", "left_semi")
+        load_events(store, refuse_nulls(log, "event_id", "received_ts"), recount)
 
     accepted = store.read(EVENTS).withColumn("verdict", F.lit("ok"))
     rejected = _cleaned(store.read(QUARANTINE)).withColumn("event_day", day_of("event_ts"))
@@ -48,18 +52,22 @@ def usage_log_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     return accepted.select(columns).union(rejected.select(columns))
 
 
-def load_events(store: Store, log: DataFrame) -> None:
-    """Store the events of raw rows that hold all their copies, in the place of any stored before."""
+def load_events(store: Store, log: DataFrame, recount: bool = False) -> None:
+    """Store the events of raw rows. Their copies add to the stored ones, or with ``recount`` replace them."""
+
+    def add(table: Table, rows: DataFrame, events: DataFrame) -> None:
+        if store.folders(table):
+            earlier = take_out(store, table, rows, "event_id", "copies").toDF("event_id", "earlier")
+            if not recount:
+                events = lookup(events, earlier, "event_id").withColumn("copies", F.col("copies") + or_zero("earlier"))
+        store.append(table, events)
+
     judged = log.withColumn("verdict", cleaning.time_verdict())
     is_ok = F.col("verdict") == "ok"
-
     usable = judged.where(is_ok).drop("verdict").withColumn("event_day", day_of("event_ts"))
-    make_room_for(store, EVENTS, usable, "event_id")
-    store.append(EVENTS, _cleaned(collapse_copies(usable, "event_id", together="event_day")))
-
+    add(EVENTS, usable, _cleaned(collapse_copies(usable, "event_id", together="event_day")))
     unusable = judged.where(~is_ok).withColumn("received_month", month_of("received_ts"))
-    make_room_for(store, QUARANTINE, unusable, "event_id")
-    store.append(QUARANTINE, unusable.groupBy(*unusable.columns).agg(F.count("*").alias("copies")))
+    add(QUARANTINE, unusable, unusable.groupBy(*unusable.columns).agg(F.count("*").alias("copies")))
 
 
 def _cleaned(events: DataFrame) -> DataFrame:

@@ -7,16 +7,16 @@ from tallymill.functions.cleaning import country
 from tallymill.functions.dates import month_of, previous_month
 from tallymill.functions.numbers import money, ratio, sum_if, sums
 from tallymill.plans.inputs import settled_payments
-from tallymill.sources.store import publish
+from tallymill.sources.exports import export_csv
 from tallymill.sources.tables import read_table
 
 
 def monthly_revenue_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export gross, refunded and net US dollars per month and payer's country, with share and growth.
 
-    The CSV files have headers and lie in one folder per month; a rerun's files take the place of
-    all earlier ones. The rows returned are those files, read back. Payments without an amount or a
-    rate are counted as ``unpriced``.
+    The CSV files have headers and lie in one folder per month below ``monthly_revenue``, which any
+    tool can read as a whole; a rerun replaces what they hold. The rows returned are those files,
+    read back. Payments without an amount or a rate are counted as ``unpriced``.
 
     ``month_share`` is the country's part of the month's ``net_usd``. ``growth`` is relative to the
     calendar month before, and null if the country had nothing then.
@@ -48,4 +48,4 @@ def monthly_revenue_report(spark: SparkSession, data_dir: str, output_dir: str |
     report = totals.withColumns(
         {"month_share": ratio(net_usd, month_total), "growth": ratio(net_usd - previous, F.abs(previous))}
     )
-    return publish(report, output_dir, "monthly_revenue", partition_by="month_start", file_format="csv")
+    return export_csv(report, output_dir, "monthly_revenue", partition_by="month_start")

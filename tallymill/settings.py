@@ -4,7 +4,6 @@ from pyspark.sql import SparkSession
 
 BROADCAST_MAX_BYTES = "spark.tallymill.broadcastMaxBytes"
 MIN_SLICE_ROWS = "spark.tallymill.minSliceRows"
-ACCOUNT_BUCKETS = "spark.tallymill.accountBuckets"
 FEED_BATCHES = "spark.tallymill.feedBatches"
 STREAM_FILES_PER_BATCH = "spark.tallymill.stream.filesPerBatch"
 STREAM_POLL_SECONDS = "spark.tallymill.stream.pollSeconds"
@@ -12,7 +11,6 @@ STREAM_POLL_SECONDS = "spark.tallymill.stream.pollSeconds"
 DEFAULTS = {
     BROADCAST_MAX_BYTES: 64 * 1024 * 1024,
     MIN_SLICE_ROWS: 10_000,
-    ACCOUNT_BUCKETS: 8,
     FEED_BATCHES: 3,
     STREAM_FILES_PER_BATCH: 10_000,
     STREAM_POLL_SECONDS: 0,
@@ -32,8 +30,12 @@ def get(spark: SparkSession, key: str) -> int:
     return value
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle is written, before adaptive execution joins small ones."""
+    adaptive_partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def share_count(spark: SparkSession) -> int:
     """Into how many equal shares a table is divided; a key with more than one share is hot."""
-    adaptive_partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(adaptive_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(SHARES_PER_PARTITION * partitions, MAX_SHARES)
+    return min(SHARES_PER_PARTITION * shuffle_partitions(spark), MAX_SHARES)

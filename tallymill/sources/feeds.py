@@ -1,67 +1,73 @@
 """Taking a raw table into a store bit by bit: only its new files, and those in batches of days."""
 
-import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymill import settings
-from tallymill.functions.dates import day_of
-from tallymill.sources.scratch import checkpoint, short_lived_stages
+from tallymill.functions.dates import day_of, is_one_of_days
+from tallymill.operators.lookup import lookup
+from tallymill.sources.scratch import short_lived_stages, stage
 from tallymill.sources.store import Store, Table
-from tallymill.sources.tables import check_columns, list_files, read_table
+from tallymill.sources.tables import check_nested_fields, list_files, read_checked_files, schema_errors
 
 ApplyBatch = Callable[[Store, DataFrame], None]
 
-GLOB_CHARACTERS = r"[\\*?\[\]{}]"
-
 TAKEN_FILES = Table("taken_files", "path string, length bigint, modified_micros bigint")
 
 
 @contextmanager
-def new_rows(store: Store, data_dir: str, name: str) -> Iterator[DataFrame]:
+def new_rows(store: Store, data_dir: str, name: str, nested: bool = False) -> Iterator[DataFrame]:
     """The rows of a raw table's files that are new or changed since this store last finished with it.
 
-    Finished files are not opened, so a run costs what was delivered since the last one. The files
-    count as taken once the block ends without an error. Some finished ones may come again if they
-    were written between two new ones, so the block must ignore rows that it knows.
+    A run costs what was delivered since the last one. A file with a missing or mistyped column
+    raises ``SchemaError``; ``nested`` spends a pass to find missing fields of structs too. The files
+    count as taken once the block ends without an error, in one commit with what it left uncommitted.
     """
-    listed = list_files(store.spark, data_dir, name)
-    files = checkpoint(listed.join(store.read(TAKEN_FILES), listed.columns, "left_anti"))
-    micros = F.col("modified_micros")
-    first, last, newest = files.agg(F.min(micros), F.max(micros), F.max_by("path", F.struct(micros, "path"))).first()
-    if newest:
-        # A producer that has dropped a column shows in its latest file, not in the table's first.
-        check_columns(store.spark, re.sub(GLOB_CHARACTERS, r"\\\g<0>", newest), name)
-    modified = F.unix_micros("_metadata.file_modification_time")
-    yield read_table(store.spark, data_dir, name).where(modified.between(F.lit(first), F.lit(last)))
-    if newest:
+    files = list_files(store.spark, data_dir, name)
+    if store.folders(TAKEN_FILES):
+        files = stage(files.join(store.read(TAKEN_FILES), files.columns, "left_anti"))
+    first, last = files.agg(F.min("modified_micros"), F.max("modified_micros")).first()
+    rows = read_checked_files(store.spark, data_dir, name, first, last)
+    with schema_errors():
+        if nested:
+            check_nested_fields(rows, name)
+        # Files that are finished, or that came after the listing, may lie in the same span of time.
+        yield lookup(rows, files.select("path"), "path", "left_semi").drop("path")
+    if first is not None:
         store.append(TAKEN_FILES, files)
         store.commit()
 
 
+def has_rewritten_files(store: Store, data_dir: str, name: str) -> bool:
+    """Whether a file that the store has taken has changed since, so that some of its rows may come again."""
+    if not store.folders(TAKEN_FILES):
+        return False
+    files, taken = list_files(store.spark, data_dir, name), store.read(TAKEN_FILES)
+    return not files.join(taken, files.columns, "left_anti").join(taken, "path", "left_semi").isEmpty()
+
+
 def take_feed(store: Store, feed: DataFrame, id_columns: list[str], apply_batch: ApplyBatch) -> None:
     """Apply a feed in ``spark.tallymill.feedBatches`` batches of neighbouring days of ``received_ts``.
 
-    Each commit notes its days with a fingerprint of their ids. A rerun thus resumes after the last
-    commit, and takes a day again if its rows differ, so ``apply_batch`` must ignore rows it knows.
-    The ``id_columns`` together name a row; the first holds integers and is never null.
+    The feed is read once, before the first commit, so it should hold only the columns that are needed.
+    Each commit notes its days with a fingerprint of their ``id_columns``. A rerun thus resumes after the
+    last commit, and takes a day again if its rows differ, so ``apply_batch`` must ignore rows it knows.
     """
-    received_day, row_id = day_of("received_ts"), F.col(id_columns[0])
-    by_day = feed.groupBy(received_day.alias("day")).agg(
-        _fingerprint(id_columns).alias("mark"), F.min(row_id).alias("first_id"), F.max(row_id).alias("last_id")
-    )
-    # One short row per day, so the calendar bounds what is collected.
-    all_days = sorted(by_day.withColumn("day", F.col("day").cast("string")).collect())
-    pending = [row for row in all_days if store.notes.get(f"received {row.day}") != row.mark]
-    for batch in _split_evenly(pending, settings.get(store.spark, settings.FEED_BATCHES)):
-        # Parquet skips row groups by a range of ids, but not by timestamps without a zone.
-        in_range = row_id.between(min(row.first_id for row in batch), max(row.last_id for row in batch))
-        on_days = received_day.isin([F.lit(row.day).cast("date") for row in batch])
-        store.notes.update({f"received {row.day}": row.mark for row in batch})
-        commit_batch(store, feed.where(in_range & on_days), apply_batch)
+    with short_lived_stages():
+        # Parquet skips pages by a date, but not by a timestamp without a zone.
+        dated = stage(feed.withColumn("_day", day_of("received_ts")).sortWithinPartitions("_day"))
+        by_day = dated.groupBy(F.col("_day").cast("string").alias("day"))
+        # One short row per day, so the calendar bounds what is collected.
+        all_days = sorted(by_day.agg(_fingerprint(id_columns).alias("mark"), F.count("*").alias("rows")).collect())
+        pending = [row for row in all_days if store.notes.get(f"received {row.day}") != row.mark]
+        for batch in _split_evenly(pending, settings.get(store.spark, settings.FEED_BATCHES)):
+            on_days = is_one_of_days("_day", [row.day for row in batch])
+            store.notes.update({f"received {row.day}": row.mark for row in batch})
+            commit_batch(store, dated.where(on_days).drop("_day"), apply_batch)
 
 
 def commit_batch(store: Store, batch: DataFrame, apply_batch: ApplyBatch) -> None:
@@ -79,6 +85,10 @@ def _fingerprint(id_columns: list[str]) -> Column:
     return F.concat_ws(":", *(part.cast("string") for part in parts))
 
 
-def _split_evenly(items: list, parts: int) -> list[list]:
-    runs = (items[len(items) * part // parts : len(items) * (part + 1) // parts] for part in range(parts))
-    return [run for run in runs if run]
+def _split_evenly(days: list[Row], parts: int) -> list[list[Row]]:
+    """Runs of days with about equal numbers of ``rows``."""
+    runs, before, total = defaultdict(list), 0, sum(day.rows for day in days)
+    for day in days:
+        runs[before * parts // total].append(day)
+        before += day.rows
+    return list(runs.values())

@@ -11,15 +11,23 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, uri: str):
         self.uri = uri
+        self._spark = spark
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def child(self, name: str) -> "SharedPath":
+        return SharedPath(self._spark, f"{self.uri}/{name}")
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def full_uri(self) -> str:
         """The path with its scheme, as other file system clients need it."""
         uri = self._files.makeQualified(self._path).toUri()
@@ -55,5 +63,16 @@ class SharedPath:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def take_content_of(self, draft: "SharedPath") -> None:
+        """Give this file, new or not, the content of a draft on the same file system, in one step."""
+        context = self._spark.sparkContext
+        hadoop = context._jvm.org.apache.hadoop.fs
+        options = context._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileUtil.rename(self._files, draft._path, self._path, options)
+
     def _matches(self, pattern: str):
         return self._files.globStatus(self._path.suffix(f"/{pattern}")) or []

@@ -5,9 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill import settings
 from tallymill.functions.numbers import or_zero
-from tallymill.operators.distinct import id_masks, merge_masks
+from tallymill.operators.distinct import id_bit, id_block, id_masks, merge_masks
 from tallymill.operators.lookup import lookup, measured_bytes
 from tallymill.sources.scratch import stage
 from tallymill.sources.store import WHOLE_TABLE, Store, Table, Written
@@ -44,18 +43,30 @@ def append_unseen_ids(store: Store, table: Table, batch: DataFrame, id_column: s
     return store.append(table, masks)
 
 
-def make_room_for(store: Store, table: Table, batch: DataFrame, id_column: str) -> None:
-    """Take the stored rows with the batch's ids out of a table, so that new ones can be appended instead.
+def unseen_rows(store: Store, table: Table, batch: DataFrame, id_column: str, day: str) -> DataFrame:
+    """The rows of ``batch`` whose id is new, once each. ``table`` keeps only masks of the ids of each ``day``."""
+    keys = [table.partition_by, day]
+    rows = stage(batch.distinct())
+    if store.folders(table):
+        blocked = rows.withColumn("id_block", id_block(id_column))
+        seen = merge_masks(_stored_nearby(store, table, blocked, ["id_block", day]), keys)
+        is_new = or_zero("id_mask").bitwiseAND(id_bit(id_column)) == 0
+        rows = stage(blocked.join(seen, [*keys, "id_block"], "left").where(is_new).select(rows.columns))
+    store.append(table, id_masks(rows, keys, id_column))
+    return rows
+
+
+def take_out(store: Store, table: Table, batch: DataFrame, id_column: str, *wanted: str) -> DataFrame:
+    """Take the stored rows with the batch's ids out of a table, and return their ids and ``wanted`` columns.
 
     An id must always fall in the same partition. Only partitions that lose a row are rewritten.
     """
-    if not store.folders(table):
-        return
-    nearby = _stored_nearby(store, table, batch, [id_column]).select(id_column, table.partition_by)
+    nearby = _stored_nearby(store, table, batch, [id_column]).select(id_column, table.partition_by, *wanted)
     superseded = stage(nearby.join(batch.select(id_column).distinct(), id_column, "left_semi"))
     if touched := partitions_of(superseded, table):
         kept = lookup(store.read(table, touched), superseded.select(id_column), id_column, "left_anti")
         store.replace(table, kept, touched)
+    return superseded.select(id_column, *wanted)
 
 
 def merge_into(store: Store, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Written:
@@ -70,22 +81,14 @@ def merge_into(store: Store, table: Table, changes: DataFrame, combine: Callable
     return store.replace(table, combine(changes), touched)
 
 
-class TouchedKeys:
-    """The keys of a batch's fresh rows. Their stored rows are worked out again; all others are only copied.
-
-    In a store's first batch every key is touched, and nothing needs to be looked up.
-    """
-
-    def __init__(self, store: Store, fresh: DataFrame, key: str):
-        self._key = key
-        self._keys = stage(fresh.select(key).distinct()) if store.commits else None
-        self._size = None if self._keys is None else measured_bytes(self._keys)
-
-    def rows_in(self, rows: DataFrame) -> DataFrame:
-        return rows if self._keys is None else lookup(rows, self._keys, self._key, "left_semi", self._size)
-
-    def others_in(self, rows: DataFrame) -> DataFrame:
-        return rows.limit(0) if self._keys is None else lookup(rows, self._keys, self._key, "left_anti", self._size)
+def stored_rows_of(
+    store: Store, table: Table, batch: DataFrame, key: str, partitions: Sequence[str] | None = None
+) -> DataFrame:
+    """The stored rows whose ``key`` the batch has. In a table's first batch nothing is looked up."""
+    stored = store.read(table, partitions)
+    if not store.folders(table):
+        return stored
+    return lookup(stored, batch.select(key).distinct(), key, "left_semi", measured_bytes(batch.select(key)))
 
 
 def partitions_of(rows: DataFrame, table: Table) -> list[str]:
@@ -93,13 +96,6 @@ def partitions_of(rows: DataFrame, table: Table) -> list[str]:
     return rows.agg(_partition_values(table)).first()[0]
 
 
-def account_bucket(store: Store) -> Column:
-    """The partition of an ``account_id``. The number of buckets is fixed when a store first asks."""
-    default = settings.get(store.spark, settings.ACCOUNT_BUCKETS)
-    buckets = int(store.notes.setdefault("account buckets", str(default)))
-    return F.pmod(F.xxhash64("account_id"), F.lit(buckets)).cast("int")
-
-
 def _stored_nearby(store: Store, table: Table, batch: DataFrame, ranges: Sequence[str]) -> DataFrame:
     """The stored rows in the batch's partitions and between its least and greatest values of ``ranges``."""
     # The bounds travel as text, which no time zone can shift.

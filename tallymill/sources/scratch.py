@@ -14,7 +14,7 @@ from tallymill.sources.files import SharedPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_stages_of_block: ContextVar[list["_StageFolder"]] = ContextVar("stages_of_block")
+_stages_of_block: ContextVar[list["_OwnFolder"]] = ContextVar("stages_of_block")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,7 +46,9 @@ def stage(rows: DataFrame) -> DataFrame:
     This costs a little more than :func:`checkpoint` and suits large results and loops: counts come
     from the footers, readers skip columns, and size estimates start afresh from the real files.
     """
-    folder = _StageFolder(rows)
+    folder = _OwnFolder(rows.sparkSession, f"{shared_root(rows.sparkSession)}/tallymill", "stage")
+    rows.write.parquet(folder.uri, mode="errorifexists")
+    folder.remove_at_exit()
     _stages_of_block.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
@@ -59,7 +61,7 @@ def staged_row_number() -> Column:
 @contextmanager
 def short_lived_stages() -> Iterator[None]:
     """Remove what :func:`stage` writes in the block when the block ends, so a stream piles nothing up."""
-    folders: list[_StageFolder] = []
+    folders: list[_OwnFolder] = []
     outer_block = _stages_of_block.set(folders)
     try:
         yield
@@ -69,18 +71,29 @@ def short_lived_stages() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[SharedPath]:
+    """A new path below ``parent`` that readers skip, and that is removed when the block ends."""
+    folder = _OwnFolder(spark, parent, "_draft")
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     """This process's stand-in for a shared folder, which goes when the process ends."""
     return tempfile.TemporaryDirectory(prefix="tallymill-", ignore_cleanup_errors=True)
 
 
-class _StageFolder(SharedPath):
-    """A new folder that this object names and fills itself, and may therefore remove."""
+class _OwnFolder(SharedPath):
+    """A new folder with a random name that this object chose itself, and that it may therefore remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
 
-    def __init__(self, rows: DataFrame):
-        super().__init__(rows.sparkSession, new_folder(rows.sparkSession, "stage"))
-        rows.write.parquet(self.uri, mode="errorifexists")
+    def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:

@@ -1,4 +1,4 @@
-"""A job's output folder: plain Spark-written tables that change together or not at all.
+"""A job's output folder: plain Parquet tables that change together or not at all.
 
 Every write goes to a new folder, ``<table>/version=<id>/[<partition column>=<value>/]``. A small
 commit file then lists the folders that make up each table, and readers follow the newest commit.
@@ -17,28 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.operators.lookup import lookup
 from tallymill.sources.files import SharedPath
 from tallymill.sources.scratch import new_folder
 
 logger = logging.getLogger(__name__)
 
-# The CSV options give RFC 4180 files with a header, in which every text survives a round trip.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
-
 WHOLE_TABLE = ""
 
 MAX_FOLDERS_PER_PARTITION = 64
 
+# A folder is gathered only into one this many times its size, so a row is rewritten a few times at most.
+MIN_GROWTH_BY_GATHERING = 4
+
 
 @dataclass(frozen=True)
 class Table:
@@ -46,13 +37,24 @@ class Table:
 
     ``rebalance`` shuffles each write so that a partition gets few, large files. It is wasted where
     rows come laid out already, or where a write touches only a few partitions.
+
+    A table with a ``key``, non-null columns joined by commas, takes upserts. Its files have two more
+    columns: of a key's rows those of the greatest ``revision`` hold, unless they are ``withdrawn``.
     """
 
     name: str
     schema: str
     partition_by: str | None = None
-    file_format: str = "parquet"
     rebalance: bool = True
+    key: str | None = None
+
+    @property
+    def layout(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
+    @property
+    def file_schema(self) -> StructType:
+        return StructType.fromDDL(f"{self.schema}, revision bigint, withdrawn boolean" if self.key else self.schema)
 
 
 class Written(NamedTuple):
@@ -78,27 +80,48 @@ class Store:
         self.notes: dict[str, str] = saved.get("notes", {})
         self.tables = {entry["name"]: Table(**entry) for entry in saved.get("tables", [])}
         self._folders: dict[str, dict[str, list[str]]] = saved.get("folders", {})
+        self._revisions: int = saved.get("revisions", 0)
 
     def folders(self, table: Table) -> dict[str, list[str]]:
         """For each partition value, the folders below ``<root>/<table>`` that hold its rows."""
         return self._folders.get(table.name, {})
 
     def read(self, table: Table | str, partitions: Iterable[str] | None = None) -> DataFrame:
-        """A table, or only the named partitions; the others are not even listed."""
+        """A table's current rows, or only those of the named partitions; the others are not even listed."""
         table = self.tables[table] if isinstance(table, str) else table
         stored = self.folders(table)
-        wanted = stored if partitions is None else sorted(set(partitions))
-        return self._load(table, [folder for value in wanted for folder in stored.get(value, [])])
+        wanted = [stored.get(value, []) for value in (stored if partitions is None else sorted(set(partitions)))]
+        rows = self._load(table, [folder for folders in wanted for folder in folders])
+        if not table.key:
+            return rows
+        if upserts := [folder for folders in wanted for folder in folders[1:]]:
+            key = [*map(str.strip, table.key.split(",")), *table.layout]
+            newest = self._load(table, upserts).groupBy(key).agg(F.max("revision").alias("_newest"))
+            holds = F.col("_newest").isNull() | (F.col("revision") == F.col("_newest"))
+            rows = lookup(rows, newest, key).where(holds).select(rows.columns)
+        return rows.where(~F.col("withdrawn")).drop("revision", "withdrawn")
 
     def append(self, table: Table, rows: DataFrame) -> Written:
-        """Add ``rows``. Partitions that many appends have scattered are gathered first, to keep listings short."""
-        stored = self.folders(table)
-        if scattered := [value for value in stored if len(stored[value]) >= MAX_FOLDERS_PER_PARTITION]:
-            self.replace(table, self.read(table, scattered), scattered)
+        """Add ``rows``. The small folders that many appends have left are gathered first, to keep listings short."""
+        self._gather_small_folders(table)
         return self.replace(table, rows, partitions=[])
 
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Let ``rows`` take the place of all with their keys. One that is marked ``withdrawn`` is not read itself.
+
+        Only these rows are written. A partition is rewritten once its upserts have outgrown the rest.
+        """
+        outgrown = [value for value, folders in self.folders(table).items() if self._is_outgrown(table, folders)]
+        if outgrown:
+            self.replace(table, self.read(table, outgrown), outgrown)
+        self.append(table, rows)
+
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None) -> Written:
         """Put ``rows`` in the place of the whole table, or of the named partitions."""
+        if table.key:
+            self._revisions += 1
+            withdrawn = F.col("withdrawn") if "withdrawn" in rows.columns else F.lit(False)
+            rows = rows.withColumns({"revision": F.lit(self._revisions), "withdrawn": withdrawn})
         written = self._write(table, rows)
         stored = self.folders(table)
         replaced = set(stored if partitions is None else partitions)
@@ -111,9 +134,10 @@ class Store:
         return Written(self._load(table, list(written.values())), list(written))
 
     def commit(self) -> None:
-        """Show all writes and notes to readers at once. Fails if another writer committed first."""
+        """Show all writes and notes to readers at once. It is no lock: a second writer may go unnoticed."""
         saved = {
             "commits": self.commits + 1,
+            "revisions": self._revisions,
             "notes": self.notes,
             "tables": [asdict(table) for table in self.tables.values()],
             "folders": self._folders,
@@ -136,17 +160,30 @@ class Store:
         }
         return sorted(written - set(self.used_folders(name)))
 
+    def _is_outgrown(self, table: Table, folders: list[str]) -> bool:
+        first, *upserts = folders
+        return bool(upserts) and sum(self._bytes(table, folder) for folder in upserts) > self._bytes(table, first)
+
+    def _gather_small_folders(self, table: Table) -> None:
+        stored, small = self.folders(table), set()
+        for folders in stored.values():
+            if len(folders) >= MAX_FOLDERS_PER_PARTITION:
+                # In a table with a key, the first folder is what the upserts apply to.
+                sized = sorted((self._bytes(table, folder), folder) for folder in folders[1 if table.key else 0 :])
+                while len(sized) > 2 and MIN_GROWTH_BY_GATHERING * sized[-1][0] > sum(size for size, _ in sized):
+                    sized.pop()
+                small.update(folder for _, folder in sized)
+        if small:
+            for value, gathered in self._write(table, self._load(table, sorted(small))).items():
+                stored[value] = [*(folder for folder in stored[value] if folder not in small), gathered]
+
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         version = f"version=v{self.commits + 1}-{uuid.uuid4().hex[:12]}"
-        layout = [table.partition_by] if table.partition_by else []
-        rows = rows.to(StructType.fromDDL(table.schema))
-        if table.file_format == "csv" and len(rows.columns) - len(layout) < 2:
-            raise ValueError("CSV files need two columns: a lone null would be a blank line, which readers skip")
-        if layout and table.rebalance:
+        rows = rows.to(table.file_schema)
+        if table.layout and table.rebalance:
             # Unlike a repartition, this still spreads a big partition over many tasks.
-            rows = rows.hint("rebalance", *layout)
-        writer = rows.write.format(table.file_format).options(**FORMAT_OPTIONS[table.file_format])
-        writer.partitionBy(*layout).save(f"{self.root}/{table.name}/{version}")
+            rows = rows.hint("rebalance", *table.layout)
+        rows.write.partitionBy(*table.layout).parquet(f"{self.root}/{table.name}/{version}")
         return self._partition_folders(table, version)
 
     def _partition_folders(self, table: Table, version: str) -> dict[str, str]:
@@ -156,14 +193,15 @@ class Store:
         return {name.partition("=")[2]: f"{version}/{name}" for name in names}
 
     def _load(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = StructType.fromDDL(table.schema)
+        schema = table.file_schema
         if not folders:
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
         base = f"{self.root}/{table.name}"
-        reader = self.spark.read.format(table.file_format).schema(schema)
-        # With a null marker that no text equals, the CSV reader tells an empty text from a missing one.
-        reader = reader.options(basePath=base, nullValue=uuid.uuid4().hex, **FORMAT_OPTIONS[table.file_format])
-        return reader.load([f"{base}/{folder}" for folder in folders]).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
+
+    def _bytes(self, table: Table, folder: str) -> int:
+        return self._path(f"{table.name}/{folder}").size()
 
     def _path(self, relative: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/{relative}")

@@ -1,10 +1,17 @@
 """The raw tables: their declared schemas, and batch and stream readers that check them.
 
-A table is ``<data_dir>/<name>.parquet``, which may be one file or a folder of files.
+A table is ``<data_dir>/<name>.parquet``, which may be one file or a folder of files at any depth.
 """
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timedelta
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill import settings
 from tallymill.sources.files import SharedPath
@@ -80,6 +87,21 @@ COLUMNS = {
     },
 }
 
+# For each type, a value that no real row has. Spark fills it in where a file lacks a whole column.
+ABSENCE_MARKS = {
+    "bigint": "-9223372036854770013L",
+    "int": "-2147480013",
+    "double": "-1.0013E308D",
+    "decimal(12,2)": "-9999999913.13BD",
+    "string": "'absent-5f1c9e7a'",
+    "date": "DATE '9013-01-13'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9013-01-13 13:13:13.131313'",
+    "array<string>": "array('absent-5f1c9e7a')",
+    "struct<platform:string,app_version:string>": "named_struct('platform', 'absent-5f1c9e7a', 'app_version', '')",
+}
+
+GLOB_CHARACTERS = r"[\\*?\[\]{}]"
+
 
 class SchemaError(ValueError):
     """An input table lacks a declared column or holds it in another type."""
@@ -95,20 +117,17 @@ def declared_schema(name: str) -> str:
 
 def checked_schema(spark: SparkSession, data_dir: str, name: str) -> str:
     """The table's declared schema, after making sure that the data has it."""
-    path = table_path(data_dir, name)
-    if not SharedPath(spark, path).exists():
-        raise FileNotFoundError(f"no input at {path}")
-    check_columns(spark, path, name)
+    check_columns(spark, _existing_path(spark, data_dir, name), name)
     return declared_schema(name)
 
 
-def check_columns(spark: SparkSession, path: str, name: str) -> None:
+def check_columns(spark: SparkSession, path: str, name: str, **options: str) -> None:
     """Raise :class:`SchemaError` unless a file or folder has the table's columns. Extra ones are fine.
 
     Without this check Spark would read a missing column as nulls, and reports would come out
     wrong instead of failing. Of a folder, Spark looks at one file.
     """
-    found = dict(spark.read.parquet(path).dtypes)
+    found = dict(spark.read.options(**options).parquet(path, recursiveFileLookup=True).dtypes)
     problems = [
         f"{column} should be {sql_type} but is {found.get(column, 'missing')}"
         for column, sql_type in COLUMNS[name].items()
@@ -118,30 +137,94 @@ def check_columns(spark: SparkSession, path: str, name: str) -> None:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table with its declared columns. Raises :class:`SchemaError` before any row is read."""
-    return spark.read.schema(checked_schema(spark, data_dir, name)).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, extra: bool = False) -> DataFrame:
+    """The table's declared columns, or with ``extra`` all that it has. Raises :class:`SchemaError` at once."""
+    schema = checked_schema(spark, data_dir, name)
+    reader = spark.read.option("mergeSchema", True) if extra else spark.read.schema(schema)
+    return reader.parquet(table_path(data_dir, name), recursiveFileLookup=True)
 
 
 def list_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table's files, without opening them: ``path``, ``length`` and ``modified_micros``."""
-    files = spark.read.load(table_path(data_dir, name), format="binaryFile", recursiveFileLookup=True)
-    return files.select("path", "length", F.unix_micros("modificationTime").alias("modified_micros"))
+    files = spark.read.load(_existing_path(spark, data_dir, name), format="binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_path AS path", "length", "unix_micros(modificationTime) AS modified_micros")
+
+
+def read_checked_files(spark: SparkSession, data_dir: str, name: str, first: int | None, last: int | None) -> DataFrame:
+    """The rows and ``path`` of the files modified from ``first`` to ``last``, in microseconds, each checked.
+
+    The executors compare the types in all their footers now. A file that lacks a column fails the
+    task that would use that column; see :func:`schema_errors`.
+    """
+    path = table_path(data_dir, name)
+    if first is not None:
+        span = {"modifiedAfter": _utc_second(first, -1), "modifiedBefore": _utc_second(last, 1), "timeZone": "UTC"}
+        with schema_errors():
+            check_columns(spark, path, name, mergeSchema="true", **span)
+    rows = spark.read.schema(_marking_schema(name)).parquet(path, recursiveFileLookup=True)
+    in_span = rows.where(F.unix_micros("_metadata.file_modification_time").between(F.lit(first), F.lit(last)))
+    return in_span.selectExpr(*_refusing_marks(name), "_metadata.file_path AS path")
+
+
+def check_nested_fields(rows: DataFrame, name: str) -> None:
+    """Check the schema of each file, named by ``path``, in which a struct's field is null throughout."""
+    structs = (column for column in rows.schema if isinstance(column.dataType, StructType))
+    counts = [F.count(f"{struct.name}.{field}") for struct in structs for field in struct.dataType.names]
+    if counts:
+        suspects = rows.groupBy("path").agg(F.array_min(F.array(*counts)).alias("values")).where(F.col("values") == 0)
+        for suspect in suspects.toLocalIterator():
+            check_columns(rows.sparkSession, re.sub(GLOB_CHARACTERS, r"\\\g<0>", unquote(suspect.path)), name)
 
 
 def refuse_nulls(table: DataFrame, *columns: str) -> DataFrame:
-    """Make reading fail at a null in these columns, which is how one file without them would show."""
+    """Make reading fail at a null in these columns."""
     return table.withColumns({name: F.coalesce(name, F.raise_error(f"A row has no {name}")) for name in columns})
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table's files, present and future, as a stream with the declared columns."""
+    """The table's files, present and future, as a stream. It fails at a file that lacks a column in use."""
     path = table_path(data_dir, name)
     if not SharedPath(spark, path).is_folder():
         # The file source takes folders and patterns only, so a single file is named by a pattern.
         path = table_path(data_dir, "{" + name + "}")
-    return (
-        spark.readStream.schema(checked_schema(spark, data_dir, name))
-        .option("maxFilesPerTrigger", settings.get(spark, settings.STREAM_FILES_PER_BATCH))
-        .parquet(path)
-    )
+    checked_schema(spark, data_dir, name)
+    reader = spark.readStream.option("maxFilesPerTrigger", settings.get(spark, settings.STREAM_FILES_PER_BATCH))
+    marked = reader.schema(_marking_schema(name)).parquet(path, recursiveFileLookup=True)
+    return marked.selectExpr(*_refusing_marks(name))
+
+
+@contextmanager
+def schema_errors() -> Iterator[None]:
+    """Raise :class:`SchemaError` where Spark fails in the block because of one file's columns."""
+    try:
+        yield
+    except Exception as error:
+        if found := re.search(r"\w+: \w+ should be \S+ but is missing(?= SQLSTATE)|Failed to merge .*", str(error)):
+            raise SchemaError(found[0]) from error
+        raise
+
+
+def _marking_schema(name: str) -> StructType:
+    schema = StructType.fromDDL(declared_schema(name))
+    for field in schema:
+        field.metadata = {"EXISTS_DEFAULT": ABSENCE_MARKS[COLUMNS[name][field.name]]}
+    return schema
+
+
+def _refusing_marks(name: str) -> list[str]:
+    return [
+        f"if({column} = {ABSENCE_MARKS[sql_type]}, "
+        f"raise_error('{name}: {column} should be {sql_type} but is missing'), {column}) AS {column}"
+        for column, sql_type in COLUMNS[name].items()
+    ]
+
+
+def _existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    path = table_path(data_dir, name)
+    if not SharedPath(spark, path).exists():
+        raise FileNotFoundError(f"no input at {path}")
+    return path
+
+
+def _utc_second(micros: int, seconds_later: int) -> str:
+    return (datetime(1970, 1, 1) + timedelta(seconds=micros // 1_000_000 + seconds_later)).isoformat()

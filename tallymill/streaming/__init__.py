@@ -1,7 +1,7 @@
 """The live jobs: Structured Streaming queries that keep stored tables up to date.
 
 They set no watermark. A watermark drops whatever arrives behind it, and files can reach a folder
-in any order, above all in a backfill. Each micro-batch is instead merged into the stored partitions
+in any order, above all in a backfill. Each micro-batch is instead merged into the stored rows
 that it touches, in one commit with the ids it has seen. Executors hold no state that grows with the
 traffic, a late row is never dropped, and a replayed batch changes nothing.
 """

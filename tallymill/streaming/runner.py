@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallymill import settings
 from tallymill.functions.cleaning import is_timely
-from tallymill.functions.dates import week_of
+from tallymill.functions.dates import day_of, week_of
 from tallymill.sources.feeds import ApplyBatch, commit_batch
-from tallymill.sources.incremental import append_unseen
-from tallymill.sources.store import Store, Table, Written, schema_of
-from tallymill.sources.tables import read_stream
+from tallymill.sources.incremental import unseen_rows
+from tallymill.sources.store import Store, Table
+from tallymill.sources.tables import read_stream, schema_errors
+
+SEEN_IDS = Table(
+    "seen_ids", "received_day date, id_block bigint, id_mask bigint, week date", partition_by="week", rebalance=False
+)
 
 
 def live_events(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
@@ -17,10 +21,10 @@ def live_events(spark: SparkSession, data_dir: str, *columns: Column | str) -> D
     return log.select("event_id", "received_ts", "event_ts", week_of("event_ts").alias("week"), *columns)
 
 
-def unseen_events(store: Store, batch: DataFrame) -> Written:
-    """Record a batch of :func:`live_events` and return, once each, those that no earlier batch held."""
-    seen = Table("seen_events", schema_of(batch), partition_by="week", rebalance=False)
-    return append_unseen(store, seen, batch, ["event_id"], ranges=["event_id", "received_ts"])
+def unseen_events(store: Store, batch: DataFrame) -> DataFrame:
+    """Record the ids of a batch of :func:`live_events` and return, once each, those that no earlier batch held."""
+    dated = batch.withColumn("received_day", day_of("received_ts")).drop("received_ts")
+    return unseen_rows(store, SEEN_IDS, dated, "event_id", "received_day")
 
 
 def run_stream(stream: DataFrame, output_dir: str | None, apply_batch: ApplyBatch, mode: str = "append") -> Store:
@@ -36,7 +40,8 @@ def run_stream(stream: DataFrame, output_dir: str | None, apply_batch: ApplyBatc
     writer = stream.writeStream.foreachBatch(lambda batch, _id: commit_batch(store, batch, apply_batch))
     query = writer.outputMode(mode).trigger(**trigger).option("checkpointLocation", f"{store.root}/_stream").start()
     try:
-        query.awaitTermination()
+        with schema_errors():
+            query.awaitTermination()
     finally:
         query.stop()
     return Store(spark, store.root)

@@ -11,7 +11,7 @@ from tallymill.functions.numbers import money, sums
 from tallymill.operators.lookup import lookup
 from tallymill.operators.ordered import scan_in_order, sum_after
 from tallymill.plans.inputs import is_settled, with_usd
-from tallymill.sources.incremental import account_bucket, append_unseen, partitions_of
+from tallymill.sources.incremental import append_unseen, partitions_of, stored_rows_of
 from tallymill.sources.scratch import stage
 from tallymill.sources.store import Store, Table
 from tallymill.sources.tables import read_stream, read_table
@@ -29,8 +29,8 @@ LEDGER = Table(
 SPEND = Table(
     "account_spend",
     """account_id bigint, payment_count bigint, net_usd decimal(24,2), last_paid_ts timestamp_ntz,
-    reached_ts timestamp_ntz, bucket int""",
-    partition_by="bucket",
+    reached_ts timestamp_ntz, paid_weeks array<date>""",
+    key="account_id",
 )
 
 
@@ -45,7 +45,7 @@ def stream_account_spend(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     settled = read_stream(spark, data_dir, "payments").where(is_settled() & all_present("account_id"))
     payments = settled.select("payment_id", "account_id", "paid_ts", "received_ts", "amount", "currency")
-    return run_stream(payments, output_dir, partial(_add_payments, data_dir)).read(SPEND).drop("bucket")
+    return run_stream(payments, output_dir, partial(_add_payments, data_dir)).read(SPEND).drop("paid_weeks")
 
 
 def _add_payments(data_dir: str, store: Store, batch: DataFrame) -> None:
@@ -55,13 +55,11 @@ def _add_payments(data_dir: str, store: Store, batch: DataFrame) -> None:
     if not fresh.partitions:
         return
 
-    payments = fresh.rows.withColumn("bucket", account_bucket(store))
-    buckets = partitions_of(payments, SPEND)
-    accounts = stage(_with_new_totals(store.read(SPEND, buckets), payments))
-    recent = store.read(LEDGER, [week for week in store.folders(LEDGER) if week >= min(fresh.partitions)])
-    updated = accounts.join(_milestones(accounts, recent), "account_id", "left")
+    accounts = stage(_with_new_totals(stored_rows_of(store, SPEND, fresh.rows, "account_id"), fresh.rows))
+    weeks = accounts.withColumn("week", F.explode("paid_weeks")).where(F.col("week") >= week_of("recheck_from"))
+    found = _milestones(accounts, store.read(LEDGER, partitions_of(weeks, LEDGER)))
     reached_ts = F.when(all_present("recheck_from"), F.col("found_ts")).otherwise(F.col("reached_ts"))
-    store.replace(SPEND, updated.withColumn("reached_ts", reached_ts), buckets)
+    store.upsert(SPEND, accounts.join(found, "account_id", "left").withColumn("reached_ts", reached_ts))
 
 
 def _with_new_totals(stored: DataFrame, payments: DataFrame) -> DataFrame:
@@ -70,20 +68,21 @@ def _with_new_totals(stored: DataFrame, payments: DataFrame) -> DataFrame:
     ``recheck_from`` is an account's earliest new payment, unless the milestone lies before that.
     """
     additions = payments.select(
-        "bucket",
         "account_id",
         F.lit(1).alias("payment_count"),
         F.col("usd").alias("net_usd"),
         F.col("paid_ts").alias("last_paid_ts"),
         F.col("paid_ts").alias("new_ts"),
+        F.array("week").alias("paid_weeks"),
     )
     first_new, reached_ts = F.min("new_ts"), F.min("reached_ts")
     both = stored.unionByName(additions, allowMissingColumns=True)
-    return both.groupBy("account_id", "bucket").agg(
+    return both.groupBy("account_id").agg(
         *sums("payment_count"),
         money(F.sum("net_usd")).alias("net_usd"),
         F.max("last_paid_ts").alias("last_paid_ts"),
         reached_ts.alias("reached_ts"),
+        F.array_distinct(F.flatten(F.collect_set("paid_weeks"))).alias("paid_weeks"),
         F.when(reached_ts.isNull() | (reached_ts >= first_new), first_new).alias("recheck_from"),
     )
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import MAX_LATE_DAYS, is_event, is_timely
 from tallymill.functions.columns import all_present
-from tallymill.functions.dates import days, minutes, week_of
+from tallymill.functions.dates import days, is_one_of_days, minutes, week_of
 from tallymill.operators.as_of import as_of_join
 from tallymill.plans.inputs import is_purchase
-from tallymill.sources.incremental import TouchedKeys, append_unseen
+from tallymill.sources.incremental import append_unseen, stored_rows_of
 from tallymill.sources.store import Store, Table
 from tallymill.sources.tables import read_stream
 from tallymill.streaming.runner import run_stream
@@ -26,6 +26,7 @@ OUTCOMES = Table(
     """event_id bigint, account_id bigint, event_ts timestamp_ntz, payment_id bigint,
     paid_ts timestamp_ntz, abandoned boolean, week date""",
     partition_by="week",
+    key="event_id",
 )
 
 
@@ -56,7 +57,7 @@ def _arrivals(stream: DataFrame, id_column: str, time: str, is_payment: bool) ->
 
 
 def _match_again(store: Store, batch: DataFrame) -> None:
-    """Redo the batch's accounts in the weeks with a new checkout, or with one that a new payment could serve."""
+    """Match the batch's accounts again in the weeks that it reaches, and write the outcomes that differ."""
     fresh = append_unseen(store, ARRIVALS, batch, ["is_payment", "id"], ranges=["id", "received_ts"])
     if not fresh.partitions:
         return
@@ -64,11 +65,14 @@ def _match_again(store: Store, batch: DataFrame) -> None:
     reached = fresh.rows.select(F.explode(F.array("week", week_of(F.when(is_payment, time - wait)))).alias("week"))
     weeks, following = reached.agg(_dates(F.col("week")), _dates(F.date_add("week", 7))).first()
 
-    accounts = TouchedKeys(store, fresh.rows, "account_id")
-    checkouts = accounts.rows_in(store.read(ARRIVALS, weeks).where(~is_payment))
-    payments = accounts.rows_in(store.read(ARRIVALS, [*weeks, *following]).where(is_payment))
-    rebuilt = _first_payments(checkouts, payments)
-    store.replace(OUTCOMES, accounts.others_in(store.read(OUTCOMES, weeks)).unionByName(rebuilt), weeks)
+    arrivals = fresh.rows
+    if store.commits:
+        arrivals = stored_rows_of(store, ARRIVALS, fresh.rows, "account_id", [*weeks, *following])
+    checkouts = arrivals.where(~is_payment & is_one_of_days("week", weeks))
+    stored = stored_rows_of(store, OUTCOMES, fresh.rows, "account_id", weeks)
+    outcomes = _first_payments(checkouts, arrivals.where(is_payment))
+    is_same = (outcomes.event_id == stored.event_id) & outcomes.payment_id.eqNullSafe(stored.payment_id)
+    store.upsert(OUTCOMES, outcomes.join(stored, is_same, "left_anti"))
 
 
 def _first_payments(checkouts: DataFrame, payments: DataFrame) -> DataFrame:

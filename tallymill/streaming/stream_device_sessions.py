@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.cleaning import is_event
 from tallymill.functions.columns import all_present
-from tallymill.functions.dates import minutes, week_of
+from tallymill.functions.dates import days, each_week, minutes, week_of
 from tallymill.operators.sessions import instant, sessionize
 from tallymill.plans.inputs import SESSION_GAP_MINUTES
-from tallymill.sources.incremental import TouchedKeys
+from tallymill.sources.incremental import stored_rows_of
+from tallymill.sources.scratch import stage
 from tallymill.sources.store import Store, Table
 from tallymill.streaming.runner import live_events, run_stream, unseen_events
 
@@ -17,8 +18,11 @@ SESSIONS = Table(
     """device_id string, start_ts timestamp_ntz, end_ts timestamp_ntz, event_count bigint,
     checkouts bigint, end_week date""",
     partition_by="end_week",
+    key="device_id, start_ts",
 )
 
+LONGEST_DAYS = "days of the longest session"
+
 
 def stream_device_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of each device's sessions, open ones included, with their events and checkouts.
@@ -32,17 +36,26 @@ def stream_device_sessions(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _extend_sessions(store: Store, batch: DataFrame) -> None:
-    fresh = unseen_events(store, batch)
-    if not fresh.partitions:
-        return
-    # Sessions are laid out by their end: one that ended before this week is out of the batch's reach.
-    earliest = F.min("event_ts") - minutes(SESSION_GAP_MINUTES)
-    first_week = fresh.rows.agg(week_of(earliest).cast("string")).first()[0]
-    reachable = [week for week in store.folders(SESSIONS) if week >= first_week]
-
-    stored, devices = store.read(SESSIONS, reachable), TouchedKeys(store, fresh.rows, "device_id")
-    events = fresh.rows.select("device_id", *instant("event_ts"), F.lit(1).alias("event_count"), "checkouts")
-    spans = devices.rows_in(stored).drop("end_week").unionByName(events)
-    sessions = sessionize(spans, "device_id", SESSION_GAP_MINUTES, event_count=F.sum, checkouts=F.sum)
-    rebuilt = sessions.withColumn("end_week", week_of("end_ts")).drop("session_no")
-    store.replace(SESSIONS, devices.others_in(stored).unionByName(rebuilt), reachable)
+    """Write the sessions that have a new event, and withdraw the stored ones that they take in."""
+    fresh, longest_days = unseen_events(store, batch), int(store.notes.get(LONGEST_DAYS, 0))
+    weeks = _weeks_in_reach(fresh, longest_days) if store.folders(SESSIONS) else []
+    stored = stored_rows_of(store, SESSIONS, fresh, "device_id", weeks)
+
+    events = fresh.select("device_id", *instant("event_ts"), "checkouts")
+    events = events.withColumns({"event_count": F.lit(1), "is_new": F.lit(True)})
+    spans = stored.drop("end_week").withColumn("is_new", F.lit(False)).unionByName(events)
+    merged = sessionize(spans, "device_id", SESSION_GAP_MINUTES, event_count=F.sum, checkouts=F.sum, is_new=F.bool_or)
+    sessions = stage(merged.withColumn("end_week", week_of("end_ts")).drop("session_no"))
+
+    taken_in = stored.join(sessions, ["device_id", "start_ts", "end_week"], "left_anti")
+    changed = sessions.where("is_new").drop("is_new").withColumn("withdrawn", F.lit(False))
+    store.upsert(SESSIONS, changed.unionByName(taken_in.withColumn("withdrawn", F.lit(True))))
+    days_spanned = sessions.agg(F.max(F.datediff("end_ts", "start_ts")) + 1).first()[0]
+    store.notes[LONGEST_DAYS] = str(max(longest_days, days_spanned or 0))
+
+
+def _weeks_in_reach(events: DataFrame, longest_days: int) -> list[str]:
+    """The weeks in which a session can end that lies within a pause of one of the events."""
+    time, gap = F.col("event_ts"), minutes(SESSION_GAP_MINUTES)
+    weeks = events.select(each_week(week_of(time - gap), week_of(time + gap + days(longest_days))).alias("week"))
+    return weeks.agg(F.collect_set("week").cast("array<string>")).first()[0]

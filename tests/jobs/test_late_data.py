@@ -1,6 +1,6 @@
 """What one late row does to a stored result."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -58,6 +58,27 @@ def test_a_late_copy_rewrites_its_own_day_and_a_late_event_rewrites_none(spark,
     assert Store(spark, output_dir).unused_folders("events") == [second_day]
 
 
+def test_copies_are_counted_again_when_a_log_file_is_rewritten(deliver, tmp_path):
+    first = add_file(tmp_path / "raw", "usage_log", [event(1, "01-01")] * 2)
+    assert [row[-2] for row in deliver("usage_log_load", usage_log=[event(1, "01-01")])] == [3]
+    longer = add_file(tmp_path / "drafts", "usage_log", [*[event(1, "01-01")] * 2, event(2, "01-01")])
+    first.write_bytes(longer.read_bytes())
+    assert [row[-2] for row in deliver("usage_log_load")] == [3, 1]
+
+
+def test_a_late_closure_takes_away_an_accounts_only_stretch(deliver):
+    job = "account_plan_history"
+    assert len(deliver(job, accounts=[account(1)])) == 1
+    assert deliver(job, account_changes=[change(1, "01-01", op="delete", received_ts=at("01-09"))]) == []
+
+
+def test_a_late_event_finds_a_session_that_ends_weeks_after_it(deliver):
+    times = [at("01-01") + timedelta(minutes=30 * n) for n in range(48 * 20)]
+    deliver("stream_device_sessions", usage_log=[event(n, f"{time:%m-%d %H:%M}") for n, time in enumerate(times)])
+    sessions = deliver("stream_device_sessions", usage_log=[event(-1, "01-01 00:10")])
+    assert sessions == [("d1", times[0], times[-1], len(times) + 1, 0)]
+
+
 def test_a_settlement_file_that_is_delivered_again_adds_no_rows(deliver):
     # The lines are made up for the test.
     texts = ["provider_ref,", "r1,2024-02-01,USD,1.00,0.10,", "cut"]

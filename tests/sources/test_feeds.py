@@ -57,6 +57,14 @@ def test_only_new_files_are_read_even_if_they_look_older(spark, tmp_path, output
     assert new_accounts(spark, data_dir, output_dir) == [2]
 
 
+def test_a_finished_file_between_two_new_ones_is_not_taken_again(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path / "raw", accounts=[account(1)])
+    assert new_accounts(spark, data_dir, output_dir) == [1]
+    os.utime(add_file(data_dir, "accounts", [account(2)]), (1_000, 1_000))
+    add_file(data_dir, "accounts", [account(3)])
+    assert new_accounts(spark, data_dir, output_dir) == [2, 3]
+
+
 def test_a_file_that_is_written_again_is_read_again(spark, tmp_path, output_dir):
     table = Path(table_path(tmp_path, "accounts"))
     for ids in ([1], [1, 2]):

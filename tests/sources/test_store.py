@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from tallymill.sources.store import Store, Table, publish
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import rows_of
 
 NOTES = Table("notes", "text string, day int", partition_by="day")
 
@@ -69,13 +69,25 @@ def test_a_large_partition_is_written_by_several_tasks_and_a_small_one_by_one(sp
     assert sum("day=1" in file for file in files) == 1 < sum("day=2" in file for file in files)
 
 
-def test_any_text_survives_a_csv_table(spark, output_dir):
-    texts = [None, "", " padded ", 'a,"b"', "back\\", "two\r\nlines", "NA", "\U0001f600"]
-    rows = [(text, text, 1) for text in texts]
-    frame = spark.createDataFrame(rows, "first string, last string, day int")
-    assert_same_rows(rows_of(publish(frame, output_dir, "notes", partition_by="day", file_format="csv")), rows)
-
-
-def test_a_csv_table_that_could_lose_null_rows_is_refused(notes, output_dir):
-    with pytest.raises(ValueError, match="two columns"):
-        publish(notes((None, 1)), output_dir, "notes", partition_by="day", file_format="csv")
+def test_gathering_leaves_large_folders_alone(spark, store, notes, monkeypatch):
+    monkeypatch.setattr("tallymill.sources.store.MAX_FOLDERS_PER_PARTITION", 5)
+    store.append(NOTES, spark.range(5_000).selectExpr("sha(string(id)) AS text", "1 AS day"))
+    _, large, _ = store.used_folders("notes")
+    for number in range(8):
+        store.append(NOTES, notes((str(number), 1)))
+    assert large in store.used_folders("notes") and len(store.folders(NOTES)["1"]) <= 5
+    assert store.read(NOTES).count() == 2 + 5_000 + 8
+
+
+@pytest.mark.parametrize("first_rows", [3, 5_000])
+def test_upserts_equal_a_dictionary_through_rewrites_and_gathering(spark, output_dir, monkeypatch, first_rows):
+    monkeypatch.setattr("tallymill.sources.store.MAX_FOLDERS_PER_PARTITION", 4)
+    table, store = Table("values", "id bigint, step int", key="id"), Store(spark, output_dir)
+    expected = dict.fromkeys(range(first_rows), 0)
+    store.upsert(table, spark.range(first_rows, numPartitions=1).selectExpr("id", "0 AS step"))
+    for step, (changed, withdrawn) in enumerate([(0, 1), (1, 2), (0, -5), (-1, 0), (2, -1), (-2, 2)], 1):
+        rows = spark.sql(f"VALUES ({changed}L, {step}, false), ({withdrawn}L, NULL, true) AS t(id, step, withdrawn)")
+        store.upsert(table, rows.coalesce(1))
+        expected = {key: value for key, value in (expected | {changed: step}).items() if key != withdrawn}
+        assert sorted(store.read(table).collect()) == sorted(expected.items())
+        assert len(store.used_folders("values")) <= 4
