@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tallymill.plans.accounts.account_erasure import account_erasure
 from tallymill.plans.accounts.account_metric_correlations import account_metric_correlations
 from tallymill.plans.accounts.account_sessions import account_sessions
 from tallymill.plans.accounts.cohort_retention import cohort_retention
@@ -21,10 +22,12 @@ from tallymill.plans.experiments.experiment_readout import experiment_readout
 from tallymill.plans.loads.account_plan_history import account_plan_history
 from tallymill.plans.loads.account_state_merge import account_state_merge
 from tallymill.plans.loads.daily_usage_refresh import daily_usage_refresh
+from tallymill.plans.loads.sales_mart_load import sales_mart_load
 from tallymill.plans.loads.settlement_file_load import settlement_file_load
 from tallymill.plans.loads.usage_log_load import usage_log_load
 from tallymill.plans.models.account_segments import account_segments
 from tallymill.plans.models.churn_scores import churn_scores
+from tallymill.plans.models.product_recommendations import product_recommendations
 from tallymill.plans.models.traffic_forecast import traffic_forecast
 from tallymill.plans.quality.column_profile import column_profile
 from tallymill.plans.quality.data_quality_report import data_quality_report
@@ -60,6 +63,7 @@ from tallymill.plans.usage.page_transitions import page_transitions
 from tallymill.plans.usage.peak_online_devices import peak_online_devices
 from tallymill.plans.usage.response_time_percentiles import response_time_percentiles
 from tallymill.plans.usage.search_term_report import search_term_report
+from tallymill.plans.usage.shareable_usage_export import shareable_usage_export
 from tallymill.plans.usage.top_pages_by_country import top_pages_by_country
 from tallymill.plans.usage.traffic_anomalies import traffic_anomalies
 from tallymill.plans.usage.usage_by_local_hour import usage_by_local_hour
@@ -79,6 +83,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         account_plan_history,
         account_state_merge,
         daily_usage_refresh,
+        sales_mart_load,
         settlement_file_load,
         usage_log_load,
         column_profile,
@@ -115,12 +120,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         peak_online_devices,
         response_time_percentiles,
         search_term_report,
+        shareable_usage_export,
         top_pages_by_country,
         traffic_anomalies,
         usage_by_local_hour,
         usage_by_plan_at_event_time,
         usage_crosstab,
         usage_cube,
+        account_erasure,
         account_metric_correlations,
         account_sessions,
         cohort_retention,
@@ -137,6 +144,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         experiment_readout,
         account_segments,
         churn_scores,
+        product_recommendations,
         traffic_forecast,
         stream_account_spend,
         stream_checkout_payment_match,

@@ -1,6 +1,5 @@
 """The tables and files that jobs leave behind, beside the rows that they return."""
 
-import csv
 from collections import Counter
 from pathlib import Path
 
@@ -77,11 +76,22 @@ def test_the_daily_report_writes_nothing_when_an_input_is_mistyped(spark, tmp_pa
 
 def test_a_rerun_of_the_revenue_export_takes_the_place_of_each_months_files(spark, tmp_path, output_dir):
     def exported(name, *payments):
-        JOBS["monthly_revenue_report"](spark, write_tables(tmp_path / name, payments=list(payments)), output_dir)
-        folders = map(Path, Store(spark, output_dir).used_folders("monthly_revenue"))
-        files = [file for folder in folders for file in folder.glob("*.csv")]
-        return Counter((f.parent.name, row["net_usd"]) for f in files for row in csv.DictReader(f.read_text().split()))
-
-    january, february = "month_start=2024-01-01", "month_start=2024-02-01"
-    assert exported("a", payment(1, "01-31"), payment(2, "02-01")) == {(january, "10.00"): 1, (february, "10.00"): 1}
-    assert exported("b", payment(1, "01-31", "7.50")) == {(january, "7.50"): 1}
+        data_dir = write_tables(tmp_path / name, payments=list(payments))
+        returned = JOBS["monthly_revenue_report"](spark, data_dir, output_dir)
+        files = spark.read.csv(f"{output_dir}/monthly_revenue", header=True)
+        assert rows_of(files.select([F.col(own).cast(kind) for own, kind in returned.dtypes])) == rows_of(returned)
+        return rows_of(files.selectExpr("string(month_start)", "net_usd"))
+
+    assert exported("a", payment(1, "01-31"), payment(2, "02-01")) == [("2024-01-01", "10.00"), ("2024-02-01", "10.00")]
+    assert exported("b", payment(1, "01-31", "7.50")) == [("2024-01-01", "7.50")]
+    assert Path(output_dir, "monthly_revenue", "month_start=2024-01-01").is_dir()
+
+
+def test_each_sale_matches_exactly_one_row_of_every_dimension(spark, awkward_dir, output_dir):
+    JOBS["sales_mart_load"](spark, awkward_dir, output_dir)
+    store = Store(spark, output_dir)
+    facts = store.read("fact_sales").collect()
+    keys = {"dim_date": "date_key", "dim_product": "product_key", "dim_account_version": "account_key"}
+    for dimension, key in keys.items():
+        rows_of_key = Counter(row[key] for row in store.read(dimension).collect())
+        assert {rows_of_key[fact[key]] for fact in facts} == {1}
