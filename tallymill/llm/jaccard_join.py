@@ -75,7 +75,7 @@ def _components(texts: DataFrame, shingle_words: int, min_percent: int, counters
     linkable = described.where(F.col("doc").isNotNull() & (F.col("size") > 0))
     sets = stage(linkable.groupBy("set_key", "group_key", "size", "parity").agg(F.min("doc").alias("member")))
     group_ids = stage(sets.groupBy("group_key").agg(F.min("member").alias("group")))
-    members = stage(sets.join(group_ids, "group_key").select("group", "member"))
+    members = stage(sets.join(group_ids, "group_key").select("member", "group"))
     postings = stage(_shared_postings(linkable, min_percent, int(counts.sum()) * (101 - min_percent) // 100))
 
     def verified(candidates: DataFrame) -> DataFrame:
@@ -233,8 +233,7 @@ def _verify(
             links.append(common > 0 and 100 * common >= min_percent * (len(left) + len(right) - common))
         return {"links": links}
 
-    ends = candidates.columns
-    pairs = candidates.select(F.greatest(*ends), F.least(*ends)).toDF("left", "right").where("left != right").distinct()
+    pairs = candidates.toDF("left", "right").where("left != right").distinct()
     sketched = _with_both_sides(pairs, sets.select("member", "size", "parity"))
     sketched = add_columns(
         sketched, compare_parities, "least_difference bigint", left=F.col("left_parity"), right=F.col("right_parity")
@@ -257,7 +256,11 @@ def _differing_bits(parity: bytes, other: bytes) -> int:
 
 
 def _with_both_sides(pairs: DataFrame, details: DataFrame) -> DataFrame:
-    """Add the details, whose first column is a document, of both ends as ``left_*`` and ``right_*``."""
+    """Add the details, whose first column is a document, of both ends as ``left_*`` and ``right_*``.
+
+    Leaders stand on the right. By their turn the pairs carry the left details, so a leader's
+    partition is as large in bytes as in work, and is split accordingly.
+    """
     for side in ("left", "right"):
         pairs = pairs.join(details.toDF(side, *(f"{side}_{name}" for name in details.columns[1:])), side)
     return pairs
