@@ -5,13 +5,21 @@ from pyspark.sql import functions as F
 
 from tallymill import settings
 from tallymill.operators.lookup import row_bytes
+from tallymill.sources.files import SharedPath
 from tallymill.sources.scratch import stage
 from tallymill.sources.tables import table_path
 
+ROW_GROUP_BYTES = 64 * 1024 * 1024
+MIN_TASK_BYTES = 2 * 1024 * 1024
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``pages``, ``conversations``, ``embeddings`` and ``benchmark``, with all its columns."""
-    return spark.read.parquet(table_path(data_dir, name))
+    path = SharedPath(spark, table_path(data_dir, name))
+    table, cores = spark.read.parquet(path.uri), spark.sparkContext.defaultParallelism
+    # A single small file is one row group, which would leave all work on its texts to one core.
+    tasks = 0 if path.is_folder() or path.size() > ROW_GROUP_BYTES else min(path.size() // MIN_TASK_BYTES, cores)
+    return table.repartition(tasks) if tasks > 1 else table
 
 
 def column(name: str) -> Column:
