@@ -5,9 +5,14 @@ therefore cross the shuffle as compressed packs, one row for each task and bucke
 only the matched ones become rows. Each task first matches its own occurrences. Of a name it sends
 those of the first owner to the name's bucket and scatters the rest, whose outcome it knows, so a
 name that a third of all documents hold crowds no bucket.
+
+A large corpus has so many buckets that a task would have only a few occurrences for each. They then
+travel in hops, each of which settles one digit of the bucket's number, so that packs stay full.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +36,9 @@ OCCURRENCE = np.dtype(
 )
 
 OCCURRENCES_IN_MEMORY = 400_000
+MAX_PACKS_PER_HOP = 4_096
+
+PACKS = "bucket bigint, pack binary"
 
 
 def occurrences(**fields: np.ndarray | int) -> np.ndarray:
@@ -56,16 +64,21 @@ def matched_occurrences(
     matched with it, so a task that is run again after a loss has to see its rows in the same order.
     """
     buckets = max(settings.share_count(rows.sparkSession), -(-expected // OCCURRENCES_IN_MEMORY))
+    hops = math.ceil(math.log(buckets, MAX_PACKS_PER_HOP))
+    radix = math.ceil(buckets ** (1 / hops))
 
     def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        compressor = zstandard.ZstdCompressor(level=1)
         for records in _gathered(find(batches)):
-            salt = np.where(_match(records, with_first), records["owner"], 0).astype(np.uint64)
-            bucket = (combine(records["name"], salt) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-            order = np.argsort(bucket, kind="stable")
-            heads = np.flatnonzero(first_of_runs(bucket[order]))
-            packs = [compressor.compress(byte_planes(part)) for part in np.split(records.take(order), heads[1:])]
-            yield {"bucket": bucket[order[heads]].astype(np.int32), "pack": packs}
+            any_bucket = int(combine(records["name"], records["owner"].astype(np.uint64)).sum()) % radix**hops
+            yield _dealt(records, with_first, any_bucket, radix, hop=0)
+
+    def relayed(packs: DataFrame, hop: int) -> DataFrame:
+        def pass_on(batches: Iterator[pa.RecordBatch]) -> Columns:
+            arrived = list(batches)
+            records = _joined(list(unpacked(arrived, OCCURRENCE)))
+            return _dealt(records, with_first, arrived[0]["bucket"][0].as_py(), radix, hop)
+
+        return map_groups(packs, "bucket", pass_on, PACKS)
 
     def match_bucket(batches: Iterator[pa.RecordBatch]) -> Columns:
         records = _joined(list(unpacked(batches, OCCURRENCE)))
@@ -75,7 +88,7 @@ def matched_occurrences(
         return {"name": found["name"].astype(np.int64), **carried}
 
     deal_out.__name__ = find.__name__
-    packs = map_batches(rows, deal_out, "bucket int, pack binary")
+    packs = reduce(relayed, range(1, hops), map_batches(rows, deal_out, PACKS))
     return map_groups(packs, "bucket", match_bucket, "name bigint, owner bigint, version int, start int, length int")
 
 
@@ -93,6 +106,20 @@ def unpacked(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.
             yield planes.T.copy().reshape(-1).view(dtype)
 
 
+def _dealt(records: np.ndarray, with_first: bool, bucket: int, radix: int, hop: int) -> Columns:
+    """The records packed for the buckets whose numbers differ from this one's in the digit of this hop."""
+    salt = np.where(_match(records, with_first), records["owner"], 0).astype(np.uint64)
+    place = radix**hop
+    digits = (combine(records["name"], salt) // np.uint64(place) % np.uint64(radix)).astype(np.uint16)
+    order = np.argsort(digits, kind="stable")
+    heads = np.flatnonzero(first_of_runs(digits[order]))
+    compressor = zstandard.ZstdCompressor(level=1)
+    return {
+        "bucket": bucket + place * (digits[order[heads]].astype(np.int64) - bucket // place % radix),
+        "pack": [compressor.compress(byte_planes(part)) for part in np.split(records.take(order), heads[1:])],
+    }
+
+
 def _match(records: np.ndarray, with_first: bool) -> np.ndarray:
     """Mark the matches among these records, and return which have a smaller owner's name."""
     order = np.argsort(records["name"])

@@ -1,4 +1,4 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -28,3 +28,14 @@ def test_a_name_that_every_document_holds_is_spread_over_the_tasks(spark):
     found = matches(session.range(20_000).selectExpr("7L AS name", "id AS owner"), with_first=False)
     per_task = Counter(row[0] for row in found.select(F.spark_partition_id()).collect())
     assert per_task.total() == 19_999 and max(per_task.values()) < 8_000
+
+
+@pytest.mark.parametrize("with_first", [False, True])
+def test_several_hops_find_the_same_matches_as_one(spark, monkeypatch, with_first):
+    monkeypatch.setattr("tallymill.llm.matching.MAX_PACKS_PER_HOP", 4)
+    rows = spark.range(9_000).selectExpr("if(id % 3 = 0, -1, id % 7000) AS name", "id AS owner")
+    owners = defaultdict(list)
+    for name, owner in rows.collect():
+        owners[name].append(owner)
+    wanted = [owner for alike in owners.values() if len(alike) > 1 for owner in sorted(alike)[not with_first :]]
+    assert sorted(row.owner for row in matches(rows, with_first).collect()) == sorted(wanted)
