@@ -16,19 +16,20 @@ HOPS_PER_PASS = 3
 def find_roots(nodes: DataFrame, id_column: str, parent_column: str) -> DataFrame:
     """Each node's ``root`` as :func:`trace_roots` gives it, for less work. Nodes without one have no row."""
     walks = nodes.select(id_column, id_column, parent_column).toDF("node", "root", "next")
-    node_count, unfinished = walks.agg(F.count("*"), F.count("next")).first()
-    reach = 1
-    while unfinished and reach <= node_count:
-        onward = walks.toDF("next", "further", "further_next")
+    size = walks.count() * row_bytes(3)
+    while True:
+        onward = walks.select("node", "root", "next").toDF("next", "further", "further_next")
         for _ in range(HOPS_PER_PASS):
-            hopped = lookup(walks, onward, "next", known_bytes=node_count * row_bytes(3))
-            walks = hopped.select("node", F.coalesce("further", "root"), "further_next").toDF("node", "root", "next")
-        walks, reach, before = stage(walks), reach * (HOPS_PER_PASS + 1), unfinished
-        unfinished = walks.where(F.col("next").isNotNull()).count()
-        # Depths have no gaps: if no walk has ended in this pass, the rest go round in loops.
-        if unfinished == before:
-            break
-    return walks.where(F.col("next").isNull()).select(F.col("node").alias(id_column), "root")
+            walks = lookup(walks, onward, "next", known_bytes=size).select(
+                "node",
+                F.coalesce("further", "root").alias("root"),
+                F.col("further_next").alias("next"),
+                (F.col("next").isNotNull() & F.col("further_next").isNull()).alias("just_ended"),
+            )
+        walks = stage(walks)
+        # Depths have no gaps: if no walk has ended with the last hop, the rest go round in loops.
+        if walks.where("just_ended").isEmpty():
+            return walks.where(F.col("next").isNull()).select(F.col("node").alias(id_column), "root")
 
 
 def trace_roots(nodes: DataFrame, id_column: str, parent_column: str) -> DataFrame:

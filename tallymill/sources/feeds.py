@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallymill import settings
 from tallymill.functions.dates import day_of, is_one_of_days
-from tallymill.operators.lookup import lookup
+from tallymill.functions.numbers import or_zero
+from tallymill.operators.lookup import lookup, row_bytes
 from tallymill.sources.scratch import short_lived_stages, stage
 from tallymill.sources.store import Store, Table
 from tallymill.sources.tables import check_nested_fields, list_files, read_checked_files, schema_errors
@@ -30,13 +31,14 @@ def new_rows(store: Store, data_dir: str, name: str, nested: bool = False) -> It
     files = list_files(store.spark, data_dir, name)
     if store.folders(TAKEN_FILES):
         files = stage(files.join(store.read(TAKEN_FILES), files.columns, "left_anti"))
-    first, last = files.agg(F.min("modified_micros"), F.max("modified_micros")).first()
+    path_bytes = or_zero(F.sum(F.octet_length("path") + row_bytes(1)))
+    first, last, size = files.agg(F.min("modified_micros"), F.max("modified_micros"), path_bytes).first()
     rows = read_checked_files(store.spark, data_dir, name, first, last)
     with schema_errors():
         if nested:
             check_nested_fields(rows, name)
         # Files that are finished, or that came after the listing, may lie in the same span of time.
-        yield lookup(rows, files.select("path"), "path", "left_semi").drop("path")
+        yield lookup(rows, files.select("path"), "path", "left_semi", size).drop("path")
     if first is not None:
         store.append(TAKEN_FILES, files)
         store.commit()
