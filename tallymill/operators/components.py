@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.lookup import lookup, row_bytes
-from tallymill.sources.scratch import stage
+from tallymill.sources.scratch import checkpoint, short_lived_stages, stage
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -17,14 +17,15 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
     Nodes are integers. The least node of a component has no row, and neither has an unlinked node.
     """
-    links = edges.where(F.col(left) != F.col(right))
-    links = stage(links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low")).distinct())
-    while True:
-        node_count, unsettled = _count_unsettled(links)
-        if not unsettled:
-            return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
-        size = node_count * row_bytes(2)
-        links = stage(_small_star(_large_star(links, size), size))
+    links = edges.where(F.col(left) != F.col(right)).select(F.greatest(left, right), F.least(left, right))
+    with short_lived_stages():
+        links = stage(links.toDF("high", "low").distinct())
+        while True:
+            node_count, unsettled = _count_unsettled(links)
+            if not unsettled:
+                return checkpoint(links.toDF("node", "component"))
+            size = node_count * row_bytes(2)
+            links = stage(_small_star(_large_star(links, size), size))
 
 
 def _count_unsettled(links: DataFrame) -> tuple[int, int]:
