@@ -21,6 +21,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill import settings
 from tallymill.llm.tables import column, text_of
 from tallymill.llm.tasks import Columns, map_batches, python_rows, row_batches
 from tallymill.operators.lookup import lookup
@@ -92,8 +93,9 @@ def read_records(selected: DataFrame, folder: str, max_gap_bytes: int = 64 * 102
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return row_batches(map(parse_record, _read_members(python_rows(batches), archives, max_gap_bytes)))
 
-    places = selected.select("archive", "offset", "length").dropna()
-    striped = places.withColumn("stripe", F.floor(F.col("offset") / STRIPE_BYTES)).repartition("archive", "stripe")
+    places = selected.selectExpr("archive", "offset", "length", f"offset DIV {STRIPE_BYTES} AS stripe").dropna()
+    # Left to itself, Spark would size the tasks by the small index rows and not by the records.
+    striped = places.repartition(settings.shuffle_partitions(selected.sparkSession), "archive", "stripe")
     return map_batches(striped.sortWithinPartitions("archive", "offset"), read_ranges, RECORDS)
 
 
