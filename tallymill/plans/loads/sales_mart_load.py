@@ -75,11 +75,12 @@ def sales_report(store: Store) -> DataFrame:
 def load_batch(store: Store, batch: DataFrame) -> None:
     """Add a batch's dimension rows, then link its sales and the stored ones that its entries may concern."""
     sales, entries = batch.where("payment_id IS NOT NULL").select(SALE), batch.where("payment_id IS NULL")
-    _add_members(store, ACCOUNT_VERSIONS, _versions(entries))
-    _add_members(store, PRODUCTS, sales.select(_product_key().alias("product_key")))
+    known_versions = stored_rows_of(store, ACCOUNT_VERSIONS, _versions(entries), "account_key")
+    _add_members(store, ACCOUNT_VERSIONS, _versions(entries), known_versions)
+    _add_members(store, PRODUCTS, sales.select(_product_key().alias("product_key")), store.read(PRODUCTS))
     day = day_of("paid_ts")
     calendar = sales.select(_date_key(), day, week_of(day), month_of(day), F.weekday(day) + 1)
-    _add_members(store, DATES, calendar.toDF(*DATES.file_schema.names))
+    _add_members(store, DATES, calendar.toDF(*DATES.file_schema.names), store.read(DATES))
 
     if not store.folders(FACTS):
         store.upsert(FACTS, _linked(sales, store.read(ACCOUNT_VERSIONS)))
@@ -123,8 +124,8 @@ def _describe_products(store: Store, tree: DataFrame) -> None:
     store.replace(PRODUCTS, described.join(store.read(PRODUCTS).select("product_key"), "product_key", "full"))
 
 
-def _add_members(store: Store, dimension: Table, members: DataFrame) -> None:
-    stored = store.read(dimension)
+def _add_members(store: Store, dimension: Table, members: DataFrame, stored: DataFrame) -> None:
+    """Append the members whose key, the first column, is not among the ``stored`` ones."""
     unseen = members.distinct().join(stored, stored.columns[0], "left_anti")
     store.append(dimension, stored.limit(0).unionByName(unseen, allowMissingColumns=True))
 

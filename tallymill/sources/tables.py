@@ -93,6 +93,7 @@ ABSENCE_MARKS = {
     "int": "-2147480013",
     "double": "-1.0013E308D",
     "decimal(12,2)": "-9999999913.13BD",
+    "decimal(12,6)": "-999913.131313BD",
     "string": "'absent-5f1c9e7a'",
     "date": "DATE '9013-01-13'",
     "timestamp_ntz": "TIMESTAMP_NTZ '9013-01-13 13:13:13.131313'",
@@ -167,12 +168,16 @@ def read_checked_files(spark: SparkSession, data_dir: str, name: str, first: int
 
 
 def check_nested_fields(rows: DataFrame, name: str) -> None:
-    """Check the schema of each file, named by ``path``, in which a struct's field is null throughout."""
-    structs = (column for column in rows.schema if isinstance(column.dataType, StructType))
-    counts = [F.count(f"{struct.name}.{field}") for struct in structs for field in struct.dataType.names]
-    if counts:
-        suspects = rows.groupBy("path").agg(F.array_min(F.array(*counts)).alias("values")).where(F.col("values") == 0)
-        for suspect in suspects.toLocalIterator():
+    """Check the schema of each file, named by ``path``, that has structs but never a value in one of their fields."""
+    never_filled = [
+        (F.count(struct.name) > 0) & (F.count(f"{struct.name}.{field}") == 0)
+        for struct in rows.schema
+        if isinstance(struct.dataType, StructType)
+        for field in struct.dataType.names
+    ]
+    if never_filled:
+        files = rows.groupBy("path").agg(F.array_max(F.array(*never_filled)).alias("is_suspect"))
+        for suspect in files.where("is_suspect").toLocalIterator():
             check_columns(rows.sparkSession, re.sub(GLOB_CHARACTERS, r"\\\g<0>", unquote(suspect.path)), name)
 
 
