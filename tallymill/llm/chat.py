@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 from tallymill.llm.bpe import shared_codec
 from tallymill.llm.tables import column, text_of
 from tallymill.llm.tasks import Columns, map_batches, python_rows, row_batches
+from tallymill.operators.lookup import lookup
+from tallymill.sources.scratch import checkpoint
 
 PARTS = "array<struct<type:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>>"
 SEGMENTS = (
-    "conv_id bigint, block bigint, part int, text string, n_turns bigint, loss_spans array<struct<start:int,end:int>>, "
+    "conv_id bigint, block bigint, part int, is_whole boolean, text string, n_turns bigint, "
+    "loss_spans array<struct<start:int,end:int>>, "
     "attachments array<struct<kind:string,uri:string,turn:bigint,offset:int,tokens:bigint>>, n_tokens bigint"
 )
 
@@ -207,7 +210,7 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``, whose fields are some of those in ``PARTS``.
 
     Returns segments of whole turns, which in the order of ``block`` and ``part`` make up their
-    conversation. A usual conversation is one segment. A long one is spread over tasks in blocks of
+    conversation. A usual one is a segment that ``is_whole``. A long one is spread over tasks in blocks of
     ``block_turns`` turn numbers, and cut again once a segment has ``segment_chars``. Each has its
     ``text``, ``n_turns``, ``loss_spans`` (the half-open ranges of characters that trained roles
     said), ``attachments`` in the order of their placeholders, and ``n_tokens``: the tokens of its
@@ -232,6 +235,8 @@ def format_conversations(
         F.coalesce(text_of("role"), F.lit("")).alias("role"),
         "parts",
     ).withColumn("block", F.coalesce(F.expr(f"turn DIV {block_turns}"), F.lit(2**63 - 1)))
+    spread = rows.groupBy("conv_id").agg((F.min("block") < F.max("block")).alias("is_spread")).where("is_spread")
+    rows = lookup(rows, checkpoint(spread), "conv_id")
     order = "conv_id", "block", F.asc_nulls_last("turn"), "role", "parts"
     return map_batches(rows.repartition("conv_id", "block").sortWithinPartitions(*order), flatten_parts, SEGMENTS)
 
@@ -239,7 +244,7 @@ def format_conversations(
 def _segments(turns: Iterable[dict], template: Template, segment_chars: int) -> Iterator[dict]:
     for (conv_id, block), rows in groupby(turns, itemgetter("conv_id", "block")):
         for number, row in enumerate(rows):
-            flattener = Flattener(template)
+            flattener, is_first_and_only = Flattener(template), conv_id is not None and not (number or row["is_spread"])
             while row:
                 flattener.add_turn(row["turn"], row["role"], map(_typed, filter(None, row["parts"] or [])))
                 row = flattener.chars < segment_chars and next(rows, None)
@@ -247,6 +252,7 @@ def _segments(turns: Iterable[dict], template: Template, segment_chars: int) ->
                 "conv_id": conv_id,
                 "block": block,
                 "part": number,
+                "is_whole": is_first_and_only and flattener.chars < segment_chars,
                 "text": "".join(flattener.written),
                 "n_turns": flattener.turns,
                 "loss_spans": flattener.loss_spans,

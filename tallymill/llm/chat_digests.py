@@ -2,11 +2,12 @@
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tallymill.llm.chat import Template
 from tallymill.llm.tasks import Columns, map_batches, python_rows, row_batches
@@ -15,6 +16,7 @@ DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint, n_tokens bigint"
 )
+SEGMENT_COLUMNS = "block bigint, part int, is_whole boolean, text string, loss_spans array<struct<start:int,end:int>>"
 
 
 def conversation_digests(segments: DataFrame, template: Template = Template()) -> DataFrame:
@@ -22,15 +24,24 @@ def conversation_digests(segments: DataFrame, template: Template = Template()) -
 
     ``turns_sha256`` covers each turn's role and text, each with a line feed after it, and
     ``loss_sha256`` and ``loss_chars`` the unescaped text under the loss mask. A digest can only be
-    taken in order, so a conversation's segments stream through one task, which never holds them all.
+    taken in order. Whole conversations are digested where they are; the segments of a longer one
+    stream through one task, which never holds them all.
     """
+    either = f"{DIGESTS}, {SEGMENT_COLUMNS}"
+    nulls = dict.fromkeys(StructType.fromDDL(either).names)
 
-    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        conversations = groupby(python_rows(batches), itemgetter("conv_id"))
-        return row_batches({"conv_id": conv_id} | _digest(own, template) for conv_id, own in conversations)
+    def digested(first: dict, others: Iterable[dict] = ()) -> dict:
+        return nulls | {"conv_id": first["conv_id"], "is_whole": True} | _digest(chain([first], others), template)
 
-    needed = segments.select("conv_id", "block", "part", "text", "loss_spans", "n_tokens").repartition("conv_id")
-    return map_batches(needed.sortWithinPartitions("conv_id", "block", "part"), read_back, DIGESTS)
+    def read_back_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return row_batches(digested(row) if row["is_whole"] else nulls | row for row in python_rows(batches))
+
+    def read_back_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        conversations = ((next(own), own) for _, own in groupby(python_rows(batches), itemgetter("conv_id")))
+        return row_batches(first if first["is_whole"] else digested(first, others) for first, others in conversations)
+
+    gathered = map_batches(segments.drop("attachments"), read_back_whole, either).repartition("conv_id")
+    return map_batches(gathered.sortWithinPartitions("conv_id", "block", "part"), read_back_rest, DIGESTS)
 
 
 def _digest(segments: Iterable[dict], template: Template) -> dict:
