@@ -48,7 +48,8 @@ def judge_urls(
     parsed = pages.select(*kept, host.alias("host"), path.alias("path"))
 
     decided = stage(_deciding_rules(parsed.select("host", "path").distinct(), stage(_distinct_rules(rules))))
-    judged = parsed.join(decided, ["host", "path"], "left")
+    # The verdicts grow with the URLs, so they are shuffled. Adaptive execution splits a hot URL's partition.
+    judged = parsed.join(decided.hint("merge"), ["host", "path"], "left")
     return judged.select(*other_columns(parsed), "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
 
 
