@@ -38,7 +38,7 @@ OCCURRENCE = np.dtype(
 OCCURRENCES_IN_MEMORY = 400_000
 MAX_PACKS_PER_HOP = 4_096
 
-PACKS = "bucket bigint, pack binary"
+PACKS = "bucket int, pack binary"
 
 
 def occurrences(**fields: np.ndarray | int) -> np.ndarray:
@@ -78,7 +78,7 @@ def matched_occurrences(
             records = _joined(list(unpacked(arrived, OCCURRENCE)))
             return _dealt(records, with_first, arrived[0]["bucket"][0].as_py(), radix, hop)
 
-        return map_groups(packs, "bucket", pass_on, PACKS)
+        return _by_bucket(packs, pass_on, PACKS)
 
     def match_bucket(batches: Iterator[pa.RecordBatch]) -> Columns:
         records = _joined(list(unpacked(batches, OCCURRENCE)))
@@ -89,7 +89,7 @@ def matched_occurrences(
 
     deal_out.__name__ = find.__name__
     packs = reduce(relayed, range(1, hops), map_batches(rows, deal_out, PACKS))
-    return map_groups(packs, "bucket", match_bucket, "name bigint, owner bigint, version int, start int, length int")
+    return _by_bucket(packs, match_bucket, "name bigint, owner bigint, version int, start int, length int")
 
 
 def byte_planes(records: np.ndarray) -> bytes:
@@ -106,6 +106,12 @@ def unpacked(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.
             yield planes.T.copy().reshape(-1).view(dtype)
 
 
+def _by_bucket(packs: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Columns], schema: str) -> DataFrame:
+    """Buckets are equally full, so they go to the tasks in turn. By hash, some would get three times their share."""
+    in_turn = packs.repartitionById(settings.shuffle_partitions(packs.sparkSession), "bucket")
+    return map_groups(in_turn, "bucket", function, schema)
+
+
 def _dealt(records: np.ndarray, with_first: bool, bucket: int, radix: int, hop: int) -> Columns:
     """The records packed for the buckets whose numbers differ from this one's in the digit of this hop."""
     salt = np.where(_match(records, with_first), records["owner"], 0).astype(np.uint64)

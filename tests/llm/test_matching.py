@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.matching import matched_occurrences, occurrences
 from tests.llm.support import frame
+from tests.support.plans import physical_plan
 
 
 def matches(rows, with_first):
@@ -27,7 +29,8 @@ def test_a_name_that_every_document_holds_is_spread_over_the_tasks(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     found = matches(session.range(20_000).selectExpr("7L AS name", "id AS owner"), with_first=False)
     per_task = Counter(row[0] for row in found.select(F.spark_partition_id()).collect())
-    assert per_task.total() == 19_999 and max(per_task.values()) < 8_000
+    assert per_task.total() == 19_999 and max(per_task.values()) < 3_000
+    assert len(re.findall(r"\) Exchange", physical_plan(found))) == 1
 
 
 @pytest.mark.parametrize("with_first", [False, True])
