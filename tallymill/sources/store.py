@@ -195,7 +195,8 @@ class Store:
     def _load(self, table: Table, folders: list[str]) -> DataFrame:
         schema = table.file_schema
         if not folders:
-            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+            # A limit that takes something away tells the optimizer that the table is empty, and joins with it vanish.
+            return self.spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
         base = f"{self.root}/{table.name}"
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
