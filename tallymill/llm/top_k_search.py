@@ -6,12 +6,16 @@ their inner product from above. Candidates are scored in the order of that bound
 left can reach the list. How many that spares depends on the data: most where vectors lie in
 clusters, few where they are spread evenly over many dimensions.
 
-Queries and candidates are both cut into blocks, and each pair of blocks is searched on its own, so
-neither side is broadcast or has to fit in a task.
+Queries and candidates are both cut into blocks, so neither side is broadcast or has to fit in a
+task. A tile streams a share of the candidate blocks past one block of queries. Each query keeps its
+list from block to block, so what it has found in one eliminates candidates in all later ones.
 """
 
 import io
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -19,21 +23,40 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill import settings
 from tallymill.llm.arrays import Ragged
 from tallymill.llm.tables import column
-from tallymill.llm.tasks import Columns, map_groups
+from tallymill.llm.tasks import Columns, map_batches, map_groups, python_rows
 from tallymill.sources.scratch import stage, staged_row_number
 
-QUERIES_PER_SWEEP = 16
+QUERIES_PER_SWEEP = 8
+MAX_BLOCKS_PER_TILE = 16
+MAX_COMPONENTS_PER_BLOCK = 1 << 21
+
+# The pivot table counts distances in steps of this part of the longest possible one, so that they fit 16 bits.
+DISTANCE_STEPS = 32_000
 
 # Bounds are worked out in single precision. They are widened by far more than its rounding error.
 BOUND_SLACK = 1e-5
 EXACT_IN_SINGLE_PRECISION = 2.0**24
 MAX_SQUARED_NORM = 2.0**62
+BELOW_ALL_SCORES = -(2**63)
+
+
+class Best(NamedTuple):
+    """A query's best candidates so far, in the order of their ranks, and how many it has ``scored``."""
+
+    ids: np.ndarray
+    scores: np.ndarray
+    scored: int
+
+    def floor(self, k: int) -> int:
+        """The score that a candidate needs at least to enter a list of ``k``."""
+        return int(self.scores[-1]) if len(self.scores) == k else BELOW_ALL_SCORES
 
 
 class Block(NamedTuple):
-    """Vectors with their squared norms and their pivot table, which has one row of distances per pivot."""
+    """Vectors with their squared norms and their pivot table, which has one row of whole steps per pivot."""
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -41,8 +64,8 @@ class Block(NamedTuple):
     distances: np.ndarray
 
     @classmethod
-    def of(cls, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray) -> "Block":
-        distances = np.array([np.linalg.norm(vectors - pivot, axis=1) for pivot in pivots], np.float32)
+    def of(cls, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, step: float) -> "Block":
+        distances = np.array([np.linalg.norm(vectors - pivot, axis=1) / step for pivot in pivots]).astype(np.int16)
         narrow = vectors.astype(np.min_scalar_type(-np.abs(vectors).max(initial=0) - 1))
         return cls(ids, narrow, np.square(vectors, dtype=float).sum(axis=1).astype(np.float32), distances)
 
@@ -68,8 +91,8 @@ def top_k_by_inner_product(
     k: int = 20,
     pivots: int = 32,
     pivot_sample: int = 2048,
-    query_block: int = 512,
-    candidate_block: int = 4096,
+    query_block: int = 16_384,
+    candidate_block: int = 16_384,
     id_column: str = "vec_id",
     vector_column: str = "vector",
 ) -> DataFrame:
@@ -77,7 +100,7 @@ def top_k_by_inner_product(
 
     Both sides hold an id and a vector of integers, and scores are exact. Ties go to the smaller id,
     and no query finds its own id. ``scored`` counts the candidates that the bounds did not eliminate
-    in the block of that result. The pivots are picked from ``pivot_sample`` candidates; like the sizes
+    in the tile of that result. The pivots are picked from ``pivot_sample`` candidates; like the sizes
     of the blocks they change the work and never the result.
 
     A row takes no part if its id, its vector or a component is null, or if its squared norm is 2^62
@@ -88,80 +111,120 @@ def top_k_by_inner_product(
         raise ValueError("All sizes must be at least 1")
     queries = stage(_usable(queries, id_column, vector_column).distinct())
     candidates = stage(_usable(candidates, id_column, vector_column))
-    (query_count, query_width), (candidate_count, candidate_width) = (
-        side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, candidates)
-    )
-    width = max(query_width or 0, candidate_width or 0)
+    extent = F.count_if("asks"), F.count_if(~F.col("asks")), F.max(F.size("vector")), F.max("squared_norm")
+    query_count, candidate_count, width, largest = (n or 0 for n in _both(queries, candidates).agg(*extent).first())
     sample = candidates.orderBy(F.xxhash64("id")).limit(pivot_sample).toArrow()["vector"].combine_chunks()
-    pivot_vectors = _far_apart(_matrix(sample, width), pivots)
+    pivot_vectors, step = _far_apart(_matrix(sample, width), pivots), 2 * math.sqrt(largest or 1) / DISTANCE_STEPS
 
-    query_blocks, candidate_blocks = query_count // query_block + 1, candidate_count // candidate_block + 1
-    asked = _blocks(queries, query_blocks, candidate_blocks, pivot_vectors)
-    offered = _blocks(candidates, candidate_blocks, query_blocks, pivot_vectors)
-    tiles = asked.selectExpr(f"block * {candidate_blocks}L + partner AS tile", "true AS asks", "content").union(
-        offered.selectExpr(f"partner * {candidate_blocks}L + block", "false", "content")
+    spark, most_rows = queries.sparkSession, MAX_COMPONENTS_PER_BLOCK // max(width, 1) + 1
+    candidate_blocks = candidate_count // min(candidate_block, most_rows) + 1
+    query_blocks, shares = tile_grid(
+        query_count // min(query_block, most_rows) + 1, candidate_blocks, spark.sparkContext.defaultParallelism
+    )
+    asked = _blocks(queries, query_blocks, shares, pivot_vectors, step)
+    offered = _blocks(candidates, candidate_blocks, query_blocks, pivot_vectors, step)
+    tiles = _both(
+        asked.selectExpr(f"block * {shares}L + partner AS tile", "block", "content"),
+        offered.selectExpr(f"partner * {shares}L + block % {shares} AS tile", "block", "content"),
     )
 
-    def search_tile(batches: Iterator[pa.RecordBatch]) -> Columns:
-        sides = {row["asks"]: Block.of_bytes(row["content"]) for batch in batches for row in batch.to_pylist()}
-        found = list(search_block(sides[True], sides[False], k)) if len(sides) == 2 else []
-        return {name: [row[place] for row in found] for place, name in enumerate(("query_id", "id", "score", "scored"))}
-
-    lists = map_groups(tiles, "tile", search_tile, "query_id bigint, id array<bigint>, score array<bigint>, scored int")
+    def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, rows in groupby(python_rows(batches), itemgetter("tile")):
+            if (first := next(rows))["asks"]:
+                own = Block.of_bytes(first["content"])
+                ids, scores, scored = zip(*search(own, (Block.of_bytes(row["content"]) for row in rows), k, step))
+                yield {"query_id": own.ids, "id": list(ids), "score": list(scores), "scored": list(scored)}
+
+    # Tiles are equal in work, so they go to the tasks in turn. Spark would size the tasks by their few bytes.
+    tasks = min(query_blocks * shares, settings.shuffle_partitions(spark))
+    in_turn = tiles.repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
+    schema = "query_id bigint, id array<bigint>, score array<bigint>, scored int"
+    lists = map_batches(in_turn.sortWithinPartitions("tile", F.desc("asks"), "block"), search_tiles, schema)
     found = lists.select("query_id", F.inline(F.arrays_zip("id", "score")), "scored")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     ranked = found.select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score", "scored")
     return ranked.where(F.col("rank") <= k)
 
 
-def search_block(queries: Block, candidates: Block, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
-    """For each query: its id, the ids and scores of its best candidates, and how many had to be scored."""
-    largest = float(max(queries.squared_norms.max(), candidates.squared_norms.max()))
-    number = np.float32 if largest * (1 + BOUND_SLACK) < EXACT_IN_SINGLE_PRECISION else np.int64
-    vectors = candidates.vectors.astype(number)
-    for query_id, query, ceilings in zip(queries.ids, queries.vectors.astype(number), _ceilings(queries, candidates)):
-        order = np.argsort(-ceilings)
-        order = order[candidates.ids.take(order) != query_id]
-        scores, floor = np.empty(0, number), -np.inf
-        while len(scores) < len(order) and ceilings[order[len(scores)]] >= floor:
-            step = order[len(scores) : 4 * len(scores) + 4 * k]
-            step = step[: np.count_nonzero(ceilings.take(step) >= floor)]
-            scores = np.append(scores, vectors.take(step, axis=0) @ query)
-            floor = np.partition(scores, -k)[-k] if len(scores) >= k else floor
-        contenders = np.flatnonzero(scores >= floor)
-        ids, top_scores = candidates.ids[order[contenders]], scores[contenders].astype(np.int64)
-        best = np.lexsort((ids, -top_scores))[:k]
-        yield query_id, ids[best], top_scores[best], len(scores)
-
-
-def _ceilings(queries: Block, candidates: Block) -> Iterator[np.ndarray]:
+def tile_grid(least_query_blocks: int, candidate_blocks: int, cores: int) -> tuple[int, int]:
+    """Into how many blocks the queries are cut, and into how many shares the candidate blocks.
+
+    Each side is shuffled once for every part of the other, so there are only as many as it takes
+    to bound a tile's work and to give every core a tile.
+    """
+    shares = max(-(-candidate_blocks // MAX_BLOCKS_PER_TILE), min(-(-cores // least_query_blocks), candidate_blocks))
+    return max(least_query_blocks, cores // shares), shares
+
+
+def search(queries: Block, blocks: Iterable[Block], k: int, step: float) -> list[Best]:
+    """Each query's best candidates in all the blocks, of which one is held at a time."""
+    lists = [Best(np.empty(0, np.int64), np.empty(0, np.int64), 0)] * len(queries.ids)
+    for block in blocks:
+        largest = float(max(queries.squared_norms.max(), block.squared_norms.max()))
+        number = np.float32 if largest * (1 + BOUND_SLACK) < EXACT_IN_SINGLE_PRECISION else np.int64
+        candidates = block._replace(vectors=block.vectors.astype(number))
+        each_query = zip(lists, queries.ids, queries.vectors.astype(number), _ceilings(queries, block, step))
+        lists = [_improved(*own, candidates, k) for own in each_query]
+    return lists
+
+
+def _improved(best: Best, query_id: int, query: np.ndarray, ceilings: np.ndarray, candidates: Block, k: int) -> Best:
+    """Score ever longer runs of candidates, highest ceiling first, until none that is left can reach the list."""
+    order = _highest_first(ceilings)
+    ceilings, length = ceilings.take(order), 4 * k
+    while (in_reach := ceilings >= best.floor(k)).any():
+        order, ceilings = order[in_reach], ceilings[in_reach]
+        run, order, ceilings, length = order[:length], order[length:], ceilings[length:], 6 * length
+        scores = (candidates.vectors.take(run, axis=0) @ query).astype(np.int64)
+        contenders = np.flatnonzero(scores >= best.floor(k))
+        contenders = contenders[candidates.ids[run[contenders]] != query_id]
+        ids = np.concatenate([best.ids, candidates.ids[run[contenders]]])
+        scores = np.concatenate([best.scores, scores[contenders]])
+        ranked = np.lexsort((ids, -scores))[:k]
+        best = Best(ids[ranked], scores[ranked], best.scored + len(run))
+    return best
+
+
+def _highest_first(values: np.ndarray) -> np.ndarray:
+    """The descending order of values, to within a 60,000th of their range. Such short keys sort in linear time."""
+    below_top = values.max() - values
+    return np.argsort((below_top * (60_000 / max(below_top.max(), 1))).astype(np.uint16), kind="stable")
+
+
+def _ceilings(queries: Block, candidates: Block, step: float) -> Iterator[np.ndarray]:
     """For each query, a score that each candidate cannot exceed."""
-    longest = max(queries.distances.max(), candidates.distances.max())
     for start in range(0, len(queries.ids), QUERIES_PER_SWEEP):
         own = slice(start, start + QUERIES_PER_SWEEP)
         norms = queries.squared_norms[own, None] + candidates.squared_norms
-        apart, difference = np.zeros_like(norms), np.empty_like(norms)
+        steps, difference = np.ones(norms.shape, np.int16), np.empty(norms.shape, np.int16)
         for from_queries, from_candidates in zip(queries.distances[:, own, None], candidates.distances):
             np.subtract(from_queries, from_candidates, out=difference)
-            np.maximum(apart, np.abs(difference, out=difference), out=apart)
-        yield from (norms * (1 + BOUND_SLACK) - np.square(np.maximum(apart - longest * BOUND_SLACK, 0))) / 2
+            np.maximum(steps, np.abs(difference, out=difference), out=steps)
+        # Both distances were rounded down, so they may differ by up to a step less.
+        apart = (steps - 1) * np.float32(step)
+        yield from (norms * (1 + BOUND_SLACK) - np.square(apart)) / 2
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     named = rows.select(column(id_column).cast("bigint"), column(vector_column).cast("array<bigint>"))
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return named.toDF("id", "vector").where(F.col("id").isNotNull() & (squared_norm < MAX_SQUARED_NORM))
+    measured = named.toDF("id", "vector").withColumn("squared_norm", squared_norm)
+    return measured.where(F.col("id").isNotNull() & (F.col("squared_norm") < MAX_SQUARED_NORM))
+
+
+def _both(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    return queries.withColumn("asks", F.lit(True)).union(candidates.withColumn("asks", F.lit(False)))
 
 
-def _blocks(rows: DataFrame, count: int, partners: int, pivots: np.ndarray) -> DataFrame:
-    """The rows as ``count`` packed blocks, each once for every ``partner`` block of the other side."""
+def _blocks(rows: DataFrame, count: int, partners: int, pivots: np.ndarray, step: float) -> DataFrame:
+    """The rows as ``count`` packed blocks, each once for every ``partner`` on the other side."""
 
     def pack_block(batches: Iterator[pa.RecordBatch]) -> Columns:
         part = pa.concat_batches(list(batches))
-        block = Block.of(part["id"].to_numpy(), _matrix(part["vector"], pivots.shape[1]), pivots)
+        block = Block.of(part["id"].to_numpy(), _matrix(part["vector"], pivots.shape[1]), pivots, step)
         return {"block": part["block"][:1], "content": [block.to_bytes()]}
 
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", staged_row_number()), F.lit(count)))
+    dealt = rows.select("id", "vector", F.pmod(F.xxhash64("id", staged_row_number()), F.lit(count)).alias("block"))
     packed = map_groups(dealt, "block", pack_block, "block bigint, content binary")
     return packed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(partners - 1))))
 

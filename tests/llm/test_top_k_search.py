@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.llm.top_k_search import quantised, top_k_by_inner_product
+from tallymill.llm.top_k_search import DISTANCE_STEPS, Block, quantised, search, tile_grid, top_k_by_inner_product
 from tests.llm.support import frame
 
 VECTORS = "vec_id bigint, vector array<bigint>"
@@ -32,6 +32,34 @@ def test_pivots_eliminate_most_candidates_of_clustered_vectors(spark):
     assert top_k_by_inner_product(vectors.where("vec_id % 50 = 0"), vectors).agg(F.avg("scored")).first()[0] < 300
 
 
+def blocks_of(points: np.ndarray, count: int, step: float) -> list[Block]:
+    return [Block.of(ids, points[ids], points[:8], step) for ids in np.array_split(np.arange(len(points)), count)]
+
+
+@pytest.mark.parametrize("steps", [3, 50, DISTANCE_STEPS])
+def test_lists_kept_across_blocks_are_exact_however_coarse_the_table(steps):
+    points, step = np.random.default_rng(steps).integers(-6, 7, (600, 2)), 18 / steps
+    blocks, rows = blocks_of(points, 30, step), list(enumerate(points.tolist()))
+    lists = enumerate(search(blocks[0], reversed(blocks), 25, step))
+    found = [(n, rank, *each) for n, best in lists for rank, each in enumerate(zip(best.ids, best.scores), 1)]
+    assert found == list(best_by_brute_force(rows[:20], rows, 25))
+
+
+def test_what_one_block_gave_eliminates_candidates_of_the_next():
+    points, step = np.random.default_rng(0).integers(-50, 51, (4_000, 3)), 200 / DISTANCE_STEPS
+    blocks = blocks_of(points, 40, step)
+    together = sum(best.scored for best in search(blocks[0], blocks, 10, step))
+    apart = sum(best.scored for block in blocks for best in search(blocks[0], [block], 10, step))
+    assert 3 * together < apart
+
+
+@pytest.mark.parametrize(
+    ("query_blocks", "candidate_blocks", "grid"), [(1, 1, (8, 1)), (1, 25, (1, 8)), (19, 367, (19, 23))]
+)
+def test_tiles_fill_the_cores_and_are_otherwise_few(query_blocks, candidate_blocks, grid):
+    assert tile_grid(query_blocks, candidate_blocks, cores=8) == grid
+
+
 def test_odd_rows_and_columns_have_defined_results(spark):
     usable = [(1, [1.0, -0.01]), (2, [0.5]), (2, [0.5]), (3, [])]
     unusable = [(4, None), (5, [1.0, None]), (6, [float("nan")]), (7, [float("-inf")]), (8, [1e30]), (None, [1.0])]
