@@ -1,12 +1,12 @@
-"""Groups of near-duplicate documents, by an exact Jaccard join of their sets of word shingles.
+"""Pairs and groups of near-duplicate documents, by an exact Jaccard join of their sets of word shingles.
 
 This is the grouped prefix join of Bouros, Ge and Mamoulis ("Spatio-textual similarity joins", 2012).
 With shingles in one global order, rare ones first, two similar sets share one in their short
 prefixes. Sets with the same size and prefix form a group. Pairs of groups are filtered by size and
 position, and only then expanded to their members, which are verified.
 
-Only connected components are wanted, so a crowd of near copies need not be paired. The first pass
-tries each group against the leader of each of its prefix shingles, which connects such crowds. The
+Where only connected components are wanted, a crowd of near copies need not be paired. A first pass
+tries each group against the leader of each of its prefix shingles, which connects such crowds. A
 second tries every candidate pair that is still in different components, so no link is missed.
 
 Both sides of each join are plain shuffles of stored tables, which lets adaptive execution split
@@ -15,6 +15,7 @@ the partitions of hot shingles, groups and leaders.
 
 from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,13 @@ COUNTER_STRIPES = 64
 POSTING_NAME_SHIFT = np.uint64(8)
 
 
+class SimilarPairs(NamedTuple):
+    """The ``links`` between representatives of equal sets, and the ``membership`` of documents in those sets."""
+
+    links: DataFrame
+    membership: DataFrame
+
+
 def near_duplicate_components(
     documents: DataFrame,
     shingle_words: int = 5,
@@ -58,37 +66,74 @@ def near_duplicate_components(
     which links through any of its texts and reports its largest set. Rows without an id link with
     nothing and share one result row with a null id. Other columns are ignored.
     """
-    if not 0 < min_percent <= 100 or shingle_words < 1 or counters < COUNTER_STRIPES or counters & (counters - 1):
-        raise ValueError("Expected a percentage, at least one word, and a power of two of at least 64 counters")
-    texts = documents.select(column(id_column).cast("bigint"), column(text_column).cast("string")).toDF("doc", "text")
     with short_lived_stages():
-        found = checkpoint(_components(texts, shingle_words, min_percent, counters))
+        index = _PrefixIndex(_texts(documents, id_column, text_column), shingle_words, min_percent, counters)
+        found = checkpoint(_components(index))
     return found.toDF(id_column, "n_shingles", "component_id", "n_rows")
 
 
-def _components(texts: DataFrame, shingle_words: int, min_percent: int, counters: int) -> DataFrame:
-    counts = _count_shingles(texts, shingle_words, counters)
-    shared_counts = texts.sparkSession.sparkContext.broadcast(counts)
-    described = stage(_describe(texts, shared_counts, shingle_words, min_percent))
-    shared_counts.unpersist()
+def similar_pairs(
+    documents: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 75,
+    counters: int = 1 << 22,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> SimilarPairs:
+    """Every link between different sets, by the rules of :func:`near_duplicate_components`.
+
+    ``membership`` has the id and the ``representative_id``, the least id with an equal set, so
+    copies are never paired. ``links`` has each linked pair of representatives once: ``left_id``,
+    the greater ``right_id`` and their Jaccard ``similarity``. Its size is the number of links, which
+    grows with the square of a crowd of near copies; to remove duplicates, the components are enough.
+
+    Rows without an id or without a word are in neither table. An id with several texts is a member
+    once for each set, and a link reports the most similar ones. Other columns are ignored.
+    """
+    with short_lived_stages():
+        index = _PrefixIndex(_texts(documents, id_column, text_column), shingle_words, min_percent, counters)
+        found = index.verified(_open_pairs(index.postings, index.members.withColumn("component", F.col("member"))))
+        ends = F.least("left", "right").alias("left_id"), F.greatest("left", "right").alias("right_id")
+        links = checkpoint(found.groupBy(*ends).agg(F.max("similarity").alias("similarity")))
+        return SimilarPairs(links, checkpoint(index.copies.distinct()).toDF(id_column, "representative_id"))
+
+
+class _PrefixIndex:
+    """The stored tables of the join. A distinct set is a ``member`` of one ``group``, which has the postings."""
+
+    def __init__(self, texts: DataFrame, shingle_words: int, min_percent: int, counters: int):
+        if not 0 < min_percent <= 100 or shingle_words < 1 or counters < COUNTER_STRIPES or counters & (counters - 1):
+            raise ValueError("Expected a percentage, at least one word, and a power of two of at least 64 counters")
+        self._texts, self._shingle_words, self._min_percent = texts, shingle_words, min_percent
+        counts = _count_shingles(texts, shingle_words, counters)
+        shared_counts = texts.sparkSession.sparkContext.broadcast(counts)
+        self.described = stage(_describe(texts, shared_counts, shingle_words, min_percent))
+        shared_counts.unpersist()
+
+        linkable = self.described.where(F.col("doc").isNotNull() & (F.col("size") > 0))
+        self.sets = stage(linkable.groupBy("set_key", "group_key", "size", "parity").agg(F.min("doc").alias("member")))
+        self.copies = linkable.join(self.sets, "set_key").select("doc", "member")
+        group_ids = stage(self.sets.groupBy("group_key").agg(F.min("member").alias("group")))
+        self.members = stage(self.sets.join(group_ids, "group_key").select("member", "group"))
+        self.postings = stage(_shared_postings(linkable, min_percent, int(counts.sum()) * (101 - min_percent) // 100))
+
+    def verified(self, candidates: DataFrame) -> DataFrame:
+        return stage(_verify(candidates, self.sets, self._texts, self._shingle_words, self._min_percent))
+
 
-    linkable = described.where(F.col("doc").isNotNull() & (F.col("size") > 0))
-    sets = stage(linkable.groupBy("set_key", "group_key", "size", "parity").agg(F.min("doc").alias("member")))
-    group_ids = stage(sets.groupBy("group_key").agg(F.min("member").alias("group")))
-    members = stage(sets.join(group_ids, "group_key").select("member", "group"))
-    postings = stage(_shared_postings(linkable, min_percent, int(counts.sum()) * (101 - min_percent) // 100))
+def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return documents.select(column(id_column).cast("bigint"), column(text_column).cast("string")).toDF("doc", "text")
 
-    def verified(candidates: DataFrame) -> DataFrame:
-        return stage(_verify(candidates, sets, texts, shingle_words, min_percent))
 
-    copies = linkable.join(sets, "set_key").select(F.col("doc").alias("left"), F.col("member").alias("right"))
-    first_links = verified(_leader_pairs(postings).union(members))
-    components = connected_components(first_links.union(copies), "left", "right")
-    last_links = verified(_open_pairs(postings, stage(_with_component(members, "member", components))))
+def _components(index: _PrefixIndex) -> DataFrame:
+    first_links = index.verified(_leader_pairs(index.postings).union(index.members))
+    components = connected_components(first_links.drop("similarity").union(index.copies), "left", "right")
+    placed = stage(_with_component(index.members, "member", components))
+    last_links = index.verified(_open_pairs(index.postings, placed))
     if not last_links.isEmpty():
-        components = connected_components(last_links.union(components), "left", "right")
+        components = connected_components(last_links.drop("similarity").union(components), "left", "right")
 
-    sizes = described.groupBy("doc").agg(F.max("size").alias("n_shingles"), F.count("*").alias("n_rows"))
+    sizes = index.described.groupBy("doc").agg(F.max("size").alias("n_shingles"), F.count("*").alias("n_rows"))
     return _with_component(sizes, "doc", components).select("doc", "n_shingles", "component", "n_rows")
 
 
@@ -221,17 +266,18 @@ def _open_pairs(postings: DataFrame, members: DataFrame) -> DataFrame:
 def _verify(
     candidates: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int
 ) -> DataFrame:
-    """The candidate pairs that link. Texts are fetched only for those that their parity bits leave possible."""
+    """The pairs that link, with their ``similarity``. Texts are fetched only where parity bits allow a link."""
 
     def compare_parities(part: pa.RecordBatch) -> Columns:
         return {"least_difference": list(map(_differing_bits, part["left"].to_pylist(), part["right"].to_pylist()))}
 
     def compare_sets(part: pa.RecordBatch) -> Columns:
-        links = []
+        similarities = []
         for left, right in zip(shingle_sets(part["left"], shingle_words), shingle_sets(part["right"], shingle_words)):
             common = len(np.intersect1d(left, right, assume_unique=True))
-            links.append(common > 0 and 100 * common >= min_percent * (len(left) + len(right) - common))
-        return {"links": links}
+            united = len(left) + len(right) - common
+            similarities.append(common / united if common and 100 * common >= min_percent * united else None)
+        return {"similarity": similarities}
 
     pairs = candidates.toDF("left", "right").where("left != right").distinct()
     sketched = _with_both_sides(pairs, sets.select("member", "size", "parity"))
@@ -241,12 +287,12 @@ def _verify(
     allowed = (100 - min_percent) * (F.col("left_size") + F.col("right_size"))
     possible = stage(sketched.where((100 + min_percent) * F.col("least_difference") <= allowed).select("left", "right"))
     if possible.isEmpty():
-        return possible
+        return possible.withColumn("similarity", F.lit(None).cast("double"))
 
     needed = possible.select(F.explode(F.array("left", "right")).alias("doc"))
     both = _with_both_sides(possible, stage(filter_by_ids(texts, needed, "left_semi")))
-    compared = add_columns(both, compare_sets, "links boolean", left=F.col("left_text"), right=F.col("right_text"))
-    return compared.where("links").select("left", "right")
+    sides = {"left": F.col("left_text"), "right": F.col("right_text")}
+    return add_columns(both, compare_sets, "similarity double", **sides).select("left", "right", "similarity").dropna()
 
 
 def _differing_bits(parity: bytes, other: bytes) -> int:

@@ -4,15 +4,20 @@ from random import Random
 import pytest
 
 from tallymill.llm import jaccard_join
-from tallymill.llm.jaccard_join import near_duplicate_components
+from tallymill.llm.jaccard_join import near_duplicate_components, similar_pairs
 from tests.llm.support import DOCUMENTS, frame, prose, words_of
 
 
-def components_by_brute_force(rows, width, percent):
+def sets_of(rows, width):
     sets = {}
     for doc_id, text in rows:
         words = words_of((text or "").encode().lower().decode())
         sets[doc_id] = {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))}
+    return sets
+
+
+def components_by_brute_force(rows, width, percent):
+    sets = sets_of(rows, width)
     component = {doc_id: doc_id for doc_id in sets}
     for a, b in combinations(sets, 2):
         common = len(sets[a] & sets[b])
@@ -43,6 +48,21 @@ def test_components_equal_brute_force(crowded_spark, width, percent, counters):
     assert sorted(row[:3] for row in found.collect()) == components_by_brute_force(rows, width, percent)
 
 
+@pytest.mark.parametrize(("width", "percent", "counters"), [(5, 75, 1 << 22), (1, 90, 64)])
+def test_links_and_membership_equal_brute_force(spark, width, percent, counters):
+    rows = list(enumerate([*drifting_copies(width), None, "", " "], -100))
+    sets = {doc_id: own for doc_id, own in sets_of(rows, width).items() if own}
+    first = {doc_id: min(other for other in sets if sets[other] == own) for doc_id, own in sets.items()}
+    pairs = combinations(sorted(set(first.values())), 2)
+    sizes = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs)
+    expected = [(a, b, common / united) for a, b, common, united in sizes if 100 * common >= percent * united]
+
+    documents = frame(spark, f"{DOCUMENTS}, similarity int, left_id int", [*rows, *rows[:20], (None, rows[8][1])])
+    links, membership = similar_pairs(documents, width, percent, counters)
+    assert sorted(membership.collect()) == sorted(first.items())
+    assert sorted(links.collect()) == expected and len(expected) > 100
+
+
 def test_members_of_one_group_link_only_if_their_sets_do(spark):
     # The first three have the same size and rarest words. The last makes all their other words common.
     texts = ["p q r a b c d e", "p q r f g h i j", "p q r f g h i k", *["a b c d e f g h i j k"] * 5]
@@ -75,3 +95,4 @@ def test_null_ids_repeated_rows_long_texts_and_clashing_columns(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_components(frame(spark, DOCUMENTS, [])).collect() == []
+    assert [table.collect() for table in similar_pairs(frame(spark, DOCUMENTS, []))] == [[], []]
