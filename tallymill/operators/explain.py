@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import or_zero, ratio, sums
-from tallymill.sources.scratch import stage
 
 # A segment with less of the unexplained change than this is taken only if none has more.
 MATERIAL_SHARE = 1 / 3
@@ -43,10 +42,11 @@ def explain_change(
     once what is left, in either direction, is within ``tolerance`` of its change.
 
     Returns the segments in ``segment_rank`` order with the amounts of the cells that they claimed,
-    and a last row, ``is_rest``, for the cells that none did.
+    and a last row, ``is_rest``, for the cells that none did. Every step reads ``cells``, so they
+    should be stored. A cell's two amounts may come in a row each, with 0 for the other.
     """
     before, after = F.col("before"), F.col("after")
-    cells = stage(cells).withColumns(
+    cells = cells.withColumns(
         {"change": after - before, "volume": F.abs(before) + F.abs(after), "segments": _segments(dimensions)}
     )
     totals = cells.groupBy(period).agg(*sums("change", "volume")).collect()

@@ -13,10 +13,14 @@ from tallymill.sources.scratch import stage
 HOPS_PER_PASS = 3
 
 
-def find_roots(nodes: DataFrame, id_column: str, parent_column: str) -> DataFrame:
-    """Each node's ``root`` as :func:`trace_roots` gives it, for less work. Nodes without one have no row."""
-    walks = nodes.select(id_column, id_column, parent_column).toDF("node", "root", "next")
-    size = walks.count() * row_bytes(3)
+def find_roots(nodes: DataFrame, id_column: str, parent_column: str, label_column: str | None = None) -> DataFrame:
+    """Each node's ``root`` as :func:`trace_roots` gives it, for less work. Nodes without one have no row.
+
+    A root is given by its id, or by its ``label_column``, which may not be null.
+    """
+    walks = nodes.select(id_column, label_column or id_column, parent_column).toDF("node", "root", "next")
+    node_count, longest = walks.agg(F.count("*"), or_zero(F.max(F.octet_length(F.col("root").cast("string"))))).first()
+    size = node_count * (row_bytes(3) + longest)
     while True:
         onward = walks.select("node", "root", "next").toDF("next", "further", "further_next")
         for _ in range(HOPS_PER_PASS):

@@ -87,7 +87,8 @@ def with_usd(payments: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """
     rates = fx_rates.where(all_present("usd_rate"))
     day_count = F.datediff(F.max("rate_date"), F.min("rate_date")) + 1
-    bound = day_count * F.count_distinct("currency") * (row_bytes(3) + F.max(F.octet_length("currency")))
+    currency_count = F.size(F.collect_set("currency")).cast("bigint")
+    bound = day_count * currency_count * (row_bytes(3) + F.max(F.octet_length("currency")))
     last_day, size = rates.agg(F.max("rate_date").cast("string"), bound).first()
     last_day = F.lit(last_day).cast("date")
 

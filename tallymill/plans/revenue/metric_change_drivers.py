@@ -8,7 +8,6 @@ from tallymill.functions.dates import month_of
 from tallymill.functions.numbers import money, ratio, sums
 from tallymill.operators.explain import explain_change
 from tallymill.operators.hierarchy import find_roots
-from tallymill.operators.lookup import lookup
 from tallymill.plans.inputs import priced_payments
 from tallymill.sources.scratch import stage
 from tallymill.sources.tables import read_table
@@ -55,16 +54,15 @@ def _monthly_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def _top_groups(tree: DataFrame) -> DataFrame:
     # Titles are not unique, so a group's label carries its id.
     label = F.concat_ws(" #", "title", F.col("node_id").cast("string"))
-    labels = tree.select(F.col("node_id").alias("root"), label.alias("product_group"))
-    return lookup(find_roots(tree, "node_id", "parent_id").toDF("product_id", "root"), labels, "root").drop("root")
+    labelled = tree.withColumn("label", label)
+    return find_roots(labelled, "node_id", "parent_id", "label").toDF("product_id", "product_group")
 
 
 def _against_previous_month(cells: DataFrame) -> DataFrame:
-    """Put each cell beside its previous month, for every month but the first."""
-    after = cells.select(F.col("month").alias("month_start"), *DIMENSIONS, F.col("usd").alias("after"))
-    before = cells.select(F.add_months("month", 1).alias("month_start"), *DIMENSIONS, F.col("usd").alias("before"))
-    month = F.col("month_start")
+    """Each cell as the ``after`` of its own month and the ``before`` of the next, for every month but the first."""
+    usd, nothing = money("usd"), money(F.lit(0))
+    own = cells.select("month", *DIMENSIONS, nothing, usd)
+    following = cells.select(F.add_months("month", 1), *DIMENSIONS, usd, nothing)
     first, last = map(F.lit, cells.agg(F.min("month"), F.max("month")).first())
-    comparable = (month > first) & (month <= last)
-    both = after.unionByName(before, allowMissingColumns=True).where(comparable)
-    return both.groupBy(month, *DIMENSIONS).agg(*(money(F.sum(side)).alias(side) for side in ("before", "after")))
+    both = own.union(following).toDF("month_start", *DIMENSIONS, "before", "after")
+    return both.where((F.col("month_start") > first) & (F.col("month_start") <= last))
