@@ -22,7 +22,8 @@ def lookup(
 
     The dimension is measured, unless the caller has proven the bound ``known_bytes``. It is
     broadcast if it fits ``spark.tallymill.broadcastMaxBytes``. Otherwise both sides are shuffled
-    with the hot keys salted. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    with the hot keys salted. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The
+    last two only ask whether a key is there, so their dimension may repeat it any number of times.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if facts.select(keys).dtypes != dimension.select(keys).dtypes:
@@ -30,6 +31,8 @@ def lookup(
     size = measured_bytes(dimension) if known_bytes is None else known_bytes
     if size <= settings.get(facts.sparkSession, settings.BROADCAST_MAX_BYTES):
         return facts.join(F.broadcast(dimension), keys, how)
+    if how in ("left_semi", "left_anti"):
+        dimension = dimension.select(keys).distinct()
     return _salted_join(stage(facts), dimension, keys, how)
 
 

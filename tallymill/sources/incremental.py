@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import or_zero
 from tallymill.operators.distinct import id_bit, id_block, id_masks, merge_masks
-from tallymill.operators.lookup import lookup, measured_bytes
+from tallymill.operators.lookup import lookup
 from tallymill.sources.scratch import stage
 from tallymill.sources.store import WHOLE_TABLE, Store, Table, Written
 
@@ -88,7 +88,7 @@ def stored_rows_of(
     stored = store.read(table, partitions)
     if not store.folders(table):
         return stored
-    return lookup(stored, batch.select(key).distinct(), key, "left_semi", measured_bytes(batch.select(key)))
+    return lookup(stored, batch.select(key), key, "left_semi")
 
 
 def partitions_of(rows: DataFrame, table: Table) -> list[str]:

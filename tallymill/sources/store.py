@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.operators.lookup import lookup
+from tallymill.operators.lookup import lookup, measured_bytes
 from tallymill.sources.files import SharedPath
 from tallymill.sources.scratch import new_folder
 
@@ -96,9 +96,10 @@ class Store:
             return rows
         if upserts := [folder for folders in wanted for folder in folders[1:]]:
             key = [*map(str.strip, table.key.split(",")), *table.layout]
-            newest = self._load(table, upserts).groupBy(key).agg(F.max("revision").alias("_newest"))
+            revisions = self._load(table, upserts).select(*key, "revision")
+            newest = revisions.groupBy(key).agg(F.max("revision").alias("_newest"))
             holds = F.col("_newest").isNull() | (F.col("revision") == F.col("_newest"))
-            rows = lookup(rows, newest, key).where(holds).select(rows.columns)
+            rows = lookup(rows, newest, key, known_bytes=measured_bytes(revisions)).where(holds).select(rows.columns)
         return rows.where(~F.col("withdrawn")).drop("revision", "withdrawn")
 
     def append(self, table: Table, rows: DataFrame) -> Written:

@@ -56,3 +56,10 @@ def test_a_flood_of_equal_facts_is_joined_in_many_tasks(spark):
     flood = session.range(200_000).select(F.lit(8).cast("bigint").alias("key"))
     tasks = lookup(flood, names(session), "key").groupBy(F.spark_partition_id()).count().collect()
     assert max(row["count"] for row in tasks) < 200_000 / 3
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_a_filtering_lookup_takes_a_dimension_that_crowds_on_one_key(any_spark, how):
+    facts = skewed_facts(any_spark)
+    crowded = facts.where(F.col("key").isNull() | (F.col("key") < 20)).select("key")
+    assert rows_of(lookup(facts, crowded, "key", how)) == rows_of(facts.join(crowded.distinct(), "key", how))
